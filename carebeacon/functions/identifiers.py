@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from carebeacon.functions.text import digits_only, null_if_blank, strip_white_space
+from carebeacon.functions.text import digits_only, strip_white_space
 from carebeacon.vocabulary import NUMERIC_IDENTIFIERS, PROVENANCE_SOURCES
 
 
@@ -24,13 +24,8 @@ def normalize_pairs(pairs: Column | str) -> Column:
     return F.transform(pairs, normalized)
 
 
-def normalize_source(source: Column | str) -> Column:
+def normalize_source(source: Column) -> Column:
     """The provenance source that the text names once its spacing is tidied; otherwise null."""
     tidy = F.trim(F.regexp_replace(source, r"\p{IsWhite_Space}+", " "))
-    return F.when(tidy.isin(*PROVENANCE_SOURCES), tidy)
-
-
-def normalize_provenance(source: Column | str, record_id: Column | str) -> tuple[Column, Column]:
-    """The cleaned source and record id. Half a provenance traces nothing, so both become null."""
-    source, record_id = normalize_source(source), null_if_blank(record_id)
-    return F.when(F.isnotnull(record_id), source), F.when(F.isnotnull(source), record_id)
+    exact = F.when(source.isin(*PROVENANCE_SOURCES), source)
+    return exact.when(tidy.isin(*PROVENANCE_SOURCES), tidy)

@@ -21,6 +21,11 @@ def as_text(value: Column, stored_type: DataType) -> Column:
     return F.when(whole == value, whole.cast("string")).otherwise(value.cast("string"))
 
 
+def converted(value: Column, stored_type: DataType, target: DataType) -> Column:
+    """A stored value in the `target` type, or null unless its text spells such a value exactly."""
+    return value if stored_type == target else as_text(value, stored_type).try_cast(target)
+
+
 def percent(part: str, whole: str) -> Column:
     """`part` as a percentage of `whole` to two places, halves away from zero; null for 0.
 

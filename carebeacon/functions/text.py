@@ -1,5 +1,6 @@
 """Cleaning and comparing hand-typed text."""
 
+import string
 import unicodedata
 
 from pyspark.sql import Column
@@ -32,13 +33,15 @@ def trim_to_null(text: Column | str) -> Column:
 
 def null_if_blank(text: Column | str) -> Column:
     """Strip white space, and read empty text and spelled-out nulls such as `NaN` as null."""
-    stripped = F.regexp_replace(strip_white_space(text), r"(?i)^(nan|none|null)\z", "")
-    return F.nullif(stripped, F.lit(""))
+    stripped = strip_white_space(text)
+    return F.when(~stripped.rlike(r"(?i)^(nan|none|null)?\z"), stripped)
 
 
 def digits_only(text: Column | str) -> Column:
-    """The ASCII digits of the text, in order."""
-    return F.regexp_replace(text, "[^0-9]+", "")
+    """The ASCII digits of the text, in order. Most values are clean and skip the rewrite."""
+    text = F.col(text) if isinstance(text, str) else text
+    clean = F.ltrim(text, F.lit(string.digits)) == ""
+    return F.when(clean, text).otherwise(F.regexp_replace(text, "[^0-9]+", ""))
 
 
 def is_placeholder(text: Column | str) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from carebeacon.functions.signing import epoch_seconds, hmac_sha256, padded_keys
 from carebeacon.operators.joins import join_many_to_one
+from carebeacon.sources.scratch import materialize
 from carebeacon.sources.tables import local_table
 
 # Paths that anyone may call, together with everything below them.
@@ -76,7 +77,7 @@ def judge_requests(requests: DataFrame, policy: AccessPolicy) -> DataFrame:
 
 def replayed_requests(judged: DataFrame) -> DataFrame:
     """Accepted requests that reuse the signature of an earlier one, and how long after it."""
-    accepted = (
+    accepted = materialize(
         judged.where(f"detail = '{ACCEPTED}' AND x_signature IS NOT NULL")
         .select("x_signature", "received_at", "request_id", "api_key")
         .distinct()

@@ -8,6 +8,7 @@ from carebeacon.operators.alerts import alertable_events, best_events
 from carebeacon.operators.components import connected_components
 from carebeacon.operators.joins import join_many_to_one
 from carebeacon.schemas import IDENTIFIER_KEY
+from carebeacon.sources.scratch import materialize
 from carebeacon.sources.tables import Registry
 from carebeacon.vocabulary import VIOLENCE
 
@@ -19,7 +20,7 @@ def identity_clusters(staged: DataFrame, identifiers: DataFrame) -> DataFrame:
     nobody. An identifier links each claimant to its lowest claimant only, which connects the same
     people as linking them pairwise would.
     """
-    claims = (
+    claims = materialize(
         staged.select(*IDENTIFIER_KEY, "id_pessoa")
         .union(identifiers.select(*IDENTIFIER_KEY, "individuo_id"))
         .where(~is_placeholder("valor_identificador"))

@@ -18,6 +18,7 @@ from carebeacon.operators.lookups import (
     ANSWER,
     answer_lookups,
     asked_identifiers,
+    distinct_identifiers,
     resolve_people,
     shape_responses,
     validate_lookups,
@@ -90,7 +91,7 @@ def identifier_hit_rates(lookups: DataFrame, identifiers: DataFrame) -> DataFram
     A type is decisive for a lookup if it matched and no other type did.
     """
     known = searchable_identifiers(identifiers).select(*IDENTIFIER_KEY).distinct()
-    asked = asked_identifiers(
+    asked = distinct_identifiers(
         validate_lookups(lookups).withColumn("month", F.trunc(day_of("request_ts"), "month")),
         "request_id",
         "month",
@@ -149,11 +150,7 @@ def _resolve_as_of(validated: DataFrame, identifiers: DataFrame) -> DataFrame:
         .withColumn("seniority", F.row_number().over(seniority))
         .where("seniority <= 2")
     )
-    asked = validated.selectExpr(
-        "request_id",
-        "request_ts",
-        "inline_outer(pares) AS (tipo_identificador, valor_identificador)",
-    )
+    asked = asked_identifiers(validated, "request_id", "request_ts")
 
     def owners(person: str) -> str:
         return f"""CASE WHEN count(tipo_identificador) = 0 THEN NULL WHEN count({person}) = 0 THEN 0

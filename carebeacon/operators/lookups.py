@@ -7,7 +7,7 @@ Every lookup ends in one `outcome`: `invalid`, `unknown` (nobody owns any of its
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carebeacon.functions.identifiers import normalize_pairs
+from carebeacon.functions.identifiers import normalize_identifier, normalize_pairs
 from carebeacon.operators.alerts import searchable_identifiers
 from carebeacon.operators.joins import join_many_to_one
 from carebeacon.schemas import EVIDENCE, IDENTIFIER_KEY
@@ -20,30 +20,37 @@ RESPONSE_COLUMNS = ("request_id", "request_ts", "endpoint", "tipo_evento", "outc
 
 
 def validate_lookups(lookups: DataFrame, event_type: str = VIOLENCE) -> DataFrame:
-    """Replace the typed identifiers by their normal form, `pares`; null for an invalid lookup.
+    """Set `identificadores` to null where a lookup is invalid.
 
     A valid lookup asks about `event_type` with 1 to MAX_IDENTIFIERS complete identifiers.
     """
+    # Nulls sort first. Unlike `forall`, this test stays inside generated code.
     complete = F.expr(
         f"size(identificadores) BETWEEN 1 AND {MAX_IDENTIFIERS}"
-        " AND forall(identificadores, pair -> pair.tipo IS NOT NULL AND pair.valor IS NOT NULL)"
+        " AND get(sort_array(identificadores.tipo), 0) IS NOT NULL"
+        " AND get(sort_array(identificadores.valor), 0) IS NOT NULL"
     )
     valid = (F.col("tipo_evento") == event_type) & complete
-    pairs = F.when(valid, normalize_pairs("identificadores"))
-    return lookups.withColumn("pares", pairs).drop("identificadores")
+    return lookups.withColumn("identificadores", F.when(valid, F.col("identificadores")))
 
 
 def asked_identifiers(validated: DataFrame, *keep: str) -> DataFrame:
-    """One row per valid lookup and distinct identifier in it, with the `keep` expressions."""
-    pairs = "inline_outer(array_distinct(pares)) AS (tipo_identificador, valor_identificador)"
-    # Filtering after the explosion keeps the optimizer from normalising every list twice.
-    return validated.selectExpr(*keep, pairs).where("tipo_identificador IS NOT NULL")
+    """One row per lookup and identifier, normalised. An invalid lookup gives one row of nulls."""
+    kind, value = IDENTIFIER_KEY
+    typed = validated.selectExpr(*keep, f"inline_outer(identificadores) AS ({kind}, {value})")
+    return typed.withColumn(value, normalize_identifier(typed[kind], typed[value]))
+
+
+def distinct_identifiers(validated: DataFrame, *keep: str) -> DataFrame:
+    """One row per valid lookup and distinct normalised identifier in it."""
+    pairs = F.inline_outer(F.array_distinct(normalize_pairs("identificadores")))
+    return validated.select(*keep, pairs.alias(*IDENTIFIER_KEY)).dropna(subset=IDENTIFIER_KEY)
 
 
 def identifier_frequencies(lookups: DataFrame) -> DataFrame:
     """Each non-empty identifier that was asked, and the number of valid `lookups` that hold it."""
     return (
-        asked_identifiers(validate_lookups(lookups))
+        distinct_identifiers(validate_lookups(lookups))
         .where("valor_identificador <> ''")
         .groupBy(*IDENTIFIER_KEY)
         .agg(F.expr("count(*) AS lookups"))
@@ -51,28 +58,25 @@ def identifier_frequencies(lookups: DataFrame) -> DataFrame:
 
 
 def resolve_people(validated: DataFrame, index: DataFrame) -> DataFrame:
-    """One row per `request_id`, with its other columns and the person that its `pares` point to.
+    """One row per `request_id`, with its other columns and the person whom it asks about.
 
     `index` holds `searchable_identifiers` and any further columns about the owner. `owners` is 0,
     1, or 2 for several, and null for an invalid lookup. `individuo_id` and the further columns are
     set only if there is exactly one owner. Keeping the lowest and highest owner is enough to know
     that, so no list of people is ever built.
     """
-    details = [name for name in index.columns if name not in (*IDENTIFIER_KEY, "individuo_id")]
-    carried = [name for name in validated.columns if name not in ("request_id", "pares")]
+    details = index.drop(*IDENTIFIER_KEY, "individuo_id").columns
+    carried = validated.drop("request_id", "identificadores").columns
     owned = index.groupBy(*IDENTIFIER_KEY).agg(
         F.min(F.struct("individuo_id", *details)).alias("lowest"),
         F.expr("max(individuo_id) AS highest"),
     )
-    asked = validated.selectExpr(
-        "request_id",
-        *carried,
-        "inline_outer(pares) AS (tipo_identificador, valor_identificador)",
-    )
+    asked = asked_identifiers(validated, "request_id", *carried)
     owners = """CASE WHEN NOT valid THEN NULL WHEN highest IS NULL THEN 0
                      WHEN highest = lowest.individuo_id THEN 1 ELSE 2 END AS owners"""
     return (
         join_many_to_one(asked, owned, IDENTIFIER_KEY, "left")
+        .repartition("request_id")  # A lookup has too few rows to gain from map-side aggregation.
         .groupBy("request_id")
         .agg(
             F.expr("bool_or(tipo_identificador IS NOT NULL) AS valid"),
@@ -124,5 +128,5 @@ def conflicting_lookups(validated: DataFrame, identifiers: DataFrame) -> DataFra
         .where("size(individuos) > 1")
     )
     return validated.join(conflicts, "request_id").select(
-        "request_id", "tipo_evento", "individuos", "pares"
+        "request_id", "tipo_evento", "individuos", normalize_pairs("identificadores").alias("pares")
     )

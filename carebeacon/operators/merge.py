@@ -5,6 +5,7 @@ one. Ranking the candidates by `file_seq` therefore gives the same rows in a sin
 added row keeps the `file_seq` of the file that adds it.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -35,7 +36,7 @@ def new_individuals(staged: DataFrame, individuals: DataFrame) -> DataFrame:
 
 def new_identifiers(staged: DataFrame, identifiers: DataFrame) -> DataFrame:
     """The delivered identifiers that nobody owns yet, each with the first person to claim it."""
-    return _first_claims(staged).join(_stored_owners(identifiers), list(IDENTIFIER_KEY), "anti")
+    return _not_stored(_first_claims(staged), identifiers, IDENTIFIER_KEY)
 
 
 def new_events(staged: DataFrame, events: DataFrame, skip_repeats: bool = False) -> DataFrame:
@@ -45,12 +46,11 @@ def new_events(staged: DataFrame, events: DataFrame, skip_repeats: bool = False)
     every file that holds it adds it again, unless `skip_repeats` compares it by content.
     """
     delivered = staged.withColumnRenamed("id_pessoa", "individuo_id")
-    stored_keys = events.where(HAS_PROVENANCE).select(*EVENT_KEY).distinct()
     keyed = (
         delivered.where(HAS_PROVENANCE)
         .groupBy(*EVENT_KEY)
         .agg(F.expr(f"min({_LOAD_ORDER}) AS first"))
-        .join(stored_keys, list(EVENT_KEY), "left_anti")
+        .transform(_not_stored, events.where(HAS_PROVENANCE), EVENT_KEY)
         .selectExpr(*EVENT_KEY, "first.*")
         .selectExpr("file_seq", *EVENT_CONTENT)
     )
@@ -58,11 +58,10 @@ def new_events(staged: DataFrame, events: DataFrame, skip_repeats: bool = False)
     if not skip_repeats:
         return keyed.unionByName(unkeyed.distinct())
     content = [name for name in EVENT_CONTENT if name not in PROVENANCE]
-    stored = events.where(f"NOT ({HAS_PROVENANCE})").select(*content).distinct()
     unseen = (
         unkeyed.groupBy(*EVENT_CONTENT)
         .agg(F.expr("min(file_seq) AS file_seq"))
-        .join(stored, content, "left_anti")
+        .transform(_not_stored, events.where(f"NOT ({HAS_PROVENANCE})"), content)
     )
     return keyed.unionByName(unseen)
 
@@ -103,9 +102,10 @@ def identifier_conflicts(staged: DataFrame, identifiers: DataFrame) -> DataFrame
     claims = staged.groupBy("file_seq", *IDENTIFIER_KEY, "id_pessoa").agg(
         F.expr("count(*) AS n_rows")
     )
+    stored = identifiers.groupBy(*IDENTIFIER_KEY).agg(F.expr("min(individuo_id) AS stored_owner"))
     owners = (
-        _first_claims(staged)
-        .join(_stored_owners(identifiers), list(IDENTIFIER_KEY), "left")
+        _first_claims(claims)
+        .join(stored, list(IDENTIFIER_KEY), "left")
         .selectExpr(*IDENTIFIER_KEY, "coalesce(stored_owner, individuo_id) AS id_pessoa_existente")
     )
     return (
@@ -164,5 +164,8 @@ def _first_claims(staged: DataFrame) -> DataFrame:
     )
 
 
-def _stored_owners(identifiers: DataFrame) -> DataFrame:
-    return identifiers.groupBy(*IDENTIFIER_KEY).agg(F.expr("min(individuo_id) AS stored_owner"))
+def _not_stored(candidates: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    # The optimizer may move an anti join below the aggregation that made the candidates, where
+    # it would meet every copy of a hot key. An outer join stays where it is.
+    known = stored.selectExpr(*key, "true AS _stored").distinct()
+    return candidates.join(known, list(key), "left").where("_stored IS NULL").drop("_stored")

@@ -21,7 +21,7 @@ def route_requests(
 ) -> DataFrame:
     """Each captured row as a validated lookup, or with the reason why it was `turned_away`.
 
-    `pares` is null for every request that was turned away, so none of those can match a person.
+    A request that was turned away has null `identificadores`, so it cannot match a person.
     """
     turned_away = (
         F.when(F.expr("status <> 200"), "refused")
@@ -42,7 +42,7 @@ def route_requests(
             "api_key",
             "status",
             "turned_away",
-            "if(turned_away IS NULL, identificadores, NULL) AS pares",
+            "if(turned_away IS NULL, identificadores, NULL) AS identificadores",
         )
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carebeacon.functions.dates import day_of
+from carebeacon.functions.identifiers import normalize_pairs
 from carebeacon.operators.detection import RECORD
 from carebeacon.operators.lookups import MAX_IDENTIFIERS, validate_lookups
 
@@ -86,10 +87,11 @@ def hot_identifiers(lookups: DataFrame, share: float = 0.005, error: float = 0.0
     """
     tracked = math.ceil(_FREQUENT_ITEMS_ERROR * MAX_IDENTIFIERS / error)
     could_be_hot = math.ceil(MAX_IDENTIFIERS / (share - error))
+    pairs = F.array_distinct(normalize_pairs("identificadores"))
     item = "if(pair.valor <> '', to_json(pair), NULL)"
     return (
         validate_lookups(lookups)
-        .selectExpr("posexplode_outer(array_distinct(pares)) AS (position, pair)")
+        .select(F.posexplode(pairs).alias("position", "pair"))
         .agg(
             F.expr(f"approx_top_k({item}, {could_be_hot + 1}, {tracked}) AS frequent"),
             F.expr("count_if(position = 0) AS total_lookups"),

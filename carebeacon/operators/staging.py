@@ -4,12 +4,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, LongType, StructType
 
 from carebeacon.functions.dates import stored_date
-from carebeacon.functions.identifiers import normalize_provenance
-from carebeacon.functions.numbers import as_text
-from carebeacon.functions.text import digits_only
+from carebeacon.functions.identifiers import normalize_source
+from carebeacon.functions.numbers import as_text, converted
+from carebeacon.functions.text import digits_only, null_if_blank
 from carebeacon.schemas import PROVENANCE, RESULT_COLUMNS
 from carebeacon.vocabulary import METHODS, NUMERIC_IDENTIFIERS
 
@@ -43,41 +43,40 @@ def check_rows(results: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """
     if missing := missing_columns(results.schema):
         raise ValueError(f"Result rows lack the columns {', '.join(missing)}")
-    types = {field.name: field.dataType for field in results.schema}
-    text = {name: as_text(results[name], types[name]) for name in _TEXT_COLUMNS}
-    source, record_id = normalize_provenance(*(text[name] for name in PROVENANCE))
-    person = as_text(results["id_pessoa"], types["id_pessoa"]).try_cast("bigint")
-    day = stored_date(results["data_identificacao"], types["data_identificacao"], time_zone)
+    stored = {field.name: (results[field.name], field.dataType) for field in results.schema}
+    text = {name: as_text(*stored[name]) for name in _TEXT_COLUMNS}
+    source, record_id = PROVENANCE
     originals = ", ".join(f"CAST({name} AS STRING) AS {name}" for name in RESULT_COLUMNS)
-    cleaned = results.selectExpr(
-        "file_seq",
-        *RESULT_COLUMNS,
-        "id_pessoa IS NOT NULL AS has_person",
-        f"struct({originals}) AS delivered",
-    ).withColumns(
-        {
-            **text,
-            "id_pessoa": person,
-            "tipo_evento": F.coalesce(text["tipo_evento"], F.lit(UNTYPED_EVENT)),
-            "data_identificacao": day,
-            "valor_identificador": F.coalesce(digits_only(text["valor_identificador"]), F.lit("")),
-            "banco_origem_identificacao": source,
-            "id_registro_identificacao": record_id,
-            "gera_alerta": F.expr("try_cast(delivered.gera_alerta AS BOOLEAN)"),
-        }
-    )
+    cleaned = {
+        **text,
+        "id_pessoa": converted(*stored["id_pessoa"], LongType()),
+        "tipo_evento": F.coalesce(text["tipo_evento"], F.lit(UNTYPED_EVENT)),
+        "data_identificacao": stored_date(*stored["data_identificacao"], time_zone),
+        "valor_identificador": F.coalesce(digits_only(text["valor_identificador"]), F.lit("")),
+        source: normalize_source(text[source]),
+        record_id: null_if_blank(text[record_id]),
+        "gera_alerta": converted(*stored["gera_alerta"], BooleanType()),
+        "has_person": F.isnotnull("id_pessoa"),
+        "has_date": F.isnotnull("data_identificacao"),
+        "has_flag": F.isnotnull("gera_alerta"),
+        "delivered": F.expr(f"struct({originals})"),
+    }
     loadable = f"(has_person AND tipo_identificador IN {NUMERIC_IDENTIFIERS}) IS TRUE"
-    return cleaned.selectExpr(
-        "*",
-        f"{loadable} AS loadable",
-        f"""CASE WHEN NOT loadable THEN NULL
-                 WHEN id_pessoa IS NULL THEN 'bad_person'
-                 WHEN delivered.data_identificacao IS NULL THEN 'null_date'
-                 WHEN data_identificacao IS NULL THEN 'bad_date'
-                 WHEN (metodo_identificacao IN {METHODS}) IS NOT TRUE THEN 'bad_method'
-                 WHEN delivered.gera_alerta IS NULL THEN 'null_flag'
-                 WHEN gera_alerta IS NULL THEN 'bad_flag' END AS reason""",
-    )
+    verdict = {
+        # Half a provenance traces nothing.
+        source: f"if({record_id} IS NULL, NULL, {source})",
+        record_id: f"if({source} IS NULL, NULL, {record_id})",
+        "loadable": loadable,
+        "reason": f"""CASE WHEN NOT ({loadable}) THEN NULL
+                           WHEN id_pessoa IS NULL THEN 'bad_person'
+                           WHEN NOT has_date THEN 'null_date'
+                           WHEN data_identificacao IS NULL THEN 'bad_date'
+                           WHEN (metodo_identificacao IN {METHODS}) IS NOT TRUE THEN 'bad_method'
+                           WHEN NOT has_flag THEN 'null_flag'
+                           WHEN gera_alerta IS NULL THEN 'bad_flag' END""",
+    }
+    judged = {name: F.expr(sql) for name, sql in verdict.items()}
+    return results.withColumns(cleaned).withColumns(judged).drop("has_date", "has_flag")
 
 
 def staged_rows(checked: DataFrame) -> DataFrame:

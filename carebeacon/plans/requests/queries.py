@@ -10,7 +10,7 @@ from carebeacon.operators.request_bodies import parse_bodies
 from carebeacon.operators.sketches import latency_percentiles
 from carebeacon.plans.demo import NEXT_SECRET, POLICY
 from carebeacon.schemas import REQUESTS
-from carebeacon.sources.scratch import scratch_folder
+from carebeacon.sources.scratch import materialize, scratch_folder
 from carebeacon.sources.tables import read_table
 from carebeacon.sources.versions import open_version
 
@@ -57,7 +57,7 @@ def alert_disclosure_log(
 ) -> DataFrame:
     """Which client was told about which person's alert, how often and when."""
     tables = open_version(spark, data_dir)
-    routed = service.route_requests(tables.read(REQUESTS), policy)
+    routed = materialize(service.route_requests(tables.read(REQUESTS), policy))
     return service.disclosures(service.answer_requests(routed, index_of(tables)))
 
 

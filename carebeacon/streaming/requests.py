@@ -81,7 +81,7 @@ def track_identifier_scans(
     def update(batch: DataFrame, draft: Draft) -> None:
         owners = searchable_identifiers(read_table(spark, registry, IDENTIFIERS))
         lookups = route_requests(batch, policy).selectExpr(
-            "request_id", "request_ts", "api_key", "pares", "pares AS asked"
+            "request_id", "request_ts", "api_key", "identificadores", "identificadores AS asked"
         )
         with cached(lookups):
             draft.write({_ACTIVITY: Append(client_activity(resolve_people(lookups, owners)))})
