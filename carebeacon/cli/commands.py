@@ -24,7 +24,7 @@ from carebeacon.plans.catalog import named_queries
 from carebeacon.sources.datasets import read_files
 from carebeacon.sources.roster import read_roster
 from carebeacon.sources.tables import create_tables
-from carebeacon.sources.versions import open_version, publish
+from carebeacon.sources.versions import open_version, publish, unused_parts
 from carebeacon.streaming import lookups as lookup_streams
 from carebeacon.streaming import registry as registry_streams
 from carebeacon.streaming import requests as request_streams
@@ -198,6 +198,16 @@ def _compact(spark: SparkSession, args: Namespace) -> object:
     return maintenance.repack_registry(spark, args.registry)
 
 
+@_command(
+    "list-unused",
+    option("folder", help="any folder that jobs publish to"),
+    option("--keep", type=int, default=1, help="how many versions must stay readable"),
+)
+def _list_unused(spark: SparkSession, args: Namespace) -> object:
+    """List the files of older versions, so that a retention job can remove them."""
+    return unused_parts(spark, args.folder, args.keep)
+
+
 @_command("upgrade-events", opt.PATHS, opt.OUTPUT)
 def _upgrade_events(spark: SparkSession, args: Namespace) -> object:
     """Rewrite event files of earlier schemas in the present one."""

@@ -53,5 +53,8 @@ def _report(outcome: object) -> None:
             outcome.raise_for_failure()
         case StreamingQuery():
             outcome.awaitTermination()
+        case list():
+            for line in outcome:
+                print(line)
         case DataFrame():
             outcome.show(_SHOWN_ROWS, truncate=False)

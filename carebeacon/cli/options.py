@@ -57,7 +57,7 @@ LOAD = (
     option("--strict", action="store_true", help="fail a file that claims another's identifier"),
     option("--on-failure", type=OnFailure, choices=list(OnFailure), default=OnFailure.STOP),
     option("--reload", action="store_true", help="load files again that were loaded before"),
-    option("--skip-repeats", action="store_true", help="add no copy of an event without provenance"),
+    option("--skip-repeats", action="store_true", help="never add a copy of a stored event"),
     TIME_ZONE,
 )
 POLICY = (
@@ -97,8 +97,8 @@ def access_policy(args: Namespace) -> AccessPolicy:
 
 def database(args: Namespace) -> Database:
     """The DATABASE options, with the URL, user and password from the environment."""
-    login = {name: os.environ.get(f"CAREBEACON_JDBC_{name.upper()}") for name in ("user", "password")}
-    properties = {name: value for name, value in login.items() if value}
+    login = {"user": "CAREBEACON_JDBC_USER", "password": "CAREBEACON_JDBC_PASSWORD"}
+    properties = {key: os.environ[name] for key, name in login.items() if name in os.environ}
     return Database(_required("CAREBEACON_JDBC_URL"), properties, args.schema, args.connections)
 
 

@@ -21,6 +21,10 @@ DATE_TYPES = (
 _FIRST_EPOCH_SECOND = -62_135_596_800  # 0001-01-01
 _END_EPOCH_SECOND = 253_402_300_800  # 10000-01-01
 
+# Spark hands over nanosecond timestamps as plain integers. From this value, in 1973, they cannot
+# be mistaken for an epoch in any other unit.
+_FIRST_EPOCH_NANOSECOND = 10**17
+
 
 def day_of(instant: Column | str, time_zone: str = "UTC") -> Column:
     """The calendar day on which an instant falls in `time_zone`."""
@@ -65,7 +69,11 @@ def stored_date(value: Column, stored_type: T.DataType, time_zone: str = "UTC")
         return day_of(value, time_zone)
     if isinstance(stored_type, T.NumericType):
         in_calendar = (value >= _FIRST_EPOCH_SECOND) & (value < _END_EPOCH_SECOND)
-        return F.when(in_calendar, _epoch_day(F.floor(value)))
+        day = F.when(in_calendar, _epoch_day(F.floor(value)))
+        if isinstance(stored_type, T.LongType):
+            seconds = F.call_function("div", value, F.lit(10**9))
+            day = day.when(value >= _FIRST_EPOCH_NANOSECOND, _epoch_day(seconds))
+        return day
     return value.cast("date")
 
 

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from carebeacon.operators.cohort import DEFAULT_RULES, CohortRules
 from carebeacon.operators.extract import Probe, append_probes, build_extract, changed_rows
 from carebeacon.schemas import EXTRACT
+from carebeacon.sources.scratch import scratch_scope
 from carebeacon.sources.tables import read_linkage
 from carebeacon.sources.versions import Replace, Version, open_version, publish
 
 
+@scratch_scope()
 def run_extract(
     spark: SparkSession,
     linkage: str,

@@ -17,7 +17,7 @@ from carebeacon.schemas import (
     REGISTRY_TABLES,
 )
 from carebeacon.sources.datasets import find_datasets, read_by_schema
-from carebeacon.sources.scratch import cached
+from carebeacon.sources.scratch import cached, scratch_scope
 from carebeacon.sources.tables import read_registry
 from carebeacon.sources.versions import Replace, Version, open_version, publish
 
@@ -33,11 +33,12 @@ _PERSON_COLUMNS = {
 }
 
 
+@scratch_scope()
 def erase_people(people: DataFrame, registry: str) -> Version:
     """Publish a registry without the people in `individuo_id`, or anything stored about them.
 
     The note `erased_rows` says how many rows each table lost. Earlier versions still hold the
-    rows until their files are removed; `Version.paths` tells which files are in use.
+    rows until their files are removed; `unused_parts` lists them.
     """
     before = open_version(people.sparkSession, registry)
     kept = {}
@@ -86,6 +87,7 @@ def upgrade_counters(spark: SparkSession, paths: Sequence[str], output: str) ->
     return publish(spark, output, {COUNTERS: maintenance.upgrade_counters(*generations)})
 
 
+@scratch_scope()
 def consolidate_people(staged: DataFrame, registry: str, output: str) -> Version:
     """Write a trial registry in which each identity cluster is one person, and the map of ids.
 

@@ -15,9 +15,11 @@ from carebeacon.operators.extract import Probe
 from carebeacon.operators.lookups import RESPONSE_COLUMNS
 from carebeacon.operators.usage_reports import monthly_method_mix
 from carebeacon.schemas import EXTRACT
+from carebeacon.sources.scratch import scratch_scope
 from carebeacon.sources.versions import Replace, open_version
 
 
+@scratch_scope()
 def refresh(
     lookups: DataFrame,
     linkage: str,

@@ -8,7 +8,7 @@ from carebeacon.operators.counters import count_responses
 from carebeacon.operators.lookups import ANSWER, conflicting_lookups
 from carebeacon.operators.service import answer_requests, route_requests
 from carebeacon.schemas import IDENTIFIERS
-from carebeacon.sources.scratch import cached
+from carebeacon.sources.scratch import cached, scratch_scope
 from carebeacon.sources.versions import Replace, Version, open_version, publish
 
 VERDICTS = "verdicts"
@@ -21,7 +21,10 @@ def audit_requests(requests: DataFrame, policy: AccessPolicy, output: str) -> Ve
     return publish(requests.sparkSession, output, {VERDICTS: verdicts})
 
 
-def serve_requests(requests: DataFrame, registry: str, policy: AccessPolicy, output: str) -> Version:
+@scratch_scope()
+def serve_requests(
+    requests: DataFrame, registry: str, policy: AccessPolicy, output: str
+) -> Version:
     """Write the responses as JSON, the daily counts of the lookups made, and their conflicts."""
     spark = requests.sparkSession
     source = open_version(spark, registry)
@@ -30,8 +33,9 @@ def serve_requests(requests: DataFrame, registry: str, policy: AccessPolicy, out
         cached(answer_requests(routed, index_of(source))) as responses,
     ):
         in_conflict = routed.join(responses.where("outcome = 'conflict'"), "request_id", "semi")
+        sent = responses.select("request_id", "outcome", "status", *ANSWER)
         changes = {
-            RESPONSES: Replace(responses.select("request_id", "outcome", "status", *ANSWER), "json"),
+            RESPONSES: Replace(sent, "json"),
             DAILY_COUNTS: Replace(count_responses(responses.where("turned_away IS NULL"))),
             CONFLICTS: Replace(conflicting_lookups(in_conflict, source.read(IDENTIFIERS))),
         }

@@ -5,12 +5,14 @@ from pyspark.sql import SparkSession
 from carebeacon.operators.roster import audit_roster, unusable_rows
 from carebeacon.schemas import EVENTS, INDIVIDUALS
 from carebeacon.sources.roster import read_roster
+from carebeacon.sources.scratch import scratch_scope
 from carebeacon.sources.versions import Version, open_version, publish
 
 ROSTER_REPORT = "roster_report"
 ROSTER_QUARANTINE = "roster_quarantine"
 
 
+@scratch_scope()
 def audit_roster_file(spark: SparkSession, roster_csv: str, registry: str, output: str) -> Version:
     """Write the alert status of everyone in a roster, and set aside rows whose id is no number."""
     roster = read_roster(spark, roster_csv)

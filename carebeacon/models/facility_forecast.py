@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from carebeacon.models import glm
 from carebeacon.operators.cohort import DEFAULT_RULES, CohortRules, eligible_records, keep_cohort
 from carebeacon.operators.detection import RECORD, record_findings
-from carebeacon.sources.scratch import materialize
+from carebeacon.sources.scratch import materialize, scratch_scope
 from carebeacon.sources.tables import Linkage
 from carebeacon.sources.versions import Replace, Version, open_version
 
@@ -36,6 +36,7 @@ def weekly_detections(
     return weeks.agg(F.expr("count(*) AS records"))
 
 
+@scratch_scope()
 def forecast_detections(
     linkage: Linkage, first_week: date, output: str, rules: CohortRules = DEFAULT_RULES
 ) -> Version:

@@ -14,7 +14,7 @@ from carebeacon.operators.cohort import (
 )
 from carebeacon.operators.detection import METHOD_FLAGS, detected_events
 from carebeacon.operators.linkage_quality import OLDEST_PLAUSIBLE_AGE
-from carebeacon.sources.scratch import materialize
+from carebeacon.sources.scratch import materialize, scratch_scope
 from carebeacon.sources.tables import Linkage
 from carebeacon.sources.versions import Replace, Version, open_version
 from carebeacon.vocabulary import NOTIFICATION
@@ -39,7 +39,7 @@ _INPUTS = (
 def person_histories(
     linkage: Linkage, cutoff: date, rules: CohortRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Per cohort person seen before `cutoff`: `inputs` from before it, and the `label` from after."""
+    """Per cohort person seen before `cutoff`: `inputs` from before it, `label` from after."""
     day = f"DATE '{cutoff}'"
     earlier = f"data_identificacao < {day}"
     attendance = (
@@ -78,6 +78,7 @@ def person_histories(
     )
 
 
+@scratch_scope()
 def train_risk_model(
     linkage: Linkage, cutoff: date, output: str, rules: CohortRules = DEFAULT_RULES
 ) -> Version:

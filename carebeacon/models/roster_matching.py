@@ -16,7 +16,7 @@ from carebeacon.functions.numbers import whole_number
 from carebeacon.functions.text import fold_name
 from carebeacon.models import glm
 from carebeacon.operators.joins import join_many_to_one
-from carebeacon.sources.scratch import materialize
+from carebeacon.sources.scratch import materialize, scratch_scope
 from carebeacon.sources.versions import Replace, Version, open_version
 
 ROSTER_MATCHES = "roster_matches"
@@ -73,6 +73,7 @@ _AGREEMENTS = (
 )
 
 
+@scratch_scope()
 def match_roster(
     roster: DataFrame, people: DataFrame, output: str, threshold: float = 0.5
 ) -> Version:

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carebeacon.functions.dates import day_of
 from carebeacon.functions.signing import epoch_seconds, hmac_sha256, padded_keys
 from carebeacon.operators.joins import join_many_to_one
 from carebeacon.sources.scratch import materialize
@@ -91,7 +92,7 @@ def replayed_requests(judged: DataFrame) -> DataFrame:
         .where("uses > 1")
     )
     return (
-        join_many_to_one(accepted, originals, "x_signature")
+        join_many_to_one(accepted, originals, "x_signature", selective=True)
         .where("request_id IS DISTINCT FROM first.request_id")
         .selectExpr(
             "request_id",
@@ -102,6 +103,34 @@ def replayed_requests(judged: DataFrame) -> DataFrame:
     )
 
 
+def clock_drift(requests: DataFrame, policy: AccessPolicy) -> DataFrame:
+    """Per client key and UTC day: how far its clock was ahead of the server's, in seconds.
+
+    Only correctly signed requests count, stale ones included, because anyone can send a made-up
+    time. `near_limit` are those over half the tolerance, which warns before refusals begin.
+    """
+    known_key = "array_contains(_credentials.api_keys, api_key)"
+    return (
+        _sign(_with_credentials(requests, policy.secret, policy.api_keys))
+        .where(f"{known_key} AND x_signature = signature")
+        .select(
+            "request_id",
+            "api_key",
+            day_of("received_at").alias("dia"),
+            F.expr("double(epoch_seconds) - unix_seconds(received_at) AS ahead"),
+        )
+        .distinct()
+        .groupBy("api_key", "dia")
+        .agg(
+            F.expr("count(*) AS requests"),
+            F.expr("avg(ahead) AS mean_seconds_ahead"),
+            F.expr("max(abs(ahead)) AS worst_seconds"),
+            F.expr(f"count_if(2 * abs(ahead) > {policy.tolerance_seconds:d}) AS near_limit"),
+            F.expr(f"count_if(abs(ahead) > {policy.tolerance_seconds:d}) AS stale"),
+        )
+    )
+
+
 def _with_credentials(
     requests: DataFrame, secret: str, api_keys: tuple[str, ...] = ()
 ) -> DataFrame:

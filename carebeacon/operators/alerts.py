@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carebeacon.functions.dates import day_of, month_label
+from carebeacon.functions.numbers import percent
 from carebeacon.functions.text import descending_key
 from carebeacon.operators.joins import join_many_to_one
 from carebeacon.schemas import EVIDENCE, IDENTIFIER_KEY
@@ -101,6 +103,28 @@ def person_alerts(events: DataFrame) -> DataFrame:
     )
 
 
+def alert_delays(events: DataFrame, event_type: str = VIOLENCE) -> DataFrame:
+    """How long people waited for their first alert, by the month and method of its load.
+
+    The wait runs from the date of the first event that was loaded to the UTC day of that load.
+    Until then, no clinic could have been told.
+    """
+    first_alerts = (
+        alertable_events(events, event_type)
+        .groupBy("individuo_id")
+        .agg(F.expr("min(struct(created_at, data_identificacao, metodo_identificacao)) AS first"))
+        .select("first.*", day_of("first.created_at").alias("loaded_on"))
+        .withColumn("days", F.datediff("loaded_on", "data_identificacao"))
+    )
+    # An exact percentile keeps one counter per distinct number of days, so it stays small.
+    return first_alerts.groupBy(month_label("loaded_on").alias("mes"), "metodo_identificacao").agg(
+        F.expr("count(*) AS people"),
+        F.expr("percentile(days, 0.5) AS median_days"),
+        F.expr("max(days) AS max_days"),
+        percent("count_if(days <= 30)", "count(*)").alias("within_30_days_pct"),
+    )
+
+
 def flag_flip_impact(events: DataFrame) -> DataFrame:
     """The alerts that would appear or change if every evaluated event were flagged."""
     return (

@@ -20,6 +20,7 @@ from carebeacon.operators.detection import (
     person_findings,
     violence_labels,
 )
+from carebeacon.operators.joins import join_many_to_one
 from carebeacon.sources.tables import Linkage
 
 SUBTOTAL = "ALL"
@@ -153,23 +154,24 @@ def violence_type_pairs(linkage: Linkage, rules: CohortRules = DEFAULT_RULES) ->
     People are first counted by their set of kinds. Pairs are formed from those few sets, so their
     number depends on the vocabulary of kinds and not on the data.
     """
-    labelled = violence_labels(linkage).select(RECORD, "tipo_violencia").distinct()
+    labelled = violence_labels(linkage).select(RECORD, "tipo_violencia")
     profiles = (
-        eligible_records(linkage, rules)
-        .join(labelled, RECORD)
+        join_many_to_one(labelled, eligible_records(linkage, rules), RECORD)
         .groupBy("id_pessoa")
         .agg(F.expr("array_sort(collect_set(tipo_violencia)) AS kinds"))
         .join(eligible_people(linkage, rules), "id_pessoa", "left_semi")
         .groupBy("kinds")
         .agg(F.expr("count(*) AS people"))
-        .withColumn("affected", F.expr("sum(people) OVER ()"))
     )
     # Pairing each kind with itself as well puts its own total on the diagonal.
     together = (
         profiles.selectExpr("*", "posexplode(kinds) AS (position, kind_a)")
         .selectExpr("*", "explode(slice(kinds, position + 1, size(kinds))) AS kind_b")
-        .groupBy("kind_a", "kind_b", "affected")
-        .agg(F.expr("sum(people) AS people_both"))
+        .groupBy("kind_a", "kind_b")
+        .agg(
+            F.expr("sum(people) AS people_both"),
+            F.expr("sum(if(kind_b = kinds[0], people, 0)) AS counted_once"),
+        )
     )
     return (
         together.selectExpr(
@@ -178,7 +180,7 @@ def violence_type_pairs(linkage: Linkage, rules: CohortRules = DEFAULT_RULES) ->
             "max(people_both) OVER (PARTITION BY kind_a) AS people_a",
             "max(people_both) OVER (PARTITION BY kind_b) AS people_b",
             "people_both",
-            "affected",
+            "sum(counted_once) OVER () AS affected",
         )
         .where("kind_a < kind_b")
         .withColumn("lift", F.expr("1D * people_both * affected / (1D * people_a * people_b)"))

@@ -8,7 +8,6 @@ from carebeacon.operators.alerts import alertable_events, best_events
 from carebeacon.operators.components import connected_components
 from carebeacon.operators.joins import join_many_to_one
 from carebeacon.schemas import IDENTIFIER_KEY
-from carebeacon.sources.scratch import materialize
 from carebeacon.sources.tables import Registry
 from carebeacon.vocabulary import VIOLENCE
 
@@ -20,18 +19,17 @@ def identity_clusters(staged: DataFrame, identifiers: DataFrame) -> DataFrame:
     nobody. An identifier links each claimant to its lowest claimant only, which connects the same
     people as linking them pairwise would.
     """
-    claims = materialize(
+    claims = (
         staged.select(*IDENTIFIER_KEY, "id_pessoa")
         .union(identifiers.select(*IDENTIFIER_KEY, "individuo_id"))
         .where(~is_placeholder("valor_identificador"))
-        .distinct()
     )
     shared = (
         claims.groupBy(*IDENTIFIER_KEY)
-        .agg(F.expr("min(id_pessoa) AS lowest"), F.expr("count(*) AS claimants"))
-        .where("claimants > 1")
+        .agg(F.expr("min(id_pessoa) AS lowest"), F.expr("max(id_pessoa) AS highest"))
+        .where("lowest < highest")
     )
-    links = join_many_to_one(claims, shared, IDENTIFIER_KEY)
+    links = join_many_to_one(claims, shared, IDENTIFIER_KEY, selective=True)
     members = connected_components(links, "id_pessoa", "lowest").toDF("id_pessoa", "cluster_id")
     sizes = members.groupBy("cluster_id").agg(F.expr("count(*) AS cluster_size"))
     sized = join_many_to_one(members, sizes, "cluster_id")

@@ -21,7 +21,11 @@ _SLICES_PER_PARTITION = 4
 
 
 def join_many_to_one(
-    many: DataFrame, one: DataFrame, on: str | Sequence[str], how: str = "inner"
+    many: DataFrame,
+    one: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    selective: bool = False,
 ) -> DataFrame:
     """Equi-join `many`, where a key may be hot, to `one`, which has few rows per key.
 
@@ -30,10 +34,15 @@ def join_many_to_one(
     are found by a pass over the keys of `many`, which runs when this function is called, and are
     then salted. Adaptive execution cannot be left to do that, as it does not split a join that
     reads an aggregate directly.
+
+    `selective` says that `one` is usually far smaller than its inputs. It is then computed first,
+    so that its true size decides whether `many` has to be shuffled at all.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be salted")
     keys = [on] if isinstance(on, str) else list(on)
+    if selective and not _fits_broadcast(one):
+        one = materialize(one)
     if _fits_broadcast(one):
         return many.join(F.broadcast(one), keys, how)
     if _fits_broadcast(many):

@@ -1,6 +1,6 @@
 """Checks on the linkage tables: what would make an extract lose rows or alert on a wrong person."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carebeacon.functions.numbers import percent, whole_number
@@ -11,6 +11,7 @@ from carebeacon.operators.joins import join_many_to_one
 from carebeacon.operators.linked_identifiers import recorded_identifiers
 from carebeacon.operators.violations import count_violations
 from carebeacon.schemas import IDENTIFIER_KEY
+from carebeacon.sources.scratch import materialize
 from carebeacon.sources.tables import Linkage
 from carebeacon.vocabulary import (
     CNS,
@@ -36,17 +37,21 @@ def integrity_violations(linkage: Linkage) -> DataFrame:
     plausible_age = f"idade_pessoa_registro BETWEEN 0 AND {OLDEST_PLAUSIBLE_AGE}"
     bad_number = (F.col("fonte") == NOTIFICATION_SYSTEM) & whole_number("nu_not").isNull()
     orphans = "if(known, 0, n)"
-    repeats = f"if({RECORD} IS NULL, 0, n - 1)"
+    repeats = f"if({RECORD} IS NULL, 0, n - n_distinct)"
 
     records = linkage.records.groupBy("id_pessoa").agg(
         F.expr("count(*) AS n"),
         F.expr("count_if(dt_registro IS NULL) AS undated"),
         F.expr(f"count_if(({plausible_age}) IS NOT TRUE) AS bad_ages"),
     )
-    source_rows = linkage.source_rows.groupBy(RECORD, "fonte").agg(
-        F.expr("count(*) AS n"), F.count_if(bad_number).alias("bad_numbers")
+    source_rows = linkage.source_rows.groupBy(RECORD).agg(
+        F.expr("count(*) AS n"),
+        F.expr("count(DISTINCT fonte) AS n_distinct"),
+        F.count_if(bad_number).alias("bad_numbers"),
+    )
+    labels = linkage.labels.groupBy(RECORD).agg(
+        F.expr("count(*) AS n"), F.expr("count(DISTINCT id_rotulo) AS n_distinct")
     )
-    labels = linkage.labels.groupBy(RECORD, "id_rotulo").agg(F.expr("count(*) AS n"))
     in_records = count_violations(
         records.join(known_people, "id_pessoa", "left"),
         no_person="if(id_pessoa IS NULL, n, 0)",
@@ -55,13 +60,13 @@ def integrity_violations(linkage: Linkage) -> DataFrame:
         bad_age="bad_ages",
     )
     in_source_rows = count_violations(
-        join_many_to_one(source_rows, known_records, RECORD, "left"),
+        source_rows.join(known_records, RECORD, "left"),
         orphan_source_row=orphans,
         repeated_source_row=repeats,
         bad_notification_number="bad_numbers",
     )
     in_labels = count_violations(
-        join_many_to_one(labels, known_records, RECORD, "left"),
+        labels.join(known_records, RECORD, "left"),
         orphan_label=orphans,
         repeated_label=repeats,
     )
@@ -97,7 +102,7 @@ def lost_health_cards(linkage: Linkage, rules: CohortRules = DEFAULT_RULES) -> D
 
     `unreachable` marks people who are left without any identifier, and so can never be alerted on.
     """
-    values = (
+    values = materialize(
         recorded_identifiers(linkage, rules)
         .groupBy("id_pessoa", *IDENTIFIER_KEY)
         .agg(
@@ -111,23 +116,15 @@ def lost_health_cards(linkage: Linkage, rules: CohortRules = DEFAULT_RULES) -> D
         .where("NOT complete")
         .join(eligible_people(linkage, rules), "id_pessoa", "left_semi")
     )
-    lost = join_many_to_one(values.where("NOT taken"), losers, "id_pessoa")
+    lost = join_many_to_one(values.where("NOT taken"), losers, "id_pessoa", selective=True)
     return lost.select("id_pessoa", "valor_identificador", "records", "unreachable")
 
 
 def overlinked_people(linkage: Linkage, min_cpfs: int = 2, min_cards: int = 4) -> DataFrame:
     """People with more usable CPFs or cards than one patient has, and their most frequent CPF."""
-    usable = (
-        _identifier_values(linkage.source_rows, RECORD)
-        .where(F.expr(_HAS_FULL_LENGTH) & ~is_placeholder("digits"))
-        .selectExpr(RECORD, f"tipo_identificador = '{CPF}' AS is_cpf", "digits")
-        .distinct()
-    )
-    records = linkage.records.where("id_pessoa IS NOT NULL").select(RECORD, "id_pessoa")
     suspects = (
-        join_many_to_one(usable, records, RECORD)
-        .groupBy("id_pessoa", "is_cpf", "digits")
-        .agg(F.expr("count(*) AS holders"))
+        _usable_numbers(linkage)
+        .withColumn("is_cpf", F.expr(f"tipo_identificador = '{CPF}'"))
         .groupBy("id_pessoa")
         .agg(
             F.expr("count_if(is_cpf) AS cpfs"),
@@ -136,11 +133,48 @@ def overlinked_people(linkage: Linkage, min_cpfs: int = 2, min_cards: int = 4) -
         )
         .where(f"cpfs >= {min_cpfs:d} OR cards >= {min_cards:d}")
     )
-    sizes = records.groupBy("id_pessoa").agg(F.expr("count(*) AS records"))
+    sizes = linkage.records.groupBy("id_pessoa").agg(F.expr("count(*) AS records"))
     return sizes.join(suspects, "id_pessoa")
 
 
-def _identifier_values(source_rows: DataFrame, keep: Column | str) -> DataFrame:
+def misattributed_identifiers(linkage: Linkage, identifiers: DataFrame) -> DataFrame:
+    """Registered identifiers that more linked records give to someone other than their owner.
+
+    The first owner is never replaced, so a lookup of such a number answers about the wrong person.
+    `likely_owner` holds it on most records, the lowest id on a tie.
+    """
+    registered = identifiers.selectExpr(
+        "tipo_identificador", "valor_identificador AS digits", "individuo_id"
+    ).distinct()
+    return (
+        join_many_to_one(_usable_numbers(linkage), registered, ["tipo_identificador", "digits"])
+        .groupBy("tipo_identificador", F.expr("digits AS valor_identificador"), "individuo_id")
+        .agg(
+            F.expr("sum(if(id_pessoa = individuo_id, holders, 0)) AS owner_records"),
+            F.expr("min(struct(-holders, id_pessoa)).id_pessoa AS likely_owner"),
+            F.expr("max(holders) AS likely_owner_records"),
+        )
+        .where("likely_owner_records > owner_records")
+    )
+
+
+def _usable_numbers(linkage: Linkage) -> DataFrame:
+    """Each person's full-length numbers other than placeholders, and on how many records."""
+    usable = (
+        _identifier_values(linkage.source_rows, RECORD)
+        .where(F.expr(_HAS_FULL_LENGTH) & ~is_placeholder("digits"))
+        .drop("value")
+    )
+    records = linkage.records.where("id_pessoa IS NOT NULL").select(RECORD, "id_pessoa")
+    return (
+        join_many_to_one(usable, records, RECORD)
+        .distinct()
+        .groupBy("id_pessoa", "tipo_identificador", "digits")
+        .agg(F.expr("count(*) AS holders"))
+    )
+
+
+def _identifier_values(source_rows: DataFrame, keep: str) -> DataFrame:
     return source_rows.select(
         keep, F.expr(f"stack(2, '{CPF}', nu_doc, '{CNS}', nu_cns) AS (tipo_identificador, value)")
     ).withColumn("digits", digits_only("value"))

@@ -12,31 +12,16 @@ from carebeacon.vocabulary import CNS, CPF, LINKED_SYSTEMS, PRIMARY_CARE_SYSTEM
 
 
 def recorded_identifiers(linkage: Linkage, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
-    """Every non-blank CPF and CNS on an eligible record, and whether the extract `takes` it.
-
-    A record's CNS comes from the most trusted system that filled the field in, even with a blank.
-    A system with several rows for the record hides the later ones only if all its rows are
-    filled in. One bit per system and record says so, in place of joining the five systems.
-    """
-    system_bits = " ".join(
-        f"WHEN '{system}' THEN {1 << trust}" for trust, system in enumerate(LINKED_SYSTEMS)
-    )
-    rows = linkage.source_rows.where(F.col("fonte").isin(*LINKED_SYSTEMS)).selectExpr(
-        RECORD,
-        f"CASE fonte {system_bits} END AS system_bit",
-        f"if(fonte = '{PRIMARY_CARE_SYSTEM}', trim(nu_doc), NULL) AS cpf",
-        "trim(nu_cns) AS cns",
-    )
-    filled = rows.groupBy(RECORD).agg(
-        F.expr("bit_or(system_bit) & ~bit_or(if(cns IS NULL, system_bit, 0)) AS filled_bits")
-    )
-    records = eligible_records(linkage, rules).select(RECORD, "id_pessoa").join(filled, RECORD)
+    """Every non-blank CPF and CNS on an eligible record, and whether the extract `takes` it."""
+    numbers = _numbers_by_system(linkage)
+    cards = _card_rule(numbers).select(RECORD, "visible_systems")
+    records = eligible_records(linkage, rules).select(RECORD, "id_pessoa").join(cards, RECORD)
     return (
-        join_many_to_one(rows.where("cpf <> '' OR cns <> ''"), records, RECORD)
+        join_many_to_one(numbers.where("cpf <> '' OR cns <> ''"), records, RECORD)
         .selectExpr(
             RECORD,
             "id_pessoa",
-            f"""stack(2, '{CPF}', cpf, true, '{CNS}', cns, (filled_bits & (system_bit - 1)) = 0)
+            f"""stack(2, '{CPF}', cpf, true, '{CNS}', cns, (visible_systems & system) <> 0)
                 AS (tipo_identificador, valor_identificador, takes)""",
         )
         .where("valor_identificador <> ''")
@@ -50,10 +35,43 @@ def taken_identifiers(linkage: Linkage, rules: CohortRules = DEFAULT_RULES) -> D
 
 
 def identified_people(linkage: Linkage, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
-    """The people who have at least one of the `taken_identifiers`."""
-    return recorded_identifiers(linkage, rules).where("takes").select("id_pessoa").distinct()
+    """The people who have any `taken_identifiers`, found without shuffling the numbers."""
+    identifying = _card_rule(_numbers_by_system(linkage)).where(
+        "has_cpf OR (visible_systems & systems_with_card) <> 0"
+    )
+    records = eligible_records(linkage, rules).join(identifying, RECORD, "left_semi")
+    return records.select("id_pessoa").distinct()
 
 
 def person_identifiers(linkage: Linkage, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
     """One row per cohort person, identifier type and value. Punctuation is left for the load."""
     return keep_cohort(taken_identifiers(linkage, rules), linkage, rules)
+
+
+def _numbers_by_system(linkage: Linkage) -> DataFrame:
+    """Source rows with trimmed numbers. `system` is one bit, lower for a more trusted system."""
+    bits = " ".join(f"WHEN '{name}' THEN {1 << rank}" for rank, name in enumerate(LINKED_SYSTEMS))
+    return linkage.source_rows.where(f"fonte IN {LINKED_SYSTEMS}").selectExpr(
+        RECORD,
+        f"CASE fonte {bits} END AS system",
+        f"if(fonte = '{PRIMARY_CARE_SYSTEM}', trim(nu_doc), NULL) AS cpf",
+        "trim(nu_cns) AS cns",
+    )
+
+
+def _card_rule(numbers: DataFrame) -> DataFrame:
+    """Per record, the systems whose health card counts, as a set of bits.
+
+    A system hides all less trusted ones if every row that it has for the record fills the field
+    in, even with a blank. One aggregation finds that out, in place of joining the five systems.
+    """
+    return (
+        numbers.groupBy(RECORD)
+        .agg(
+            F.expr("bit_or(system) & ~bit_or(if(cns IS NULL, system, 0)) AS hiding"),
+            F.expr("bit_or(if(cns <> '', system, 0)) AS systems_with_card"),
+            F.expr("bool_or(cpf <> '') AS has_cpf"),
+        )
+        # This keeps the bits up to the lowest one that is set, or all bits if none is.
+        .withColumn("visible_systems", F.expr("hiding ^ (hiding - 1)"))
+    )

@@ -4,7 +4,7 @@ Every lookup ends in one `outcome`: `invalid`, `unknown` (nobody owns any of its
 `conflict` (several people do), `no_event` (one person, without an alert) or `related`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carebeacon.functions.identifiers import normalize_identifier, normalize_pairs
@@ -24,16 +24,15 @@ def validate_lookups(lookups: DataFrame, event_type: str = VIOLENCE) -> DataFram
 
     A valid lookup asks about `event_type` with 1 to MAX_IDENTIFIERS complete identifiers.
     """
-    # Nulls sort first. Unlike `forall`, this test stays inside generated code.
-    complete = F.expr(
-        f"size(identificadores) BETWEEN 1 AND {MAX_IDENTIFIERS}"
-        " AND get(sort_array(identificadores.tipo), 0) IS NOT NULL"
-        " AND get(sort_array(identificadores.valor), 0) IS NOT NULL"
-    )
-    valid = (F.col("tipo_evento") == event_type) & complete
+    valid = F.isnull(_validation_error(event_type))
     return lookups.withColumn("identificadores", F.when(valid, F.col("identificadores")))
 
 
+def invalid_lookups(lookups: DataFrame, event_type: str = VIOLENCE) -> DataFrame:
+    """The lookups that `validate_lookups` turns down, each with the first `error` that applies."""
+    return lookups.withColumn("error", _validation_error(event_type)).where("error IS NOT NULL")
+
+
 def asked_identifiers(validated: DataFrame, *keep: str) -> DataFrame:
     """One row per lookup and identifier, normalised. An invalid lookup gives one row of nulls."""
     kind, value = IDENTIFIER_KEY
@@ -130,3 +129,15 @@ def conflicting_lookups(validated: DataFrame, identifiers: DataFrame) -> DataFra
     return validated.join(conflicts, "request_id").select(
         "request_id", "tipo_evento", "individuos", normalize_pairs("identificadores").alias("pares")
     )
+
+
+def _validation_error(event_type: str) -> Column:
+    # Sorting puts any null first. Unlike `exists`, that test stays inside generated code.
+    in_identifiers = F.expr(
+        f"""CASE WHEN identificadores IS NULL OR size(identificadores) = 0 THEN 'empty'
+                 WHEN size(identificadores) > {MAX_IDENTIFIERS} THEN 'too_many'
+                 WHEN get(sort_array(identificadores.tipo), 0) IS NULL
+                   OR get(sort_array(identificadores.valor), 0) IS NULL THEN 'incomplete' END"""
+    )
+    known_type = F.col("tipo_evento") == event_type
+    return F.when(known_type, in_identifiers).otherwise("unknown_event_type")

@@ -67,8 +67,10 @@ def constraint_violations(registry: Registry, counters: DataFrame) -> DataFrame:
 
 
 def rows_per_person(registry: Registry, earlier_individuals: DataFrame) -> DataFrame:
-    """Each registered person's identifier and event counts, and whether they are new since before."""
-    identifiers = registry.identifiers.groupBy("individuo_id").agg(F.expr("count(*) AS identifiers"))
+    """Each registered person's identifier and event counts, and whether they are new."""
+    identifiers = registry.identifiers.groupBy("individuo_id").agg(
+        F.expr("count(*) AS identifiers")
+    )
     events = registry.events.groupBy("individuo_id").agg(
         F.expr("count(*) AS events"),
         F.expr(f"count_if({_NO_PROVENANCE}) AS events_without_provenance"),

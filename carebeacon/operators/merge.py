@@ -36,7 +36,7 @@ def new_individuals(staged: DataFrame, individuals: DataFrame) -> DataFrame:
 
 def new_identifiers(staged: DataFrame, identifiers: DataFrame) -> DataFrame:
     """The delivered identifiers that nobody owns yet, each with the first person to claim it."""
-    return _not_stored(_first_claims(staged), identifiers, IDENTIFIER_KEY)
+    return _not_stored(_first_claims(staged).drop("has_rivals"), identifiers, IDENTIFIER_KEY)
 
 
 def new_events(staged: DataFrame, events: DataFrame, skip_repeats: bool = False) -> DataFrame:
@@ -99,25 +99,19 @@ def identifier_conflicts(staged: DataFrame, identifiers: DataFrame) -> DataFrame
 
     The owner is the stored one or else the first claimant, so clashes within a file count too.
     """
-    claims = staged.groupBy("file_seq", *IDENTIFIER_KEY, "id_pessoa").agg(
-        F.expr("count(*) AS n_rows")
-    )
     stored = identifiers.groupBy(*IDENTIFIER_KEY).agg(F.expr("min(individuo_id) AS stored_owner"))
-    owners = (
-        _first_claims(claims)
+    contested = (
+        _first_claims(staged)
         .join(stored, list(IDENTIFIER_KEY), "left")
+        .where("has_rivals OR stored_owner <> individuo_id")
         .selectExpr(*IDENTIFIER_KEY, "coalesce(stored_owner, individuo_id) AS id_pessoa_existente")
     )
+    claims = staged.selectExpr("file_seq", *IDENTIFIER_KEY, "id_pessoa AS id_pessoa_novo")
     return (
-        join_many_to_one(claims, owners, IDENTIFIER_KEY)
-        .where("id_pessoa <> id_pessoa_existente")
-        .selectExpr(
-            "file_seq",
-            *IDENTIFIER_KEY,
-            "id_pessoa AS id_pessoa_novo",
-            "id_pessoa_existente",
-            "n_rows",
-        )
+        join_many_to_one(claims, contested, IDENTIFIER_KEY, selective=True)
+        .where("id_pessoa_novo <> id_pessoa_existente")
+        .groupBy(*claims.columns, "id_pessoa_existente")
+        .agg(F.expr("count(*) AS n_rows"))
     )
 
 
@@ -159,8 +153,11 @@ def blocked_corrections(staged: DataFrame, events: DataFrame) -> DataFrame:
 def _first_claims(staged: DataFrame) -> DataFrame:
     return (
         staged.groupBy(*IDENTIFIER_KEY)
-        .agg(F.expr("min(struct(file_seq, id_pessoa)) AS first"))
-        .selectExpr(*IDENTIFIER_KEY, "first.id_pessoa AS individuo_id", "first.file_seq")
+        .agg(
+            F.expr("min(struct(file_seq, id_pessoa AS individuo_id)) AS first"),
+            F.expr("min(id_pessoa) <> max(id_pessoa) AS has_rivals"),
+        )
+        .selectExpr(*IDENTIFIER_KEY, "first.individuo_id", "first.file_seq", "has_rivals")
     )
 
 

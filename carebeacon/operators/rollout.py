@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from carebeacon.operators.cohort import DEFAULT_RULES, CohortRules, eligible_people
 from carebeacon.operators.detection import assessed_records
 from carebeacon.operators.linked_identifiers import identified_people
-from carebeacon.sources.scratch import materialize
+from carebeacon.sources.scratch import materialize, scratch_scope
 from carebeacon.sources.tables import Linkage, local_table
 
 _PLAN_SCHEMA = "pick INT, codigo_cnes INT, new_people BIGINT, covered_people BIGINT"
@@ -28,6 +28,7 @@ def waiting_people(linkage: Linkage, rules: CohortRules = DEFAULT_RULES) -> Data
     )
 
 
+@scratch_scope()
 def rollout_plan(waiting: DataFrame, picks: int = 10) -> DataFrame:
     """Greedy maximum coverage: repeatedly take the facility that reaches most people still waiting.
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from carebeacon.functions.dates import day_of
 from carebeacon.functions.identifiers import normalize_pairs
 from carebeacon.operators.detection import RECORD
+from carebeacon.operators.joins import join_many_to_one
 from carebeacon.operators.lookups import MAX_IDENTIFIERS, validate_lookups
+from carebeacon.sources.scratch import materialize
 
 # Sketches have 2**precision slots. The standard errors are 0.8% (HyperLogLog) and 0.4% (theta).
 _HLL_PRECISION = 14
@@ -108,18 +110,19 @@ def source_overlap(records: DataFrame, source_rows: DataFrame) -> DataFrame:
 
     Each system is reduced to one theta sketch, and only those sketches are paired.
     """
-    sketches = (
-        source_rows.select(RECORD, "fonte")
-        .distinct()
-        .join(records.where("id_pessoa IS NOT NULL"), RECORD)
+    sketches = materialize(
+        join_many_to_one(source_rows, records.where("id_pessoa IS NOT NULL"), RECORD)
         .groupBy("fonte")
         .agg(F.theta_sketch_agg("id_pessoa", _THETA_PRECISION).alias("sketch"))
     )
-    earlier_systems = """collect_list(struct(fonte, sketch))
-        OVER (ORDER BY fonte ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier"""
+    pairs = (
+        sketches.agg(F.expr("sort_array(collect_list(fonte)) AS systems"))
+        .selectExpr("systems", "posexplode(systems) AS (position, fonte_b)")
+        .selectExpr("explode(slice(systems, 1, position)) AS fonte_a", "fonte_b")
+    )
     return (
-        sketches.selectExpr("fonte AS fonte_b", "sketch AS b", earlier_systems)
-        .selectExpr("inline(earlier) AS (fonte_a, a)", "fonte_b", "b")
+        pairs.join(sketches.toDF("fonte_a", "a"), "fonte_a")
+        .join(sketches.toDF("fonte_b", "b"), "fonte_b")
         .selectExpr(
             "fonte_a",
             "fonte_b",

@@ -1,18 +1,9 @@
-WITH numbers AS (
-    SELECT id_pessoa, id_registro_linkage, unnest([11, 15]) AS full_length,
-           regexp_replace(unnest([nu_doc, nu_cns]), '[^0-9]', '', 'g') AS digits
-    FROM registro_linkage JOIN registro_tratado USING (id_registro_linkage)
-),
-usable AS (
-    SELECT id_pessoa, full_length = 11 AS is_cpf, digits,
-           count(DISTINCT id_registro_linkage) AS holders
-    FROM numbers
-    WHERE length(digits) = full_length AND digits <> repeat(digits[1], full_length)
-    GROUP BY ALL
-),
-sizes AS (SELECT id_pessoa, count(*) AS records FROM registro_linkage GROUP BY ALL)
-SELECT id_pessoa, records, count(*) FILTER (is_cpf) AS cpfs, count(*) FILTER (NOT is_cpf) AS cards,
-       first(digits ORDER BY holders DESC, digits) FILTER (is_cpf) AS main_cpf
-FROM usable JOIN sizes USING (id_pessoa)
+-- uses: usable_numbers
+WITH sizes AS (SELECT id_pessoa, count(*) AS records FROM registro_linkage GROUP BY ALL)
+SELECT id_pessoa, records, count(*) FILTER (tipo_identificador = 'cpf') AS cpfs,
+       count(*) FILTER (tipo_identificador = 'cns') AS cards,
+       first(valor_identificador ORDER BY holders DESC, valor_identificador)
+           FILTER (tipo_identificador = 'cpf') AS main_cpf
+FROM usable_numbers JOIN sizes USING (id_pessoa)
 GROUP BY id_pessoa, records
 HAVING cpfs >= 2 OR cards >= 4

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carebeacon.jobs.extract import deliver_changes, run_extract
 from carebeacon.operators import cohort, detection, extract, linkage_quality, linked_identifiers
 from carebeacon.plans import demo
-from carebeacon.schemas import EVENTS, EXTRACT, SOURCE_ROWS
+from carebeacon.schemas import EVENTS, EXTRACT, IDENTIFIERS, SOURCE_ROWS
 from carebeacon.sources.scratch import scratch_folder
 from carebeacon.sources.tables import read_linkage, read_table
 
@@ -18,7 +18,7 @@ def cohort_people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detected_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sign of violence in the cohort, from notifications, text patterns and the classifier."""
+    """Every sign of violence in the cohort, from notifications and from the two models."""
     return detection.detected_events(read_linkage(spark, data_dir))
 
 
@@ -68,7 +68,7 @@ def extract_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_registry_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which stored alerts a fresh extract confirms, finds missing or stale, or no longer supports."""
+    """The alerts that a fresh extract confirms, finds missing or stale, or no longer supports."""
     events = read_table(spark, data_dir, EVENTS)
     return extract.compare_with_registry(read_linkage(spark, data_dir), events)
 
@@ -91,3 +91,9 @@ def linkage_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlinked_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linked people who are probably several patients, and could raise someone else's alert."""
     return linkage_quality.overlinked_people(read_linkage(spark, data_dir))
+
+
+def misattributed_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identifiers that the registry holds under another person than the linked records suggest."""
+    identifiers = read_table(spark, data_dir, IDENTIFIERS)
+    return linkage_quality.misattributed_identifiers(read_linkage(spark, data_dir), identifiers)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carebeacon.jobs import lookups as jobs
 from carebeacon.operators import lookup_history, sketches
 from carebeacon.operators.alerts import alert_index
-from carebeacon.operators.lookups import ANSWER, identifier_frequencies
+from carebeacon.operators.lookups import ANSWER, identifier_frequencies, invalid_lookups
 from carebeacon.operators.merge import new_events, new_identifiers
 from carebeacon.plans.loading.queries import stage_results
 from carebeacon.schemas import EVENTS, IDENTIFIERS, LOOKUPS
@@ -27,6 +27,11 @@ def conflicting_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.read(jobs.CONFLICTS)
 
 
+def invalid_lookup_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each invalid lookup was turned down, so that its sender can be told what to fix."""
+    return invalid_lookups(read_table(spark, data_dir, LOOKUPS)).drop("identificadores")
+
+
 def lookup_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer that each lookup got at its time, and whether today's would differ."""
     tables = read_tables(spark, data_dir, LOOKUPS, IDENTIFIERS, EVENTS)

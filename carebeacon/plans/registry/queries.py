@@ -27,6 +27,11 @@ def flag_flip_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.flag_flip_impact(read_table(spark, data_dir, EVENTS))
 
 
+def first_alert_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days pass between an event and the load that first lets clinics learn of it."""
+    return alerts.alert_delays(read_table(spark, data_dir, EVENTS))
+
+
 def publish_alert_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published serving table from each identifier to its owner and their best alert."""
     published = lookups.publish_alert_index(spark, data_dir, scratch_folder(spark, "index"))

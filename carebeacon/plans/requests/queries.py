@@ -52,6 +52,13 @@ def replayed_requests(
     return access.replayed_requests(access.judge_requests(requests, policy))
 
 
+def client_clock_drift(
+    spark: SparkSession, data_dir: str, policy: AccessPolicy = POLICY
+) -> DataFrame:
+    """How far each client's clock is off per day, to warn it before its requests go stale."""
+    return access.clock_drift(read_table(spark, data_dir, REQUESTS), policy)
+
+
 def alert_disclosure_log(
     spark: SparkSession, data_dir: str, policy: AccessPolicy = POLICY
 ) -> DataFrame:

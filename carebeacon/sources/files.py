@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file or folder was last changed, in epoch milliseconds."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names of the folder's entries that match a glob pattern."""
     return [status.getPath().getName() for status in _glob(spark, folder, pattern)]

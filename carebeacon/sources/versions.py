@@ -227,6 +227,27 @@ def publish(
     return open_version(spark, folder).draft().write(changes).publish(**notes)
 
 
+def unused_parts(spark: SparkSession, folder: str, keep: int = 1) -> list[str]:
+    """The data folders that the last `keep` versions do not read, for a retention job to remove.
+
+    Drafts of a version still to come are not listed, as a job may be writing them.
+    """
+    if keep < 1:
+        raise ValueError("At least the current version must be kept")
+    current = open_version(spark, folder)
+    numbers = range(max(current.number - keep, 0) + 1, current.number + 1)
+    kept = [open_version(spark, folder, number) for number in numbers]
+    in_use = {path for version in kept for name in current.tables for path in version.paths(name)}
+    written = [
+        current.locate(f"_data/{draft}/{name}")
+        for draft in files.matches(spark, current.locate("_data"), "*-*")
+        if int(draft.partition("-")[0]) <= current.number
+        for name in files.matches(spark, current.locate(f"_data/{draft}"), "*")
+    ]
+    plain = [current.locate(f"{name}.parquet") for name in current.tables if keep <= current.number]
+    return [path for path in plain + written if path not in in_use and files.exists(spark, path)]
+
+
 def _manifest_path(folder: str, number: int) -> str:
     return f"{folder}/_versions/{number:08d}.json"
 

@@ -1,4 +1,4 @@
-"""Watching captured requests for guessed keys, broken clients and people fishing for identifiers."""
+"""Watching captured requests for guessed keys, broken clients and fishing for identifiers."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

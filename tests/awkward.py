@@ -128,7 +128,7 @@ class _Draw(random.Random):
         dates = ["2026-01-02", "20260103", "\xa02026-01-02T23:00-03:00", "0001-01-01", "1582-10-10"]
         bad_dates = [None, "", "2026", "2026-3-4", "0000-01-01", "2026-02-30", "20260103 1"]
         sound = 0.7 if file_seq in (7, 13) else 1
-        # The first files give each person a number of their own, so that strict loads get somewhere.
+        # In the first files everyone has a number of their own, so strict loads get somewhere.
         person = self.choice(PEOPLE)
         return {
             "file_seq": file_seq,

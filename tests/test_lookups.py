@@ -65,12 +65,20 @@ def test_the_published_index_alone_gives_the_same_answers(spark, lookups, regist
 
 def test_the_index_is_rebuilt_only_for_a_new_registry_version(spark, registry, tmp_path):
     output = str(tmp_path / "index")
-    assert [jobs.publish_alert_index(spark, registry, output).number for _ in range(2)] == [1, 1]
+    assert [jobs.current_alert_index(spark, registry, output).number for _ in range(2)] == [1, 1]
     publish(spark, registry, {IDENTIFIERS: table(spark, IDENTIFIERS, [])})
-    assert jobs.publish_alert_index(spark, registry, output).read(jobs.ALERT_INDEX).isEmpty()
+    assert jobs.current_alert_index(spark, registry, output).read(jobs.ALERT_INDEX).isEmpty()
     assert open_version(spark, output, 1).read(jobs.ALERT_INDEX).count() == 3
 
 
+def test_the_index_follows_plain_tables_that_are_replaced_in_place(spark, registry, tmp_path):
+    output = str(tmp_path / "index")
+    jobs.current_alert_index(spark, registry, output)
+    write_registry(tmp_path / "registry", [identifier(5, "55")])
+    index = jobs.current_alert_index(spark, registry, output).read(jobs.ALERT_INDEX)
+    assert values(index, "individuo_id") == [5]
+
+
 def test_a_batch_is_counted_once(lookups, registry, tmp_path):
     responses, counters = jobs.respond(lookups, registry), str(tmp_path / "counters")
     for batch in ("monday", "monday", "tuesday"):

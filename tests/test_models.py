@@ -22,8 +22,6 @@ from carebeacon.vocabulary import CLASSIFIER, NOTIFICATION, SEMANTIC
 from tests.comparison import assert_matches_sql
 from tests.rows import values
 
-DETECTED = f"({duckdb_sql('detected_events')})"
-
 
 def before(linkage, day):
     return linkage._replace(records=linkage.records.where(f"to_date(dt_registro) < DATE '{day}'"))
@@ -52,19 +50,14 @@ def test_risk_scores_beat_the_baselines_on_held_out_people(spark, large_sample_d
 
 def test_risk_inputs_ignore_later_records(spark, awkward_dir):
     linkage = read_linkage(spark, awkward_dir)
-    whole, early = (person_histories(t, RISK_CUTOFF) for t in (linkage, before(linkage, RISK_CUTOFF)))
+    whole = person_histories(linkage, RISK_CUTOFF)
+    early = person_histories(before(linkage, RISK_CUTOFF), RISK_CUTOFF)
     assert values(whole, "id_pessoa", "inputs") == values(early, "id_pessoa", "inputs")
 
 
 def test_everyone_seen_before_the_cutoff_gets_a_probability(spark, awkward_dir):
     scores = queries.notification_risk_model(spark, awkward_dir)
-    sql = f"""
-        SELECT id_pessoa, id_pessoa % 5 = 0 AS held_out,
-               count(*) FILTER (metodo_identificacao = '{NOTIFICATION}'
-                                AND data_identificacao >= '{RISK_CUTOFF}') > 0 AS label,
-               count(*) FILTER (data_identificacao < '{RISK_CUTOFF}') AS earlier_events
-        FROM ({duckdb_sql("cohort_people")}) LEFT JOIN {DETECTED} USING (id_pessoa)
-        WHERE first_day < '{RISK_CUTOFF}' GROUP BY id_pessoa"""
+    sql = duckdb_sql("notification_labels")
     assert_matches_sql(scores.drop("score"), sql, awkward_dir)
     assert all(0 <= score <= 1 for score in values(scores, "score"))
 
@@ -88,17 +81,7 @@ def test_forecasts_beat_the_baseline_without_seeing_the_future(spark, sample_dir
 
 def test_every_facility_with_a_history_gets_eight_forecasts(spark, awkward_dir):
     forecasts = queries.forecast_facility_detections(spark, awkward_dir)
-    sql = f"""
-        WITH located AS (
-            SELECT DISTINCT id_registro_linkage, codigo_cnes,
-                   data_identificacao - DATE '{FIRST_FORECAST_WEEK}' AS ahead
-            FROM {DETECTED} JOIN registro_linkage USING (id_registro_linkage)
-            WHERE codigo_cnes IS NOT NULL)
-        SELECT codigo_cnes, DATE '{FIRST_FORECAST_WEEK}' + CAST(monday AS INT) AS week_start,
-               count(*) FILTER (ahead BETWEEN monday AND monday + 6) AS actual,
-               count(*) FILTER (ahead BETWEEN -56 AND -1) / 8 AS baseline
-        FROM located, range(0, 56, 7) mondays (monday)
-        GROUP BY 1, 2 HAVING min(ahead) < 0"""
+    sql = duckdb_sql("weekly_facility_counts")
     assert_matches_sql(forecasts.drop("forecast"), sql, awkward_dir)
     assert all(0 <= forecast < math.inf for forecast in values(forecasts, "forecast"))
 
@@ -135,15 +118,10 @@ def test_spelling_variants_of_a_roster_row_get_one_prediction(spark, sample_dir,
 
 def test_every_typed_identity_gets_one_row(spark, awkward_dir):
     matches = link_roster_people(spark, awkward_dir)
-    sql = """
-        SELECT coalesce(r.nome, '') AS nome, coalesce(mae, '') AS mae,
-               coalesce(nascimento, '') AS nascimento, min(p.id_pessoa) AS label,
-               coalesce(label % 5 = 0, false) AS held_out
-        FROM pessoas_planilha r LEFT JOIN pessoa p
-          ON p.id_pessoa = TRY_CAST(regexp_extract(r.id_pessoa, '^ *([0-9]{1,18}) *$', 1) AS BIGINT)
-        GROUP BY 1, 2, 3"""
+    sql = duckdb_sql("roster_labels")
     assert_matches_sql(matches.drop("predicted", "score"), sql, awkward_dir)
-    assert matches.where("isnull(predicted) <> isnull(score) OR score NOT BETWEEN 0 AND 1").isEmpty()
+    assert matches.where("isnull(predicted) <> isnull(score)").isEmpty()
+    assert matches.where("score NOT BETWEEN 0 AND 1").isEmpty()
 
 
 def test_latent_classes_recover_known_rates():
@@ -173,6 +151,5 @@ def test_method_accuracy_notices_a_wrong_priority_order(spark):
 
 def test_method_accuracy_counts_the_people_that_each_method_found(spark, awkward_dir):
     found = queries.method_accuracy_model(spark, awkward_dir)
-    sql = f"""SELECT metodo_identificacao, count(DISTINCT id_pessoa) AS people_found
-              FROM {DETECTED} GROUP BY 1"""
+    sql = duckdb_sql("people_found_per_method")
     assert_matches_sql(found.select("metodo_identificacao", "people_found"), sql, awkward_dir)

@@ -98,7 +98,9 @@ def test_source_overlap(spark, data_dir):
 
 def test_daily_sketches_combine_over_any_period(spark):
     responses = spark.range(600_000).selectExpr(
-        "id % 200000 AS individuo_id", "id % 4 = 0 AS relacionado", "timestamp_seconds(id) request_ts"
+        "id % 200000 AS individuo_id",
+        "id % 4 = 0 AS relacionado",
+        "timestamp_seconds(id) AS request_ts",
     )
     [estimates] = values(sketches.people_in_period(sketches.daily_people_sketches(responses)))
     assert estimates == pytest.approx((200_000, 50_000), rel=0.05)

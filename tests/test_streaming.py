@@ -236,7 +236,8 @@ def test_lookups_beside_a_running_load_see_whole_versions(spark, inbox, registry
     for number in (0, 1):
         given = responses.where(f"registry_version = {number}")
         index = index_of(open_version(spark, registry, number))
-        again = answer_lookups(table(spark, LOOKUPS, asked).join(given, "request_id", "semi"), index)
+        seen = table(spark, LOOKUPS, asked).join(given, "request_id", "semi")
+        again = answer_lookups(seen, index)
         assert values(given, *RESPONSE_COLUMNS) == values(again, *RESPONSE_COLUMNS)
 
 

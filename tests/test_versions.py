@@ -15,6 +15,7 @@ from carebeacon.sources.versions import (
     Upsert,
     open_version,
     publish,
+    unused_parts,
 )
 from tests.rows import identifier, table, values, write_registry
 
@@ -52,6 +53,18 @@ def test_upserts_replace_whole_keys_and_stay_few_parts(spark, tmp_path, monkeypa
         assert len(version.paths("t")) <= 2
 
 
+def test_only_parts_that_no_kept_version_reads_are_unused(spark, tmp_path):
+    folder = write_registry(tmp_path, [identifier(1, "11")])
+    rows = table(spark, IDENTIFIERS, [identifier(2, "22")])
+    first = open_version(spark, folder).draft().write({IDENTIFIERS: Append(rows)}).publish()
+    assert unused_parts(spark, folder) == []
+
+    second = publish(spark, folder, {IDENTIFIERS: rows})
+    second.draft().write({IDENTIFIERS: Append(rows)})
+    assert unused_parts(spark, folder, keep=2) == []
+    assert unused_parts(spark, folder) == first.paths(IDENTIFIERS)
+
+
 def test_a_plain_folder_can_be_appended_to(spark, tmp_path):
     folder = write_registry(tmp_path / "odd [name] %20", [identifier(1, "11")])
     more = Append(table(spark, IDENTIFIERS, [identifier(2, "22")]))
