@@ -1,6 +1,5 @@
 """The commands. Each turns its options into a call of one job, and returns what the job returns."""
 
-import inspect
 from argparse import Namespace
 from collections.abc import Callable
 from datetime import date
@@ -19,11 +18,19 @@ from carebeacon.jobs.load_database import load_into_database
 from carebeacon.jobs.refresh import refresh
 from carebeacon.jobs.roster import audit_roster_file
 from carebeacon.jobs.snapshot import snapshot_linkage
+from carebeacon.models.facility_forecast import forecast_detections
+from carebeacon.models.notification_risk import (
+    RISK_SCORES,
+    person_histories,
+    score_people,
+    train_risk_model,
+)
+from carebeacon.models.roster_matching import match_roster
 from carebeacon.operators.roster import roster_people
 from carebeacon.plans.catalog import named_queries
 from carebeacon.sources.datasets import read_files
 from carebeacon.sources.roster import read_roster
-from carebeacon.sources.tables import create_tables
+from carebeacon.sources.tables import create_tables, read_linkage, read_table
 from carebeacon.sources.versions import open_version, publish, unused_parts
 from carebeacon.streaming import lookups as lookup_streams
 from carebeacon.streaming import registry as registry_streams
@@ -42,6 +49,7 @@ class Command(NamedTuple):
 COMMANDS: dict[str, Command] = {}
 
 _ROSTER = option("roster", help="CSV export of the spreadsheet")
+_CUTOFF = option("--cutoff", type=date.fromisoformat, required=True, help="first day not known")
 
 
 def _command(name: str, *options: opt.Option) -> Callable[[Handler], Handler]:
@@ -69,6 +77,7 @@ def _snapshot(spark: SparkSession, args: Namespace) -> object:
     opt.OUTPUT,
     opt.RUN_TIME,
     option("--keep-unflagged", action="store_true", help="include non-visitors, without alert"),
+    opt.PROBES,
     *opt.COHORT,
 )
 def _extract(spark: SparkSession, args: Namespace) -> object:
@@ -144,7 +153,16 @@ def _count(spark: SparkSession, args: Namespace) -> object:
     )
 
 
-@_command("refresh", opt.PATHS, opt.LINKAGE, opt.REGISTRY, opt.OUTPUT, opt.RUN_TIME, *opt.COHORT)
+@_command(
+    "refresh",
+    opt.PATHS,
+    opt.LINKAGE,
+    opt.REGISTRY,
+    opt.OUTPUT,
+    opt.RUN_TIME,
+    opt.PROBES,
+    *opt.COHORT,
+)
 def _refresh(spark: SparkSession, args: Namespace) -> object:
     """Extract, load, answer files of lookups and report, resuming if it was interrupted."""
     asked, rules = read_files(spark, args.paths, schemas.LOOKUPS), opt.cohort_rules(args)
@@ -220,6 +238,50 @@ def _upgrade_counters(spark: SparkSession, args: Namespace) -> object:
     return maintenance.upgrade_counters(spark, args.paths, args.output)
 
 
+@_command("consolidate", opt.PATHS, opt.REGISTRY, opt.OUTPUT)
+def _consolidate(spark: SparkSession, args: Namespace) -> object:
+    """Write a trial registry that merges the people whom result files link by identifiers."""
+    staged = Delivery.from_paths(spark, args.paths).staged()
+    return maintenance.consolidate_people(staged, args.registry, args.output)
+
+
+@_command("train-risk", opt.LINKAGE, opt.OUTPUT, _CUTOFF, *opt.COHORT)
+def _train_risk(spark: SparkSession, args: Namespace) -> object:
+    """Learn who gets an official notification after a cutoff day, and save the model."""
+    linkage = read_linkage(spark, args.linkage)
+    return train_risk_model(linkage, args.cutoff, args.output, opt.cohort_rules(args))
+
+
+@_command(
+    "score-risk",
+    option("model", help="output folder of train-risk"),
+    opt.LINKAGE,
+    opt.OUTPUT,
+    _CUTOFF,
+    *opt.COHORT,
+)
+def _score_risk(spark: SparkSession, args: Namespace) -> object:
+    """Score everyone seen before a cutoff day, such as today, with a saved model."""
+    linkage = read_linkage(spark, args.linkage)
+    histories = person_histories(linkage, args.cutoff, opt.cohort_rules(args))
+    scores = score_people(histories, open_version(spark, args.model)).drop("held_out", "label")
+    return publish(spark, args.output, {RISK_SCORES: scores})
+
+
+@_command("forecast", opt.LINKAGE, opt.OUTPUT, _CUTOFF, *opt.COHORT)
+def _forecast(spark: SparkSession, args: Namespace) -> object:
+    """Forecast each facility's weekly detections from a cutoff day on."""
+    linkage = read_linkage(spark, args.linkage)
+    return forecast_detections(linkage, args.cutoff, args.output, opt.cohort_rules(args))
+
+
+@_command("match-roster", _ROSTER, opt.LINKAGE, opt.OUTPUT)
+def _match_roster(spark: SparkSession, args: Namespace) -> object:
+    """Match the names and birth dates in a spreadsheet to linked people."""
+    people = read_table(spark, args.linkage, schemas.PEOPLE)
+    return match_roster(read_roster(spark, args.roster), people, args.output)
+
+
 @_command(
     "stream-load",
     opt.INBOX,
@@ -307,17 +369,11 @@ def _stream_scans(spark: SparkSession, args: Namespace) -> object:
     option("--data", required=True, help="folder with the tables that the query reads"),
     option("--output", help="folder to write the result to; default: show its first rows"),
     option("--set", nargs=2, action="append", default=[], metavar=("PARAMETER", "VALUE")),
+    *opt.COHORT,
+    *opt.POLICY,
 )
 def _query(spark: SparkSession, args: Namespace) -> object:
     """Run a report, audit or model by name. It changes nothing in its data folder."""
     query = named_queries()[args.name]
-    readers = {date: date.fromisoformat, str: str, int: int}
-    settable = {
-        name: readers[parameter.annotation]
-        for name, parameter in inspect.signature(query).parameters.items()
-        if parameter.default is not parameter.empty and parameter.annotation in readers
-    }
-    if unknown := [name for name, _ in args.set if name not in settable]:
-        raise SystemExit(f"{args.name} has no parameter {unknown[0]}; it has: {list(settable)}")
-    result = query(spark, args.data, **{name: settable[name](text) for name, text in args.set})
+    result = query(spark, args.data, **opt.query_arguments(query, args))
     return publish(spark, args.output, {args.name: result}) if args.output else result

@@ -1,6 +1,7 @@
 """Parsing the command line, running one command and printing its outcome."""
 
 import json
+import logging
 import sys
 from argparse import ArgumentParser
 from collections.abc import Sequence
@@ -22,6 +23,8 @@ _SHOWN_ROWS = 100
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command, and return the exit status: 1 if it failed in a way that it can explain."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("carebeacon").setLevel(logging.INFO)
     try:
         with scratch_scope():
             _report(COMMANDS[args.command].handler(build_session(), args))

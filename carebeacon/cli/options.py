@@ -3,6 +3,7 @@
 Credentials are read from the environment, because arguments show up in process lists and logs.
 """
 
+import inspect
 import json
 import os
 from argparse import ArgumentParser, Namespace
@@ -44,14 +45,14 @@ INBOX = option("--inbox", required=True, help="folder to watch for Parquet files
 EVERY = option("--every", help='keep running at this interval, e.g. "1 minute"')
 LATENESS = option("--lateness", help='ignore requests later than this, e.g. "2 days"')
 TIME_ZONE = option("--time-zone", default="UTC", help="zone in which instants get their day")
+PROBES = option("--probes", type=probe_file, default=(), help="JSON file of probe rows to append")
 RUN_TIME = option("--run-time", type=instant, default=datetime.now(UTC), help="default: now")
 
 COHORT = (
-    option("--since", type=date.fromisoformat, default=DEFAULT_RULES.since),
+    option("--cohort-since", type=date.fromisoformat, default=DEFAULT_RULES.since),
     option("--min-age", type=int, default=DEFAULT_RULES.min_age),
     option("--sex", default=DEFAULT_RULES.sex),
     option("--facilities", type=int, nargs="+", default=DEFAULT_RULES.facilities, metavar="CNES"),
-    option("--probes", type=probe_file, default=(), help="JSON file of probe rows to append"),
 )
 LOAD = (
     option("--strict", action="store_true", help="fail a file that claims another's identifier"),
@@ -74,7 +75,7 @@ DATABASE = (
 
 def cohort_rules(args: Namespace) -> CohortRules:
     """The rules given by the COHORT options."""
-    return CohortRules(args.since, args.min_age, args.sex, tuple(args.facilities))
+    return CohortRules(args.cohort_since, args.min_age, args.sex, tuple(args.facilities))
 
 
 def load_options(args: Namespace) -> LoadOptions:
@@ -87,7 +88,7 @@ def access_policy(args: Namespace) -> AccessPolicy:
     keys = (key.strip() for key in _required("CAREBEACON_API_KEYS").split(","))
     return AccessPolicy(
         api_keys=tuple(key for key in keys if key),
-        secret="" if args.no_signature_check else _required("CAREBEACON_API_SECRET"),
+        secret="" if args.no_signature_check else signing_secret(),
         origins=tuple(args.origins),
         tolerance_seconds=args.tolerance,
         check_origin=not args.no_origin_check,
@@ -95,6 +96,11 @@ def access_policy(args: Namespace) -> AccessPolicy:
     )
 
 
+def signing_secret() -> str:
+    """The secret that requests are signed with."""
+    return _required("CAREBEACON_API_SECRET")
+
+
 def database(args: Namespace) -> Database:
     """The DATABASE options, with the URL, user and password from the environment."""
     login = {"user": "CAREBEACON_JDBC_USER", "password": "CAREBEACON_JDBC_PASSWORD"}
@@ -102,6 +108,19 @@ def database(args: Namespace) -> Database:
     return Database(_required("CAREBEACON_JDBC_URL"), properties, args.schema, args.connections)
 
 
+def query_arguments(query: Callable[..., object], args: Namespace) -> dict[str, object]:
+    """What to pass to a named query: the site's own settings, and the values given by `--set`."""
+    parameters = dict(list(inspect.signature(query).parameters.items())[2:])
+    site = {"rules": cohort_rules, "policy": access_policy, "secret": lambda _: signing_secret()}
+    arguments = {name: read(args) for name, read in site.items() if name in parameters}
+    settable = sorted(parameters.keys() - site.keys())
+    for name, text in args.set:
+        if name not in settable:
+            raise SystemExit(f"{query.__name__} has no parameter {name}; it has {settable}")
+        arguments[name] = date.fromisoformat(text) if parameters[name].annotation is date else text
+    return arguments
+
+
 def _required(variable: str) -> str:
     if not os.environ.get(variable):
         raise SystemExit(f"Set the environment variable {variable}")

@@ -17,7 +17,7 @@ from carebeacon.schemas import (
     REGISTRY_TABLES,
 )
 from carebeacon.sources.datasets import find_datasets, read_by_schema
-from carebeacon.sources.scratch import cached, scratch_scope
+from carebeacon.sources.scratch import materialize, scratch_scope
 from carebeacon.sources.tables import read_registry
 from carebeacon.sources.versions import Replace, Version, open_version, publish
 
@@ -41,14 +41,13 @@ def erase_people(people: DataFrame, registry: str) -> Version:
     rows until their files are removed; `unused_parts` lists them.
     """
     before = open_version(people.sparkSession, registry)
-    kept = {}
-    with cached(people.select("individuo_id").distinct()) as erased:
-        for table, columns in _PERSON_COLUMNS.items():
-            if table in REGISTRY_TABLES or before.has(table):
-                kept[table] = before.read(table)
-                for column in columns:
-                    kept[table] = maintenance.without_people(kept[table], erased, column)
-        draft = before.draft().write({table: Replace(rows) for table, rows in kept.items()})
+    erased = materialize(people.select("individuo_id").distinct())
+    kept = {
+        table: maintenance.without_people(before.read(table), erased, *columns)
+        for table, columns in _PERSON_COLUMNS.items()
+        if table in REGISTRY_TABLES or before.has(table)
+    }
+    draft = before.draft().write({table: Replace(rows) for table, rows in kept.items()})
     balances = (
         rows.selectExpr(f"'{table}' AS table_name", f"{sign} AS balance")
         for table in kept

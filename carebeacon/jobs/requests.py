@@ -8,7 +8,7 @@ from carebeacon.operators.counters import count_responses
 from carebeacon.operators.lookups import ANSWER, conflicting_lookups
 from carebeacon.operators.service import answer_requests, route_requests
 from carebeacon.schemas import IDENTIFIERS
-from carebeacon.sources.scratch import cached, scratch_scope
+from carebeacon.sources.scratch import materialize, scratch_scope
 from carebeacon.sources.versions import Replace, Version, open_version, publish
 
 VERDICTS = "verdicts"
@@ -28,16 +28,13 @@ def serve_requests(
     """Write the responses as JSON, the daily counts of the lookups made, and their conflicts."""
     spark = requests.sparkSession
     source = open_version(spark, registry)
-    with (
-        cached(route_requests(requests, policy).distinct()) as routed,
-        cached(answer_requests(routed, index_of(source))) as responses,
-    ):
-        in_conflict = routed.join(responses.where("outcome = 'conflict'"), "request_id", "semi")
-        sent = responses.select("request_id", "outcome", "status", *ANSWER)
-        changes = {
-            RESPONSES: Replace(sent, "json"),
-            DAILY_COUNTS: Replace(count_responses(responses.where("turned_away IS NULL"))),
-            CONFLICTS: Replace(conflicting_lookups(in_conflict, source.read(IDENTIFIERS))),
-        }
-        draft = open_version(spark, output).draft().write(changes)
+    routed = materialize(route_requests(requests, policy).distinct())
+    responses = materialize(answer_requests(routed, index_of(source)))
+    in_conflict = routed.join(responses.where("outcome = 'conflict'"), "request_id", "left_semi")
+    changes = {
+        RESPONSES: Replace(responses.select("request_id", "outcome", "status", *ANSWER), "json"),
+        DAILY_COUNTS: Replace(count_responses(responses.where("turned_away IS NULL"))),
+        CONFLICTS: Replace(conflicting_lookups(in_conflict, source.read(IDENTIFIERS))),
+    }
+    draft = open_version(spark, output).draft().write(changes)
     return draft.publish(registry_version=source.number)

@@ -174,7 +174,7 @@ def _candidates(typed: DataFrame, known: DataFrame) -> DataFrame:
         .where("decisive")
     )
     proposed = (
-        join_many_to_one(_with_keys(typed, "identity"), singled_out, "key")
+        join_many_to_one(_with_keys(typed, "identity").drop("whole"), singled_out, "key")
         .select("identity", "id_pessoa")
         .distinct()
         .join(typed.select("identity", "label", "held_out", _comparable("typed")), "identity")

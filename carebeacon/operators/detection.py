@@ -141,7 +141,9 @@ def detected_events(linkage: Linkage, rules: CohortRules = DEFAULT_RULES) -> Dat
     matched_pattern = labels.where(f"tipo_metodo = '{SEMANTIC_LABEL}'").select(RECORD).distinct()
     visits = linkage.source_rows.where(f"fonte = '{PRIMARY_CARE_SYSTEM}'")
     notifications = linkage.source_rows.where(f"fonte = '{NOTIFICATION_SYSTEM}'")
-    matching_visits = join_many_to_one(visits, matched_pattern, RECORD, "left_semi")
+    matching_visits = join_many_to_one(
+        visits.select(RECORD, "cd_tba_co_seq_atend"), matched_pattern, RECORD, "left_semi"
+    )
     classified = labels.where(f"tipo_metodo = '{CLASSIFIER_LABEL}'")
     evidence = (
         _evidence(notifications, NOTIFICATION, whole_number("nu_not"))

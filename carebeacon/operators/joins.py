@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carebeacon.sources.scratch import materialize
+from carebeacon.sources.sizes import fits_broadcast, input_sizes
 
 # The sample only decides which keys are spread out; every row takes part in the join.
 _SAMPLE_FRACTION = 0.01
@@ -33,7 +34,7 @@ def join_many_to_one(
     computed from fits `spark.sql.autoBroadcastJoinThreshold`. Between two large sides, hot keys
     are found by a pass over the keys of `many`, which runs when this function is called, and are
     then salted. Adaptive execution cannot be left to do that, as it does not split a join that
-    reads an aggregate directly.
+    reads an aggregate directly. The salt reads all columns of `many`, so select them first.
 
     `selective` says that `one` is usually far smaller than its inputs. It is then computed first,
     so that its true size decides whether `many` has to be shuffled at all.
@@ -41,18 +42,28 @@ def join_many_to_one(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be salted")
     keys = [on] if isinstance(on, str) else list(on)
-    if selective and not _fits_broadcast(one):
+    if selective and not fits_broadcast(one):
         one = materialize(one)
-    if _fits_broadcast(one):
+    if fits_broadcast(one):
         return many.join(F.broadcast(one), keys, how)
-    if _fits_broadcast(many):
-        wanted = one.join(F.broadcast(many.select(*keys).distinct()), keys, "left_semi")
-        return many.join(wanted, keys, how)
-    if len(_input_sizes(many)) > 1:
+    if fits_broadcast(many):
+        return many.join(narrowed(one, many.select(*keys)), keys, how)
+    if len(input_sizes(many)) > 1:
         many = materialize(many)  # Looking for hot keys must not repeat the joins behind it.
     return _salted_join(many, one, keys, how)
 
 
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows of `table` that match `keys`, to be used in its place in a later join.
+
+    If the table is large and the keys are few enough to broadcast, the other rows are dropped as
+    they are scanned. A small batch then does not pay for shuffling the whole table.
+    """
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return table.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
+
+
 def lowest_as_of(
     probes: DataFrame, changes: DataFrame, key: str, time: str, value: str
 ) -> DataFrame:
@@ -91,8 +102,9 @@ def _salted_join(many: DataFrame, one: DataFrame, keys: list[str], how: str) ->
     if not slices:
         return many.join(one, keys, how)
     copies = F.when(key_hash.isin(*slices), max(slices.values())).otherwise(1)
-    # The partition number also parts identical rows, and a retried task gets the same one again.
-    spread = many.withColumn("_salt", F.spark_partition_id() % copies)
+    # The partition number parts identical rows. Unlike a random salt, this one is the same when a
+    # lost task is run again, so no row can be dropped or doubled.
+    spread = many.withColumn("_salt", F.pmod(F.expr("hash(spark_partition_id(), *)"), copies))
     repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
@@ -106,17 +118,3 @@ def _hot_key_slices(hashes: DataFrame) -> dict[int, int]:
         f"slices > 1 AND count >= {_MIN_SAMPLED_ROWS}"
     )
     return {row.key: math.ceil(row.slices) for row in hot.collect()}
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return sum(_input_sizes(rows)) <= limit
-
-
-def _input_sizes(rows: DataFrame) -> list[int]:
-    """The bytes of each table scan behind the rows. An input of unknown size counts as huge.
-
-    Spark's own estimate multiplies the two sides of every join, so it is of no use here.
-    """
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return [scans.apply(index).stats().sizeInBytes() for index in range(scans.size())]

@@ -85,11 +85,13 @@ def rows_per_person(registry: Registry, earlier_individuals: DataFrame) -> DataF
     )
 
 
-def without_people(rows: DataFrame, people: DataFrame, person_column: str) -> DataFrame:
-    """The rows whose `person_column` names none of the distinct `individuo_id` in `people`."""
-    keyed = rows.withColumn("_person", F.col(person_column).try_cast("bigint"))
+def without_people(rows: DataFrame, people: DataFrame, *person_columns: str) -> DataFrame:
+    """The rows whose `person_columns` name none of the distinct `individuo_id` in `people`."""
     erased = people.selectExpr("individuo_id AS _person")
-    return join_many_to_one(keyed, erased, "_person", "left_anti").drop("_person")
+    for column in person_columns:
+        keyed = rows.withColumn("_person", F.col(column).try_cast("bigint"))
+        rows = join_many_to_one(keyed, erased, "_person", "left_anti").drop("_person")
+    return rows
 
 
 def compact_events(events: DataFrame) -> DataFrame:

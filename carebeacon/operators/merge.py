@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carebeacon.operators.joins import join_many_to_one
+from carebeacon.operators.joins import join_many_to_one, narrowed
 from carebeacon.schemas import EVENT_CONTENT, EVENT_KEY, IDENTIFIER_KEY, PROVENANCE
 from carebeacon.sources.tables import Registry
 
@@ -66,6 +66,15 @@ def new_events(staged: DataFrame, events: DataFrame, skip_repeats: bool = False)
     return keyed.unionByName(unseen)
 
 
+def concerned_part(registry: Registry, staged: DataFrame) -> Registry:
+    """Enough of the registry to decide what the staged rows add to it and clash with."""
+    return Registry(
+        narrowed(registry.individuals, staged.selectExpr("id_pessoa AS id")),
+        narrowed(registry.identifiers, staged.selectExpr(*IDENTIFIER_KEY)),
+        narrowed(registry.events, staged.selectExpr("id_pessoa AS individuo_id")),
+    )
+
+
 def additions(staged: DataFrame, registry: Registry, skip_repeats: bool = False) -> Registry:
     """The rows that the staged files add to each of the three tables."""
     return Registry(

@@ -110,8 +110,9 @@ def source_overlap(records: DataFrame, source_rows: DataFrame) -> DataFrame:
 
     Each system is reduced to one theta sketch, and only those sketches are paired.
     """
+    linked = records.where("id_pessoa IS NOT NULL")
     sketches = materialize(
-        join_many_to_one(source_rows, records.where("id_pessoa IS NOT NULL"), RECORD)
+        join_many_to_one(source_rows.select(RECORD, "fonte"), linked, RECORD)
         .groupBy("fonte")
         .agg(F.theta_sketch_agg("id_pessoa", _THETA_PRECISION).alias("sketch"))
     )

@@ -8,6 +8,7 @@ from carebeacon.models.facility_forecast import FORECASTS, forecast_detections
 from carebeacon.models.method_accuracy import method_accuracy
 from carebeacon.models.notification_risk import RISK_SCORES, train_risk_model
 from carebeacon.operators import epidemiology
+from carebeacon.operators.cohort import DEFAULT_RULES, CohortRules
 from carebeacon.operators.detection import person_findings
 from carebeacon.operators.rollout import rollout_plan, waiting_people
 from carebeacon.operators.sketches import source_overlap
@@ -16,44 +17,60 @@ from carebeacon.sources.scratch import scratch_folder
 from carebeacon.sources.tables import read_linkage
 
 
-def method_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def method_overlap(
+    spark: SparkSession, data_dir: str, rules: CohortRules = DEFAULT_RULES
+) -> DataFrame:
     """Cohort people by the methods that found them, which shows whom only the models find."""
-    return epidemiology.method_overlap(read_linkage(spark, data_dir))
+    return epidemiology.method_overlap(read_linkage(spark, data_dir), rules)
 
 
-def notification_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def notification_lead_time(
+    spark: SparkSession, data_dir: str, rules: CohortRules = DEFAULT_RULES
+) -> DataFrame:
     """How long before each official notification the models had already seen signs."""
-    return epidemiology.notification_lead_time(read_linkage(spark, data_dir))
+    return epidemiology.notification_lead_time(read_linkage(spark, data_dir), rules)
 
 
-def event_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_episodes(
+    spark: SparkSession, data_dir: str, rules: CohortRules = DEFAULT_RULES
+) -> DataFrame:
     """Each person's detections as episodes, which tells recurrence from one recorded incident."""
-    return epidemiology.event_episodes(read_linkage(spark, data_dir))
+    return epidemiology.event_episodes(read_linkage(spark, data_dir), rules)
 
 
-def facility_monthly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def facility_monthly_detection(
+    spark: SparkSession, data_dir: str, rules: CohortRules = DEFAULT_RULES
+) -> DataFrame:
     """Facilities ranked each month by their people with signs who were never notified."""
-    return epidemiology.facility_monthly_detection(read_linkage(spark, data_dir))
+    return epidemiology.facility_monthly_detection(read_linkage(spark, data_dir), rules)
 
 
-def detection_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+def detection_by_demographics(
+    spark: SparkSession, data_dir: str, rules: CohortRules = DEFAULT_RULES
+) -> DataFrame:
     """People seen, detected and notified by year, age band and race, with all subtotals."""
-    return epidemiology.detection_by_demographics(read_linkage(spark, data_dir))
+    return epidemiology.detection_by_demographics(read_linkage(spark, data_dir), rules)
 
 
-def violence_type_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def violence_type_pairs(
+    spark: SparkSession, data_dir: str, rules: CohortRules = DEFAULT_RULES
+) -> DataFrame:
     """Which kinds of violence occur together in the same people."""
-    return epidemiology.violence_type_pairs(read_linkage(spark, data_dir))
+    return epidemiology.violence_type_pairs(read_linkage(spark, data_dir), rules)
 
 
-def estimate_undetected_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_undetected_cases(
+    spark: SparkSession, data_dir: str, rules: CohortRules = DEFAULT_RULES
+) -> DataFrame:
     """Per quarter, how many affected people both notifications and models probably missed."""
-    return epidemiology.undetected_cases(read_linkage(spark, data_dir))
+    return epidemiology.undetected_cases(read_linkage(spark, data_dir), rules)
 
 
-def facility_rollout_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def facility_rollout_plan(
+    spark: SparkSession, data_dir: str, rules: CohortRules = DEFAULT_RULES
+) -> DataFrame:
     """The next ten facilities to enrol, each adding most people who would newly get an alert."""
-    return rollout_plan(waiting_people(read_linkage(spark, data_dir)))
+    return rollout_plan(waiting_people(read_linkage(spark, data_dir), rules))
 
 
 def approx_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,22 +80,30 @@ def approx_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def notification_risk_model(
-    spark: SparkSession, data_dir: str, cutoff: date = demo.RISK_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = demo.RISK_CUTOFF,
+    rules: CohortRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Each person's learned probability of an official notification after a cutoff day."""
     linkage = read_linkage(spark, data_dir)
-    return train_risk_model(linkage, cutoff, scratch_folder(spark, "risk")).read(RISK_SCORES)
+    return train_risk_model(linkage, cutoff, scratch_folder(spark, "risk"), rules).read(RISK_SCORES)
 
 
 def forecast_facility_detections(
-    spark: SparkSession, data_dir: str, first_week: date = demo.FIRST_FORECAST_WEEK
+    spark: SparkSession,
+    data_dir: str,
+    first_week: date = demo.FIRST_FORECAST_WEEK,
+    rules: CohortRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Each facility's forecast of records with signs for eight weeks, beside what happened."""
     linkage = read_linkage(spark, data_dir)
-    published = forecast_detections(linkage, first_week, scratch_folder(spark, "forecast"))
+    published = forecast_detections(linkage, first_week, scratch_folder(spark, "forecast"), rules)
     return published.read(FORECASTS).drop("expected")
 
 
-def method_accuracy_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def method_accuracy_model(
+    spark: SparkSession, data_dir: str, rules: CohortRules = DEFAULT_RULES
+) -> DataFrame:
     """Each method's sensitivity and false-alarm rate, estimated from how the three agree."""
-    return method_accuracy(person_findings(read_linkage(spark, data_dir)))
+    return method_accuracy(person_findings(read_linkage(spark, data_dir), rules))

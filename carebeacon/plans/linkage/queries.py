@@ -6,50 +6,64 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carebeacon.jobs.extract import deliver_changes, run_extract
 from carebeacon.operators import cohort, detection, extract, linkage_quality, linked_identifiers
+from carebeacon.operators.cohort import DEFAULT_RULES, CohortRules
 from carebeacon.plans import demo
 from carebeacon.schemas import EVENTS, EXTRACT, IDENTIFIERS, SOURCE_ROWS
 from carebeacon.sources.scratch import scratch_folder
 from carebeacon.sources.tables import read_linkage, read_table
 
 
-def cohort_people(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_people(
+    spark: SparkSession, data_dir: str, rules: CohortRules = DEFAULT_RULES
+) -> DataFrame:
     """The people in the study cohort, and whether each visited a participating facility."""
-    return cohort.cohort_people(read_linkage(spark, data_dir))
+    return cohort.cohort_people(read_linkage(spark, data_dir), rules)
 
 
-def detected_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def detected_events(
+    spark: SparkSession, data_dir: str, rules: CohortRules = DEFAULT_RULES
+) -> DataFrame:
     """Every sign of violence in the cohort, from notifications and from the two models."""
-    return detection.detected_events(read_linkage(spark, data_dir))
+    return detection.detected_events(read_linkage(spark, data_dir), rules)
 
 
-def person_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_identifiers(
+    spark: SparkSession, data_dir: str, rules: CohortRules = DEFAULT_RULES
+) -> DataFrame:
     """The CPF and CNS numbers that the source systems give each cohort person."""
-    return linked_identifiers.person_identifiers(read_linkage(spark, data_dir))
+    return linked_identifiers.person_identifiers(read_linkage(spark, data_dir), rules)
 
 
-def extract_alert_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_alert_results(
+    spark: SparkSession, data_dir: str, rules: CohortRules = DEFAULT_RULES
+) -> DataFrame:
     """The result file: each visitor's latest event per method and identifier, plus probe rows."""
     output = scratch_folder(spark, "extract")
-    written = run_extract(spark, data_dir, output, demo.RUN_TIME.date(), probes=demo.PROBES)
+    written = run_extract(spark, data_dir, output, demo.RUN_TIME.date(), rules, demo.PROBES)
     return written.read(EXTRACT)
 
 
-def extract_with_unflagged(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_with_unflagged(
+    spark: SparkSession, data_dir: str, rules: CohortRules = DEFAULT_RULES
+) -> DataFrame:
     """A result file of everyone with an event, in which only visitors are flagged to alert."""
     output = scratch_folder(spark, "extract")
-    written = run_extract(spark, data_dir, output, demo.RUN_TIME.date(), keep_unflagged=True)
+    written = run_extract(spark, data_dir, output, demo.RUN_TIME.date(), rules, keep_unflagged=True)
     return written.read(EXTRACT)
 
 
 def extract_changes(
-    spark: SparkSession, data_dir: str, previous_run: date = demo.PREVIOUS_EXTRACT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    previous_run: date = demo.PREVIOUS_EXTRACT_DATE,
+    rules: CohortRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The result rows added or replaced since an extract of the records before a given day."""
     linkage = read_linkage(spark, data_dir)
     earlier_records = linkage.records.where(f"dt_registro < TIMESTAMP_NTZ '{previous_run}'")
     changes = deliver_changes(
-        extract.build_extract(linkage._replace(records=earlier_records)),
-        extract.build_extract(linkage),
+        extract.build_extract(linkage._replace(records=earlier_records), rules),
+        extract.build_extract(linkage, rules),
         scratch_folder(spark, "changes"),
     )
     return changes.selectExpr(
@@ -62,20 +76,26 @@ def extract_changes(
     )
 
 
-def extract_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_funnel(
+    spark: SparkSession, data_dir: str, rules: CohortRules = DEFAULT_RULES
+) -> DataFrame:
     """How many records and people each rule of the extract lets through."""
-    return extract.extract_funnel(read_linkage(spark, data_dir))
+    return extract.extract_funnel(read_linkage(spark, data_dir), rules)
 
 
-def extract_registry_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_registry_diff(
+    spark: SparkSession, data_dir: str, rules: CohortRules = DEFAULT_RULES
+) -> DataFrame:
     """The alerts that a fresh extract confirms, finds missing or stale, or no longer supports."""
     events = read_table(spark, data_dir, EVENTS)
-    return extract.compare_with_registry(read_linkage(spark, data_dir), events)
+    return extract.compare_with_registry(read_linkage(spark, data_dir), events, rules)
 
 
-def lost_cns_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def lost_cns_audit(
+    spark: SparkSession, data_dir: str, rules: CohortRules = DEFAULT_RULES
+) -> DataFrame:
     """Health cards that never reach the extract because a more trusted system hides them."""
-    return linkage_quality.lost_health_cards(read_linkage(spark, data_dir))
+    return linkage_quality.lost_health_cards(read_linkage(spark, data_dir), rules)
 
 
 def source_identifier_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from carebeacon.sources.scratch import scratch_folder
 from carebeacon.sources.tables import read_table, trial_copy
 from carebeacon.sources.versions import open_version
 from carebeacon.streaming import lookups, registry, requests
-from carebeacon.streaming.replay import land_result_files, land_rows, replay
+from carebeacon.streaming.replay import Feed, replay
 
 
 def stream_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def stream_closed_day_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's lookups per outcome, published once when the day has been over for 24 hours."""
     inbox, output = scratch_folder(spark, "inbox"), scratch_folder(spark, "stream")
     replay(
-        [land_rows(read_table(spark, data_dir, LOOKUPS), "request_id", inbox)],
+        [Feed.in_order(read_table(spark, data_dir, LOOKUPS), "request_id", inbox)],
         partial(lookups.answer_arriving_lookups, spark, inbox, data_dir, output),
         partial(lookups.publish_closed_days, spark, output),
     )
@@ -62,7 +62,7 @@ def stream_load_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of loading result files as they land, with faulty ones set aside."""
     inbox, trial = scratch_folder(spark, "inbox"), trial_copy(spark, data_dir, REGISTRY_TABLES)
     replay(
-        [land_result_files(read_table(spark, data_dir, DELIVERED_RESULTS), inbox)],
+        [Feed(read_table(spark, data_dir, DELIVERED_RESULTS), "file_seq", inbox)],
         partial(registry.load_arriving_results, spark, inbox, trial),
     )
     log = open_version(spark, trial).read_or_empty(LOAD_LOG)
@@ -78,8 +78,8 @@ def stream_lookups_during_loads(spark: SparkSession, data_dir: str) -> DataFrame
     trial, output = trial_copy(spark, data_dir, REGISTRY_TABLES), scratch_folder(spark, "stream")
     replay(
         [
-            land_rows(read_table(spark, data_dir, LOOKUPS), "request_id", lookup_inbox),
-            land_result_files(read_table(spark, data_dir, DELIVERED_RESULTS), result_inbox),
+            Feed.in_order(read_table(spark, data_dir, LOOKUPS), "request_id", lookup_inbox),
+            Feed(read_table(spark, data_dir, DELIVERED_RESULTS), "file_seq", result_inbox),
         ],
         partial(lookups.answer_arriving_lookups, spark, lookup_inbox, trial, output),
         partial(registry.load_arriving_results, spark, result_inbox, trial),
@@ -99,8 +99,8 @@ def stream_missed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "stream")
     replay(
         [
-            land_rows(read_table(spark, data_dir, LOOKUPS), "request_id", lookup_inbox),
-            land_rows(read_table(spark, data_dir, EVENTS), "id", event_inbox),
+            Feed.in_order(read_table(spark, data_dir, LOOKUPS), "request_id", lookup_inbox),
+            Feed.in_order(read_table(spark, data_dir, EVENTS), "id", event_inbox),
         ],
         partial(registry.track_missed_alerts, spark, lookup_inbox, event_inbox, data_dir, output),
     )
@@ -128,6 +128,6 @@ def _replay_table(
 ) -> str:
     """Feed one table to one job, and return the folder that the job maintained."""
     inbox, output = scratch_folder(spark, "inbox"), scratch_folder(spark, "stream")
-    arrivals = land_rows(read_table(spark, data_dir, table), order, inbox)
-    replay([arrivals], partial(job, spark, inbox, output=output))
+    feed = Feed.in_order(read_table(spark, data_dir, table), order, inbox)
+    replay([feed], partial(job, spark, inbox, output=output))
     return output

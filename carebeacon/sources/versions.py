@@ -13,6 +13,7 @@ A folder without manifests is version 0, whose tables are the plain `<table>.par
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -31,6 +32,8 @@ MAX_UPSERT_PARTS = 16
 
 _WRITTEN_IN = "written_in_version"
 
+_log = logging.getLogger(__name__)
+
 
 class ConcurrentUpdateError(RuntimeError):
     """Another job published first. Nothing has changed, and the job can be run again."""
@@ -170,7 +173,7 @@ class Draft:
         return replace(self.base, number=self._number, tables=dict(self._tables))
 
     def publish(self, **notes: Any) -> Version:
-        """Make this the current version. `notes` are kept with it and with later versions."""
+        """Make this the current version. `notes` are logged, and kept with it and later ones."""
         version = replace(self.preview(), notes={**self.base.notes, **notes})
         manifest = {
             "tables": {name: asdict(table) for name, table in version.tables.items()},
@@ -181,6 +184,7 @@ class Draft:
             files.create_text(version.spark, path, json.dumps(manifest, indent=1))
         except FileExistsError:
             raise ConcurrentUpdateError(f"{path} was published by another job") from None
+        _log.info("Published version %d of %s %s", version.number, version.folder, notes or "")
         return version
 
     def _part(self, name: str) -> str:

@@ -39,7 +39,10 @@ def test_a_salted_join_equals_the_plain_join(skewed, dimension, how):
 
 
 @pytest.mark.usefixtures("without_broadcast")
-def test_no_task_gets_most_of_a_hot_key(spark, skewed, dimension):
+@pytest.mark.parametrize("in_one_split", [False, True])
+def test_no_task_gets_most_of_a_hot_key(spark, skewed, dimension, in_one_split):
+    if in_one_split:
+        skewed = spark.range(ROWS, numPartitions=1).selectExpr("id", "id * int(id % 3 > 0) AS key")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         joined = join_many_to_one(skewed, dimension, "key", "left")

@@ -99,7 +99,7 @@ def test_consolidation_rekeys_a_copy_and_drops_no_row(spark, tmp_path):
 def test_a_roster_file_is_audited_in_row_order(spark, tmp_path):
     events = [event(1, NO_METHOD), event(2, gera_alerta=False)]
     registry = write_registry(tmp_path / "registry", [identifier(3, "33")], events)
-    name = ' Ana "Teste",\nde Exemplo \\'
+    name = ' Ana "Teste",\nde\0Exemplo \\'
     people = {"": "", "10": "1", "9": " 2 ", "2": "3", "1": "4", "5": "#N/D"}
     with open(tmp_path / "roster.csv", "w", newline="", encoding="utf-8-sig") as file:
         writer = csv.writer(file)
