@@ -4,8 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carebeacon.functions.text import strip_white_space
-
 SECONDS_PER_DAY = 86_400
 
 # Column types from which a date can be read. Writers give an all-null column the null type.
@@ -38,21 +36,20 @@ def month_label(day: Column | str) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
-def iso_date(text: Column) -> Column:
-    """The real day from year 1 on that is written exactly YYYY-MM-DD or YYYYMMDD, else null.
+def iso_date(text: Column | str) -> Column:
+    """The real day from year 1 on that the text gives as YYYY-MM-DD or YYYYMMDD, else null.
 
+    White space around it is ignored, and so is anything after the dashed form, such as a time.
     A plain cast would also accept `2026` and `2026-3-4`.
     """
-    dashed = F.when(text.rlike(r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text).when(
-        text.rlike(r"^(?!0000)[0-9]{8}\z"), F.regexp_replace(text, "(....)(..)(..)", "$1-$2-$3")
-    )
-    return dashed.try_cast("date")
+    written = r"(?U)^\s*+((?!0000)[0-9]{4}(?:-[0-9]{2}-[0-9]{2}|[0-9]{4}(?=\s*+\z)))"
+    day = F.regexp_extract(text, written, 1)
+    return F.regexp_replace(day, "^(....)(..)(..)$", "$1-$2-$3").try_cast("date")
 
 
 def typed_date(text: Column | str) -> Column:
-    """A date typed by hand as YYYY-MM-DD or DD/MM/YYYY, else null."""
-    day_first = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
-    return iso_date(F.regexp_replace(strip_white_space(text), day_first, "$3-$2-$1"))
+    """A date typed by hand as an `iso_date` or as DD/MM/YYYY, else null."""
+    return iso_date(F.regexp_replace(text, r"([0-9]{2})/([0-9]{2})/([0-9]{4})\b", "$3-$2-$1"))
 
 
 def stored_date(value: Column, stored_type: T.DataType, time_zone: str = "UTC") -> Column:
@@ -64,7 +61,7 @@ def stored_date(value: Column, stored_type: T.DataType, time_zone: str = "UTC")
     if not isinstance(stored_type, DATE_TYPES):
         raise TypeError(f"A column of type {stored_type.simpleString()} cannot hold dates")
     if isinstance(stored_type, T.StringType):
-        return iso_date(F.substring(strip_white_space(value), 1, len("YYYY-MM-DD")))
+        return iso_date(value)
     if isinstance(stored_type, T.TimestampType):
         return day_of(value, time_zone)
     if isinstance(stored_type, T.NumericType):

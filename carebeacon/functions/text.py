@@ -6,13 +6,6 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character with Unicode's White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-
 # Precomposed lower-case Latin letters, each with the letter that is left without its accents.
 _BASE_LETTERS = {
     letter: decomposed[0]
@@ -23,7 +16,7 @@ _BASE_LETTERS = {
 
 def strip_white_space(text: Column | str) -> Column:
     """Remove any Unicode white space from both ends; Spark's `trim` removes spaces only."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, r"(?sU)\S(?:.*\S)?", 0)
 
 
 def trim_to_null(text: Column | str) -> Column:
@@ -33,8 +26,8 @@ def trim_to_null(text: Column | str) -> Column:
 
 def null_if_blank(text: Column | str) -> Column:
     """Strip white space, and read empty text and spelled-out nulls such as `NaN` as null."""
-    stripped = strip_white_space(text)
-    return F.when(~stripped.rlike(r"(?i)^(nan|none|null)?\z"), stripped)
+    meaningful = r"(?sU)^\s*+(?!(?i:nan|none|null)\s*+\z)(.*\S)"
+    return F.nullif(F.regexp_extract(text, meaningful, 1), F.lit(""))
 
 
 def digits_only(text: Column | str) -> Column:

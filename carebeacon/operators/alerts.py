@@ -50,12 +50,13 @@ def evidence_of(struct: str) -> list[str]:
 
 
 def best_events(events: DataFrame, event_type: str | None = None) -> DataFrame:
-    """The event that a lookup reports, per person and event type."""
+    """The event that a lookup reports: per person for one type, or else per person and type."""
+    key = ["individuo_id"] if event_type else ["individuo_id", "tipo_evento"]
     return (
         alertable_events(events, event_type)
-        .groupBy("individuo_id", "tipo_evento")
+        .groupBy(*key)
         .agg(F.min(ranked_event()).alias("best"))
-        .selectExpr("individuo_id", "tipo_evento", *evidence_of("best"))
+        .selectExpr(*key, *evidence_of("best"))
     )
 
 
@@ -64,12 +65,18 @@ def searchable_identifiers(identifiers: DataFrame) -> DataFrame:
     return identifiers.where("valor_identificador <> ''").select(*IDENTIFIER_KEY, "individuo_id")
 
 
+def reachable_people(identifiers: DataFrame) -> DataFrame:
+    """The people whom a lookup can find at all, each marked `is_reachable`."""
+    people = searchable_identifiers(identifiers).select("individuo_id").distinct()
+    return people.withColumn("is_reachable", F.lit(True))
+
+
 def alert_index(identifiers: DataFrame, events: DataFrame, event_type: str = VIOLENCE) -> DataFrame:
     """Every searchable identifier with its owner and the owner's best event, if there is one.
 
     Identifiers without an alert stay, because they decide whether a lookup is a conflict.
     """
-    alerts = best_events(events, event_type).drop("tipo_evento")
+    alerts = best_events(events, event_type)
     owned = join_many_to_one(searchable_identifiers(identifiers), alerts, "individuo_id", "left")
     return owned.selectExpr(*IDENTIFIER_KEY, "individuo_id", *EVIDENCE)
 

@@ -73,8 +73,9 @@ def lowest_as_of(
     hours: one window runs inside each hour and another over the hourly minima, so that neither
     has to hold all rows of a hot key.
     """
+    probed = probes.select(key).distinct()
     instants = (
-        changes.select(key, time, value)
+        join_many_to_one(changes.select(key, time, value), probed, key, "left_semi", selective=True)
         .unionByName(probes.select(key, time), allowMissingColumns=True)
         .groupBy(key, time)
         .agg(F.min(value).alias(value))

@@ -11,6 +11,7 @@ from carebeacon.operators.alerts import (
     best_events,
     evidence_of,
     ranked_event,
+    reachable_people,
     searchable_identifiers,
 )
 from carebeacon.operators.joins import join_many_to_one, lowest_as_of
@@ -117,21 +118,19 @@ def identifier_hit_rates(lookups: DataFrame, identifiers: DataFrame) -> DataFram
 
 def alert_reach(lookups: DataFrame, identifiers: DataFrame, events: DataFrame) -> DataFrame:
     """Per method and year of the evidence: people with an alert, and how many were looked up."""
-    index = searchable_identifiers(identifiers)
-    reachable = index.selectExpr("individuo_id", "true AS has_identifier").distinct()
     asked_about = (
-        resolve_people(validate_lookups(lookups), index)
+        resolve_people(validate_lookups(lookups), searchable_identifiers(identifiers))
         .groupBy("individuo_id")
         .agg(F.expr("count(*) AS times_asked"))
     )
     return (
         best_events(events, VIOLENCE)
-        .join(reachable, "individuo_id", "left")
+        .join(reachable_people(identifiers), "individuo_id", "left")
         .join(asked_about, "individuo_id", "left")
         .groupBy("metodo_identificacao", F.expr("year(data_identificacao) AS event_year"))
         .agg(
             F.expr("count(*) AS people"),
-            F.expr("count(has_identifier) AS reachable"),
+            F.expr("count(is_reachable) AS reachable"),
             F.expr("count(times_asked) AS reached"),
             F.expr("coalesce(sum(times_asked), 0) AS lookups"),
         )

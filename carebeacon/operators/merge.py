@@ -173,5 +173,5 @@ def _first_claims(staged: DataFrame) -> DataFrame:
 def _not_stored(candidates: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     # The optimizer may move an anti join below the aggregation that made the candidates, where
     # it would meet every copy of a hot key. An outer join stays where it is.
-    known = stored.selectExpr(*key, "true AS _stored").distinct()
+    known = stored.selectExpr(*key).distinct().withColumn("_stored", F.lit(True))
     return candidates.join(known, list(key), "left").where("_stored IS NULL").drop("_stored")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carebeacon.functions.numbers import whole_number
-from carebeacon.operators.alerts import person_alerts, searchable_identifiers
+from carebeacon.operators.alerts import person_alerts, reachable_people
 from carebeacon.operators.joins import join_many_to_one
 from carebeacon.sources.tables import Registry
 from carebeacon.vocabulary import NO_METHOD, VIOLENCE
@@ -56,6 +56,7 @@ def in_report_order(report: DataFrame) -> DataFrame:
 def silent_alerts(roster: DataFrame, registry: Registry) -> DataFrame:
     """Roster people whom the audit shows as alerted although no lookup would say so, and why."""
     listed = _audited_rows(roster).groupBy("individuo_id").agg(F.expr("count(*) AS roster_rows"))
+    registered = registry.individuals.selectExpr("id AS individuo_id")
     asked_type = f"tipo_evento = '{VIOLENCE}'"
     flagged = (
         registry.events.where("gera_alerta")
@@ -65,15 +66,12 @@ def silent_alerts(roster: DataFrame, registry: Registry) -> DataFrame:
             F.expr(f"bool_or({asked_type} AND metodo_identificacao <> '{NO_METHOD}') AS alerts"),
         )
     )
-    reachable = searchable_identifiers(registry.identifiers).selectExpr(
-        "individuo_id", "true AS reachable"
-    )
     reason = """CASE WHEN NOT has_type THEN 'other_event_type' WHEN NOT alerts THEN 'only_n_a'
-                     WHEN reachable IS NULL THEN 'no_identifier' END AS reason"""
+                     WHEN is_reachable IS NULL THEN 'no_identifier' END AS reason"""
     return (
-        listed.join(registry.individuals.selectExpr("id AS individuo_id"), "individuo_id", "semi")
+        listed.join(registered, "individuo_id", "left_semi")
         .join(flagged, "individuo_id")
-        .join(reachable.distinct(), "individuo_id", "left")
+        .join(reachable_people(registry.identifiers), "individuo_id", "left")
         .selectExpr("individuo_id AS id_pessoa", reason, "roster_rows")
         .where("reason IS NOT NULL")
     )

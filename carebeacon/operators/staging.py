@@ -61,7 +61,8 @@ def check_rows(results: DataFrame, time_zone: str = "UTC") -> DataFrame:
         "has_flag": F.isnotnull("gera_alerta"),
         "delivered": F.expr(f"struct({originals})"),
     }
-    loadable = f"(has_person AND tipo_identificador IN {NUMERIC_IDENTIFIERS}) IS TRUE"
+    numeric = f"tipo_identificador IS NOT NULL AND tipo_identificador IN {NUMERIC_IDENTIFIERS}"
+    loadable = f"has_person AND {numeric}"
     verdict = {
         # Half a provenance traces nothing.
         source: f"if({record_id} IS NULL, NULL, {source})",

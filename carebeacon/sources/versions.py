@@ -102,6 +102,8 @@ class Version:
         table = self._entry(name)
         if table.schema is None and name not in DECLARED:
             raise FileNotFoundError(f"{self.folder} has no table {name}")
+        if not table.parts:
+            return self._empty(name)
         schema = StructType.fromJson(table.schema) if table.schema else DECLARED[name]
         paths = [files.escape_glob(path) for path in self.paths(name)]
         rows = self.spark.read.load(paths, table.format, schema)
@@ -111,13 +113,16 @@ class Version:
 
     def read_or_empty(self, name: str) -> DataFrame:
         """A declared table that no job may have written yet."""
-        version = self if self.has(name) else replace(self, tables={name: StoredTable([])})
-        return version.read(name)
+        return self.read(name) if self.has(name) else self._empty(name)
 
     def draft(self) -> Draft:
         """Begin the version that follows this one."""
         return Draft(self)
 
+    def _empty(self, name: str) -> DataFrame:
+        no_row = F.lit(None).cast(f"STRUCT<{DECLARED[name]}>").alias("row")
+        return self.spark.range(0).select(no_row).select("row.*").limit(0)
+
     def _entry(self, name: str) -> StoredTable:
         return self.tables.get(name) or StoredTable([f"{name}.parquet"])
 

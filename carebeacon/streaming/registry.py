@@ -22,7 +22,7 @@ from carebeacon.schemas import EVENTS, IDENTIFIERS, LOOKUPS, TEXT_RESULT_SCHEMA
 from carebeacon.sources import files
 from carebeacon.sources.tables import read_table
 from carebeacon.sources.versions import Append, Draft, Replace, Upsert
-from carebeacon.streaming.runtime import for_each_batch, maintain, watch
+from carebeacon.streaming.runtime import for_each_batch, maintain, watch, watch_files
 from carebeacon.vocabulary import VIOLENCE
 
 BEST_ALERTS = "best_alerts"
@@ -43,17 +43,17 @@ def load_arriving_results(
 
     Each result file is a folder `inbox/file_seq=N` of Parquet with the given `schema`, moved in
     whole and numbered in load order. The registry's load log keeps a retried batch from loading
-    anything twice, so a repaired file must come under a new number.
+    anything twice, so a repaired file must come under a new number. A file that is not Parquet or
+    has other column types does stop the stream; use the batch load for mixed deliveries.
     """
     options = LoadOptions(on_failure=OnFailure.REJECT_FILE)
     origin = files.qualified(spark, inbox)
 
     def load(batch: DataFrame, _: int) -> None:
-        load_delivery(Delivery.from_table(batch, origin), registry, datetime.now(UTC), options)
+        load_delivery(Delivery.from_arrivals(batch, origin), registry, datetime.now(UTC), options)
 
-    files.make_folder(spark, inbox)
-    results = spark.readStream.schema(f"{schema}, file_seq INT").parquet(inbox)
-    return for_each_batch(results, registry, "load", load, every)
+    results = watch_files(spark, inbox, f"{schema}, file_seq INT", partitioned=True)
+    return for_each_batch(results.select("*", "_metadata.file_path"), registry, "load", load, every)
 
 
 def track_best_alerts(

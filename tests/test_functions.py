@@ -18,7 +18,7 @@ from carebeacon.functions.text import (
     strip_white_space,
 )
 from carebeacon.sources.tables import local_table
-from tests.rows import at
+from tests.rows import at, values
 
 
 @pytest.fixture
@@ -45,9 +45,16 @@ def test_other_identifiers_are_only_stripped(check):
 
 def test_stripping_removes_exactly_unicode_white_space(spark):
     character = "decode(unhex(lpad(hex(id), 4, '0')), 'UTF-16BE') AS x"
-    characters = spark.range(0xD800).selectExpr(character)
-    stripped = strip_white_space("x") == ""
-    assert characters.where(stripped != F.col("x").rlike(r"\p{IsWhite_Space}")).isEmpty()
+    stripped = spark.range(0xD800).selectExpr("id", character).where(strip_white_space("x") == "")
+    # Python counts the four ASCII separators as white space too; Unicode does not.
+    expected = [code for code in range(0xD800) if chr(code).isspace() and not 28 <= code <= 31]
+    assert values(stripped, "id") == expected
+
+
+def test_long_runs_of_white_space_are_no_problem(check):
+    gap = " " * 300_000
+    check(strip_white_space("x"), {f"{gap}a{gap}b{gap}": f"a{gap}b", gap: ""})
+    check(null_if_blank("x"), {f"{gap}nan{gap}b{gap}": f"nan{gap}b", f"{gap}nan{gap}": None})
 
 
 def test_blanks_and_spelled_out_nulls_become_null(check):
@@ -87,6 +94,7 @@ def test_percentages_are_exact_with_halves_away_from_zero(check):
             {
                 "2025-03-04T23:59:00-03:00": date(2025, 3, 4),
                 "\t20250304": date(2025, 3, 4),
+                "20250304  x": None,
                 "2025-3-4": None,
                 "2025-0304": None,
                 "2025": None,

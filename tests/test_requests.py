@@ -8,7 +8,6 @@ from pathlib import Path
 
 import pytest
 
-from carebeacon.functions.text import WHITE_SPACE
 from carebeacon.jobs.lookups import CONFLICTS, RESPONSES
 from carebeacon.jobs.requests import DAILY_COUNTS, serve_requests
 from carebeacon.operators import access
@@ -89,7 +88,7 @@ def parse_in_python(text: str | None) -> tuple:
             case {"tipo": "cpf" | "cns" as kind, "valor": str(value)}:
                 pairs.append({"tipo": kind, "valor": re.sub("[^0-9]", "", value)})
             case {"tipo": str(kind), "valor": str(value)}:
-                pairs.append({"tipo": kind, "valor": value.strip(WHITE_SPACE)})
+                pairs.append({"tipo": kind, "valor": value.strip()})
             case _:
                 return "bad_shape", None
     return (None, pairs) if 1 <= len(pairs) <= 10 else ("too_many" if pairs else "empty", None)

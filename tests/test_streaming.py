@@ -1,5 +1,6 @@
 """Streaming jobs under restarts, retried batches and late rows. All traffic is made up."""
 
+import os
 import uuid
 from collections import Counter
 from datetime import date, timedelta
@@ -112,6 +113,26 @@ def test_a_retried_batch_loads_and_rejects_nothing_twice(spark, inbox, registry)
     assert version.read(schemas.LOAD_QUARANTINE).count() == 2
 
 
+def test_a_landed_file_without_a_required_column_is_rejected(spark, inbox, registry):
+    incomplete = TEXT_RESULT_SCHEMA.replace("tipo_evento STRING, ", "")
+    write_rows(Path(inbox) / "file_seq=01/a b.parquet", incomplete, [result(3, "33")])
+    land_result(inbox, 2, result(4, "44"))
+    run(partial(registry_streams.load_arriving_results, spark, inbox, registry))
+    log = read_table(spark, registry, schemas.LOAD_LOG)
+    assert values(log, "file_seq", "reason") == [(1, "missing_columns: tipo_evento"), (2, None)]
+    assert values(read_table(spark, registry, EVENTS), "individuo_id") == [1, 4]
+
+
+def test_a_file_written_long_before_it_lands_is_not_ignored(spark, inbox, registry, output):
+    job = partial(lookups.answer_arriving_lookups, spark, inbox, registry, output)
+    land(inbox, LOOKUPS, lookup(1, "11"))
+    run(job)
+    old = write_rows(Path(inbox) / "old.parquet", schemas.DECLARED[LOOKUPS], [lookup(2, "11")])
+    os.utime(old, (1e9, 1e9))
+    run(job)
+    assert values(lookups.read_responses(spark, output), "request_id") == [1, 2]
+
+
 def test_state_survives_a_retry_and_a_weaker_event_changes_no_alert(spark, inbox, output):
     job = partial(registry_streams.track_best_alerts, spark, inbox, output)
     land(inbox, EVENTS, event(1, NOTIFICATION, "2020-01-01"))
