@@ -167,7 +167,7 @@ def _with_keys(rows: DataFrame, owner: str) -> DataFrame:
 def _candidates(typed: DataFrame, known: DataFrame) -> DataFrame:
     """Each identity with the people that its keys single out, and how well the fields agree."""
     # People who are alike in all three fields cannot be told apart; the lowest id stands for them.
-    singled_out = (
+    singled_out = materialize(
         _with_keys(known, "id_pessoa")
         .groupBy("key")
         .agg(F.expr("min(id_pessoa) AS id_pessoa"), F.expr("min(whole) = max(whole) AS decisive"))

@@ -51,7 +51,7 @@ def eligible_people(linkage: Linkage, rules: CohortRules = DEFAULT_RULES) -> Dat
 def keep_cohort(rows: DataFrame, linkage: Linkage, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
     """Keep the rows of eligible people, however many rows one person has."""
     people = eligible_people(linkage, rules).select("id_pessoa")
-    return join_many_to_one(rows, people, "id_pessoa", "left_semi")
+    return join_many_to_one(rows, people, "id_pessoa", "left_semi", selective=True)
 
 
 def cohort_people(linkage: Linkage, rules: CohortRules = DEFAULT_RULES) -> DataFrame:

@@ -55,7 +55,7 @@ def build_extract(
     )
     events = people.select("id_pessoa", "visitor", "latest_events")
     return (
-        join_many_to_one(taken_identifiers(linkage, rules), events, "id_pessoa")
+        join_many_to_one(taken_identifiers(linkage, rules), events, "id_pessoa", selective=True)
         .selectExpr("id_pessoa", *IDENTIFIER_KEY, "visitor", "inline(latest_events)")
         .select(
             "id_pessoa",

@@ -1,13 +1,11 @@
 """Strict decoding of lookup bodies: `{"identificadores": [{"tipo": "...", "valor": "..."}]}`.
 
 Spark's JSON reader is more forgiving than the service in two ways. It reads the number 123 as the
-string "123", and it ignores whatever follows the first value. Both are closed without leaving the
-JVM. Every string in the body gets a leading mark, so a decoded value without it was no string.
-And the body is parsed as the first of two array elements, the second being an unmarked string
-that the body cannot forge, which is only reached after exactly one well-formed value.
+string "123", and it ignores whatever follows the first value. Nearly all bodies have exactly the
+layout above, where neither can happen, and are read directly. The others are examined closely.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carebeacon.functions.identifiers import normalize_pairs
@@ -18,31 +16,58 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 # A JSON string. It may be unterminated, so that no input makes the search go back over itself.
 _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.?)*+"?)'
 
+# A valid body without escapes or other keys. A space here stands for any JSON white space.
+_TEXT = r'"[^"\\\x00-\x1f]*+"'
+_ENTRY = rf'\{{ "tipo" : {_TEXT} , "valor" : {_TEXT} \}}'
+_ENTRIES = rf"\[ {_ENTRY}(?: , {_ENTRY}){{0,{MAX_IDENTIFIERS - 1}}} \]"
+_USUAL_BODY = rf'^ \{{ "identificadores" : {_ENTRIES} \}} \z'.replace(" ", r"[ \t\n\r]*+")
+
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
     """Add the normalised `identificadores` of each `request_body`, or else its `error`.
 
     The error is `bad_json`, `bad_shape`, `empty` or `too_many`. No body makes this fail.
     """
-    marked = F.regexp_replace("request_body", _JSON_STRING, '"_$1')
-    framed = F.concat(F.lit("["), marked, F.lit(',"end"]'))
-    error = f"""CASE
-        WHEN (size(_frame) = 2 AND get(_frame, 1) = 'end') IS NOT TRUE THEN 'bad_json'
-        WHEN (startswith(_list, '[') AND forall(_entries, entry ->
-              startswith(entry._tipo, '_') AND startswith(entry._valor, '_'))) IS NOT TRUE
-          THEN 'bad_shape'
-        WHEN size(_entries) = 0 THEN 'empty'
-        WHEN size(_entries) > {MAX_IDENTIFIERS} THEN 'too_many' END"""
-    unmarked = F.expr(
-        "transform(_entries, entry ->"
-        " struct(substr(entry._tipo, 2) AS tipo, substr(entry._valor, 2) AS valor))"
+    entries = F.expr(
+        """if(_usual,
+              from_json(request_body, 'identificadores ARRAY<STRUCT<tipo STRING, valor STRING>>')
+                .identificadores,
+              transform(_entries, entry ->
+                struct(substr(entry._tipo, 2) AS tipo, substr(entry._valor, 2) AS valor)))"""
+    )
+    error = F.expr(
+        f"""CASE WHEN _usual THEN NULL
+                 WHEN _well_formed IS NOT TRUE THEN 'bad_json'
+                 WHEN forall(_entries, entry -> startswith(entry._tipo, '_')
+                             AND startswith(entry._valor, '_')) IS NOT TRUE THEN 'bad_shape'
+                 WHEN size(_entries) = 0 THEN 'empty'
+                 WHEN size(_entries) > {MAX_IDENTIFIERS} THEN 'too_many' END"""
+    )
+    return (
+        requests.withColumn("_usual", F.col("request_body").rlike(_USUAL_BODY))
+        .transform(_examine, F.expr("if(_usual, NULL, request_body)"))
+        .withColumn("error", error)
+        .withColumn("identificadores", F.when(F.isnull("error"), normalize_pairs(entries)))
+        .drop("_usual", "_well_formed", "_entries")
     )
-    body = F.expr("from_json(get(_frame, 0), '_identificadores STRING')")
+
+
+def _examine(requests: DataFrame, body: Column) -> DataFrame:
+    """Add whether the body is `_well_formed`, and its list of `_entries` with marked strings.
+
+    Every string in the body gets a leading `_`, so a decoded value without one was no string. The
+    body is then parsed as the first of two array elements. The second is an unmarked string, which
+    the body cannot forge and which is only reached after exactly one well-formed value.
+    """
+    framed = F.concat(F.lit("["), F.regexp_replace(body, _JSON_STRING, '"_$1'), F.lit(',"end"]'))
+    listed = "from_json(get(_frame, 0), '_identificadores STRING')._identificadores"
     return (
         requests.withColumn("_frame", F.from_json(framed, "ARRAY<STRING>", _STANDARD_JSON))
-        .withColumn("_list", body["_identificadores"])
-        .withColumn("_entries", F.from_json("_list", "ARRAY<STRUCT<_tipo STRING, _valor STRING>>"))
-        .withColumn("error", F.expr(error))
-        .withColumn("identificadores", F.when(F.isnull("error"), normalize_pairs(unmarked)))
-        .drop("_frame", "_list", "_entries")
+        .withColumn("_list", F.expr(listed))
+        .selectExpr(
+            "* EXCEPT (_frame, _list)",
+            "size(_frame) = 2 AND get(_frame, 1) = 'end' AS _well_formed",
+            """from_json(if(startswith(_list, '['), _list, NULL),
+                         'ARRAY<STRUCT<_tipo STRING, _valor STRING>>') AS _entries""",
+        )
     )

@@ -200,6 +200,8 @@ class Draft:
         rows, file_format, key = change.rows, "parquet", []
         if isinstance(change, Replace):
             kept, file_format = [], change.format
+        elif isinstance(change, Append) and self.base._entry(name).upsert_key:
+            raise ValueError(f"{name} is kept by upserts and cannot be appended to")
         else:
             kept = self.base._entry(name).parts if self.base.has(name) else []
         if isinstance(change, Upsert):
