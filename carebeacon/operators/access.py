@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carebeacon.functions.dates import day_of
 from carebeacon.functions.signing import epoch_seconds, hmac_sha256, padded_keys
-from carebeacon.operators.joins import join_many_to_one
+from carebeacon.operators.joins import join_many_to_one, measured
 from carebeacon.sources.scratch import materialize
 from carebeacon.sources.tables import local_table
 
@@ -92,7 +92,7 @@ def replayed_requests(judged: DataFrame) -> DataFrame:
         .where("uses > 1")
     )
     return (
-        join_many_to_one(accepted, originals, "x_signature", selective=True)
+        join_many_to_one(accepted, measured(originals), "x_signature")
         .where("request_id IS DISTINCT FROM first.request_id")
         .selectExpr(
             "request_id",

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carebeacon.operators.joins import join_many_to_one
+from carebeacon.operators.joins import join_many_to_one, measured
 from carebeacon.sources.tables import Linkage
 
 
@@ -51,7 +51,7 @@ def eligible_people(linkage: Linkage, rules: CohortRules = DEFAULT_RULES) -> Dat
 def keep_cohort(rows: DataFrame, linkage: Linkage, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
     """Keep the rows of eligible people, however many rows one person has."""
     people = eligible_people(linkage, rules).select("id_pessoa")
-    return join_many_to_one(rows, people, "id_pessoa", "left_semi", selective=True)
+    return join_many_to_one(rows, measured(people), "id_pessoa", "left_semi")
 
 
 def cohort_people(linkage: Linkage, rules: CohortRules = DEFAULT_RULES) -> DataFrame:

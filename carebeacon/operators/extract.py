@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carebeacon.operators.alerts import alertable_events
 from carebeacon.operators.cohort import DEFAULT_RULES, CohortRules
 from carebeacon.operators.detection import person_findings, provenance_source
-from carebeacon.operators.joins import join_many_to_one
+from carebeacon.operators.joins import join_many_to_one, measured, narrowed
 from carebeacon.operators.linked_identifiers import identified_people, taken_identifiers
 from carebeacon.schemas import DECLARED, EXTRACT, IDENTIFIER_KEY
 from carebeacon.sources.tables import Linkage, local_table
@@ -53,9 +53,10 @@ def build_extract(
     people = person_findings(linkage, rules).where(
         "detected" if keep_unflagged else "detected AND visitor"
     )
-    events = people.select("id_pessoa", "visitor", "latest_events")
+    events = measured(people.select("id_pessoa", "visitor", "latest_events"))
+    theirs = linkage._replace(records=narrowed(linkage.records, events.select("id_pessoa")))
     return (
-        join_many_to_one(taken_identifiers(linkage, rules), events, "id_pessoa", selective=True)
+        join_many_to_one(taken_identifiers(theirs, rules), events, "id_pessoa")
         .selectExpr("id_pessoa", *IDENTIFIER_KEY, "visitor", "inline(latest_events)")
         .select(
             "id_pessoa",

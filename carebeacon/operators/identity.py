@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from carebeacon.functions.text import is_placeholder
 from carebeacon.operators.alerts import alertable_events, best_events
 from carebeacon.operators.components import connected_components
-from carebeacon.operators.joins import join_many_to_one
+from carebeacon.operators.joins import join_many_to_one, measured
 from carebeacon.schemas import IDENTIFIER_KEY
 from carebeacon.sources.tables import Registry
 from carebeacon.vocabulary import VIOLENCE
@@ -29,7 +29,7 @@ def identity_clusters(staged: DataFrame, identifiers: DataFrame) -> DataFrame:
         .agg(F.expr("min(id_pessoa) AS lowest"), F.expr("max(id_pessoa) AS highest"))
         .where("lowest < highest")
     )
-    links = join_many_to_one(claims, shared, IDENTIFIER_KEY, selective=True)
+    links = join_many_to_one(claims, measured(shared), IDENTIFIER_KEY)
     members = connected_components(links, "id_pessoa", "lowest").toDF("id_pessoa", "cluster_id")
     sizes = members.groupBy("cluster_id").agg(F.expr("count(*) AS cluster_size"))
     sized = join_many_to_one(members, sizes, "cluster_id")

@@ -22,11 +22,7 @@ _SLICES_PER_PARTITION = 4
 
 
 def join_many_to_one(
-    many: DataFrame,
-    one: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    selective: bool = False,
+    many: DataFrame, one: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Equi-join `many`, where a key may be hot, to `one`, which has few rows per key.
 
@@ -35,15 +31,10 @@ def join_many_to_one(
     are found by a pass over the keys of `many`, which runs when this function is called, and are
     then salted. Adaptive execution cannot be left to do that, as it does not split a join that
     reads an aggregate directly. The salt reads all columns of `many`, so select them first.
-
-    `selective` says that `one` is usually far smaller than its inputs. It is then computed first,
-    so that its true size decides whether `many` has to be shuffled at all.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be salted")
     keys = [on] if isinstance(on, str) else list(on)
-    if selective and not fits_broadcast(one):
-        one = materialize(one)
     if fits_broadcast(one):
         return many.join(F.broadcast(one), keys, how)
     if fits_broadcast(many):
@@ -53,6 +44,15 @@ def join_many_to_one(
     return _salted_join(many, one, keys, how)
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """The same rows, computed first unless they are known to be small.
+
+    For a join side that is usually far smaller than its inputs: its true size then decides whether
+    the other side has to be shuffled at all.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
 def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     """At least the rows of `table` that match `keys`, to be used in its place in a later join.
 
@@ -73,9 +73,9 @@ def lowest_as_of(
     hours: one window runs inside each hour and another over the hourly minima, so that neither
     has to hold all rows of a hot key.
     """
-    probed = probes.select(key).distinct()
+    probed = measured(probes.select(key).distinct())
     instants = (
-        join_many_to_one(changes.select(key, time, value), probed, key, "left_semi", selective=True)
+        join_many_to_one(changes.select(key, time, value), probed, key, "left_semi")
         .unionByName(probes.select(key, time), allowMissingColumns=True)
         .groupBy(key, time)
         .agg(F.min(value).alias(value))

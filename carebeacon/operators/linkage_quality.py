@@ -7,7 +7,7 @@ from carebeacon.functions.numbers import percent, whole_number
 from carebeacon.functions.text import digits_only, is_placeholder
 from carebeacon.operators.cohort import DEFAULT_RULES, CohortRules, eligible_people
 from carebeacon.operators.detection import RECORD
-from carebeacon.operators.joins import join_many_to_one
+from carebeacon.operators.joins import join_many_to_one, measured
 from carebeacon.operators.linked_identifiers import recorded_identifiers
 from carebeacon.operators.violations import count_violations
 from carebeacon.schemas import IDENTIFIER_KEY
@@ -116,7 +116,7 @@ def lost_health_cards(linkage: Linkage, rules: CohortRules = DEFAULT_RULES) -> D
         .where("NOT complete")
         .join(eligible_people(linkage, rules), "id_pessoa", "left_semi")
     )
-    lost = join_many_to_one(values.where("NOT taken"), losers, "id_pessoa", selective=True)
+    lost = join_many_to_one(values.where("NOT taken"), measured(losers), "id_pessoa")
     return lost.select("id_pessoa", "valor_identificador", "records", "unreachable")
 
 

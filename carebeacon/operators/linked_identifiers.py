@@ -14,14 +14,15 @@ from carebeacon.vocabulary import CNS, CPF, LINKED_SYSTEMS, PRIMARY_CARE_SYSTEM
 def recorded_identifiers(linkage: Linkage, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
     """Every non-blank CPF and CNS on an eligible record, and whether the extract `takes` it."""
     numbers = _numbers_by_system(linkage)
-    cards = _card_rule(numbers).select(RECORD, "visible_systems")
-    records = eligible_records(linkage, rules).select(RECORD, "id_pessoa").join(cards, RECORD)
+    hiding = _card_rule(numbers).where("(systems_with_card & ~visible_systems) <> 0")
+    records = eligible_records(linkage, rules).join(hiding, RECORD, "left")
+    visible = "visible_systems IS NULL OR (visible_systems & system) <> 0"
     return (
         join_many_to_one(numbers.where("cpf <> '' OR cns <> ''"), records, RECORD)
         .selectExpr(
             RECORD,
             "id_pessoa",
-            f"""stack(2, '{CPF}', cpf, true, '{CNS}', cns, (visible_systems & system) <> 0)
+            f"""stack(2, '{CPF}', cpf, true, '{CNS}', cns, {visible})
                 AS (tipo_identificador, valor_identificador, takes)""",
         )
         .where("valor_identificador <> ''")

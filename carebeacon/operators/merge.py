@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carebeacon.operators.joins import join_many_to_one, narrowed
+from carebeacon.operators.joins import join_many_to_one, measured, narrowed
 from carebeacon.schemas import EVENT_CONTENT, EVENT_KEY, IDENTIFIER_KEY, PROVENANCE
 from carebeacon.sources.tables import Registry
 
@@ -117,7 +117,7 @@ def identifier_conflicts(staged: DataFrame, identifiers: DataFrame) -> DataFrame
     )
     claims = staged.selectExpr("file_seq", *IDENTIFIER_KEY, "id_pessoa AS id_pessoa_novo")
     return (
-        join_many_to_one(claims, contested, IDENTIFIER_KEY, selective=True)
+        join_many_to_one(claims, measured(contested), IDENTIFIER_KEY)
         .where("id_pessoa_novo <> id_pessoa_existente")
         .groupBy(*claims.columns, "id_pessoa_existente")
         .agg(F.expr("count(*) AS n_rows"))
