@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from carebeacon.jobs.lookups import CONFLICTS, RESPONSES, index_of
 from carebeacon.operators.access import AccessPolicy, judge_requests
 from carebeacon.operators.counters import count_responses
+from carebeacon.operators.joins import measured
 from carebeacon.operators.lookups import ANSWER, conflicting_lookups
 from carebeacon.operators.service import answer_requests, route_requests
 from carebeacon.schemas import IDENTIFIERS
@@ -34,7 +35,7 @@ def serve_requests(
     changes = {
         RESPONSES: Replace(responses.select("request_id", "outcome", "status", *ANSWER), "json"),
         DAILY_COUNTS: Replace(count_responses(responses.where("turned_away IS NULL"))),
-        CONFLICTS: Replace(conflicting_lookups(in_conflict, source.read(IDENTIFIERS))),
+        CONFLICTS: Replace(conflicting_lookups(measured(in_conflict), source.read(IDENTIFIERS))),
     }
     draft = open_version(spark, output).draft().write(changes)
     return draft.publish(registry_version=source.number)
