@@ -70,12 +70,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """`create_bytes` for UTF-8 text."""
+    create_bytes(spark, path, text.encode())
+
+
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears complete or not at all. It never replaces another."""
     unfinished = f"{path}.{uuid.uuid4().hex}.tmp"
     file_system, location = _locate(spark, unfinished)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, unfinished, path)

@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carebeacon.sources.files import PrivateFolder, escape_glob
+from carebeacon.sources.files import PrivateFolder, escape_glob, qualified
 
 _scope_folders: ContextVar[list[PrivateFolder] | None] = ContextVar("scratch", default=None)
 
@@ -22,6 +22,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
+def session_folder(spark: SparkSession, label: str) -> str:
+    """The full address of a new shared folder that no scope removes. Not for personal data."""
+    return qualified(spark, PrivateFolder(spark, _shared_root(spark), f"carebeacon-{label}").path)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, on leaving, the scratch folders taken inside. They can hold personal data."""
