@@ -1,5 +1,7 @@
 """Learning quality from labelled documents, and scoring a corpus by its texts alone."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -7,7 +9,9 @@ from pyspark.sql import functions as F
 
 from carebeacon.llm.quality.additive_model import AdditiveModel, fit_additive_model
 from carebeacon.llm.quality.features import FEATURE_NAMES, text_features
-from carebeacon.llm.support.batches import with_computed
+from carebeacon.llm.support.batches import computed, with_computed
+
+_SCORE_SCHEMA = "score double, predicted int"
 
 
 def fit_quality_model(
@@ -46,15 +50,21 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     Every row gives one row, and its other columns play no part; those with an added name are
     replaced. A null text scores as the empty one. Texts of any length are measured whole.
     """
+    return with_computed(docs, partial(_score, model), _SCORE_SCHEMA, "text")
 
-    def score(texts: pa.Array) -> list:
-        scores = model.probabilities(text_features(texts))
-        return [scores, (scores >= 0.5).astype(np.int32)]
 
-    return with_computed(docs, score, "score double, predicted int", "text")
+def drop_low_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
+    """The rows for which `score_quality` predicts 1, with all their columns unchanged."""
+    verdict = computed(docs.sparkSession, partial(_score, model), _SCORE_SCHEMA, "text")
+    return docs.where(verdict["predicted"] == 1)
 
 
 def with_features(docs: DataFrame) -> DataFrame:
     """Add or replace a column for each measure of `text` that the model sees."""
     schema = ", ".join(f"{name} double" for name in FEATURE_NAMES)
     return with_computed(docs, lambda texts: list(text_features(texts)), schema, "text")
+
+
+def _score(model: AdditiveModel, texts: pa.Array) -> list:
+    scores = model.probabilities(text_features(texts))
+    return [scores, (scores >= 0.5).astype(np.int32)]

@@ -1,14 +1,21 @@
 """The corpus operators applied to the tables of a folder, each a function of (spark, folder)."""
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carebeacon.llm.privacy.mentions import SEED_KINDS
+from carebeacon.llm.privacy.personal_data import find_personal_data
 from carebeacon.llm.quality.additive_model import AdditiveModel
 from carebeacon.llm.quality.classifier import fit_quality_model, score_quality
+from carebeacon.llm.similarity.decontamination import contamination_report
+from carebeacon.llm.similarity.jaccard import JaccardRule, near_duplicate_groups
 from carebeacon.llm.tokens.byte_bpe import encode_documents
 from carebeacon.llm.tokens.token_files import read_token_files, write_token_files
+from carebeacon.llm.web.main_text import extract_main_text
+from carebeacon.llm.web.warc_packages import read_index, read_records, write_packages
 from carebeacon.sources.files import escape_glob
 from carebeacon.sources.scratch import scratch_folder
 
@@ -62,3 +69,56 @@ def byte_bpe_digests(
     docs = read_corpus_table(spark, data_dir, "documents")
     encoded = encode_documents(docs, tokenizer_file(BYTE_RANKS, tokenizer_dir), with_ids=False)
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and a digest of the spans known by form, and all spans as text."""
+
+    def spelled(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_form, lambda span: span.kind == kind)).cast("long")
+
+    by_form = F.filter("spans", lambda span: ~span.learned)
+    return find_personal_data(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in SEED_KINDS),
+        F.sha2(spelled(by_form), 256).alias("base_sha256"),
+        spelled(F.col("spans")).alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, each payload once, and list the records that the archives then hold."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    packages = write_packages(pages, scratch_folder(spark, "archive"), datetime.now(UTC))
+    records = read_records(read_index(spark, packages), with_payload=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share nine tenths of their three-word shingles, also by chains."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, JaccardRule(width=3, similarity=0.9))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its words inside ten-word passages of the benchmark, and from which items."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    listed = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
+    return contamination_report(docs, items).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

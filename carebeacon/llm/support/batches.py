@@ -29,15 +29,13 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def with_computed(
-    rows: DataFrame, compute: Callable[..., list], schema: str, *texts: str
-) -> DataFrame:
-    """Add the columns of `schema`, replacing any of the same name.
+def computed(spark: SparkSession, compute: Callable[..., list], schema: str, *texts: str) -> Column:
+    """A struct with the fields of `schema`, computed from the columns named in `texts`.
 
-    `compute` gets one Arrow array per column in `texts`, without nulls, and returns one sequence
-    per new column. The other columns never leave the JVM.
+    `compute` gets one Arrow array per column, without nulls, and returns one sequence per field.
+    Other columns never leave the JVM.
     """
-    ship_package(rows.sparkSession)
+    ship_package(spark)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
@@ -46,8 +44,15 @@ def with_computed(
         parts = (compute(*(column[part] for column in columns)) for part in slices(sizes))
         return pa.concat_arrays([_batch(part, arrow_schema).to_struct_array() for part in parts])
 
-    result = F.arrow_udf(run, struct)(*map(text_or_empty, texts))
-    return rows.withColumns({name: result[name] for name in struct.names})
+    return F.arrow_udf(run, struct)(*map(text_or_empty, texts))
+
+
+def with_computed(
+    rows: DataFrame, compute: Callable[..., list], schema: str, *texts: str
+) -> DataFrame:
+    """Add the `computed` fields as columns, replacing any of the same name."""
+    result = computed(rows.sparkSession, compute, schema, *texts)
+    return rows.withColumns({name: result[name] for name in StructType.fromDDL(schema).names})
 
 
 def map_batches(
@@ -96,6 +101,13 @@ def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
+def list_views(lists: pa.ListArray) -> list[np.ndarray]:
+    """Each list of numbers or flags as a NumPy array. A null list is empty."""
+    values = lists.flatten().to_numpy(zero_copy_only=False)
+    ends = lists.value_lengths().fill_null(0).to_numpy().cumsum().tolist()
+    return [values[start:end] for start, end in pairwise([0, *ends])]
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let every executor, also one that joins later, import this package without installing it."""
     if spark.sparkContext in _shipped:
