@@ -65,7 +65,7 @@ _CANDIDATE_FORMS = (
     # Hexadecimal groups between colons: network and hardware addresses.
     r"\p{XDigit}{1,4}(?::{1,2}\p{XDigit}{1,4}){2,7}(?![\p{L}\p{N}])",
     # Groups of digits.
-    r"\+?\(?[0-9](?:[\x20()./-]{0,2}[0-9]){5,30}(?![\p{L}\p{N}@])",
+    r"\+?\(?[0-9](?:[\x20()./-]{0,2}[0-9]){5,30}(?![._%+@/-]?[\p{L}\p{N}])",
     # A word with a digit or an at sign in it.
     r"(?=[\p{L}._%+/-]*+[\p{N}@])@?[\p{L}\p{N}]++(?:[._%+@/-]++[\p{L}\p{N}]++)*+",
 )
@@ -97,10 +97,14 @@ def find_mentions(texts: DataFrame) -> DataFrame:
     valid = F.coalesce(
         *(F.when(F.col("kind").eqNullSafe(k), shape.is_valid(F.col("value"))) for k, shape in shapes)
     )
-    before, after = F.expr("gaps[index]"), F.expr("gaps[index + 1]")
+    # Zipped first, so that no row of a match carries all gaps of its text.
+    in_context = "arrays_zip(matches, gaps, slice(gaps, 2, size(gaps)))"
+    before, after = F.col("piece.gaps"), F.col("piece.2")
     matches = (
         texts.select("key", F.inline(F.array(*cuts)))
-        .select("key", "kind", "gaps", F.posexplode("matches").alias("index", "value"))
+        .selectExpr("key", "kind", f"posexplode({in_context}) AS (index, piece)")
+        .withColumn("value", F.col("piece.matches"))
+        .where("value IS NOT NULL")
         .withColumn("valid", valid)
         .select(
             "key",
@@ -126,12 +130,11 @@ def find_mentions(texts: DataFrame) -> DataFrame:
 def phrase_occurrences(texts: DataFrame) -> DataFrame:
     """A `phrase_hash` for every word of the texts and for every two in a row."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)
-    following = F.expr("if(is_pair, get(words, position + 1), '')")
+    single, pair = F.xxhash64("word", F.lit("")), F.xxhash64("word", "next")
     return (
         texts.select(words.alias("words"))
-        .select("words", F.posexplode_outer("words").alias("position", "word"))
-        .withColumn("is_pair", F.explode(F.lit([False, True])))
-        .select(F.xxhash64("word", following).alias("phrase_hash"))
+        .selectExpr("inline(arrays_zip(words, slice(words, 2, size(words)))) AS (word, next)")
+        .select(F.explode(F.array(single, pair)).alias("phrase_hash"))
     )
 
 
