@@ -4,7 +4,8 @@ Shingles and sets stand for their 64-bit hashes. Equal sets have the same `set_i
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -25,11 +26,11 @@ from carebeacon.llm.support.batches import (
 from carebeacon.llm.support.keys import shuffle_partitions
 from carebeacon.llm.support.words import run_starts, shingles, split_words
 
-# A task counts one range of shingle hashes in memory, at about 50 bytes per shingle.
+# A task counts one range of shingle hashes in memory, at about 30 bytes per shingle.
 _SHINGLES_PER_RANGE = 3_000_000
 
-# In place of a set's id: the shingle is already known to be in two sets.
-_SHARED = 0
+# In place of a set's number in its batch: the shingle is already known to be in two sets.
+_SHARED = 0xFFFF
 
 
 class _Sets(NamedTuple):
@@ -55,20 +56,25 @@ def with_shingle_set(docs: DataFrame, width: int, with_members: bool) -> DataFra
 def count_private_shingles(docs: DataFrame, width: int, total_shingles: int) -> DataFrame:
     """Per `set_id`, a lower bound `n_private` on its shingles that no other set holds.
 
-    This is the one step that shuffles every shingle of the corpus, so they travel packed: a row per
-    batch and range of hashes, and 32 bits per shingle. A clash of those bits can only lower a count.
-    A batch sends each shingle once, however many of its texts hold it.
+    This is the one step that shuffles every shingle of the corpus, so they travel packed, in a row
+    per batch and range of hashes. A shingle is 32 bits of its hash and the 16-bit number of its set
+    in the batch; only the number comes back. A batch sends each shingle once, however many of its
+    texts hold it. A clash of those bits, or a copy in another batch, can only lower a count.
     """
-    ranges = max(shuffle_partitions(docs.sparkSession), total_shingles // _SHINGLES_PER_RANGE + 1)
+    partitions = shuffle_partitions(docs.sparkSession)
+    ranges = max(partitions, total_shingles // _SHINGLES_PER_RANGE + 1)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in small_batches(batches, "text"):
             yield _pack(_shingle_sets(batch["text"], width), ranges)
 
+    reply = "batch long, set_ids binary, owners binary"
     texts = docs.select(text_or_empty("text").alias("text"))
-    packed = map_batches(texts, send, "range int, owners binary, counts binary, hashes binary")
-    counted = map_batches(packed.repartitionById(ranges, "range"), _count, "set_id long, n long")
-    return counted.groupBy("set_id").agg(F.sum("n").alias("n_private"))
+    sent = map_batches(texts, send, f"{reply}, hashes binary, range int")
+    private = map_batches(sent.repartitionById(ranges, "range"), _keep_private, reply)
+    by_batch = private.repartition(partitions, "batch").sortWithinPartitions("batch")
+    counted = map_batches(by_batch, _count_owners, "set_id long, n long")
+    return counted.where("n > 0").groupBy("set_id").agg(F.max("n").alias("n_private"))
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> _Sets:
@@ -83,42 +89,48 @@ def _shingle_sets(texts: pa.Array, width: int) -> _Sets:
 
 
 def _pack(sets: _Sets, ranges: int) -> list:
-    """Per range: the sets that own shingles in it, how many each, and those shingles in turn."""
-    set_ids, numbers = np.unique(np.append(sets.ids, _SHARED), return_inverse=True)
-    holders = np.repeat(numbers[:-1], np.diff(sets.offsets))
-    hashes, owner = _sole_owners(sets.members, holders, shared=numbers[-1])
-    in_range = ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
-    place = in_range * len(set_ids) + owner
-    order = np.argsort(place)
-    place = place[order]
-    runs = np.append(np.flatnonzero(run_starts(place)), len(place))
-    run_range, run_owner = np.divmod(place[runs[:-1]], len(set_ids))
-    rows = np.append(np.flatnonzero(run_starts(run_range)), len(run_range))
+    """A row per range. The first also lists the batch's set ids, from which its name derives."""
+    set_ids, numbers = np.unique(sets.ids, return_inverse=True)
+    order = np.argsort(sets.members)
+    hashes = sets.members[order]
+    holders = np.repeat(numbers.astype(np.uint16), np.diff(sets.offsets))[order]
+    first = run_starts(hashes)
+    hashes, owners = hashes[first], holders[first]
+    owners[first.cumsum()[run_starts(holders) & ~first] - 1] = _SHARED
+    in_range = (hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    rows = np.append(np.flatnonzero(run_starts(in_range)), len(hashes))
+    by_owner = np.argsort(in_range << np.uint64(16) | owners)  # Runs of a number compress well.
     return [
-        run_range[rows[:-1]],
-        binary_array(set_ids[run_owner], 8 * rows),
-        binary_array(np.diff(runs).astype(np.int32), 4 * rows),
-        binary_array(hashes[order].astype(np.uint32), 4 * runs[rows]),
+        np.full(len(rows) - 1, xxh3_64_intdigest(set_ids) >> 1),
+        [b"" if row else set_ids.tobytes() for row in range(len(rows) - 1)],
+        binary_array(owners[by_owner], 2 * rows),
+        binary_array(hashes[by_owner].astype(np.uint32), 4 * rows),
+        in_range[rows[:-1]],
     ]
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    hashes, holders = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-    for batch in batches:
-        owners, counts, packed = (utf8_bytes(column)[0] for column in batch.columns[1:])
-        hashes.append(packed.view(np.uint32))
-        holders.append(np.repeat(owners.view(np.int64), counts.view(np.int32)))
-    _, owner = _sole_owners(np.concatenate(hashes), np.concatenate(holders), _SHARED)
-    yield list(np.unique(owner[owner != _SHARED], return_counts=True))
-
-
-def _sole_owners(
-    hashes: np.ndarray, holders: np.ndarray, shared: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashes, each with its only holder or else with `shared`."""
+def _keep_private(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """The rows of one range, with only the owners of those shingles that came once."""
+    received = list(batches)
+    if not received:
+        return
+    hashes = np.concatenate([utf8_bytes(batch["hashes"])[0] for batch in received]).view(np.uint32)
     order = np.argsort(hashes)
-    hashes, holders = hashes[order], holders[order]
-    first = run_starts(hashes)
-    owner = holders[first]
-    owner[first.cumsum()[run_starts(holders) & ~first] - 1] = shared
-    return hashes[first], owner
+    first = run_starts(hashes[order])
+    once = np.empty(len(hashes), bool)
+    once[order] = first & np.append(first[1:], True)
+    for batch in received:
+        packed, offsets = utf8_bytes(batch["owners"])
+        owners = packed.view(np.uint16)
+        kept, once = once[: len(owners)] & (owners != _SHARED), once[len(owners) :]
+        kept_before = np.append(0, kept.cumsum())[offsets // 2]
+        yield [batch["batch"], batch["set_ids"], binary_array(owners[kept], 2 * kept_before)]
+
+
+def _count_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for _, replies in groupby(rows, itemgetter(0)):
+        _, listings, owners = zip(*replies)
+        set_ids = np.frombuffer(max(listings), np.int64)
+        counts = np.bincount(np.frombuffer(b"".join(owners), np.uint16), minlength=len(set_ids))
+        yield [set_ids, counts[: len(set_ids)]]

@@ -20,6 +20,7 @@ from carebeacon.sources.scratch import session_folder
 
 # Working arrays are many times the size of their text. A longer text gets a slice of its own.
 SLICE_BYTES = 2 << 20
+SLICE_ROWS = 1 << 15
 
 _shipped: WeakSet[SparkContext] = WeakSet()
 
@@ -68,9 +69,9 @@ def map_batches(
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches with about `SLICE_BYTES` in the column `text`."""
+    """The same rows, in batches of at most `SLICE_ROWS` and about `SLICE_BYTES` of `text`."""
     for batch in batches:
-        for part in slices(np.diff(utf8_bytes(batch[text])[1])):
+        for part in slices(np.diff(utf8_bytes(batch[text])[1]) + SLICE_BYTES // SLICE_ROWS):
             yield batch[part]
 
 
