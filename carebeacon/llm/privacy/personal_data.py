@@ -92,8 +92,9 @@ def _spans(docs: DataFrame, extra_seeds: DataFrame | None, settings: Bootstrap)
 def _attach(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
     """The rows with their finding, if any, and the name of its column.
 
-    Both sides of the join are plain scans, so adaptive execution splits a much repeated row.
+    The key is a column of its own, so that a text that is not asked for is not shuffled. Both sides
+    of the join are plain scans, so adaptive execution splits a much repeated row.
     """
     key, finding = unused_name(docs, "key"), unused_name(docs, "finding")
     stored = materialize(findings.toDF(key, finding))
-    return docs.join(stored, row_key() == F.col(key), "left").drop(key), finding
+    return docs.withColumn(key, row_key()).join(stored, key, "left").drop(key), finding
