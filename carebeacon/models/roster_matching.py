@@ -1,9 +1,9 @@
 """Matching hand-typed names and birth dates to linked people.
 
 Candidates come from match keys: combinations of name parts, mother's name and birth date, each of
-which survives a different typing mistake. A key proposes a person when it singles that person out.
-Where a coarse key is shared by several people, the finer keys tell them apart, down to the key of
-all three fields. So every join is many-to-one, and a common name or a default birth date never
+which survives a different typing mistake. A key proposes the person whom it singles out. Where
+several people share it, they are sorted by their other fields, in several ways, and it proposes
+those next to the typed row. So no key is dropped, and a common name or a default birth date never
 makes rows pair up. A logistic model, learned from rows that were matched before, then judges the
 candidates on the whole text of the fields.
 """
@@ -15,7 +15,7 @@ from carebeacon.functions.dates import typed_date
 from carebeacon.functions.numbers import whole_number
 from carebeacon.functions.text import fold_name
 from carebeacon.models import glm
-from carebeacon.operators.joins import join_many_to_one
+from carebeacon.operators.joins import join_many_to_one, with_neighbours
 from carebeacon.sources.scratch import materialize, scratch_scope
 from carebeacon.sources.versions import Replace, Version, open_version
 
@@ -56,6 +56,14 @@ _MATCH_KEYS = (
     ("given", "last"),
 )
 
+# Orders for people who share a key. Each field leads once from either end, so that a slip in one
+# place still leaves a typed row beside its person in another order.
+_SORT_ORDERS = (
+    ("name", "mother", "born"),
+    ("mother", "born", "name"),
+    ("born", "name", "mother"),
+)
+
 # How well name, given name, mother and birth date agree: 1 fully, -1 not at all, 0 if unknown.
 _AGREEMENTS = (
     *(
@@ -159,23 +167,25 @@ def _with_keys(rows: DataFrame, owner: str) -> DataFrame:
     return (
         rows.select(owner, "profile.*")
         .where("name IS NOT NULL OR mother IS NOT NULL")
-        .selectExpr(owner, "whole", f"explode(array({', '.join(keys)})) AS key")
+        .selectExpr(owner, "whole", *_SORT_ORDERS[0], f"explode(array({', '.join(keys)})) AS key")
         .where("key IS NOT NULL")
     )
 
 
 def _candidates(typed: DataFrame, known: DataFrame) -> DataFrame:
-    """Each identity with the people that its keys single out, and how well the fields agree."""
+    """Each identity with the people that its keys propose, and how well the fields agree."""
     # People who are alike in all three fields cannot be told apart; the lowest id stands for them.
-    singled_out = materialize(
-        _with_keys(known, "id_pessoa")
-        .groupBy("key")
-        .agg(F.expr("min(id_pessoa) AS id_pessoa"), F.expr("min(whole) = max(whole) AS decisive"))
-        .where("decisive")
+    typed_keys, known_keys = _with_keys(typed, "identity"), _with_keys(known, "id_pessoa")
+    blocks = materialize(
+        known_keys.groupBy("key").agg(
+            F.expr("min(id_pessoa) AS id_pessoa"), F.expr("min(whole) <> max(whole) AS shared")
+        )
     )
+    reached = materialize(join_many_to_one(typed_keys, blocks, "key"))
     proposed = (
-        join_many_to_one(_with_keys(typed, "identity").drop("whole"), singled_out, "key")
+        reached.where("NOT shared")
         .select("identity", "id_pessoa")
+        .union(_neighbours(reached.where("shared").drop("id_pessoa"), known_keys))
         .distinct()
         .join(typed.select("identity", "label", "held_out", _comparable("typed")), "identity")
     )
@@ -185,6 +195,30 @@ def _candidates(typed: DataFrame, known: DataFrame) -> DataFrame:
     ).selectExpr("identity", "label", "held_out", "id_pessoa", f"array({agreements}) AS inputs")
 
 
+def _neighbours(typed_keys: DataFrame, known_keys: DataFrame) -> DataFrame:
+    """For each `identity`, the people on either side of it in every order of each of its keys."""
+    people = (
+        join_many_to_one(known_keys, typed_keys.select("key").distinct(), "key", "left_semi")
+        .groupBy("key", *_SORT_ORDERS[0])
+        .agg(F.expr("min(id_pessoa) AS id_pessoa"))
+    )
+    places = [
+        F.concat_ws(" ", *(read(F.expr(f"coalesce(string({field}), '')")) for field in fields))
+        for fields in _SORT_ORDERS
+        for read in (lambda text: text, F.reverse)
+    ]
+    lined_up = (
+        people.unionByName(typed_keys, allowMissingColumns=True)
+        .select("key", "identity", "id_pessoa", F.posexplode(F.array(*places)).alias("n", "place"))
+        .select(F.xxhash64("key", "n").alias("line"), "place", "identity", "id_pessoa")
+    )
+    return (
+        with_neighbours(lined_up, "line", ["place", "id_pessoa"], "id_pessoa")
+        .select("identity", F.explode(F.array("before", "after")).alias("id_pessoa"))
+        .dropna()
+    )
+
+
 def _comparable(side: str) -> Column:
     def trigrams(text: str) -> str:
         return f"array_distinct(regexp_extract_all(coalesce({text}, ''), '(?=(...))'))"

@@ -37,10 +37,10 @@ def join_many_to_one(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(one):
         return many.join(F.broadcast(one), keys, how)
+    if len(input_sizes(many)) > 1:
+        many = measured(many)  # Looking at its keys must not repeat the joins behind it.
     if fits_broadcast(many):
         return many.join(narrowed(one, many.select(*keys)), keys, how)
-    if len(input_sizes(many)) > 1:
-        many = materialize(many)  # Looking for hot keys must not repeat the joins behind it.
     return _salted_join(many, one, keys, how)
 
 
@@ -96,6 +96,29 @@ def lowest_as_of(
     return join_many_to_one(probes, timeline, [key, time], "left")
 
 
+def with_neighbours(rows: DataFrame, block: str, order: Sequence[str], value: str) -> DataFrame:
+    """Add the nearest non-null `value` of each row's block in `order`, as `before` and `after`.
+
+    The sorted rows are cut into even ranges. One window runs inside each range and another over the
+    ranges' first and last values, so that neither has to hold all rows of a large block.
+    """
+    ranged = materialize(
+        measured(rows).repartitionByRange(block, *order).withColumn("_range", F.spark_partition_id())
+    )
+    placed = F.when(F.isnotnull(value), F.struct(*order, F.col(value).alias("_value")))
+    ends = ranged.groupBy(block, "_range").agg(
+        F.max(placed)["_value"].alias("_before"), F.min(placed)["_value"].alias("_after")
+    )
+    nearest = {}
+    for side, direction in (("before", F.asc), ("after", F.desc)):
+        across = Window.partitionBy(block).orderBy(direction("_range"))
+        passed = across.rowsBetween(Window.unboundedPreceding, -1)
+        ends = ends.withColumn(f"_{side}", F.last(f"_{side}", ignorenulls=True).over(passed))
+        inside = Window.partitionBy(block, "_range").orderBy(*map(direction, order))
+        nearest[side] = F.coalesce(F.last(value, ignorenulls=True).over(inside), f"_{side}")
+    return ranged.join(ends, [block, "_range"]).withColumns(nearest).select(*rows.columns, *nearest)
+
+
 def _salted_join(many: DataFrame, one: DataFrame, keys: list[str], how: str) -> DataFrame:
     types = dict(many.dtypes)
     key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))

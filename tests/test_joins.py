@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carebeacon.operators.components import connected_components
-from carebeacon.operators.joins import join_many_to_one, lowest_as_of
+from carebeacon.operators.joins import join_many_to_one, lowest_as_of, with_neighbours
 from carebeacon.sources.tables import local_table
 from tests.rows import NOW, values
 
@@ -108,3 +108,18 @@ def test_components_equal_brute_force(spark):
     rows = local_table(spark, [{"a": a, "b": b} for a, b in links * 2], "a BIGINT, b BIGINT")
     expected = sorted((node, min(group)) for node, group in groups.items())
     assert values(connected_components(rows, "a", "b")) == expected
+
+
+def test_neighbours_are_found_across_the_ranges_of_a_large_block(spark):
+    marked = {3, 700, 701, 2990, 3500}
+    rows = spark.range(4000).select(
+        F.expr("id DIV 3000 AS block"), "id", F.when(F.col("id").isin(marked), F.col("id")).alias("v")
+    )
+
+    def nearest(number: int) -> tuple:
+        own = [mark for mark in marked if mark // 3000 == number // 3000]
+        before, after = [m for m in own if m <= number], [m for m in own if m >= number]
+        return number, max(before, default=None), min(after, default=None)
+
+    found = values(with_neighbours(rows, "block", ["id"], "v"), "id", "before", "after")
+    assert found == [nearest(number) for number in range(4000)]

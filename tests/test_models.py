@@ -1,6 +1,7 @@
 """Models are judged on held-out rows, and must not learn from them. All people are made up."""
 
 import math
+from datetime import date, timedelta
 from itertools import product
 
 import numpy as np
@@ -20,7 +21,7 @@ from carebeacon.plans.roster.queries import link_roster_people
 from carebeacon.sources.tables import read_linkage, read_tables
 from carebeacon.vocabulary import CLASSIFIER, NOTIFICATION, SEMANTIC
 from tests.comparison import assert_matches_sql
-from tests.rows import values
+from tests.rows import table, values
 
 
 def before(linkage, day):
@@ -116,6 +117,19 @@ def test_spelling_variants_of_a_roster_row_get_one_prediction(spark, sample_dir,
     assert [predicted[row] for row in variants] == [predicted[row] for row in typed]
 
 
+def test_a_person_whose_keys_are_all_shared_with_namesakes_is_found(spark, tmp_path):
+    mothers = [f"{''.join(letters)}ina Rocha" for letters in product("abcdefgh", repeat=3)]
+    people = [
+        {"id_pessoa": number, "nome": "Maria Silva", "nome_mae": mother}
+        | {"dt_nascimento": date(1980, 1, 1) + timedelta(days=number)}
+        for number, mother in enumerate(["Carmelita Albuquerque", *mothers])
+    ]
+    typed = [{"nome": "Maria Silva", "mae": "Karmelita Alhbuquerque", "nascimento": ""}]
+    tables = table(spark, schemas.ROSTER, typed), table(spark, schemas.PEOPLE, people)
+    matches = match_roster(*tables, str(tmp_path), threshold=0).read(ROSTER_MATCHES)
+    assert values(matches, "predicted") == [0]
+
+
 def test_every_typed_identity_gets_one_row(spark, awkward_dir):
     matches = link_roster_people(spark, awkward_dir)
     sql = duckdb_sql("roster_labels")
