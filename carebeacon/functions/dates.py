@@ -19,10 +19,6 @@ DATE_TYPES = (
 _FIRST_EPOCH_SECOND = -62_135_596_800  # 0001-01-01
 _END_EPOCH_SECOND = 253_402_300_800  # 10000-01-01
 
-# Spark hands over nanosecond timestamps as plain integers. From this value, in 1973, they cannot
-# be mistaken for an epoch in any other unit.
-_FIRST_EPOCH_NANOSECOND = 10**17
-
 
 def day_of(instant: Column | str, time_zone: str = "UTC") -> Column:
     """The calendar day on which an instant falls in `time_zone`."""
@@ -66,13 +62,17 @@ def stored_date(value: Column, stored_type: T.DataType, time_zone: str = "UTC")
         return day_of(value, time_zone)
     if isinstance(stored_type, T.NumericType):
         in_calendar = (value >= _FIRST_EPOCH_SECOND) & (value < _END_EPOCH_SECOND)
-        day = F.when(in_calendar, _epoch_day(F.floor(value)))
-        if isinstance(stored_type, T.LongType):
-            seconds = F.call_function("div", value, F.lit(10**9))
-            day = day.when(value >= _FIRST_EPOCH_NANOSECOND, _epoch_day(seconds))
-        return day
+        return F.when(in_calendar, _epoch_day(F.floor(value)))
     return value.cast("date")
 
 
+def from_nanoseconds(value: Column, is_instant: bool) -> Column:
+    """The instant, or else the wall-clock time, that lies so many nanoseconds after 1970 began."""
+    micros = F.call_function("div", value, F.lit(1000)) - (value % 1000 < 0).cast("long")
+    if is_instant:
+        return F.timestamp_micros(micros)
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.expr("INTERVAL '0.000001' SECOND") * micros
+
+
 def _epoch_day(seconds: Column) -> Column:
     return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))

@@ -1,5 +1,6 @@
 """Writing the extract, or just its changes, as result files for the load."""
 
+import hashlib
 from collections.abc import Sequence
 from datetime import date
 
@@ -7,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carebeacon.operators.cohort import DEFAULT_RULES, CohortRules
 from carebeacon.operators.extract import Probe, append_probes, build_extract, changed_rows
-from carebeacon.schemas import EXTRACT
+from carebeacon.schemas import EXTRACT, LINKAGE_TABLES
+from carebeacon.sources import files
 from carebeacon.sources.scratch import scratch_scope
 from carebeacon.sources.tables import read_linkage
 from carebeacon.sources.versions import Replace, Version, open_version, publish
@@ -27,9 +29,25 @@ def run_extract(
 
     A rerun replaces the extract as a whole; the earlier one stays readable by its version number.
     """
+    inputs = extract_inputs(spark, linkage, rules, probes, keep_unflagged)
     extract = build_extract(read_linkage(spark, linkage), rules, keep_unflagged)
     rows = append_probes(extract, probes, run_date)
-    return publish(spark, output, {EXTRACT: rows}, extract_date=run_date.isoformat())
+    notes = {"extract_date": run_date.isoformat(), "extract_inputs": inputs}
+    return publish(spark, output, {EXTRACT: rows}, **notes)
+
+
+def extract_inputs(
+    spark: SparkSession,
+    linkage: str,
+    rules: CohortRules,
+    probes: Sequence[Probe],
+    keep_unflagged: bool = False,
+) -> str:
+    """A digest of the linkage's files and the settings. It changes when a new extract is due."""
+    version = open_version(spark, linkage)
+    paths = [path for name in LINKAGE_TABLES for path in version.paths(name)]
+    listing = [files.list_files(spark, path) for path in paths]
+    return hashlib.sha256(repr([listing, rules, *probes, keep_unflagged]).encode()).hexdigest()
 
 
 def deliver_changes(previous: DataFrame, current: DataFrame, output: str) -> DataFrame:

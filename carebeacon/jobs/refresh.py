@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from carebeacon.jobs.extract import run_extract
+from carebeacon.jobs.extract import extract_inputs, run_extract
 from carebeacon.jobs.load import load_result_files
 from carebeacon.jobs.lookups import RESPONSES, respond
 from carebeacon.jobs.requests import DAILY_COUNTS
@@ -31,14 +31,14 @@ def refresh(
 ) -> DataFrame:
     """Refresh the registry from the linkage, answer `lookups`, and return the monthly report.
 
-    `output` receives the extract, the responses and the daily counts. Run again for the same day,
-    the job keeps the extract that it finds there, which the load then knows from its log.
+    `output` receives the extract, the responses and the daily counts. The extract records what it
+    was made from. Until the linkage or the settings change, a later run on any day takes it up
+    again, and the load knows it from its log; after a change, the job extracts anew.
     """
     spark = lookups.sparkSession
-    run_date = run_time.date()
     extracted = open_version(spark, output)
-    if extracted.notes.get("extract_date") != run_date.isoformat():
-        extracted = run_extract(spark, linkage, output, run_date, rules, probes)
+    if extracted.notes.get("extract_inputs") != extract_inputs(spark, linkage, rules, probes):
+        extracted = run_extract(spark, linkage, output, run_time.date(), rules, probes)
 
     load_result_files(spark, extracted.paths(EXTRACT), registry, run_time).raise_for_failure()
 

@@ -29,13 +29,14 @@ def serve_requests(
     """Write the responses as JSON, the daily counts of the lookups made, and their conflicts."""
     spark = requests.sparkSession
     source = open_version(spark, registry)
-    routed = materialize(route_requests(requests, policy).distinct())
+    routed = materialize(route_requests(requests, policy))
     responses = materialize(answer_requests(routed, index_of(source)))
     in_conflict = routed.join(responses.where("outcome = 'conflict'"), "request_id", "left_semi")
+    conflicts = conflicting_lookups(measured(in_conflict.distinct()), source.read(IDENTIFIERS))
     changes = {
         RESPONSES: Replace(responses.select("request_id", "outcome", "status", *ANSWER), "json"),
         DAILY_COUNTS: Replace(count_responses(responses.where("turned_away IS NULL"))),
-        CONFLICTS: Replace(conflicting_lookups(measured(in_conflict), source.read(IDENTIFIERS))),
+        CONFLICTS: Replace(conflicts),
     }
     draft = open_version(spark, output).draft().write(changes)
     return draft.publish(registry_version=source.number)

@@ -1,5 +1,7 @@
 """Which of a person's stored events raise an alert, and which one a lookup reports."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,27 @@ from carebeacon.schemas import EVIDENCE, IDENTIFIER_KEY
 from carebeacon.vocabulary import METHODS, NO_METHOD, NOTIFICATION, SEMANTIC, VIOLENCE
 
 
+class AlertIndex(NamedTuple):
+    """All that lookups are answered from: `searchable_identifiers`, and each person's best event."""
+
+    owners: DataFrame
+    alerts: DataFrame
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "AlertIndex":
+        """The index that `as_table` wrote out."""
+        alerts = table.where("metodo_identificacao IS NOT NULL").select("individuo_id", *EVIDENCE)
+        return cls(searchable_identifiers(table), alerts.distinct())
+
+    def as_table(self) -> DataFrame:
+        """Every identifier with its owner and the owner's best event, if there is one.
+
+        Identifiers without an alert stay, because they decide whether a lookup is a conflict.
+        """
+        owned = join_many_to_one(self.owners, self.alerts, "individuo_id", "left")
+        return owned.selectExpr(*IDENTIFIER_KEY, "individuo_id", *EVIDENCE)
+
+
 def alertable_events(events: DataFrame, event_type: str | None = None) -> DataFrame:
     """The flagged events that name a detection method, optionally of one type."""
     alertable = events.where(f"gera_alerta AND metodo_identificacao <> '{NO_METHOD}'")
@@ -52,12 +75,13 @@ def evidence_of(struct: str) -> list[str]:
 def best_events(events: DataFrame, event_type: str | None = None) -> DataFrame:
     """The event that a lookup reports: per person for one type, or else per person and type."""
     key = ["individuo_id"] if event_type else ["individuo_id", "tipo_evento"]
-    return (
-        alertable_events(events, event_type)
-        .groupBy(*key)
-        .agg(F.min(ranked_event()).alias("best"))
-        .selectExpr(*key, *evidence_of("best"))
-    )
+    return best_of(alertable_events(events, event_type), *key)
+
+
+def best_of(events: DataFrame, *key: str) -> DataFrame:
+    """The EVIDENCE of the highest-ranking event per key."""
+    best = events.groupBy(*key).agg(F.min(ranked_event()).alias("best"))
+    return best.selectExpr(*key, *evidence_of("best"))
 
 
 def searchable_identifiers(identifiers: DataFrame) -> DataFrame:
@@ -71,14 +95,11 @@ def reachable_people(identifiers: DataFrame) -> DataFrame:
     return people.withColumn("is_reachable", F.lit(True))
 
 
-def alert_index(identifiers: DataFrame, events: DataFrame, event_type: str = VIOLENCE) -> DataFrame:
-    """Every searchable identifier with its owner and the owner's best event, if there is one.
-
-    Identifiers without an alert stay, because they decide whether a lookup is a conflict.
-    """
-    alerts = best_events(events, event_type)
-    owned = join_many_to_one(searchable_identifiers(identifiers), alerts, "individuo_id", "left")
-    return owned.selectExpr(*IDENTIFIER_KEY, "individuo_id", *EVIDENCE)
+def alert_index(
+    identifiers: DataFrame, events: DataFrame, event_type: str = VIOLENCE
+) -> AlertIndex:
+    """The index of a registry for one event type."""
+    return AlertIndex(searchable_identifiers(identifiers), best_events(events, event_type))
 
 
 def person_alerts(events: DataFrame) -> DataFrame:

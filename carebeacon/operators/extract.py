@@ -86,13 +86,16 @@ def changed_rows(previous: DataFrame, current: DataFrame) -> DataFrame:
         *EXTRACT_KEY,
         "data_identificacao AS old_date",
         "id_registro_identificacao AS old_record_id",
+        "gera_alerta AS old_flag",
     )
     return (
         current.join(before, list(EXTRACT_KEY), "left")
         .where(
             "data_identificacao IS DISTINCT FROM old_date"
             " OR id_registro_identificacao IS DISTINCT FROM old_record_id"
+            " OR gera_alerta IS DISTINCT FROM old_flag"
         )
+        .drop("old_flag")
         .withColumn("change", F.expr("if(old_date IS NULL, 'added', 'replaced')"))
     )
 

@@ -7,6 +7,7 @@ from carebeacon.functions.dates import day_of, month_label
 from carebeacon.functions.numbers import percent
 from carebeacon.functions.text import is_placeholder
 from carebeacon.operators.alerts import (
+    AlertIndex,
     alertable_events,
     best_events,
     evidence_of,
@@ -58,17 +59,33 @@ def answers_as_of_request(
         answered.where("NOT too_early")
         .unionByName(earlier)
         .selectExpr(
-            "request_id", "owners", *evidence_of("event"), "too_early OR owners_changed AS changed"
+            "request_id",
+            "request_ts",
+            "individuo_id",
+            "owners",
+            *evidence_of("event"),
+            "too_early OR owners_changed AS changed",
         )
         .transform(shape_responses)
-        .select("request_id", "outcome", *ANSWER, "changed")
+        .select("request_id", "request_ts", "individuo_id", "outcome", *ANSWER, "changed")
     )
 
 
-def answer_transitions(lookups: DataFrame, old_index: DataFrame, new_index: DataFrame) -> DataFrame:
+def changed_answers(lookups: DataFrame, old_index: AlertIndex, new_index: AlertIndex) -> DataFrame:
+    """The `request_id` of each lookup whose response differs between two alert indexes."""
+    old, new = (
+        answer_lookups(lookups, index).select("request_id", F.struct("outcome", *ANSWER).alias(side))
+        for side, index in (("old", old_index), ("new", new_index))
+    )
+    return old.join(new, "request_id").where("old <> new").select("request_id")
+
+
+def answer_transitions(
+    lookups: DataFrame, old_index: AlertIndex, new_index: AlertIndex
+) -> DataFrame:
     """Lookups counted by their answer under two alert indexes: the method, or else the outcome."""
 
-    def answers(index: DataFrame, side: str) -> DataFrame:
+    def answers(index: AlertIndex, side: str) -> DataFrame:
         return answer_lookups(lookups, index).selectExpr(
             "request_id",
             f"coalesce(metodo_identificacao, outcome) AS {side}_answer",

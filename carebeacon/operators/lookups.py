@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carebeacon.functions.identifiers import normalize_identifier, normalize_pairs
-from carebeacon.operators.alerts import searchable_identifiers
+from carebeacon.operators.alerts import AlertIndex, searchable_identifiers
 from carebeacon.operators.joins import join_many_to_one
 from carebeacon.schemas import EVIDENCE, IDENTIFIER_KEY
 from carebeacon.vocabulary import VIOLENCE
@@ -56,45 +56,37 @@ def identifier_frequencies(lookups: DataFrame) -> DataFrame:
     )
 
 
-def resolve_people(validated: DataFrame, index: DataFrame) -> DataFrame:
-    """One row per `request_id`, with its other columns and the person whom it asks about.
+def resolve_people(validated: DataFrame, owners: DataFrame) -> DataFrame:
+    """One row per lookup, with its other columns and the person whom it asks about.
 
-    `index` holds `searchable_identifiers` and any further columns about the owner. `owners` is 0,
-    1, or 2 for several, and null for an invalid lookup. `individuo_id` and the further columns are
-    set only if there is exactly one owner. Keeping the lowest and highest owner is enough to know
-    that, so no list of people is ever built.
+    `owners` are `searchable_identifiers`. The column `owners` is 0, 1, or 2 for several, and null
+    for an invalid lookup; `individuo_id` is set only if it is 1. The lowest and highest owner are
+    enough to know that, so only integers are aggregated and nothing is sorted.
     """
-    details = index.drop(*IDENTIFIER_KEY, "individuo_id").columns
-    carried = validated.drop("request_id", "identificadores").columns
-    owned = index.groupBy(*IDENTIFIER_KEY).agg(
-        F.min(F.struct("individuo_id", *details)).alias("lowest"),
-        F.expr("max(individuo_id) AS highest"),
+    kept = validated.drop("identificadores").columns
+    owned = owners.groupBy(*IDENTIFIER_KEY).agg(
+        F.expr("min(individuo_id) AS lowest"), F.expr("max(individuo_id) AS highest")
     )
-    asked = asked_identifiers(validated, "request_id", *carried)
-    owners = """CASE WHEN NOT valid THEN NULL WHEN highest IS NULL THEN 0
-                     WHEN highest = lowest.individuo_id THEN 1 ELSE 2 END AS owners"""
+    count = """CASE WHEN NOT valid THEN NULL WHEN highest IS NULL THEN 0
+                    WHEN highest = lowest THEN 1 ELSE 2 END AS owners"""
     return (
-        join_many_to_one(asked, owned, IDENTIFIER_KEY, "left")
+        join_many_to_one(asked_identifiers(validated, *kept), owned, IDENTIFIER_KEY, "left")
         .repartition("request_id")  # A lookup has too few rows to gain from map-side aggregation.
-        .groupBy("request_id")
+        .groupBy(*kept)
         .agg(
             F.expr("bool_or(tipo_identificador IS NOT NULL) AS valid"),
             F.expr("min(lowest) AS lowest"),
             F.expr("max(highest) AS highest"),
-            *(F.expr(f"first({name}) AS {name}") for name in carried),
-        )
-        .selectExpr(
-            "request_id",
-            *carried,
-            owners,
-            *(
-                f"if(highest = lowest.individuo_id, lowest.{name}, NULL) AS {name}"
-                for name in ("individuo_id", *details)
-            ),
         )
+        .selectExpr(*kept, count, "if(highest = lowest, lowest, NULL) AS individuo_id")
     )
 
 
+def with_answers(resolved: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Turn resolved lookups into responses, fetching the best event of the people found."""
+    return shape_responses(join_many_to_one(resolved, alerts, "individuo_id", "left"))
+
+
 def shape_responses(resolved: DataFrame) -> DataFrame:
     """Add `outcome` and `relacionado` to resolved lookups, and write the event's date as text."""
     outcome = """CASE WHEN owners IS NULL THEN 'invalid' WHEN owners = 0 THEN 'unknown'
@@ -109,12 +101,13 @@ def shape_responses(resolved: DataFrame) -> DataFrame:
     ).drop("owners")
 
 
-def answer_lookups(lookups: DataFrame, index: DataFrame, event_type: str = VIOLENCE) -> DataFrame:
+def answer_lookups(lookups: DataFrame, index: AlertIndex, event_type: str = VIOLENCE) -> DataFrame:
     """One response per lookup, from the `alert_index` for `event_type`.
 
     It holds the lookup's own columns, `individuo_id`, `outcome` and the ANSWER columns.
     """
-    return shape_responses(resolve_people(validate_lookups(lookups, event_type), index))
+    resolved = resolve_people(validate_lookups(lookups, event_type), index.owners)
+    return with_answers(resolved, index.alerts)
 
 
 def conflicting_lookups(validated: DataFrame, identifiers: DataFrame) -> DataFrame:

@@ -84,14 +84,18 @@ def additions(staged: DataFrame, registry: Registry, skip_repeats: bool = False)
     )
 
 
-def ready_to_store(added: DataFrame, stored: DataFrame, run_time: datetime) -> DataFrame:
-    """Give added rows their `created_at` and, unless they bring one, an `id` above all stored ids.
+def highest_id(stored: DataFrame) -> int:
+    """The number above which new rows of a table get their ids."""
+    return stored.agg(F.expr("coalesce(max(id), 0)")).first()[0]
+
+
+def ready_to_store(added: DataFrame, highest: int, run_time: datetime) -> DataFrame:
+    """Give added rows their `created_at` and, unless they bring one, an `id` above `highest`.
 
     The ids follow from the rows' content, so a retried task hands out the same ones. They are
     unique but not consecutive, which is what lets the numbering run in parallel.
     """
     if "id" not in added.columns:
-        highest = stored.agg(F.expr("coalesce(max(id), 0)")).scalar()
         position = F.row_number().over(Window.partitionBy("_sequence").orderBy(*added.columns))
         offset = F.expr(f"(_position - 1L) * {_ID_SEQUENCES} + _sequence + 1")
         added = (

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from carebeacon.functions.dates import day_of
 from carebeacon.operators.access import EXEMPT, AccessPolicy, judge_requests
-from carebeacon.operators.lookups import resolve_people, shape_responses
+from carebeacon.operators.alerts import AlertIndex
+from carebeacon.operators.lookups import resolve_people, with_answers
 from carebeacon.operators.request_bodies import parse_bodies
 from carebeacon.vocabulary import VIOLENCE
 
@@ -47,11 +48,14 @@ def route_requests(
     )
 
 
-def answer_requests(routed: DataFrame, index: DataFrame) -> DataFrame:
+def answer_requests(routed: DataFrame, index: AlertIndex) -> DataFrame:
     """One response per `request_id`, with its final `outcome` and HTTP `status`."""
     statuses = " ".join(f"WHEN '{name}' THEN {status}" for name, status in _ERROR_STATUS.items())
+    resolved = resolve_people(routed.where("turned_away IS NULL"), index.owners)
+    unanswered = routed.where("turned_away IS NOT NULL").drop("identificadores").distinct()
     return (
-        shape_responses(resolve_people(routed, index))
+        with_answers(resolved, index.alerts)
+        .unionByName(unanswered, allowMissingColumns=True)
         .withColumn("outcome", F.coalesce("turned_away", "outcome"))
         .withColumn("status", F.expr(f"CASE outcome {statuses} ELSE status END"))
     )

@@ -1,6 +1,7 @@
 """Estimates from summaries whose size does not grow with the data, and which merge map side."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ _THETA_PRECISION = 16
 # A frequent-items sketch of n entries overcounts by at most this factor times items seen / n.
 _FREQUENT_ITEMS_ERROR = 3.5
 
+# How many summaries one task merges on the way up to a total.
+_FAN_IN = 32
+
 
 def daily_people_sketches(responses: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """Per day: the lookups that found one person, and sketches of those people and the alerted."""
@@ -35,6 +39,15 @@ def daily_people_sketches(responses: DataFrame, time_zone: str = "UTC") -> DataF
     )
 
 
+def merge_daily_sketches(sketches: DataFrame) -> DataFrame:
+    """One row per day from several `daily_people_sketches`, as if made from all their lookups."""
+    return sketches.groupBy("dia").agg(
+        F.expr("sum(lookups) AS lookups"),
+        F.expr("hll_union_agg(asked) AS asked"),
+        F.expr("hll_union_agg(alerted) AS alerted"),
+    )
+
+
 def people_in_period(sketches: DataFrame) -> DataFrame:
     """The distinct people looked up and alerted over all the given daily sketches."""
     return sketches.agg(
@@ -91,14 +104,20 @@ def hot_identifiers(lookups: DataFrame, share: float = 0.005, error: float = 0.0
     could_be_hot = math.ceil(MAX_IDENTIFIERS / (share - error))
     pairs = F.array_distinct(normalize_pairs("identificadores"))
     item = "if(pair.valor <> '', to_json(pair), NULL)"
+    summary = _in_levels(
+        validate_lookups(lookups).select(F.posexplode(pairs).alias("position", "pair")),
+        build=[
+            f"approx_top_k_accumulate({item}, {tracked}) AS sketch",
+            "count_if(position = 0) AS total_lookups",
+        ],
+        merge=[
+            f"approx_top_k_combine(sketch, {tracked}) AS sketch",
+            "sum(total_lookups) AS total_lookups",
+        ],
+    )
+    frequent = f"approx_top_k_estimate(sketch, {could_be_hot + 1})"
     return (
-        validate_lookups(lookups)
-        .select(F.posexplode(pairs).alias("position", "pair"))
-        .agg(
-            F.expr(f"approx_top_k({item}, {could_be_hot + 1}, {tracked}) AS frequent"),
-            F.expr("count_if(position = 0) AS total_lookups"),
-        )
-        .selectExpr("inline(frequent) AS (item, lookups)", "total_lookups")
+        summary.selectExpr(f"inline({frequent}) AS (item, lookups)", "total_lookups")
         .where(f"item IS NOT NULL AND lookups >= {share:.10f} * total_lookups")
         .withColumn("pair", F.from_json("item", "tipo STRING, valor STRING"))
         .select("pair.*", "lookups", "total_lookups")
@@ -112,9 +131,12 @@ def source_overlap(records: DataFrame, source_rows: DataFrame) -> DataFrame:
     """
     linked = records.where("id_pessoa IS NOT NULL")
     sketches = materialize(
-        join_many_to_one(source_rows.select(RECORD, "fonte"), linked, RECORD)
-        .groupBy("fonte")
-        .agg(F.theta_sketch_agg("id_pessoa", _THETA_PRECISION).alias("sketch"))
+        _in_levels(
+            join_many_to_one(source_rows.select(RECORD, "fonte"), linked, RECORD),
+            build=[f"theta_sketch_agg(id_pessoa, {_THETA_PRECISION}) AS sketch"],
+            merge=[f"theta_union_agg(sketch, {_THETA_PRECISION}) AS sketch"],
+            by=["fonte"],
+        )
     )
     pairs = (
         sketches.agg(F.expr("sort_array(collect_list(fonte)) AS systems"))
@@ -133,3 +155,16 @@ def source_overlap(records: DataFrame, source_rows: DataFrame) -> DataFrame:
             "theta_sketch_estimate(theta_intersection(a, b)) AS people_both",
         )
     )
+
+
+def _in_levels(
+    rows: DataFrame, build: Sequence[str], merge: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Aggregate up a tree. Done in one step, a task would get a large sketch from every split."""
+    groups = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = rows.withColumn("_group", F.spark_partition_id() % groups)
+    level = numbered.groupBy(*by, "_group").agg(*map(F.expr, build))
+    while groups > 1:
+        groups = math.ceil(groups / _FAN_IN)
+        level = level.groupBy(*by, F.expr(f"_group % {groups} AS _group")).agg(*map(F.expr, merge))
+    return level.drop("_group")

@@ -96,9 +96,14 @@ def bad_rows(checked: DataFrame) -> DataFrame:
 
 
 def tally_files(checked: DataFrame) -> DataFrame:
-    """Per file, how many rows name a person, can be merged, and are bad."""
+    """Per file, how many rows name a person, can be merged and are bad, and a checksum of them.
+
+    The checksum is of the cleaned rows, in any order, so it survives rewriting the file.
+    """
+    row_hash = f"CAST(xxhash64({', '.join(RESULT_COLUMNS)}) AS DECIMAL(19))"
     return checked.groupBy("file_seq").agg(
         F.expr("count_if(has_person) AS rows_copiadas"),
         F.expr("count_if(loadable AND reason IS NULL) AS rows_staged"),
         F.expr("count(reason) AS bad_rows"),
+        F.expr(f"sum({row_hash}) AS checksum"),
     )

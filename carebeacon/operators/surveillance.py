@@ -40,7 +40,7 @@ def merge_sessions(fragments: DataFrame, gap: timedelta = SESSION_GAP) -> DataFr
     """Join a person's fragments or earlier sessions wherever they are at most `gap` apart."""
     timeline = Window.partitionBy("individuo_id").orderBy("first_ts", "last_ts")
     busy_until = F.max("last_ts").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    starts_session = F.isnull("busy_until") | ~_within("busy_until", "first_ts", gap)
+    starts_session = F.isnull("busy_until") | ~within("busy_until", "first_ts", gap)
     return (
         fragments.withColumn("busy_until", busy_until)
         .withColumn("session", F.count_if(starts_session).over(timeline))
@@ -85,7 +85,7 @@ def missed_alerts(
     )
     return (
         join_many_to_one(dated, calendar, ["individuo_id", "day"])
-        .where(F.expr("request_ts < alerting_since") & _within("request_ts", "loaded_at", period))
+        .where(F.expr("request_ts < alerting_since") & within("request_ts", "loaded_at", period))
         .select("request_id", "individuo_id", "request_ts", "loaded_at")
     )
 
@@ -128,6 +128,6 @@ def identifier_scans(
     )
 
 
-def _within(start: str, end: str, span: timedelta) -> Column:
-    """Elapsed time, unlike adding an interval, is not affected by daylight saving."""
+def within(start: str, end: str, span: timedelta) -> Column:
+    """Whether `end` is at most `span` after `start`, in elapsed time: clock changes play no part."""
     return F.expr(f"unix_micros({end}) - unix_micros({start}) <= {span // timedelta.resolution}")

@@ -35,7 +35,7 @@ def invalid_lookup_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer that each lookup got at its time, and whether today's would differ."""
     tables = read_tables(spark, data_dir, LOOKUPS, IDENTIFIERS, EVENTS)
-    return lookup_history.answers_as_of_request(*tables)
+    return lookup_history.answers_as_of_request(*tables).drop("request_ts", "individuo_id")
 
 
 def load_impact_on_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def alert_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_people_looked_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many people were looked up and alerted on, per day and trailing 28 days."""
     responses = jobs.respond(read_table(spark, data_dir, LOOKUPS), data_dir)
-    stored = jobs.store_people_sketches(responses, scratch_folder(spark, "sketches"))
+    stored = jobs.store_people_sketches(responses, scratch_folder(spark, "sketches"), LOOKUPS)
     return sketches.trailing_people(stored.read(jobs.PEOPLE_SKETCHES))
 
 

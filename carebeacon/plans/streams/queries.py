@@ -23,7 +23,7 @@ from carebeacon.schemas import (
 from carebeacon.sources.scratch import scratch_folder
 from carebeacon.sources.tables import read_table, trial_copy
 from carebeacon.sources.versions import open_version
-from carebeacon.streaming import lookups, registry, requests
+from carebeacon.streaming import deliveries, lookups, registry, requests
 from carebeacon.streaming.replay import Feed, replay
 
 
@@ -63,7 +63,7 @@ def stream_load_results(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox, trial = scratch_folder(spark, "inbox"), trial_copy(spark, data_dir, REGISTRY_TABLES)
     replay(
         [Feed(read_table(spark, data_dir, DELIVERED_RESULTS), "file_seq", inbox)],
-        partial(registry.load_arriving_results, spark, inbox, trial),
+        partial(deliveries.load_arriving_results, spark, inbox, trial),
     )
     log = open_version(spark, trial).read_or_empty(LOAD_LOG)
     return log.select("file_seq", "status", "bad_rows", *INSERT_COUNTS)
@@ -82,7 +82,7 @@ def stream_lookups_during_loads(spark: SparkSession, data_dir: str) -> DataFrame
             Feed(read_table(spark, data_dir, DELIVERED_RESULTS), "file_seq", result_inbox),
         ],
         partial(lookups.answer_arriving_lookups, spark, lookup_inbox, trial, output),
-        partial(registry.load_arriving_results, spark, result_inbox, trial),
+        partial(deliveries.load_arriving_results, spark, result_inbox, trial),
     )
     return lookups.read_responses(spark, output)
 

@@ -65,6 +65,9 @@ EVIDENCE = ("metodo_identificacao", "data_identificacao", *PROVENANCE)
 EVENT_CONTENT = ("individuo_id", "tipo_evento", *EVIDENCE, "gera_alerta")
 COUNTER_KEY = ("endpoint", "tipo_evento", "metodo_identificacao", "dia")
 
+# Columns that the serving database names differently.
+DATABASE_NAMES = {"dia": "data"}
+
 # A result file whose date and record id are text.
 TEXT_RESULT_SCHEMA = (
     "id_pessoa BIGINT, tipo_evento STRING, metodo_identificacao STRING, "
@@ -107,7 +110,8 @@ DECLARED = {
     LOAD_LOG: (
         "file_seq INT, file STRING, status STRING, reason STRING, rows_copiadas BIGINT, "
         "rows_staged BIGINT, bad_rows BIGINT, conflict_rows BIGINT, individuos_inseridos BIGINT, "
-        "identificadores_inseridos BIGINT, eventos_inseridos BIGINT, logged_at TIMESTAMP"
+        "identificadores_inseridos BIGINT, eventos_inseridos BIGINT, digest STRING, "
+        "base_version INT, logged_at TIMESTAMP"
     ),
     LOAD_CONFLICTS: (
         "file_seq INT, tipo_identificador STRING, valor_identificador STRING, "

@@ -5,9 +5,28 @@ They go through the session's Hadoop configuration, so every path that Spark can
 
 import re
 import uuid
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_LISTING_THREADS = 16
+
+
+class Entry(NamedTuple):
+    """A file with its full path, its bytes and its modification time in epoch milliseconds."""
+
+    path: str
+    size: int
+    modified: int
+
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers pass over the file because of its name."""
+        return self.path.rpartition("/")[2].startswith(("_", "."))
+
 
 def escape_glob(path: str) -> str:
     """The pattern that matches exactly this path. Spark reads every path as a pattern."""
@@ -20,6 +39,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def as_uris(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Full paths as the column `_metadata.file_path` spells them."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    return [hadoop_path(path).toUri().toString() for path in paths]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
@@ -37,6 +62,31 @@ def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in _glob(spark, folder, pattern)]
 
 
+def list_files(spark: SparkSession, path: str, skip: re.Pattern | None = None) -> list[Entry]:
+    """Every file at or under a path, except in the folders below it in which `skip` is found."""
+    file_system, location = _locate(spark, path)
+
+    def children(folder) -> list[tuple[Entry, object]]:
+        listed = []
+        for status in file_system.listStatus(folder):
+            child = status.getPath()
+            entry = Entry(child.toString(), status.getLen(), status.getModificationTime())
+            listed.append((entry, child if status.isDirectory() else None))
+        return listed
+
+    found, folders = [], [location]
+    with ThreadPoolExecutor(_LISTING_THREADS) as pool:
+        while folders:
+            listed = list(chain.from_iterable(pool.map(children, folders)))
+            found += [entry for entry, folder in listed if folder is None]
+            folders = [
+                folder
+                for entry, folder in listed
+                if folder is not None and not (skip and skip.search(entry.path))
+            ]
+    return sorted(found)
+
+
 def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The last of the `matches`, without fetching the others."""
     found = _glob(spark, folder, pattern)
@@ -69,6 +119,30 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_start(spark: SparkSession, path: str, length: int) -> bytes:
+    """The first bytes of a file, decompressed if its name says that it is compressed."""
+    file_system, location = _locate(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+    codec, stream = codecs.getCodec(location), file_system.open(location)
+    try:
+        stream = stream if codec is None else codec.createInputStream(stream)
+        return bytes(stream.readNBytes(length))
+    finally:
+        stream.close()
+
+
+def parquet_schema(spark: SparkSession, path: str) -> str:
+    """A file's schema in Parquet's own notation, which keeps what Spark's types leave out."""
+    file_system, location = _locate(spark, path)
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    source = parquet.util.HadoopInputFile.fromPath(location, file_system.getConf())
+    reader = parquet.ParquetFileReader.open(source)
+    try:
+        return reader.getFileMetaData().getSchema().toString()
+    finally:
+        reader.close()
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """`create_bytes` for UTF-8 text."""
     create_bytes(spark, path, text.encode())

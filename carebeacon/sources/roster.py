@@ -1,8 +1,15 @@
 """Rosters exported from a spreadsheet as CSV."""
 
+import re
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carebeacon.schemas import DECLARED, ROSTER
+from carebeacon.schemas import DECLARED, ROSTER, ROSTER_COLUMNS
+from carebeacon.sources import files
+from carebeacon.sources.threads import map_concurrently
+from carebeacon.sources.versions import no_rows
 
 # CSV as spreadsheets write it: quotes doubled inside quotes, and padding part of the value.
 CSV_DIALECT = {
@@ -13,10 +20,34 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_HEADER_BYTES = 1 << 16
+_HEADER_END = re.compile(rb'(?:[^"\r\n]++|"[^"]*+")*+(\r\n?|\n)')
+
 
 def read_roster(spark: SparkSession, path: str) -> DataFrame:
     """A roster file, or a folder of them, as text columns taken by position.
 
     Fields may hold line breaks, so Spark cannot split a file; large rosters should come as several.
     """
-    return spark.read.csv(path, DECLARED[ROSTER], multiLine=True, mode="FAILFAST", **CSV_DIALECT)
+    paths = [entry.path for entry in files.list_files(spark, path) if not entry.is_hidden]
+    endings = map_concurrently(spark, lambda file: _row_ending(spark, file), paths)
+    scans = (
+        _read(spark, [file for file, own in zip(paths, endings) if own == ending], ending)
+        for ending in sorted(set(endings))
+    )
+    return reduce(DataFrame.union, scans) if paths else no_rows(spark, DECLARED[ROSTER])
+
+
+def _row_ending(spark: SparkSession, path: str) -> str:
+    header = _HEADER_END.match(files.read_start(spark, path, _HEADER_BYTES))
+    return header[1].decode() if header else "\n"
+
+
+def _read(spark: SparkSession, paths: list[str], ending: str) -> DataFrame:
+    """Given a row ending of two characters, the parser would also rewrite it inside quotes."""
+    options = {"multiLine": True, "mode": "FAILFAST", "lineSep": ending[-1], **CSV_DIALECT}
+    rows = spark.read.csv(list(map(files.escape_glob, paths)), DECLARED[ROSTER], **options)
+    if ending != "\r\n":
+        return rows
+    last = ROSTER_COLUMNS[-1]
+    return rows.withColumn(last, F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")))

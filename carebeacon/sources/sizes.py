@@ -1,6 +1,6 @@
 """How much data lies behind a DataFrame, known without running it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def input_sizes(rows: DataFrame) -> list[int]:
@@ -12,7 +12,11 @@ def input_sizes(rows: DataFrame) -> list[int]:
     return [scans.apply(index).stats().sizeInBytes() for index in range(scans.size())]
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes that `spark.sql.autoBroadcastJoinThreshold` stands for."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether all inputs of the rows together are within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return sum(input_sizes(rows)) <= limit
+    """Whether all inputs of the rows together are within the `broadcast_limit`."""
+    return sum(input_sizes(rows)) <= broadcast_limit(rows.sparkSession)

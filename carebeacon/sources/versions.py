@@ -15,11 +15,12 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,6 +32,7 @@ from carebeacon.sources.threads import map_concurrently
 MAX_UPSERT_PARTS = 16
 
 _WRITTEN_IN = "written_in_version"
+_LABEL = "partition"
 
 _log = logging.getLogger(__name__)
 
@@ -41,10 +43,28 @@ class ConcurrentUpdateError(RuntimeError):
 
 @dataclass(frozen=True)
 class Replace:
-    """These rows become the whole table."""
+    """These rows become the whole table.
+
+    With `own_schema`, a declared column that they lack cannot be read, instead of reading as null.
+    """
 
     rows: DataFrame
     format: str = "parquet"
+    own_schema: bool = False
+
+
+@dataclass(frozen=True)
+class ReplacePartitions:
+    """These rows become the whole of the partitions that their integer `label` names.
+
+    The partitions in `cleared` are emptied unless they get rows, and all others stay as they are.
+    `buckets` is kept with the table, for labels that are a hash modulo that number.
+    """
+
+    rows: DataFrame
+    label: Column
+    cleared: Collection[int] = ()
+    buckets: int = 0
 
 
 @dataclass(frozen=True)
@@ -62,7 +82,7 @@ class Upsert:
     key: Sequence[str]
 
 
-Change = Replace | Append | Upsert
+Change = Replace | ReplacePartitions | Append | Upsert
 
 
 @dataclass(frozen=True)
@@ -73,6 +93,8 @@ class StoredTable:
     schema: dict | None = None
     format: str = "parquet"
     upsert_key: list[str] = field(default_factory=list)
+    part_bytes: list[int] = field(default_factory=list)  # Known for partitions only.
+    buckets: int = 0
 
 
 @dataclass(frozen=True)
@@ -97,15 +119,20 @@ class Version:
         """The full path of a part. Parts inside the folder are listed relative to it."""
         return part if ":/" in part else f"{self.folder}/{part}"
 
-    def read(self, name: str) -> DataFrame:
-        """A table, under its declared or recorded schema."""
+    def labels(self, name: str) -> set[int]:
+        """The partitions that hold rows of a partitioned table."""
+        return set(map(_label_of, self.tables[name].parts)) if name in self.tables else set()
+
+    def read(self, name: str, labels: Collection[int] | None = None) -> DataFrame:
+        """A table, or some of its partitions, under its declared or recorded schema."""
         table = self._entry(name)
         if table.schema is None and name not in DECLARED:
             raise FileNotFoundError(f"{self.folder} has no table {name}")
-        if not table.parts:
-            return self._empty(name)
         schema = StructType.fromJson(table.schema) if table.schema else DECLARED[name]
-        paths = [files.escape_glob(path) for path in self.paths(name)]
+        parts = [part for part in table.parts if labels is None or _label_of(part) in labels]
+        if not parts:
+            return no_rows(self.spark, schema)
+        paths = [files.escape_glob(self.locate(part)) for part in parts]
         rows = self.spark.read.load(paths, table.format, schema)
         if not table.upsert_key:
             return rows
@@ -113,16 +140,12 @@ class Version:
 
     def read_or_empty(self, name: str) -> DataFrame:
         """A declared table that no job may have written yet."""
-        return self.read(name) if self.has(name) else self._empty(name)
+        return self.read(name) if self.has(name) else no_rows(self.spark, DECLARED[name])
 
     def draft(self) -> Draft:
         """Begin the version that follows this one."""
         return Draft(self)
 
-    def _empty(self, name: str) -> DataFrame:
-        no_row = F.lit(None).cast(f"STRUCT<{DECLARED[name]}>").alias("row")
-        return self.spark.range(0).select(no_row).select("row.*").limit(0)
-
     def _entry(self, name: str) -> StoredTable:
         return self.tables.get(name) or StoredTable([f"{name}.parquet"])
 
@@ -139,14 +162,16 @@ class Draft:
 
     def write(self, changes: Mapping[str, Change]) -> Draft:
         """Write one change per table, side by side. A draft changes each table at most once."""
-        pending = [(name, self._prepare(name, change)) for name, change in changes.items()]
 
-        def save(table: tuple[str, DataFrame]) -> None:
-            name, rows = table
+        def save(name: str) -> None:
+            if isinstance(changes[name], ReplacePartitions):
+                self._save_partitions(name, changes[name])
+                return
+            rows = self._prepare(name, changes[name])
             path = self.base.locate(self._part(name))
             rows.write.save(path, self._tables[name].format, ignoreNullFields=False)
 
-        map_concurrently(self.base.spark, save, pending)
+        map_concurrently(self.base.spark, save, list(changes))
         return self
 
     def written(self, name: str) -> DataFrame:
@@ -195,6 +220,24 @@ class Draft:
     def _part(self, name: str) -> str:
         return f"{self._subfolder}/{name}"
 
+    def _save_partitions(self, name: str, change: ReplacePartitions) -> None:
+        path = self.base.locate(self._part(name))
+        labelled = change.rows.withColumn(_LABEL, change.label).hint("rebalance", _LABEL)
+        labelled.write.parquet(path, partitionBy=_LABEL)
+        sizes: Counter[str] = Counter()
+        for entry in files.list_files(self.base.spark, path):
+            if not entry.is_hidden:
+                sizes[f"{self._part(name)}/{entry.path.split('/')[-2]}"] += entry.size
+        gone = {*change.cleared, *map(_label_of, sizes)}
+        before = self.base.tables.get(name, StoredTable([]))
+        for part, size in zip(before.parts, before.part_bytes, strict=True):
+            if _label_of(part) not in gone:
+                sizes[part] = size
+        schema = change.rows.schema.jsonValue()
+        self._tables[name] = StoredTable(
+            list(sizes), schema, part_bytes=list(sizes.values()), buckets=change.buckets
+        )
+
     def _prepare(self, name: str, change: Change) -> DataFrame:
         """Enter a change in the manifest, and return the rows to write for it."""
         rows, file_format, key = change.rows, "parquet", []
@@ -211,7 +254,8 @@ class Draft:
                 stored = self.base.read(name).withColumn(_WRITTEN_IN, F.lit(self.base.number))
                 merged = _newest(stored.unionByName(rows), key)
                 kept, rows = [], merged.withColumn(_WRITTEN_IN, F.lit(self._number))
-        schema = None if name in DECLARED and not key else rows.schema.jsonValue()
+        declared = name in DECLARED and not (isinstance(change, Replace) and change.own_schema)
+        schema = None if declared and not key else rows.schema.jsonValue()
         self._tables[name] = StoredTable([*kept, self._part(name)], schema, file_format, key)
         self._written_schemas[name] = rows.schema
         return rows
@@ -230,6 +274,12 @@ def open_version(spark: SparkSession, folder: str, number: int | None = None) ->
     return Version(spark, folder, number, tables, manifest["notes"])
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    row_type = f"STRUCT<{schema}>" if isinstance(schema, str) else schema
+    return spark.range(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)
+
+
 def publish(
     spark: SparkSession, folder: str, tables: Mapping[str, DataFrame], **notes: Any
 ) -> Version:
@@ -249,12 +299,15 @@ def unused_parts(spark: SparkSession, folder: str, keep: int = 1) -> list[str]:
     numbers = range(max(current.number - keep, 0) + 1, current.number + 1)
     kept = [open_version(spark, folder, number) for number in numbers]
     in_use = {path for version in kept for name in current.tables for path in version.paths(name)}
-    written = [
+    tables = [
         current.locate(f"_data/{draft}/{name}")
         for draft in files.matches(spark, current.locate("_data"), "*-*")
         if int(draft.partition("-")[0]) <= current.number
         for name in files.matches(spark, current.locate(f"_data/{draft}"), "*")
     ]
+    written = []
+    for path in tables:
+        written += [f"{path}/{name}" for name in files.matches(spark, path, f"{_LABEL}=*")] or [path]
     plain = [current.locate(f"{name}.parquet") for name in current.tables if keep <= current.number]
     return [path for path in plain + written if path not in in_use and files.exists(spark, path)]
 
@@ -263,6 +316,10 @@ def _manifest_path(folder: str, number: int) -> str:
     return f"{folder}/_versions/{number:08d}.json"
 
 
+def _label_of(part: str) -> int:
+    return int(part.rpartition(f"/{_LABEL}=")[2])
+
+
 def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(_WRITTEN_IN)))
     return rows.withColumn("_age", age).where("_age = 1").drop("_age", _WRITTEN_IN)

@@ -2,5 +2,5 @@
 
 Each job returns its running query. Given `every`, such as "1 minute", it keeps watching; without,
 it works through what has arrived and stops. Either way it resumes from its own checkpoint, which
-lies in the folder that it maintains.
+lies in the folder that it maintains. Jobs that look people up can share one `index` folder.
 """

@@ -1,59 +1,27 @@
-"""Streams that change the registry, or follow its events."""
-
-from datetime import UTC, datetime
+"""Streams that follow the registry's events."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carebeacon.jobs.delivery import Delivery
-from carebeacon.jobs.load import load_delivery
-from carebeacon.jobs.load_plan import LoadOptions, OnFailure
-from carebeacon.operators.alerts import (
-    alertable_events,
-    evidence_of,
-    ranked_event,
-    searchable_identifiers,
-)
+from carebeacon.jobs.lookup_index import current_index
+from carebeacon.operators.alerts import alertable_events, evidence_of, ranked_event
 from carebeacon.operators.joins import join_many_to_one
-from carebeacon.operators.lookups import resolve_people, validate_lookups
-from carebeacon.operators.surveillance import first_loads, missed_alerts
-from carebeacon.schemas import EVENTS, IDENTIFIERS, LOOKUPS, TEXT_RESULT_SCHEMA
-from carebeacon.sources import files
-from carebeacon.sources.tables import read_table
-from carebeacon.sources.versions import Append, Draft, Replace, Upsert
-from carebeacon.streaming.runtime import for_each_batch, maintain, watch, watch_files
+from carebeacon.operators.lookups import validate_lookups
+from carebeacon.operators.surveillance import FOLLOW_UP_PERIOD, first_loads, missed_alerts, within
+from carebeacon.schemas import EVENTS, LOOKUPS
+from carebeacon.sources.partitions import Bucketed, day_label, labels_of, stored_rows
+from carebeacon.sources.scratch import materialize
+from carebeacon.sources.versions import Draft, ReplacePartitions, Upsert, Version
+from carebeacon.streaming.runtime import index_folder, maintain, watch
 from carebeacon.vocabulary import VIOLENCE
 
 BEST_ALERTS = "best_alerts"
 FOLLOW_UPS = "follow_ups"
 
+_PERSON = "individuo_id"
 _RESOLVED_LOOKUPS = "resolved_lookups"
-_EVENT_LOADS = "event_loads"
-
-
-def load_arriving_results(
-    spark: SparkSession,
-    inbox: str,
-    registry: str,
-    schema: str = TEXT_RESULT_SCHEMA,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Load result files as they land, quarantining faulty ones instead of stopping.
-
-    Each result file is a folder `inbox/file_seq=N` of Parquet with the given `schema`, moved in
-    whole and numbered in load order. The registry's load log keeps a retried batch from loading
-    anything twice, so a repaired file must come under a new number. A file that is not Parquet or
-    has other column types does stop the stream; use the batch load for mixed deliveries.
-    """
-    options = LoadOptions(on_failure=OnFailure.REJECT_FILE)
-    origin = files.qualified(spark, inbox)
-
-    def load(batch: DataFrame, _: int) -> None:
-        load_delivery(Delivery.from_arrivals(batch, origin), registry, datetime.now(UTC), options)
-
-    results = watch_files(spark, inbox, f"{schema}, file_seq INT", partitioned=True)
-    return for_each_batch(results.select("*", "_metadata.file_path"), registry, "load", load, every)
+_EVENT_LOADS = Bucketed("event_loads", (_PERSON,))
 
 
 def track_best_alerts(
@@ -88,44 +56,68 @@ def track_missed_alerts(
     registry: str,
     output: str,
     every: str | None = None,
+    index: str | None = None,
 ) -> StreamingQuery:
     """Keep the list of lookups that got no alert only because the event was not loaded yet.
 
     A late event can also take a lookup off the list, by showing that it did get an alert, which a
-    stream-stream join cannot express. Both sides are therefore stored in narrow form, and each
-    batch judges its own lookups and the earlier lookups of the people who have new events.
+    stream-stream join cannot express. Both sides are therefore stored in narrow form, lookups by day
+    and events by person. A batch judges its own lookups, and those that its events can bear on.
     """
     lookups = watch(spark, lookup_inbox, LOOKUPS).selectExpr("struct(*) AS lookup")
     events = alertable_events(watch(spark, event_inbox, EVENTS), VIOLENCE)
     arrivals = lookups.unionByName(events.selectExpr("struct(*) AS event"), True)
+    day = day_label("request_ts")
 
     def update(batch: DataFrame, draft: Draft) -> None:
         validated = validate_lookups(batch.where("lookup IS NOT NULL").select("lookup.*"))
-        owners = searchable_identifiers(read_table(spark, registry, IDENTIFIERS))
-        resolved = (
-            resolve_people(validated, owners)
-            .where("individuo_id IS NOT NULL")
-            .select("request_id", "individuo_id", "request_ts")
-        )
-        loads = first_loads(batch.where("event IS NOT NULL").select("event.*"))
-        draft.write({_RESOLVED_LOOKUPS: Append(resolved), _EVENT_LOADS: Append(loads)})
-        draft.write({FOLLOW_UPS: Replace(_revise_follow_ups(draft))})
+        resolved = current_index(spark, registry, index_folder(output, index)).resolve(validated)
+        asked = materialize(resolved.select("request_id", _PERSON, "request_ts").dropna())
+        loads = materialize(first_loads(batch.where("event IS NOT NULL").select("event.*")))
+        days = labels_of(asked, day)
+        history = stored_rows(draft.base, _RESOLVED_LOOKUPS, days, like=asked).unionByName(asked)
+        changes = {
+            _RESOLVED_LOOKUPS: ReplacePartitions(history, day),
+            _EVENT_LOADS.name: _EVENT_LOADS.extended_by(draft.base, loads, _earliest_loads),
+            FOLLOW_UPS: _revise_follow_ups(draft.base, asked, days, loads),
+        }
+        draft.write(changes)
 
     return maintain(arrivals, output, FOLLOW_UPS, update, every)
 
 
-def _revise_follow_ups(draft: Draft) -> DataFrame:
-    loads = draft.preview().read(_EVENT_LOADS)
-    arrived = draft.written(_RESOLVED_LOOKUPS)
-    if not draft.base.has(FOLLOW_UPS):
-        return missed_alerts(arrived, loads)
-    person = "individuo_id"
-    with_new_events = draft.written(_EVENT_LOADS).select(person).distinct()
-    concerned = with_new_events.union(arrived.select(person)).distinct()
-    earlier = draft.base.read(_RESOLVED_LOOKUPS)
-    revised = missed_alerts(
-        join_many_to_one(earlier, with_new_events, person, "left_semi").unionByName(arrived),
-        loads.join(concerned, person, "left_semi"),
+def _earliest_loads(loads: DataFrame) -> DataFrame:
+    return loads.groupBy(_PERSON, "day").agg(F.expr("min(loaded_at) AS loaded_at"))
+
+
+def _revise_follow_ups(
+    stored: Version, asked: DataFrame, asked_days: set[int], new_loads: DataFrame
+) -> ReplacePartitions:
+    """All of a person's follow-ups lie in the period before their first load, old or new."""
+    people = asked.select(_PERSON).union(new_loads.select(_PERSON))
+    buckets = _EVENT_LOADS.labels(stored, people)
+    loads = materialize(
+        stored_rows(stored, _EVENT_LOADS.name, buckets, like=new_loads)
+        .join(people.distinct(), _PERSON, "left_semi")
+        .withColumn("is_new", F.lit(False))
+        .unionByName(new_loads.withColumn("is_new", F.lit(True)))
+    )
+    affected = (
+        loads.groupBy(_PERSON)
+        .agg(
+            F.expr("min(loaded_at) FILTER (WHERE NOT is_new) AS old"),
+            F.expr("min(loaded_at) FILTER (WHERE is_new) AS new"),
+        )
+        .where(F.expr("old IS NULL") | within("old", "new", FOLLOW_UP_PERIOD))
     )
-    unchanged = join_many_to_one(draft.base.read(FOLLOW_UPS), with_new_events, person, "left_anti")
-    return revised.unionByName(unchanged)
+    firsts = affected.selectExpr("explode(array(old, least(old, new))) AS first")
+    period = F.sequence(day_label("first") - FOLLOW_UP_PERIOD.days, day_label("first"))
+    days = labels_of(firsts, F.explode(period))
+
+    earlier = stored_rows(stored, _RESOLVED_LOOKUPS, days, like=asked)
+    again = join_many_to_one(earlier, affected.select(_PERSON), _PERSON, "left_semi")
+    revised = missed_alerts(again.unionByName(asked), loads.drop("is_new"))
+    listed = stored_rows(stored, FOLLOW_UPS, days | asked_days, like=revised)
+    unchanged = join_many_to_one(listed, affected.select(_PERSON), _PERSON, "left_anti")
+    rows = revised.unionByName(unchanged)
+    return ReplacePartitions(rows, day_label("request_ts"), days | asked_days)

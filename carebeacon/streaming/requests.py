@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from carebeacon.jobs.lookup_index import current_index
 from carebeacon.operators.access import (
     BAD_KEY,
     BAD_SIGNATURE,
@@ -12,16 +13,13 @@ from carebeacon.operators.access import (
     is_exempt,
     judge_requests,
 )
-from carebeacon.operators.alerts import searchable_identifiers
-from carebeacon.operators.joins import join_many_to_one
-from carebeacon.operators.lookups import resolve_people
 from carebeacon.operators.service import route_requests
 from carebeacon.operators.surveillance import client_activity, identifier_scans
-from carebeacon.schemas import IDENTIFIERS, REQUESTS
-from carebeacon.sources.scratch import cached
-from carebeacon.sources.tables import read_table
-from carebeacon.sources.versions import Append, Draft, Replace, Upsert
-from carebeacon.streaming.runtime import maintain, watch
+from carebeacon.schemas import REQUESTS
+from carebeacon.sources.partitions import day_label, labels_of, stored_rows
+from carebeacon.sources.scratch import materialize
+from carebeacon.sources.versions import Draft, ReplacePartitions, Upsert
+from carebeacon.streaming.runtime import index_folder, maintain, watch
 
 AUTH_FAILURES = "auth_failures"
 SCANS = "identifier_scans"
@@ -42,9 +40,10 @@ def track_auth_failures(
 
     With `lateness`, requests older than that are ignored and the state stays bounded.
     """
-    requests = _once_each(watch(spark, inbox, REQUESTS).where(~is_exempt()), lateness)
+    judged = judge_requests(watch(spark, inbox, REQUESTS).where(~is_exempt()), policy)
+    verdicts = judged.select("request_id", "received_at", "api_key", "status", "detail")
     windows = (
-        judge_requests(requests, policy)
+        _once_each(verdicts, "received_at", lateness)
         .groupBy(F.window("received_at", "5 minutes"), F.expr("coalesce(api_key, '') AS api_key"))
         .agg(
             F.expr("count(*) AS requests"),
@@ -71,33 +70,34 @@ def track_identifier_scans(
     output: str,
     lateness: str | None = None,
     every: str | None = None,
+    index: str | None = None,
 ) -> StreamingQuery:
     """Keep the list of windows in which a client tried many identifiers that nobody owns.
 
-    Late lookups that do find people can clear a window again, so every window that a batch
-    touches is judged anew from its stored activity. `lateness` is as in `track_auth_failures`.
+    Late lookups that do find people can clear a window again, so the days that a batch touches are
+    judged anew from their stored activity. `lateness` is as in `track_auth_failures`.
     """
+    day = day_label("window_start")
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        owners = searchable_identifiers(read_table(spark, registry, IDENTIFIERS))
-        lookups = route_requests(batch, policy).selectExpr(
-            "request_id", "request_ts", "api_key", "identificadores", "identificadores AS asked"
-        )
-        with cached(lookups):
-            draft.write({_ACTIVITY: Append(client_activity(resolve_people(lookups, owners)))})
-        touched = draft.written(_ACTIVITY).select(*_WINDOW_KEY).distinct()
-        activity = draft.preview().read(_ACTIVITY)
-        scans = identifier_scans(join_many_to_one(activity, touched, _WINDOW_KEY, "left_semi"))
-        if draft.base.has(SCANS):
-            scans = scans.union(draft.base.read(SCANS).join(touched, list(_WINDOW_KEY), "anti"))
-        draft.write({SCANS: Replace(scans)})
-
-    requests = _once_each(watch(spark, inbox, REQUESTS).where(~is_exempt()), lateness)
-    return maintain(requests, output, SCANS, update, every)
-
-
-def _once_each(requests: DataFrame, lateness: str | None) -> DataFrame:
+        lookups = materialize(batch).withColumn("asked", F.col("identificadores"))
+        resolved = current_index(spark, registry, index_folder(output, index)).resolve(lookups)
+        arrived = materialize(client_activity(resolved))
+        days = labels_of(arrived, day)
+        activity = stored_rows(draft.base, _ACTIVITY, days, like=arrived).unionByName(arrived)
+        changes = {
+            _ACTIVITY: ReplacePartitions(activity, day),
+            SCANS: ReplacePartitions(identifier_scans(activity), day, days),
+        }
+        draft.write(changes)
+
+    routed = route_requests(watch(spark, inbox, REQUESTS).where(~is_exempt()), policy)
+    asked = routed.select("request_id", "request_ts", "api_key", "identificadores")
+    return maintain(_once_each(asked, "request_ts", lateness), output, SCANS, update, every)
+
+
+def _once_each(requests: DataFrame, time: str, lateness: str | None) -> DataFrame:
     """Capture is at least once, and a copy may come in a later batch."""
     if lateness:
-        requests = requests.withWatermark("received_at", lateness)
-    return requests.dropDuplicates(["request_id", "received_at"])
+        requests = requests.withWatermark(time, lateness)
+    return requests.dropDuplicates(["request_id", time])

@@ -1,6 +1,7 @@
 """The extract and the refresh, on made-up records small enough to work out by hand."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -9,7 +10,7 @@ from carebeacon.jobs import refresh as refresh_job
 from carebeacon.jobs.delivery import Delivery
 from carebeacon.jobs.extract import deliver_changes, run_extract
 from carebeacon.operators.cohort import CohortRules
-from carebeacon.operators.extract import Probe, build_extract
+from carebeacon.operators.extract import Probe, build_extract, changed_rows
 from carebeacon.operators.linkage_quality import lost_health_cards
 from carebeacon.sources.tables import read_linkage, read_table
 from carebeacon.vocabulary import CLASSIFIER, CLASSIFIER_LABEL, NOTIFICATION
@@ -93,19 +94,41 @@ def test_changes_are_written_as_a_loadable_file(spark, linkage, tmp_path):
     assert values(staged, *SUMMARY) == [(2, NOTIFICATION, "5", "703")]
 
 
+def test_someone_who_has_just_become_a_visitor_is_a_change(spark, linkage):
+    rules = (RULES, CohortRules(facilities=(100, 200)))
+    extracts = (build_extract(read_linkage(spark, linkage), each, True) for each in rules)
+    changes = values(changed_rows(*extracts), "id_pessoa", "gera_alerta", "change")
+    assert changes == [(2, True, "replaced")]
+
+
 def test_an_interrupted_refresh_does_not_load_twice(spark, linkage, tmp_path, monkeypatch):
     registry = write_registry(tmp_path / "registry")
     card = [{"tipo": "cns", "valor": "701"}]
     lookups = table(spark, schemas.LOOKUPS, [lookup(1, identificadores=card), lookup(2, "5")])
-    arguments = (lookups, linkage, registry, str(tmp_path / "run"), NOW, RULES)
+    arguments = (lookups, linkage, registry, str(tmp_path / "run"))
+    next_day = NOW + timedelta(days=1)
 
     def interrupt(*_):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(refresh_job, "respond", interrupt)
-        refresh_job.refresh(*arguments)
+        refresh_job.refresh(*arguments, NOW, RULES)
 
-    report = refresh_job.refresh(*arguments)
+    report = refresh_job.refresh(*arguments, next_day, RULES)
     assert values(report) == [("2026-09", "n_a", 1, 0, 50.0), ("2026-09", NOTIFICATION, 1, 1, 50.0)]
     assert read_table(spark, registry, schemas.EVENTS).count() == 2
+
+
+def test_a_refresh_on_the_same_day_sees_new_rules_and_new_data(spark, linkage, tmp_path):
+    registry, output = write_registry(tmp_path / "registry"), str(tmp_path / "run")
+
+    def cards_after_refresh(*facilities: int) -> list[str]:
+        lookups, rules = table(spark, schemas.LOOKUPS, []), CohortRules(facilities=facilities)
+        refresh_job.refresh(lookups, linkage, registry, output, NOW, rules)
+        return values(read_table(spark, registry, schemas.IDENTIFIERS), "valor_identificador")
+
+    assert cards_after_refresh(100) == ["701"]
+    assert cards_after_refresh(200) == ["701", "703"]
+    write_tables(Path(linkage), {schemas.SOURCE_ROWS: [notification(6, "5", "704")]})
+    assert cards_after_refresh(200) == ["701", "703", "704"]

@@ -6,10 +6,10 @@ import pytest
 
 from carebeacon.jobs import lookups as jobs
 from carebeacon.operators import usage_reports
+from carebeacon.operators.alerts import AlertIndex
 from carebeacon.operators.lookups import answer_lookups
-from carebeacon.schemas import COUNTERS, IDENTIFIERS, LOOKUPS
+from carebeacon.schemas import COUNTERS, LOOKUPS
 from carebeacon.sources.tables import read_table
-from carebeacon.sources.versions import open_version, publish
 from carebeacon.vocabulary import NO_METHOD, NOTIFICATION, SEMANTIC
 from tests.rows import NOW, at, event, identifier, lookup, table, values, write_registry
 
@@ -59,26 +59,10 @@ def test_an_old_notification_wins_and_only_related_lookups_reveal_it(lookups, re
 
 def test_the_published_index_alone_gives_the_same_answers(spark, lookups, registry, tmp_path):
     index = jobs.publish_alert_index(spark, registry, str(tmp_path / "index"))
-    from_index = answer_lookups(lookups, index.read(jobs.ALERT_INDEX))
+    from_index = answer_lookups(lookups, AlertIndex.from_table(index.read(jobs.ALERT_INDEX)))
     assert values(from_index) == values(jobs.respond(lookups, registry))
 
 
-def test_the_index_is_rebuilt_only_for_a_new_registry_version(spark, registry, tmp_path):
-    output = str(tmp_path / "index")
-    assert [jobs.current_alert_index(spark, registry, output).number for _ in range(2)] == [1, 1]
-    publish(spark, registry, {IDENTIFIERS: table(spark, IDENTIFIERS, [])})
-    assert jobs.current_alert_index(spark, registry, output).read(jobs.ALERT_INDEX).isEmpty()
-    assert open_version(spark, output, 1).read(jobs.ALERT_INDEX).count() == 3
-
-
-def test_the_index_follows_plain_tables_that_are_replaced_in_place(spark, registry, tmp_path):
-    output = str(tmp_path / "index")
-    jobs.current_alert_index(spark, registry, output)
-    write_registry(tmp_path / "registry", [identifier(5, "55")])
-    index = jobs.current_alert_index(spark, registry, output).read(jobs.ALERT_INDEX)
-    assert values(index, "individuo_id") == [5]
-
-
 def test_a_batch_is_counted_once(lookups, registry, tmp_path):
     responses, counters = jobs.respond(lookups, registry), str(tmp_path / "counters")
     for batch in ("monday", "monday", "tuesday"):

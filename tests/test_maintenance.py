@@ -15,6 +15,7 @@ from carebeacon.jobs.load_plan import LoadOptions, OnFailure
 from carebeacon.jobs.roster import ROSTER_QUARANTINE, ROSTER_REPORT, audit_roster_file
 from carebeacon.operators import roster
 from carebeacon.operators.alerts import best_events
+from carebeacon.sources.roster import read_roster
 from carebeacon.sources.tables import local_table, read_table, trial_copy
 from carebeacon.vocabulary import NO_METHOD, SEMANTIC
 from tests.rows import NOW, event, identifier, result, table, values, write_registry, write_rows
@@ -118,3 +119,14 @@ def test_a_roster_file_is_audited_in_row_order(spark, tmp_path):
     ]
     assert {row["nome"] for row in report} == {name}
     assert values(audit.read(ROSTER_QUARANTINE), "id_pessoa") == ["#N/D"]
+
+
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_line_breaks_in_fields_survive_every_kind_of_row_end(spark, tmp_path, quoting):
+    names, endings = ["a\r\nb", "a\nb", "a\rb", ' "x", y ', "True", ""], ["\r\n", "\n", "\r"]
+    for number, ending in enumerate(endings):
+        with (tmp_path / f"{number}.csv").open("w", newline="") as file:
+            writer = csv.writer(file, lineterminator=ending, quoting=quoting)
+            writer.writerows([schemas.ROSTER_COLUMNS, *(["1", *[name] * 18] for name in names)])
+    rows = read_roster(spark, str(tmp_path)).fillna("")
+    assert values(rows, "nome", "is_match_exato") == sorted([(name, name) for name in names] * 3)

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from carebeacon.jobs.lookups import PEOPLE_SKETCHES, store_people_sketches
 from carebeacon.operators import screen, sketches
 from carebeacon.plans.catalog import duckdb_sql
 from carebeacon.plans.epidemiology.queries import approx_source_overlap
@@ -72,7 +73,8 @@ def test_hot_identifiers(spark, data_dir):
         assert abs(estimate - exact[kind, value]) <= 0.001 * total
 
 
-def test_hot_identifiers_among_more_values_than_the_sketch_holds(spark):
+def test_hot_identifiers_among_more_values_than_the_sketch_holds(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_FAN_IN", 2)
     value = "CASE WHEN id % 200 = 0 THEN 1 WHEN id % 260 = 1 THEN 2 ELSE id + 10 END"
     traffic = spark.range(400_000, numPartitions=3).selectExpr(
         "'violencia' AS tipo_evento",
@@ -106,6 +108,14 @@ def test_daily_sketches_combine_over_any_period(spark):
     assert estimates == pytest.approx((200_000, 50_000), rel=0.05)
 
 
+def test_a_late_lookup_is_merged_into_its_day_once(spark, tmp_path):
+    columns = ("id AS individuo_id", "true AS relacionado", "timestamp_seconds(id) AS request_ts")
+    for batch, people in (("early", (0, 1000)), ("late", (999, 1001)), ("late", (999, 1001))):
+        stored = store_people_sketches(spark.range(*people).selectExpr(*columns), str(tmp_path), batch)
+    [(count, people)] = values(sketches.trailing_people(stored.read(PEOPLE_SKETCHES)), "lookups", "people")
+    assert count == 1002 and people == pytest.approx(1001, rel=0.02)
+
+
 def test_alert_screen(spark, data_dir):
     columns = "tipo_identificador, valor_identificador, data_identificacao"
     index = fetch(data_dir, duckdb_sql("publish_alert_index"), columns)

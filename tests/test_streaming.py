@@ -21,6 +21,7 @@ from carebeacon.sources.tables import read_table
 from carebeacon.sources.versions import open_version
 from carebeacon.streaming import lookups, requests
 from carebeacon.streaming import registry as registry_streams
+from carebeacon.streaming.deliveries import load_arriving_results
 from carebeacon.vocabulary import NOTIFICATION
 from tests.comparison import connect
 from tests.rows import (
@@ -101,7 +102,7 @@ def test_a_retried_batch_counts_nothing_twice(spark, inbox, registry, output):
 
 
 def test_a_retried_batch_loads_and_rejects_nothing_twice(spark, inbox, registry):
-    job = partial(registry_streams.load_arriving_results, spark, inbox, registry)
+    job = partial(load_arriving_results, spark, inbox, registry)
     land_result(inbox, 1, result(3, "33"))
     land_result(inbox, 2, result(4, "44"), result(4, "44", gera_alerta=None))
     run(job)
@@ -117,12 +118,49 @@ def test_a_landed_file_without_a_required_column_is_rejected(spark, inbox, regis
     incomplete = TEXT_RESULT_SCHEMA.replace("tipo_evento STRING, ", "")
     write_rows(Path(inbox) / "file_seq=01/a b.parquet", incomplete, [result(3, "33")])
     land_result(inbox, 2, result(4, "44"))
-    run(partial(registry_streams.load_arriving_results, spark, inbox, registry))
+    run(partial(load_arriving_results, spark, inbox, registry))
     log = read_table(spark, registry, schemas.LOAD_LOG)
     assert values(log, "file_seq", "reason") == [(1, "missing_columns: tipo_evento"), (2, None)]
     assert values(read_table(spark, registry, EVENTS), "individuo_id") == [1, 4]
 
 
+def test_no_file_stops_the_load_or_goes_unreported(spark, inbox, registry):
+    """The damaged files are made up for the test."""
+    job, folder = partial(load_arriving_results, spark, inbox, registry), Path(inbox)
+    dated = TEXT_RESULT_SCHEMA.replace("data_identificacao STRING", "data_identificacao DATE")
+    nested = TEXT_RESULT_SCHEMA.replace("id_pessoa BIGINT", "id_pessoa ARRAY<BIGINT>")
+    for number in (1, 2, 3, 4, 5, 6):
+        land_result(inbox, number, result(10 + number, str(number)))
+    write_rows(folder / "file_seq=1/z.parquet", dated, [result(21, "", data_identificacao=NOW.date())])
+    write_rows(folder / "file_seq=2/z.parquet", nested, [result([1], "")])
+    (folder / "file_seq=3/rows.parquet").write_text("This is not Parquet.")
+    (folder / "file_seq=4/rows.parquet").write_text("")
+    sound = (folder / "file_seq=5/rows.parquet").read_bytes()
+    (folder / "file_seq=5/rows.parquet").write_bytes(sound[:4] + b"\xff" * 60 + sound[64:])
+    write_rows(folder / "loose.parquet", TEXT_RESULT_SCHEMA, [result(22, "")])
+    run(job)
+
+    write_rows(folder / "file_seq=6/late.parquet", TEXT_RESULT_SCHEMA, [result(23, "")])
+    land_result(inbox, 7, result(17, "7"))
+    run(job)
+    forget_last_commit(registry)
+    run(job)
+    version = open_version(spark, registry)
+    assert values(version.read(schemas.LOAD_LOG), "file_seq", "coalesce(reason, status)") == [
+        (1, "loaded"),
+        (2, "bad_column_type: id_pessoa"),
+        (3, "unreadable"),
+        (4, "unreadable"),
+        (5, "unreadable"),
+        (6, "late_part"),
+        (6, "loaded"),
+        (7, "loaded"),
+        (None, "unnumbered"),
+    ]
+    assert values(version.read(EVENTS), "individuo_id") == [1, 11, 16, 17, 21]
+    assert values(version.read(schemas.LOAD_QUARANTINE), "id_pessoa") == ["23"]
+
+
 def test_a_file_written_long_before_it_lands_is_not_ignored(spark, inbox, registry, output):
     job = partial(lookups.answer_arriving_lookups, spark, inbox, registry, output)
     land(inbox, LOOKUPS, lookup(1, "11"))
@@ -191,6 +229,42 @@ def test_a_late_lookup_joins_two_sessions(spark, inbox, registry, output):
     assert arrive(30) == [1, 3]
 
 
+def test_a_session_of_several_days_can_be_extended_at_its_start(spark, inbox, registry, output):
+    for steps in (range(200), [-1], [200, 400]):
+        asked = (lookup(n, "11", when=NOW + timedelta(minutes=30 * n)) for n in steps)
+        land(inbox, LOOKUPS, *asked)
+        run(partial(lookups.track_sessions, spark, inbox, registry, output))
+    assert values(read_table(spark, output, lookups.SESSIONS), "lookups") == [1, 202]
+
+
+@pytest.mark.parametrize("name", [lookups.SESSIONS, registry_streams.FOLLOW_UPS, requests.SCANS])
+def test_a_batch_opens_no_history_of_distant_days(spark, inbox, registry, output, tmp_path, name):
+    events = str(tmp_path / "events")
+    job = {
+        lookups.SESSIONS: partial(lookups.track_sessions, spark, inbox, registry),
+        requests.SCANS: partial(requests.track_identifier_scans, spark, inbox, registry, POLICY),
+    }.get(name, partial(registry_streams.track_missed_alerts, spark, inbox, events, registry))
+
+    def arrive(person: int, days: int) -> set[Path]:
+        when = NOW + timedelta(days=days)
+        if name == requests.SCANS:
+            land(inbox, REQUESTS, *(request(n, f"9{n}", when=when) for n in range(5)))
+        else:
+            land(inbox, LOOKUPS, lookup(person, f"{person}{person}", when=when))
+        land(events, EVENTS, event(person, created_at=when + timedelta(days=1)))
+        run(partial(job, output))
+        return set(Path(output).glob("_data/*/*/partition=2????/*.parquet"))
+
+    history = {path: path.read_bytes() for path in arrive(1, 0)}
+    rows = read_table(spark, output, name).count()
+    for path in history:
+        path.write_text("Made unreadable for the test, so that opening it would fail.")
+    arrive(2, -100)
+    for path, content in history.items():
+        path.write_bytes(content)
+    assert history and read_table(spark, output, name).count() == 2 * rows > 0
+
+
 def test_a_late_event_can_add_and_withdraw_a_follow_up(spark, inbox, registry, output, tmp_path):
     event_inbox = str(tmp_path / "events")
 
@@ -232,7 +306,7 @@ def test_a_lateness_limit_bounds_the_state(spark, inbox, output):
 def test_lookups_beside_a_running_load_see_whole_versions(spark, inbox, registry, output, tmp_path):
     results = str(tmp_path / "results")
     streams = [
-        registry_streams.load_arriving_results(spark, results, registry, every="100 milliseconds"),
+        load_arriving_results(spark, results, registry, every="100 milliseconds"),
         lookups.answer_arriving_lookups(spark, inbox, registry, output, "100 milliseconds"),
     ]
     asked = []

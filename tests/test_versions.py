@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from carebeacon.schemas import EVENTS, IDENTIFIERS, REGISTRY_TABLES
 from carebeacon.sources import versions
@@ -12,6 +13,7 @@ from carebeacon.sources.versions import (
     Append,
     ConcurrentUpdateError,
     Replace,
+    ReplacePartitions,
     Upsert,
     open_version,
     publish,
@@ -53,6 +55,18 @@ def test_upserts_replace_whole_keys_and_stay_few_parts(spark, tmp_path, monkeypa
         assert len(version.paths("t")) <= 2
 
 
+def test_partitions_are_replaced_or_cleared_one_by_one(spark, tmp_path):
+    def write(version, numbers: range, cleared=()):
+        change = ReplacePartitions(spark.range(numbers.start, numbers.stop), F.expr("id % 3"), cleared)
+        return version.draft().write({"t": change}).publish()
+
+    first = write(open_version(spark, str(tmp_path)), range(6))
+    second = write(first, range(9, 10), cleared=[1])
+    assert values(second.read("t")) == [(2,), (5,), (9,)]
+    assert values(second.read("t", [1, 2]), "id") == [2, 5] and second.read("t", []).isEmpty()
+    assert unused_parts(spark, str(tmp_path)) == first.paths("t")[:2]
+
+
 def test_only_parts_that_no_kept_version_reads_are_unused(spark, tmp_path):
     folder = write_registry(tmp_path, [identifier(1, "11")])
     rows = table(spark, IDENTIFIERS, [identifier(2, "22")])
