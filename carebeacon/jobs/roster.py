@@ -1,6 +1,6 @@
 """Auditing a roster file against the registry, which is only read."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from carebeacon.operators.roster import audit_roster, unusable_rows
 from carebeacon.schemas import EVENTS, INDIVIDUALS
@@ -12,11 +12,15 @@ ROSTER_REPORT = "roster_report"
 ROSTER_QUARANTINE = "roster_quarantine"
 
 
+def roster_tables(roster: DataFrame, registry: Version) -> dict[str, DataFrame]:
+    """The audit of a roster and the rows that it sets aside, under the names they are stored by."""
+    report = audit_roster(roster, registry.read(INDIVIDUALS), registry.read(EVENTS))
+    return {ROSTER_REPORT: report, ROSTER_QUARANTINE: unusable_rows(roster)}
+
+
 @scratch_scope()
 def audit_roster_file(spark: SparkSession, roster_csv: str, registry: str, output: str) -> Version:
     """Write the alert status of everyone in a roster, and set aside rows whose id is no number."""
-    roster = read_roster(spark, roster_csv)
     source = open_version(spark, registry)
-    report = audit_roster(roster, source.read(INDIVIDUALS), source.read(EVENTS))
-    tables = {ROSTER_REPORT: report, ROSTER_QUARANTINE: unusable_rows(roster)}
+    tables = roster_tables(read_roster(spark, roster_csv), source)
     return publish(spark, output, tables, registry_version=source.number)
