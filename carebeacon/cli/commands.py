@@ -10,14 +10,16 @@ from pyspark.sql import SparkSession
 from carebeacon import schemas
 from carebeacon.cli import options as opt
 from carebeacon.cli.options import option
-from carebeacon.jobs import lookups, maintenance, requests
+from carebeacon.jobs import corrections, lookups, maintenance, requests
 from carebeacon.jobs.delivery import Delivery, list_result_files
 from carebeacon.jobs.extract import deliver_changes, run_extract
 from carebeacon.jobs.load import load_delivery, quarantine_bad_rows
 from carebeacon.jobs.load_database import load_into_database
 from carebeacon.jobs.refresh import refresh
 from carebeacon.jobs.roster import audit_roster_file
-from carebeacon.jobs.snapshot import snapshot_linkage
+from carebeacon.jobs.service_logs import ingest_logs
+from carebeacon.jobs.serving_database import add_counts_to_database, report_from_database
+from carebeacon.jobs.snapshot import snapshot_linkage, snapshot_registry
 from carebeacon.models.facility_forecast import forecast_detections
 from carebeacon.models.notification_risk import (
     RISK_SCORES,
@@ -35,6 +37,7 @@ from carebeacon.sources.versions import open_version, publish, unused_parts
 from carebeacon.streaming import lookups as lookup_streams
 from carebeacon.streaming import registry as registry_streams
 from carebeacon.streaming import requests as request_streams
+from carebeacon.streaming.deliveries import load_arriving_results
 
 Handler = Callable[[SparkSession, Namespace], object]
 
@@ -49,6 +52,8 @@ class Command(NamedTuple):
 COMMANDS: dict[str, Command] = {}
 
 _ROSTER = option("roster", help="CSV export of the spreadsheet")
+_RESPONSES = option("responses", help="output folder of lookup")
+_LOOKUP_STREAM = (opt.INBOX, opt.REGISTRY, opt.OUTPUT, opt.EVERY, opt.INDEX)
 _CUTOFF = option("--cutoff", type=date.fromisoformat, required=True, help="first day not known")
 
 
@@ -71,6 +76,19 @@ def _snapshot(spark: SparkSession, args: Namespace) -> object:
     return snapshot_linkage(spark, opt.database(args), args.output, args.normalized)
 
 
+@_command("snapshot-registry", opt.OUTPUT, *opt.DATABASE)
+def _snapshot_registry(spark: SparkSession, args: Namespace) -> object:
+    """Copy the registry and the counters from the serving database to a registry folder."""
+    return snapshot_registry(spark, opt.database(args), args.output)
+
+
+@_command("report-database", _ROSTER, opt.PATHS, opt.OUTPUT, *opt.DATABASE)
+def _report_database(spark: SparkSession, args: Namespace) -> object:
+    """From a copy of the serving database: audit a roster, answer lookups and report usage."""
+    asked, roster = read_files(spark, args.paths, schemas.LOOKUPS), read_roster(spark, args.roster)
+    return report_from_database(opt.database(args), asked, roster, args.output)
+
+
 @_command(
     "extract",
     opt.LINKAGE,
@@ -139,11 +157,11 @@ def _lookup(spark: SparkSession, args: Namespace) -> object:
 
 @_command(
     "count",
-    option("responses", help="output folder of lookup"),
+    _RESPONSES,
     option("--counters", required=True, help="folder with the daily counters"),
     opt.RUN_TIME,
     opt.TIME_ZONE,
-    option("--batch", required=True, help="name under which these responses count only once"),
+    opt.BATCH,
 )
 def _count(spark: SparkSession, args: Namespace) -> object:
     """Add answered lookups to the daily counters."""
@@ -153,6 +171,16 @@ def _count(spark: SparkSession, args: Namespace) -> object:
     )
 
 
+@_command("count-database", _RESPONSES, opt.BATCH, opt.RUN_TIME, opt.TIME_ZONE, *opt.DATABASE)
+def _count_database(spark: SparkSession, args: Namespace) -> object:
+    """Add answered lookups to the daily counters in the serving database."""
+    responses = open_version(spark, args.responses).read(lookups.RESPONSES)
+    grown = add_counts_to_database(
+        responses, opt.database(args), args.batch, args.run_time, args.time_zone
+    )
+    return [f"{grown} counters grew"]
+
+
 @_command(
     "refresh",
     opt.PATHS,
@@ -191,6 +219,12 @@ def _serve_requests(spark: SparkSession, args: Namespace) -> object:
     return requests.serve_requests(captured, args.registry, opt.access_policy(args), args.output)
 
 
+@_command("ingest-logs", option("folders", nargs="+", help="folders of text logs"), opt.OUTPUT)
+def _ingest_logs(spark: SparkSession, args: Namespace) -> object:
+    """Turn the service's logs into tables of requests, errors and conflicts."""
+    return ingest_logs(spark, args.folders, args.output)
+
+
 @_command("publish-index", opt.REGISTRY, opt.OUTPUT)
 def _publish_index(spark: SparkSession, args: Namespace) -> object:
     """Publish the table from identifier to owner and best alert."""
@@ -209,6 +243,38 @@ def _erase(spark: SparkSession, args: Namespace) -> object:
     return maintenance.erase_people(roster_people(read_roster(spark, args.roster)), args.registry)
 
 
+@_command("reassign", opt.PATHS, opt.LINKAGE, opt.REGISTRY, opt.OUTPUT, opt.RUN_TIME)
+def _reassign(spark: SparkSession, args: Namespace) -> object:
+    """Move misattributed identifiers, and count the lookups in these files that it affects."""
+    linkage, asked = read_linkage(spark, args.linkage), read_files(spark, args.paths, schemas.LOOKUPS)
+    moves = corrections.reassign_identifiers(linkage, asked, args.registry, args.run_time)
+    return publish(spark, args.output, {"moves": moves})
+
+
+@_command("correct-events", opt.PATHS, opt.REGISTRY, opt.OUTPUT, opt.TIME_ZONE)
+def _correct_events(spark: SparkSession, args: Namespace) -> object:
+    """Give events the date and flag of their latest delivery in these loaded files."""
+    delivery = Delivery.from_paths(spark, args.paths, args.time_zone)
+    effects = corrections.apply_corrections(delivery, args.registry)
+    return publish(spark, args.output, {"effects": effects})
+
+
+@_command(
+    "retract",
+    opt.PATHS,
+    option("--load-order", type=int, required=True, help="the file's number in list-files"),
+    opt.REGISTRY,
+    opt.OUTPUT,
+    opt.RUN_TIME,
+    opt.TIME_ZONE,
+)
+def _retract(spark: SparkSession, args: Namespace) -> object:
+    """Take one of these loaded result files back out of the registry."""
+    delivery = Delivery.from_paths(spark, args.paths, args.time_zone)
+    effects = corrections.retract_file(delivery, args.load_order - 1, args.registry, args.run_time)
+    return publish(spark, args.output, {"effects": effects})
+
+
 @_command("compact", opt.REGISTRY)
 def _compact(spark: SparkSession, args: Namespace) -> object:
     """Remove repeated events, and rewrite tables that have many small parts."""
@@ -282,26 +348,17 @@ def _match_roster(spark: SparkSession, args: Namespace) -> object:
     return match_roster(read_roster(spark, args.roster), people, args.output)
 
 
-@_command(
-    "stream-load",
-    opt.INBOX,
-    opt.REGISTRY,
-    opt.EVERY,
-    option("--text", action="store_true", help="dates and record ids are text, unlike in extracts"),
-)
+@_command("stream-load", opt.INBOX, opt.REGISTRY, opt.TIME_ZONE, opt.EVERY)
 def _stream_load(spark: SparkSession, args: Namespace) -> object:
     """Load result files as they land in folders named file_seq=N."""
-    schema = schemas.TEXT_RESULT_SCHEMA if args.text else schemas.DECLARED[schemas.EXTRACT]
-    return registry_streams.load_arriving_results(
-        spark, args.inbox, args.registry, schema, args.every
-    )
+    return load_arriving_results(spark, args.inbox, args.registry, args.time_zone, args.every)
 
 
-@_command("stream-lookups", opt.INBOX, opt.REGISTRY, opt.OUTPUT, opt.EVERY)
+@_command("stream-lookups", *_LOOKUP_STREAM)
 def _stream_lookups(spark: SparkSession, args: Namespace) -> object:
     """Answer lookups as they land."""
     return lookup_streams.answer_arriving_lookups(
-        spark, args.inbox, args.registry, args.output, args.every
+        spark, args.inbox, args.registry, args.output, args.every, args.index
     )
 
 
@@ -311,18 +368,20 @@ def _stream_closed_days(spark: SparkSession, args: Namespace) -> object:
     return lookup_streams.publish_closed_days(spark, args.output, args.lateness, args.every)
 
 
-@_command("stream-counters", opt.INBOX, opt.REGISTRY, opt.OUTPUT, opt.TIME_ZONE, opt.EVERY)
+@_command("stream-counters", *_LOOKUP_STREAM, opt.TIME_ZONE)
 def _stream_counters(spark: SparkSession, args: Namespace) -> object:
     """Keep daily counters of lookups as they land."""
     return lookup_streams.count_arriving_lookups(
-        spark, args.inbox, args.registry, args.output, args.time_zone, args.every
+        spark, args.inbox, args.registry, args.output, args.time_zone, args.every, args.index
     )
 
 
-@_command("stream-sessions", opt.INBOX, opt.REGISTRY, opt.OUTPUT, opt.EVERY)
+@_command("stream-sessions", *_LOOKUP_STREAM)
 def _stream_sessions(spark: SparkSession, args: Namespace) -> object:
     """Gather lookups into visits as they land."""
-    return lookup_streams.track_sessions(spark, args.inbox, args.registry, args.output, args.every)
+    return lookup_streams.track_sessions(
+        spark, args.inbox, args.registry, args.output, args.every, args.index
+    )
 
 
 @_command("stream-best-alerts", opt.INBOX, opt.OUTPUT, opt.EVERY)
@@ -333,16 +392,13 @@ def _stream_best_alerts(spark: SparkSession, args: Namespace) -> object:
 
 @_command(
     "stream-missed-alerts",
-    opt.INBOX,
+    *_LOOKUP_STREAM,
     option("--event-inbox", required=True, help="folder to watch for events"),
-    opt.REGISTRY,
-    opt.OUTPUT,
-    opt.EVERY,
 )
 def _stream_missed_alerts(spark: SparkSession, args: Namespace) -> object:
     """Keep the list of lookups that came just before their alert was loaded."""
     return registry_streams.track_missed_alerts(
-        spark, args.inbox, args.event_inbox, args.registry, args.output, args.every
+        spark, args.inbox, args.event_inbox, args.registry, args.output, args.every, args.index
     )
 
 
@@ -354,12 +410,12 @@ def _stream_auth_failures(spark: SparkSession, args: Namespace) -> object:
     )
 
 
-@_command("stream-scans", opt.INBOX, opt.REGISTRY, opt.OUTPUT, opt.LATENESS, opt.EVERY, *opt.POLICY)
+@_command("stream-scans", *_LOOKUP_STREAM, opt.LATENESS, *opt.POLICY)
 def _stream_scans(spark: SparkSession, args: Namespace) -> object:
     """Spot clients that try many unknown identifiers."""
     policy = opt.access_policy(args)
     return request_streams.track_identifier_scans(
-        spark, args.inbox, args.registry, policy, args.output, args.lateness, args.every
+        spark, args.inbox, args.registry, policy, args.output, args.lateness, args.every, args.index
     )
 
 

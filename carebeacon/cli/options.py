@@ -20,6 +20,8 @@ from carebeacon.sources.database import Database
 
 Option = Callable[[ArgumentParser], object]
 
+_PARSERS = {date: date.fromisoformat, int: int}
+
 
 def option(*names: str, **settings: Any) -> Option:
     """One `add_argument` call, to be applied to each command that takes it."""
@@ -43,6 +45,8 @@ REGISTRY = option("--registry", required=True, help="folder with the registry ta
 OUTPUT = option("--output", required=True, help="folder that receives a new version")
 INBOX = option("--inbox", required=True, help="folder to watch for Parquet files")
 EVERY = option("--every", help='keep running at this interval, e.g. "1 minute"')
+INDEX = option("--index", help="folder of a lookup index that several streams share")
+BATCH = option("--batch", required=True, help="name under which these responses count only once")
 LATENESS = option("--lateness", help='ignore requests later than this, e.g. "2 days"')
 TIME_ZONE = option("--time-zone", default="UTC", help="zone in which instants get their day")
 PROBES = option("--probes", type=probe_file, default=(), help="JSON file of probe rows to append")
@@ -117,7 +121,7 @@ def query_arguments(query: Callable[..., object], args: Namespace) -> dict[str,
     for name, text in args.set:
         if name not in settable:
             raise SystemExit(f"{query.__name__} has no parameter {name}; it has {settable}")
-        arguments[name] = date.fromisoformat(text) if parameters[name].annotation is date else text
+        arguments[name] = _PARSERS.get(parameters[name].annotation, str)(text)
     return arguments
 
 

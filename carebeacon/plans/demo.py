@@ -10,6 +10,8 @@ RUN_TIME = datetime(2026, 10, 1, tzinfo=UTC)
 PREVIOUS_EXTRACT_DATE = date(2026, 7, 1)
 RISK_CUTOFF = date(2026, 1, 1)
 FIRST_FORECAST_WEEK = date(2026, 8, 3)
+LAST_STUDY_DAY = date(2026, 9, 30)
+WRONG_FILE = 12
 
 PROBES = (
     Probe(15_000_000, CLASSIFIER, "00000000001"),

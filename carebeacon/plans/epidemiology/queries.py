@@ -10,11 +10,14 @@ from carebeacon.models.notification_risk import RISK_SCORES, train_risk_model
 from carebeacon.operators import epidemiology
 from carebeacon.operators.cohort import DEFAULT_RULES, CohortRules
 from carebeacon.operators.detection import person_findings
+from carebeacon.operators.lookup_history import answers_as_of_request
 from carebeacon.operators.rollout import rollout_plan, waiting_people
 from carebeacon.operators.sketches import source_overlap
+from carebeacon.operators.survival import follow_up_times, notified_share
 from carebeacon.plans import demo
+from carebeacon.schemas import EVENTS, IDENTIFIERS, LOOKUPS
 from carebeacon.sources.scratch import scratch_folder
-from carebeacon.sources.tables import read_linkage
+from carebeacon.sources.tables import read_linkage, read_tables
 
 
 def method_overlap(
@@ -31,6 +34,17 @@ def notification_lead_time(
     return epidemiology.notification_lead_time(read_linkage(spark, data_dir), rules)
 
 
+def notification_after_alert(
+    spark: SparkSession,
+    data_dir: str,
+    rules: CohortRules = DEFAULT_RULES,
+    last_day: date = demo.LAST_STUDY_DAY,
+) -> DataFrame:
+    """How often and how soon a notification follows a first lookup, by the answer that it got."""
+    answers = answers_as_of_request(*read_tables(spark, data_dir, LOOKUPS, IDENTIFIERS, EVENTS))
+    return notified_share(follow_up_times(answers, read_linkage(spark, data_dir), last_day, rules))
+
+
 def event_episodes(
     spark: SparkSession, data_dir: str, rules: CohortRules = DEFAULT_RULES
 ) -> DataFrame:

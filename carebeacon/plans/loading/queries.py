@@ -4,13 +4,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carebeacon.jobs.corrections import apply_corrections, retract_file
 from carebeacon.jobs.delivery import Delivery
 from carebeacon.jobs.load import load_delivery, quarantine_bad_rows, store_additions
 from carebeacon.jobs.load_plan import INSERT_COUNTS, LoadOptions, OnFailure, outcomes_table
 from carebeacon.operators import merge
 from carebeacon.operators.maintenance import rows_per_person
 from carebeacon.operators.staging import check_rows, staged_rows
-from carebeacon.plans.demo import RUN_TIME
+from carebeacon.plans.demo import RUN_TIME, WRONG_FILE
 from carebeacon.schemas import (
     DELIVERED_RESULTS,
     EVENT_CONTENT,
@@ -92,6 +93,26 @@ def resume_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_per_person(read_registry(spark, registry), read_table(spark, data_dir, INDIVIDUALS))
 
 
+def apply_event_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whose alert changes when loaded events take the date and flag of their latest delivery."""
+    return apply_corrections(*_loaded_trial(spark, data_dir))
+
+
+def retract_result_file(
+    spark: SparkSession, data_dir: str, file_seq: int = WRONG_FILE
+) -> DataFrame:
+    """Whose rows and alert change when one file is taken back after all have been loaded."""
+    delivery, registry = _loaded_trial(spark, data_dir)
+    return retract_file(delivery, file_seq, registry, RUN_TIME)
+
+
+def _loaded_trial(spark: SparkSession, data_dir: str) -> tuple[Delivery, str]:
+    registry = trial_copy(spark, data_dir, REGISTRY_TABLES)
+    delivery = _pending_delivery(spark, data_dir)
+    load_delivery(delivery, registry, RUN_TIME, LoadOptions(on_failure=OnFailure.DROP_ROWS))
+    return delivery, registry
+
+
 def _pending_delivery(spark: SparkSession, data_dir: str) -> Delivery:
     return Delivery.from_table(read_table(spark, data_dir, DELIVERED_RESULTS), DELIVERED_RESULTS)
 

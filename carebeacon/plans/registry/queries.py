@@ -2,14 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carebeacon.jobs import lookups, maintenance
+from carebeacon.jobs import corrections, lookups, maintenance
 from carebeacon.operators import alerts, identity
 from carebeacon.operators.maintenance import constraint_violations
 from carebeacon.operators.roster import roster_people
+from carebeacon.plans.demo import RUN_TIME
 from carebeacon.plans.loading.queries import stage_results
-from carebeacon.schemas import COUNTERS, EVENTS, IDENTIFIERS, INDIVIDUALS, REGISTRY_TABLES, ROSTER
+from carebeacon.schemas import (
+    COUNTERS,
+    EVENTS,
+    IDENTIFIERS,
+    INDIVIDUALS,
+    LOOKUPS,
+    REGISTRY_TABLES,
+    ROSTER,
+)
 from carebeacon.sources.scratch import scratch_folder
-from carebeacon.sources.tables import Registry, read_registry, read_table, trial_copy
+from carebeacon.sources.tables import Registry, read_linkage, read_registry, read_table, trial_copy
 
 
 def best_alert_event(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +71,13 @@ def compact_repeated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("id", "individuo_id", "created_at", "copies")
 
 
+def reassign_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identifiers moved to the people whose records hold them, and the past lookups concerned."""
+    linkage, asked = read_linkage(spark, data_dir), read_table(spark, data_dir, LOOKUPS)
+    trial = trial_copy(spark, data_dir, REGISTRY_TABLES)
+    return corrections.reassign_identifiers(linkage, asked, trial, RUN_TIME)
+
+
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Person ids joined by shared identifiers, directly or in chains, which may be one person."""
     identifiers = read_table(spark, data_dir, IDENTIFIERS)
