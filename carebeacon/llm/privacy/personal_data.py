@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from carebeacon.llm.privacy.bootstrap import Bootstrap, known_identifiers
 from carebeacon.llm.privacy.mentions import SEED_KINDS, find_mentions
 from carebeacon.llm.support.batches import text_or_empty
-from carebeacon.llm.support.keys import row_key, unused_name
+from carebeacon.llm.support.keys import filter_by_key, row_key, unused_name
 from carebeacon.operators.joins import join_many_to_one
 from carebeacon.sources.scratch import materialize
 
@@ -29,8 +29,9 @@ def find_personal_data(
     rank = F.nullif(F.array_position(F.lit(list(SEED_KINDS)), F.col("kind")), F.lit(0))
     span = F.struct("kind", "start", "end", "learned", "confidence").alias("span")
     ranked = F.struct(F.coalesce(rank, F.lit(len(SEED_KINDS) + 1)), span)
-    in_order = F.sort_array(F.collect_list(ranked))["span"]
-    joined, spans = _attach(docs, _spans(docs, extra_seeds, settings).groupBy("key").agg(in_order))
+    in_order = F.sort_array(F.collect_list(ranked))["span"].alias("spans")
+    found = materialize(_spans(docs, extra_seeds, settings).groupBy("key").agg(in_order))
+    joined, spans = _attach(docs, found)
     return joined.withColumn("spans", F.coalesce(spans, F.array())).drop(spans)
 
 
@@ -40,7 +41,7 @@ def mask_personal_data(
     """Replace each span in `text` by its kind, as in `<EMAIL>`.
 
     Overlapping spans become one, of the kind that starts first. A text without spans is returned as
-    it is, also a null one.
+    it is, also a null one. Such texts are most of a corpus, and are kept out of the join.
     """
     earlier = (
         Window.partitionBy("key")
@@ -48,13 +49,15 @@ def mask_personal_data(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     cut = F.when(F.expr("start >= kept_from"), F.struct("kept_from", "start", "kind"))
-    plans = (
+    cuts = F.sort_array(F.collect_list(cut)).alias("cuts")
+    plans = materialize(
         _spans(docs, extra_seeds, settings)
         .withColumn("kept_from", F.coalesce(F.max("end").over(earlier), F.lit(0)))
         .groupBy("key")
-        .agg(F.struct(F.sort_array(F.collect_list(cut)).alias("cuts"), F.max("end").alias("end")))
+        .agg(F.struct(cuts, F.max("end").alias("end")).alias("plan"))
     )
-    joined, plan = _attach(docs, plans)
+    clean = filter_by_key(docs, row_key(), plans.select("key"), "left_anti")
+    joined, plan = _attach(filter_by_key(docs, row_key(), plans.select("key"), "left_semi"), plans)
 
     def masked(characters: Column) -> Column:
         def kept(start: Column, end: Column) -> Column:
@@ -70,8 +73,7 @@ def mask_personal_data(
 
     # Unlike a string, an array of characters is cut at a position without being read up to there.
     new_text = F.transform(F.array(F.split("text", "")), masked)[0]
-    text = F.when(F.col(plan).isNull(), F.col("text")).otherwise(new_text)
-    return joined.withColumn("text", text).drop(plan)
+    return clean.union(joined.withColumn("text", new_text).drop(plan))
 
 
 def _spans(docs: DataFrame, extra_seeds: DataFrame | None, settings: Bootstrap) -> DataFrame:
@@ -90,11 +92,11 @@ def _spans(docs: DataFrame, extra_seeds: DataFrame | None, settings: Bootstrap)
 
 
 def _attach(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
-    """The rows with their finding, if any, and the name of its column.
+    """The rows with their stored finding, if any, and the name of its column.
 
     The key is a column of its own, so that a text that is not asked for is not shuffled. Both sides
     of the join are plain scans, so adaptive execution splits a much repeated row.
     """
     key, finding = unused_name(docs, "key"), unused_name(docs, "finding")
-    stored = materialize(findings.toDF(key, finding))
+    stored = findings.toDF(key, finding)
     return docs.withColumn(key, row_key()).join(stored, key, "left").drop(key), finding
