@@ -18,7 +18,10 @@ def quantile_edges(features: np.ndarray, bins: int) -> list[np.ndarray]:
 
 def to_bins(features: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
     """For each value, the number of its feature's cuts below it."""
-    return np.stack([np.searchsorted(cuts, values) for cuts, values in zip(edges, features)])
+    bins = np.empty(features.shape, np.min_scalar_type(max(map(len, edges))))
+    for row, cuts, values in zip(bins, edges, features):
+        row[:] = np.searchsorted(cuts, values)
+    return bins
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

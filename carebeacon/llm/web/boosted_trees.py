@@ -33,19 +33,19 @@ class BoostedTrees:
 def fit_boosted_trees(
     values: np.ndarray,
     labels: np.ndarray,
-    n_trees: int = 120,
+    n_trees: int = 240,
     depth: int = 6,
-    learning_rate: float = 0.3,
+    learning_rate: float = 0.2,
     examples_per_tree: int = 6_000,
 ) -> BoostedTrees:
     """Fit to `values`, which has a row per feature. The same input gives the same trees.
 
-    A tree's questions are chosen on about `examples_per_tree` examples, drawn by how wrong the model
-    still is about them. Its leaves are fitted on all.
+    A tree's questions are chosen on about `examples_per_tree` examples, drawn by how wrong the
+    model still is about them. Its leaves are fitted on all.
     """
     random = np.random.default_rng(0)
     edges = [cuts.astype(values.dtype) for cuts in boosting.quantile_edges(values, _BINS)]
-    bins = boosting.to_bins(values, edges).astype(np.uint8)
+    bins = boosting.to_bins(values, edges)
     limits = [np.pad(cuts, (0, _BINS - len(cuts)), constant_values=np.inf) for cuts in edges]
     logits, trees = np.zeros(len(labels)), []
     for _ in range(n_trees):
@@ -68,8 +68,9 @@ def _questions(bins: np.ndarray, statistics: np.ndarray, depth: int) -> np.ndarr
     leaf, chosen = np.zeros(bins.shape[1], np.int64), []
     for level in range(depth):
         first_cell, cells = leaf * _BINS, _BINS << level
-        sums = np.stack([boosting.histogram(first_cell + row, statistics, cells) for row in bins], 1)
-        gains = boosting.cut_gains(sums.reshape(2, len(bins), -1, _BINS), _RIDGE).sum(axis=1)
+        per_feature = [boosting.histogram(first_cell + row, statistics, cells) for row in bins]
+        sums = np.stack(per_feature, axis=1).reshape(2, len(bins), -1, _BINS)
+        gains = boosting.cut_gains(sums, _RIDGE).sum(axis=1)
         feature, cut = np.unravel_index(gains.argmax(), gains.shape)
         leaf = 2 * leaf + (bins[feature] > cut)
         chosen.append((feature, cut))

@@ -104,7 +104,7 @@ class _Builder:
         self._add_node("", self._root, 0, 0, 0, 0, 0, 0, 0)
         self._levels.clear()
         self._push(_Open("", self._root, 0, 0, 0))
-        parts = _MARKUP.split(page.removeprefix("﻿"))
+        parts = _MARKUP.split(page.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
         for text, slash, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
             if text:
                 self._add_text(text)
@@ -170,7 +170,7 @@ class _Builder:
         if state & _HIDDEN:
             return
         if "&" in text:
-            text = html.unescape(_ENDLESS_REFERENCE.sub("�", text))
+            text = html.unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
         self._run.append(text)
         self._after_break = self._after_break and text.isspace()
         if state & _IN_LINK:

@@ -1,12 +1,13 @@
 """Labelled training pages for the extractor, composed from common layouts around filler words.
 
 A crawl does not say which of its text is the article. These pages do, and they differ in the ways
-that sites do: semantic tags, telling class names or no hints at all, wrappers with misleading names,
-adverts inside the article, comments longer than it, and pages without an article.
+that sites do: semantic tags, telling class names or no hints at all, wrappers with misleading
+names, adverts inside the article, comments longer than it, and pages without an article.
 """
 
 import random
 from collections.abc import Callable
+from functools import partial
 
 # For each part of a page: its semantic tag, if it has one, and class names that sites give it.
 _PARTS = {
@@ -28,6 +29,13 @@ _PARTS = {
 }
 _WRAPPER_NAMES = "wrapper container row has-sidebar layout-with-nav".split()
 _STYLES = ("semantic", "named", "opaque")
+_PARAGRAPH_FORMS = {
+    "<p>{}</p>": 14,
+    "<div>{}</div>": 2,
+    "{}<br><br>": 2,
+    "<div><div><p>{}</p></div></div>": 1,
+    "<tr><td>{}</td></tr>": 1,
+}
 
 
 def labelled_pages(count: int, seed: int = 0) -> list[tuple[str, str]]:
@@ -45,41 +53,56 @@ class _Composer:
         self._random = source
         self._vocabulary = words
         self._styles = source.choice([["semantic"], ["semantic"], ["named"], ["opaque"], _STYLES])
-        self._paragraph_form = source.choice(["<p>{}</p>"] * 8 + ["<div>{}</div>", "{}<br><br>"])
+        self._paragraph_form = source.choices(*zip(*_PARAGRAPH_FORMS.items()))[0]
         self._longest_paragraph = source.choice([6, 40, 80, 80, 200])
         self._main_blocks: list[str] = []
 
     def page(self) -> tuple[str, str]:
-        middle = self._article() if self._chance(0.93) else ""
-        if middle and self._chance(0.08):
-            return middle, "\n\n".join(self._main_blocks)
+        if self._chance(0.1):
+            return self._plain_page(), "\n\n".join(self._main_blocks)
+        middle = self._article(boxed=self._chance(0.95)) if self._chance(0.93) else ""
         middle = self._some(0.15, self._menu, self._advert) + middle
-        middle += self._some(0.25, self._related, self._advert, self._form)
+        middle += self._some(0.25, self._related, self._advert, self._form, self._teasers)
         middle += self._some(0.45, self._comments)
         columns = [self._box("main", middle) if self._chance(0.5) else middle]
         columns.insert(self._random.randint(0, 1), self._some(0.5, self._sidebar))
-        if self._chance(0.06):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
-        top = self._some(0.55, self._header, self._menu) + self._some(0.3, self._notice, self._advert)
+        if self._chance(0.08):
+            columns += [self._words(2, 20)] * self._chance(0.5)
+            columns = ["<table><tr>", *map("<td>{}</td>".format, columns), "</tr></table>"]
+        top = self._some(0.55, self._header, self._menu)
+        top += self._some(0.3, self._notice, self._advert)
         bottom = self._some(0.85, self._footer) + self._some(0.15, self._notice)
         page = self._wrapped(top + self._wrapped("".join(columns)) + bottom)
-        return f"<form>{page}</form>" if self._chance(0.03) else page, "\n\n".join(self._main_blocks)
-
-    def _article(self) -> str:
+        page = f"<form>{page}</form>" if self._chance(0.03) else page
+        return page, "\n\n".join(self._main_blocks)
+
+    def _plain_page(self) -> str:
+        """An article alone, or in one flow with a line of links and a closing line."""
+        if self._chance(0.5):
+            return self._article(boxed=self._chance(0.5))
+        article = self._article(boxed=False)
+        links = self._repeat(2, 7, lambda: f"<a href='/'>{self._words(1, 2)}</a> | ")
+        return f"<p>{links}</p>{article}<p>© {self._words(2, 15)} {links * self._chance(0.3)}</p>"
+
+    def _article(self, boxed: bool) -> str:
         title = ""
         if self._chance(0.85):
-            tag = "h1" if self._chance(0.85) else "h2"
+            tag = "h1" if self._chance(0.75) else self._random.choice(["h2", "h2", "div"])
             title = f"<{tag}>{self._content(1, 14)}</{tag}>"
             title += f"<p>{self._content(2, 25)}</p>" if self._chance(0.2) else ""
             title = self._box("title", title) if self._chance(0.25) else title
         sections = [self._section() for _ in range(self._random.choice([1, 1, 1, 2, 3, 6]))]
-        form = self._random.choice(["{}"] * 6 + ["<section>{}</section>", "<div>{}</div>"])
-        body = "".join(map(form.format, sections))
+        form = self._random.choice(["{}"] * 3 + ["<section>{}</section>", "<div>{}</div>"])
+        if self._chance(0.3):
+            title, sections[0] = "", title + sections[0]
+        body = self._some(0.3, partial(self._note, "advert")).join(map(form.format, sections))
         body = self._box("body", body) if self._chance(0.3) else body
         ending = self._some(0.12, self._related, self._comments)
+        if not boxed:
+            return title + body
         if self._chance(0.08):
             return title + self._box("article", body + ending)
-        return self._box("article", title + body + ending)
+        return self._box("article" if self._chance(0.85) else "main", title + body + ending)
 
     def _section(self) -> str:
         def cells(form: str, most_words: int) -> str:
@@ -90,15 +113,15 @@ class _Composer:
 
         others = [
             lambda: f"<h2>{self._content(1, 8)}</h2>",
-            lambda: f"<h3>{self._content(1, 8)}</h3>",
+            lambda: f"<h3>{self._content(1, 8, self._wording(0.1, 'Discussion'))}</h3>",
             lambda: f"<ul>{cells('<li>{}</li>', self._random.choice([3, 20]))}</ul>",
             lambda: f"<table>{self._repeat(1, 4, table_row)}</table>",
             lambda: f"<blockquote><p>{self._content(3, 50)}</p></blockquote>",
             lambda: f"<pre>{self._content(2, 40)}</pre>",
             lambda: f"<figure><img><figcaption>{self._content(2, 15)}</figcaption></figure>",
             lambda: f"<p><a href='/'>{self._content(1, 10)}</a></p>",
-            lambda: self._box(self._random.choice(["advert", "notice"]), self._text(), hinted=True),
-            lambda: self._box(self._random.choice(["related", "footer"]), self._text(), hinted=True),
+            lambda: f"<p>{self._content(2, 12, 'Copyright')}</p>",
+            *(partial(self._note, part) for part in ("advert", "notice", "related", "footer")),
             lambda: f"<p class='advert'>{self._words(2, 30)}</p>",
             lambda: f"<p><span class='advert'>{self._words(1, 20)}</span></p>",
             self._related,
@@ -112,8 +135,8 @@ class _Composer:
             + self._some(variety, self._random.choice(others)),
         )
 
-    def _content(self, fewest: int, most: int) -> str:
-        words = self._words(fewest, most).split()
+    def _content(self, fewest: int, most: int, opening: str = "") -> str:
+        words = f"{opening} {self._words(fewest, most)}".split()
         self._main_blocks.append(" ".join(words))
         if len(words) > 3 and self._chance(0.25):
             for _ in range(self._random.randint(1, len(words) // 2)):
@@ -125,20 +148,27 @@ class _Composer:
         return self._box("menu", self._links(2))
 
     def _header(self) -> str:
-        forms = ["<h1><a href='/'>{}</a></h1>", "<h1>{}</h1>", "<div>{}</div>", "<a href='/'>{}</a>"]
-        name = self._random.choice(forms).format(self._words(1, 3))
+        name = self._random.choice(["{}", "<a href='/'>{}</a>"]).format(self._words(1, 3))
+        name = self._random.choice(["<h1>{}</h1>", "<div>{}</div>"]).format(name)
         return self._box("header", name + self._some(0.4, self._text, self._menu, self._form))
 
     def _footer(self) -> str:
-        return self._box("footer", self._some(0.4, self._menu, self._text) + self._text())
+        closing = self._text(self._wording(0.6, "©"))
+        return self._box("footer", self._some(0.4, self._menu, self._text) + closing)
 
-    def _sidebar(self) -> str:
+    def _note(self, part: str) -> str:
+        return self._box(part, self._text(self._wording(0.3, "Sponsored")), hinted=True)
+
+    def _teasers(self) -> str:
         def teaser() -> str:
-            title = f"<h3><a href='/'>{self._words(3, 9)}</a></h3>"
-            return self._box("teaser", f"{title}<p>{self._words(8, 40)}</p>")
+            title = f"<h3><a href='/'>{self._words(1, 9)}</a></h3>"
+            return self._box("teaser", f"{title}<p>{self._words(8, 60)}</p>")
+
+        return self._box("related", self._repeat(2, 4, teaser))
 
+    def _sidebar(self) -> str:
         def widget() -> str:
-            kinds = [lambda: self._repeat(2, 4, teaser), self._related, self._advert, self._form]
+            kinds = [self._teasers, self._related, self._advert, self._form]
             return self._random.choice([*kinds, lambda: self._heading() + self._text()])()
 
         return self._box("sidebar", self._repeat(1, 3, widget))
@@ -147,31 +177,34 @@ class _Composer:
         return self._box("related", self._some(0.6, self._heading) + self._links(9))
 
     def _advert(self) -> str:
-        link = f"<a href='/'>{self._words(1, 6)}</a>"
-        return self._box("advert", self._text() + (link if self._chance(0.5) else ""))
+        link = f"<a href='/'>{self._words(1, 6)}</a>" if self._chance(0.5) else ""
+        return self._box("advert", self._text(self._wording(0.3, "Sponsored")) + link)
 
     def _notice(self) -> str:
         button = self._random.choice(["<button>ok</button>", "<a href='/'>ok</a>", ""])
-        return self._box("notice", self._text() + button)
+        return self._box("notice", self._text(self._wording(0.6, "Cookies")) + button)
 
     def _form(self) -> str:
         field = f"<label>{self._words(1, 4)}</label><input><button>ok</button>"
         return self._box("form", self._some(0.5, self._heading, self._text) + field)
 
     def _comments(self) -> str:
-        author = self._random.choice(["<div>{}</div>", "<b>{}</b>", "<a href='/'>{}</a>", ""])
+        tag = self._random.choice(["div", "b", "a", "footer", ""])
+        author = f"<{tag} href='/'>{{}}</{tag}>" if tag else ""
         reply = self._random.choice(["<a href='/'>reply</a>", ""])
-        longest, form = self._random.choice([20, 60, 150]), self._random.randrange(4)
+        longest, form = self._random.choice([20, 60, 150]), self._random.randrange(5)
 
         def comment() -> str:
             said = self._repeat(1, 2, lambda: f"<p>{self._words(2, longest)}</p>")
             said = self._box("body", said) if form == 1 else said
             whole = author.format(self._words(1, 4)) + said + reply
-            return self._box("comment", whole) if form else f"<li>{whole}</li>"
+            return {0: f"<li>{whole}</li>", 2: whole}.get(form) or self._box("comment", whole)
 
         thread = self._repeat(1, 7, comment)
-        thread = self._some(0.7, self._heading) + (thread if form else f"<ol>{thread}</ol>")
-        hinted = not (author or reply)
+        wording = self._wording(0.6, "Comments")
+        heading = f"<h2>{wording}</h2>" if wording else self._some(0.5, self._heading)
+        thread = heading + (thread if form else f"<ol>{thread}</ol>")
+        hinted = not (author or reply or wording)
         return self._box("comments", thread + self._some(0.3, self._form), hinted)
 
     def _links(self, most_words: int) -> str:
@@ -184,10 +217,14 @@ class _Composer:
     def _heading(self) -> str:
         return f"<h3>{self._words(1, 4)}</h3>"
 
-    def _text(self) -> str:
-        words = self._words(1, self._random.choice([8, 20, 70]))
+    def _text(self, opening: str = "") -> str:
+        words = f"{opening} {self._words(1, self._random.choice([8, 20, 70]))}"
         return self._random.choice(["{} ", "<p>{}</p>", "<div>{}</div>"]).format(words)
 
+    def _wording(self, chance: float, word: str) -> str:
+        """Telling words are not always there, or are in a language that the model does not know."""
+        return word if self._chance(chance) else ""
+
     def _box(self, part: str, inner: str, hinted: bool = False) -> str:
         """`hinted` is for parts that nobody could tell from the article without a tag or name."""
         tag, names = _PARTS[part]

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,8 @@ from carebeacon.llm.web.node_features import node_features, subtree_sums
 
 BLOCK_SEPARATOR = "\n\n"
 
-_LAYOUT_PAGES = 1500
+_LAYOUT_PAGES = 3000
+_PAGES_AT_ONCE = 200
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> DataFrame:
@@ -26,8 +28,8 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> Da
     joined by a blank line. Without a model, `layout_model` is used.
 
     Every row gives one row, whatever its other columns hold; those with an added name are replaced.
-    A null or empty page, or one without an article, has the empty text. Broken markup is read as far
-    as it makes sense, and pages of any length or depth are read whole.
+    A null or empty page, or one without an article, has the empty text. Broken markup is read as
+    far as it makes sense, and pages of any length or depth are read whole.
     """
     trees = model or layout_model()
 
@@ -45,7 +47,7 @@ def layout_model() -> BoostedTrees:
 
 
 def fit_extractor(labelled: DataFrame, max_pages: int = 2000) -> BoostedTrees:
-    """Learn from the built-in layouts and at most `max_pages` rows of `html` and its main `text`."""
+    """Learn from the built-in layouts and at most `max_pages` rows of `html` and main `text`."""
     rows = labelled.select(text_or_empty("html"), text_or_empty("text")).toDF("html", "text")
     picked = rows.orderBy(F.xxhash64("html", "text")).limit(max_pages).collect()
     return _fit([*labelled_pages(_LAYOUT_PAGES), *picked])
@@ -66,7 +68,7 @@ def consistent_choice(forest: Forest, logits: np.ndarray) -> np.ndarray:
     """The likeliest set of nodes to keep, given each node's log-odds of holding main text.
 
     Nothing is kept inside a dropped element, and no element is kept without something inside it.
-    One pass from the leaves finds what keeping each subtree is worth, and one from the roots decides.
+    A pass from the leaves finds what keeping each subtree is worth; one from the roots decides.
     """
     parents, worth = forest.parent.tolist(), logits.tolist()
     is_text = (forest.chars > 0).tolist()
@@ -87,9 +89,14 @@ def consistent_choice(forest: Forest, logits: np.ndarray) -> np.ndarray:
 
 
 def _fit(examples: Sequence[tuple[str, str]]) -> BoostedTrees:
+    features, labels = zip(*map(_labelled_nodes, batched(examples, _PAGES_AT_ONCE)))
+    return fit_boosted_trees(np.hstack(features), np.hstack(labels))
+
+
+def _labelled_nodes(examples: Sequence[tuple[str, str]]) -> tuple[np.ndarray, np.ndarray]:
+    """The features of every node, and whether it holds a block of its page's main text."""
     forest = parse_pages(html for html, _ in examples)
     roots = np.unique(forest.root).tolist()
     wanted = {root: set(text.split(BLOCK_SEPARATOR)) for root, (_, text) in zip(roots, examples)}
     is_main = [text in wanted[root] for text, root in zip(forest.texts, forest.root.tolist())]
-    labels = subtree_sums(forest, np.array(is_main) & (forest.chars > 0)) > 0
-    return fit_boosted_trees(node_features(forest), labels)
+    return node_features(forest), subtree_sums(forest, np.array(is_main) & (forest.chars > 0)) > 0

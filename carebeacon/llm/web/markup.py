@@ -43,7 +43,7 @@ _BLOCK_TAGS = {
 }
 BLOCK_MARKS = {tag: int(mark) for mark, tags in _BLOCK_TAGS.items() for tag in tags.split()}
 
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 CONTROL_TAGS = frozenset("input button select label".split())
 # Elements whose content is never read as text.
 SILENT_TAGS = frozenset("button select datalist svg template object video audio canvas".split())

@@ -1,5 +1,7 @@
 """What the extractor knows about a node: its subtree, names, depth, siblings and place."""
 
+import re
+
 import numpy as np
 
 from carebeacon.llm.web.dom import Forest
@@ -9,6 +11,11 @@ _KINDS = (Mark.PARAGRAPH, Mark.HEADLINE, Mark.HEADING, Mark.LIST, Mark.TABLE, Ma
 _INHERITED = tuple(mark for mark in Mark if mark not in (Mark.PARAGRAPH, Mark.HIDDEN))
 _CONTENT = Mark.ARTICLE_TAG | Mark.MAIN_TAG | Mark.CONTENT_NAME
 
+# How a heading above reader comments or recommendations is worded, and how a notice begins.
+_APPENDIX_HEADING = re.compile(r"comm?ent|kommentar|repl(y|ies)|responses|discussion|related")
+_NOTICE = re.compile(r"©|copyright|rights reserved|cookies|advertis|sponsored|subscribe|newsletter")
+_HEADING_CHARS, _NOTICE_CHARS = 40, 100
+
 
 def subtree_sums(forest: Forest, values: np.ndarray) -> np.ndarray:
     """For each node, the sum of the values of itself and all below it."""
@@ -18,11 +25,13 @@ def subtree_sums(forest: Forest, values: np.ndarray) -> np.ndarray:
 
 def node_features(forest: Forest) -> np.ndarray:
     """One row per feature and one column per node. A node's features depend on its page alone."""
-    parent, root = forest.parent, forest.root
+    parent, root, numbers = forest.parent, forest.root, np.arange(len(forest.parent))
     is_text = forest.chars > 0
-    element = np.where(is_text, parent, np.arange(len(parent)))
     chars = subtree_sums(forest, forest.chars)
     blocks = subtree_sums(forest, is_text)
+    element = np.where(is_text, parent, numbers)
+    # Wrappers around a single child say nothing, so siblings are those of the outermost one.
+    unit = _nearest(forest, blocks != blocks[parent])
     controls = subtree_sums(forest, forest.controls)
     link_density = _ratio(subtree_sums(forest, forest.link_chars), chars)
     page_share = _ratio(chars, chars[root])
@@ -36,24 +45,30 @@ def node_features(forest: Forest) -> np.ndarray:
     wraps_page = subtree_sums(forest, in_headline + _has(forest.marks, Mark.MAIN_TAG)) > 0
     set_apart = (suspect != root) & ~wraps_page[suspect]
 
-    # Two landmarks: the element that most directly holds the most prose, and the longest headline.
+    # Three landmarks: the element that most directly holds the most prose, the longest headline,
+    # and the smallest element around both.
     weight = prose * np.where(set_apart, 0.02, 1.0) * np.where(content != root, 4.0, 1.0)
-    holder = np.where(_has(forest.marks[element], Mark.PARAGRAPH), parent[element], element)
+    holder = parent[unit]
     held = sum(
         np.bincount(nodes, weight * share, len(parent))
-        for nodes, share in ((holder, 1.0), (parent[holder], 0.4))
+        for nodes, share in ((holder, 1.0), (parent[unit[holder]], 0.4))
     )
     core = _best_of_page(forest, held)
-    headline = _best_of_page(forest, in_headline * np.where(content != root, 10.0, 1.0))
-
-    family = [element, parent[element], parent[parent[element]]]
+    heading = in_headline + 0.3 * prose * _has(forest.inherited, Mark.HEADING)
+    outside = (suspect != root) & ~_contains(forest, suspect, core) & (content == root)
+    in_place = np.where(outside, 0.01, 1.0) * (numbers < forest.end[core] * (core >= 0))
+    headline = _best_of_page(forest, heading * in_place * np.where(content != root, 10.0, 1.0))
+    around_headline = _nearest(forest, _contains(forest, numbers, headline))
+    region = np.where(np.minimum(core, headline) >= 0, around_headline[core], core)
+
+    family = [unit, holder, parent[unit[holder]]]
     features = [
         is_text,
         forest.depth,
         chars,
         blocks,
         _ratio(chars, blocks),
-        _ratio(chars, forest.end - np.arange(len(parent))),
+        _ratio(chars, forest.end - numbers),
         link_density,
         _ratio(subtree_sums(forest, forest.chrome_chars), chars),
         _ratio(subtree_sums(forest, forest.punctuation), chars),
@@ -63,21 +78,43 @@ def node_features(forest: Forest) -> np.ndarray:
         *(_has(forest.inherited, mark) for mark in _INHERITED),
         *(values[nodes] for values in (link_density, controls, blocks) for nodes in family),
         *(_ratio(chars, blocks)[nodes] for nodes in family[1:]),
-        *(values[element] for values in _sibling_statistics(forest, chars, link_density)),
+        *(values[unit] for values in _sibling_statistics(forest, chars, link_density)),
         set_apart,
         np.sign(content - suspect),
         np.where(suspect != root, page_share[suspect], 2),
         np.where(suspect != root, _contains(forest, suspect, core), 2),
         np.where(article != root, _contains(forest, article, core) + 1, 0),
         np.where(article != root, _contains(forest, article, headline) + 1, 0),
-        subtree_sums(forest, _has(forest.marks, Mark.ARTICLE_TAG))[root],
-        subtree_sums(forest, _has(forest.marks, _CONTENT))[root] > 0,
+        *(subtree_sums(forest, _has(forest.marks, mark))[root] for mark in _CONTENT),
+        *_wording(forest, blocks, holder),
         *_relation(forest, core),
         *_relation(forest, headline),
+        *_relation(forest, region),
+        _ratio(chars[region], chars[root]) * (region >= 0),
     ]
     return np.array(features, np.float32)
 
 
+def _wording(forest: Forest, blocks: np.ndarray, holder: np.ndarray) -> list:
+    """Whether a node lies after an appendix heading or in its section, and its share of notices."""
+    starts = [text[:_NOTICE_CHARS].lower() for text in forest.texts]
+    is_notice = np.array([bool(start and _NOTICE.search(start)) for start in starts], bool)
+    is_heading = np.zeros(len(starts), bool)
+    short = np.flatnonzero((forest.chars <= _HEADING_CHARS) & (forest.link_chars < forest.chars))
+    is_heading[short] = [bool(_APPENDIX_HEADING.search(starts[node])) for node in short.tolist()]
+    nodes = np.arange(len(starts))
+    next_text = np.minimum.accumulate(np.where(forest.chars > 0, nodes, len(nodes) - 1)[::-1])[::-1]
+    opens_appendix = is_heading[next_text] & (blocks > 0)
+    headings_so_far = np.cumsum(is_heading)
+    notices = _ratio(subtree_sums(forest, is_notice), blocks)
+    return [
+        _nearest(forest, opens_appendix) != forest.root,
+        headings_so_far > headings_so_far[forest.root],
+        notices,
+        notices[holder],
+    ]
+
+
 def _sibling_statistics(forest: Forest, chars: np.ndarray, link_density: np.ndarray) -> list:
     nodes, parent = np.arange(len(chars)), forest.parent
     following = np.where(forest.end < forest.end[parent], forest.end, nodes)

@@ -39,11 +39,15 @@ PAGES = {
         <aside><p>{ASIDE}</p></aside><footer><p>{ASIDE}</p></footer>""",
     "named": f"""<div id=cookieBar>{ASIDE}<button>OK</button></div><div class="page has-sidebar">
         <div class=topMenu>{LINKS}</div><div class=post-body>{BODY}</div>
-        <div class=sidebar><p>{ASIDE}</p></div><div class=comment-list><p>{COMMENT}<p>{COMMENT}</div>
-        </div><div class=site-footer>{ASIDE}</div>""",
+        <div class=sidebar><p>{ASIDE}</p></div><div class=comment-list><p>{COMMENT}<p>{COMMENT}
+        </div></div><div class=site-footer>{ASIDE}</div>""",
     "no hints": f"""<div class=x1>{LINKS}</div><div class=x2><div class=x3>{BODY}</div>
         <div class=x4><h3>More</h3>{LINKS}</div></div><div class=x5><h3>2 replies</h3>
-        {f"<div><div><a href=/u>kim</a></div><p>{COMMENT}</p></div>" * 2}</div><div>© Daily</div>""",
+        {f"<div><div><a href=/u>kim</a></div><p>{COMMENT}</p></div>" * 2}</div><div>© Daily""",
+    "comments under a heading": f"""<main><article>{BODY}</article>
+        <section><h2>Comments</h2><p>{COMMENT}<p>{COMMENT}</section></main>""",
+    "wrapped paragraphs": f"""<div>{LINKS}</div><div>
+        {BODY.replace("<p>", "<div><div><p>").replace("</p>", "</div></div>")}</div><p>© Daily""",
     "table layout": f"""<table><tr><td>{LINKS}<td>{BODY}<tr><td colspan=2>© Daily |
         <a href=/c>Contact</a></table>""",
     "clutter inside": f"""<article><header><h1>{TITLE}</h1></header><p>{FIRST}</p>
