@@ -6,10 +6,10 @@ the corpus, the prefix that must match is the single rarest one. Documents are j
 window is placed by the shingle's position in it, places that leave the document are dropped, and
 the words at the remaining ones are compared exactly. Texts are never shuffled.
 
-A null text has no words. Every row is judged by its own text, whether its `doc_id` is null, repeated
-or unique, and other columns play no part. Items without words match nothing. An item with a null id
-marks words but is not listed, and items that share an id count as one. An empty benchmark leaves
-every document clean, and no documents give no rows.
+A null text has no words. Every row is judged by its own text, whether its `doc_id` is null,
+repeated or unique, and other columns play no part. Texts of any length are searched whole. Items
+without words match nothing. An item with a null id marks words but is not listed, and items that
+share an id count as one. An empty benchmark leaves every document clean; no documents give no rows.
 """
 
 import string
@@ -34,7 +34,7 @@ def contamination_report(
     docs: DataFrame,
     benchmark: DataFrame,
     window_words: int = 10,
-    block_shingles: int = 4 * MAX_BROADCAST_KEYS,
+    block_shingles: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
     """Per row: `doc_id`, `n_words`, `n_hit` words inside some window, and their sorted `item_ids`.
 
@@ -43,7 +43,7 @@ def contamination_report(
     """
     rows, matches, items = _find_windows(docs, benchmark, window_words, block_shingles)
     hit_words = (
-        matches.select("key", F.explode(F.expr("sequence(start, start + length - 1)")).alias("word"))
+        matches.selectExpr("key", "explode(sequence(start, start + length - 1)) AS word")
         .groupBy("key")
         .agg(F.count_distinct("word").alias("n_hit"))
     )
@@ -64,7 +64,7 @@ def drop_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
     window_words: int = 10,
-    block_shingles: int = 4 * MAX_BROADCAST_KEYS,
+    block_shingles: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
     """The rows that contain no window of the benchmark, with all their columns unchanged."""
     _, matches, _ = _find_windows(docs, benchmark, window_words, block_shingles)
@@ -163,8 +163,8 @@ def _document_shingles(docs: DataFrame, widths: list[int]) -> DataFrame:
 
 
 def _shingle_at(position: str) -> Column:
-    steps = range(_SHINGLE_WORDS)
-    return F.xxhash64(*(F.expr(f"if({i} < width, get(words, {position} + {i}), '')") for i in steps))
+    words = (f"if({i} < width, get(words, {position} + {i}), '')" for i in range(_SHINGLE_WORDS))
+    return F.xxhash64(*map(F.expr, words))
 
 
 def _broadcast_blocks(rows: DataFrame, block_shingles: int) -> list[DataFrame]:

@@ -42,7 +42,7 @@ def test_against_every_position(spark, size, block_shingles):
     items += [(24, items[1][1]), (24, "one")]
     texts = list(ODD_TEXTS)
     for _ in range(80):
-        passage = source.choice(items[:15])[1].split()[source.randint(0, 3) :][: source.randint(8, 14)]
+        passage = source.choice(items[:15])[1].split()[source.randint(0, 3) : source.randint(9, 16)]
         before, after = (prose(source, source.choice([0, 1, 30]), 4) for _ in range(2))
         texts.append(f"{before} {source.choice([' ', ', ', '_']).join(passage).upper()}.{after}")
     rows = [*enumerate(texts), (None, texts[20]), (20, texts[20]), (20, texts[21])]
