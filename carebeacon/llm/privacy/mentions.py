@@ -94,9 +94,8 @@ def find_mentions(texts: DataFrame) -> DataFrame:
         )
         for kind, shape in shapes
     ]
-    valid = F.coalesce(
-        *(F.when(F.col("kind").eqNullSafe(k), shape.is_valid(F.col("value"))) for k, shape in shapes)
-    )
+    found, value = F.col("kind"), F.col("value")
+    valid = F.coalesce(*(F.when(found.eqNullSafe(k), shape.is_valid(value)) for k, shape in shapes))
     # Zipped first, so that no row of a match carries all gaps of its text.
     in_context = "arrays_zip(matches, gaps, slice(gaps, 2, size(gaps)))"
     before, after = F.col("piece.gaps"), F.col("piece.2")

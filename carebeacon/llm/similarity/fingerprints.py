@@ -3,9 +3,9 @@
 One pass over a text gives the hashes of all its prefixes. From them any two spans are compared in
 constant time, and the longest common extension of two places is found by binary search.
 
-A fingerprint is a short excerpt of those hashes, `length:whole:beginnings:endings`, taken at lengths
-that grow by a quarter. It can be stored, and compared later without the texts. The hashes guard
-against chance, not against someone who forges collisions.
+A fingerprint is a short excerpt of those hashes, `length:whole:beginnings:endings`, taken at
+lengths that grow by a quarter. It can be stored, and compared later without the texts. The hashes
+guard against chance, not against someone who forges collisions.
 """
 
 import base64

@@ -180,13 +180,11 @@ def _unsettled_blocks(members: DataFrame, groups: DataFrame) -> DataFrame:
         .groupBy("block")
         .agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
     )
-    sides = """inline(array(
-        named_struct('side', 0, 'is_stored', stored AND group <> largest, 'is_probe', true),
-        named_struct('side', 1, 'is_stored', stored AND group = largest, 'is_probe', group <> largest)
-    ))"""
+    sides = """stack(2, 0, stored AND group <> largest, true,
+                        1, stored AND group = largest, group <> largest)"""
     return materialize(
         join_many_to_one(labelled, largest, "block")
-        .selectExpr("block", "set_id", "n_shingles", sides)
+        .selectExpr("block", "set_id", "n_shingles", f"{sides} AS (side, is_stored, is_probe)")
         .where("is_stored OR is_probe")
         .select(F.xxhash64("block", "side"), "set_id", "n_shingles", "is_stored", "is_probe")
         .toDF("block", "set_id", "n_shingles", "stored", "probes")

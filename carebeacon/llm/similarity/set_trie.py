@@ -46,7 +46,7 @@ def similar_sets(
 
 
 def _in_common_order(sets: Sequence[np.ndarray]) -> tuple[list[np.ndarray], int]:
-    """Each set as ascending ranks. A shingle that one set has alone is in no overlap and gets none."""
+    """Each set as ascending ranks. A shingle of one set alone is in no overlap and gets none."""
     _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     rank_of = np.empty(len(counts), np.int64)
     rank_of[np.argsort(-counts, kind="stable")] = np.arange(len(counts))

@@ -38,9 +38,9 @@ def format_conversations(
     A conversation is one row, marked `whole`. One of more than `max_turns` turns is spread over
     tasks and comes as several rows, which hold all its turns in the order of their `part`.
 
-    A null text or role is empty, and texts of any length are kept whole. Null turns come last, equal
-    turns are ordered by role and text, and repeated rows are all kept. Rows with a null `conv_id`
-    are one conversation. Other columns are ignored, and an empty table gives no rows.
+    A null text or role is empty, and texts of any length are kept whole. Null turns come last,
+    equal turns are ordered by role and text, and repeated rows are all kept. Rows with a null
+    `conv_id` are one conversation. Other columns are ignored, and an empty table gives no rows.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     learned = frozenset(learned_roles)
@@ -156,7 +156,7 @@ def _sections(turns: DataFrame, max_turns: int) -> tuple[DataFrame, DataFrame]:
     section = F.floor((place - F.col("first")) / F.col("extent") * F.col("sections"))
     return (
         rows.join(long, same, "left_anti").withColumn("section", F.lit(0)),
-        rows.join(long, same).select(*rows.columns, F.coalesce(section, "sections").alias("section")),
+        rows.join(long, same).withColumn("section", F.coalesce(section, "sections")),
     )
 
 

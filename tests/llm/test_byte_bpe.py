@@ -21,8 +21,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, in_order, sha256, tuples, wit
 
 
 def pair_of(ranks: dict[bytes, int]) -> tuple[ByteCodec, tiktoken.Encoding]:
-    library = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return ByteCodec(ranks), library
+    settings = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    return ByteCodec(ranks), tiktoken.Encoding("test", **settings)
 
 
 def read_ranks(name: str) -> dict[bytes, int]:

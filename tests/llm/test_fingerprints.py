@@ -24,7 +24,8 @@ def test_extensions_from_any_two_places(left, right, data):
     i, j = data.draw(st.integers(0, len(left))), data.draw(st.integers(0, len(right)))
     a, b = PrefixHashes(left), PrefixHashes(right)
     assert a.common_extension(i, b, j) == len(commonprefix([left[i:], right[j:]]))
-    assert a.common_extension_before(i, b, j) == len(commonprefix([left[:i][::-1], right[:j][::-1]]))
+    backwards = [left[:i][::-1], right[:j][::-1]]
+    assert a.common_extension_before(i, b, j) == len(commonprefix(backwards))
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -46,7 +47,8 @@ def test_a_span_outside_a_text_is_refused():
 
 def test_odd_rows(spark):
     long = prose(random.Random(0), 500_000)
-    pairs = [*((text, text or "") for text in ODD_TEXTS), (long, long[:-1] + "!"), *[("a", None)] * 2]
+    pairs = [(text, text or "") for text in ODD_TEXTS]
+    pairs += [(long, long[:-1] + "!"), ("a", None), ("a", None)]
     docs = with_clutter(table(spark, "text string, old string", pairs), "fingerprint", "near_old")
     compared = fingerprint_documents(docs, "old")
     rows = with_likeness(compared, "fingerprint", "old_fingerprint").collect()

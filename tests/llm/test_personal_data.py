@@ -49,7 +49,8 @@ def learned(result) -> set[tuple[str, str]]:
 def test_spans_by_form_against_plain_patterns(spark):
     pieces = [
         *"a@b.c x.y_z @ . - + _ ( ) 1 25 256 007 😀 é".split(),
-        *["4111 1111 1111 1111", "4111111111111112", "10.0.0.1", "+1 (555) 010-0199", " ", " ", "\n"],
+        *["4111 1111 1111 1111", "4111111111111112", "10.0.0.1", "+1 (555) 010-0199"],
+        *"  \n",
     ]
     source = random.Random(0)
     texts = ["".join(source.choices(pieces, k=source.randint(1, 12))) for _ in range(1500)]

@@ -23,7 +23,8 @@ PLANTED = {
 
 
 def as_documents(spark, rows):
-    return table(spark, DOCUMENTS, [(key, text, None, text and len(text) or None) for key, text in rows])
+    sized = [(key, text, None, None if text is None else len(text)) for key, text in rows]
+    return table(spark, DOCUMENTS, sized)
 
 
 @pytest.fixture(scope="module")

@@ -24,7 +24,8 @@ def examples():
 
 
 def test_features_by_hand():
-    features = dict(zip(FEATURE_NAMES, text_features(pa.array(["", "Go go GO go!\nend 12\nend 12"]))))
+    texts = pa.array(["", "Go go GO go!\nend 12\nend 12"])
+    features = dict(zip(FEATURE_NAMES, text_features(texts)))
     assert all(values[0] == 0 for values in features.values())
     assert features["words"][1] == 8
     assert features["upper_share"][1] == 3 / 26
@@ -52,7 +53,8 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     labels = read_corpus_table(spark, sample_dir, "labels")
     rows = quality_scores(spark, sample_dir).where("held_out").join(labels, "doc_id").collect()
     for quality, least in [(0, 0.85), (1, 0.98)]:
-        assert np.mean([row.predicted == quality for row in rows if row.quality == quality]) >= least
+        right = [row.predicted == quality for row in rows if row.quality == quality]
+        assert np.mean(right) >= least
 
 
 def test_unusable_labels_and_repeated_rows_change_nothing(spark, examples):
@@ -75,7 +77,8 @@ def test_odd_rows_are_scored_by_their_text_alone(spark, examples):
     scores = {row.text: row.score for row in scored}
     assert len(scored) == 12 and all(row.score == scores[row.text] for row in scored)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
-    assert scores[None] == scores[""] and scores[texts[1]] < 0.5 < min(scores[texts[0]], scores[long])
+    assert scores[None] == scores[""]
+    assert scores[texts[1]] < 0.5 < min(scores[texts[0]], scores[long])
     kept = drop_low_quality(docs, model).collect()
     assert len(kept) == sum(row.predicted for row in scored) and kept[0].score == "clutter"
 

@@ -92,7 +92,8 @@ def test_odd_rows_come_back(spark, tmp_path):
             written += gzip.decompress(package.read("archive/data.warc.gz"))
     fields = [line.split(b": ", 1) for line in written.split(b"\r\n") if line.startswith(b"WARC-")]
     named = {value for name, value in fields if name == b"WARC-Refers-To"}
-    assert len(named) == 3 and named <= {value for name, value in fields if name == b"WARC-Record-ID"}
+    assert len(named) == 3
+    assert named <= {value for name, value in fields if name == b"WARC-Record-ID"}
 
 
 def test_small_payloads_can_be_exempt_from_revisits(spark, tmp_path):
