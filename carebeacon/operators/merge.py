@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from carebeacon.operators.joins import join_many_to_one, measured, narrowed
 from carebeacon.schemas import EVENT_CONTENT, EVENT_KEY, IDENTIFIER_KEY, PROVENANCE
+from carebeacon.sources.scratch import materialize
 from carebeacon.sources.tables import Registry
 
 HAS_PROVENANCE = "banco_origem_identificacao IS NOT NULL AND id_registro_identificacao IS NOT NULL"
@@ -112,13 +113,7 @@ def identifier_conflicts(staged: DataFrame, identifiers: DataFrame) -> DataFrame
 
     The owner is the stored one or else the first claimant, so clashes within a file count too.
     """
-    stored = identifiers.groupBy(*IDENTIFIER_KEY).agg(F.expr("min(individuo_id) AS stored_owner"))
-    contested = (
-        _first_claims(staged)
-        .join(stored, list(IDENTIFIER_KEY), "left")
-        .where("has_rivals OR stored_owner <> individuo_id")
-        .selectExpr(*IDENTIFIER_KEY, "coalesce(stored_owner, individuo_id) AS id_pessoa_existente")
-    )
+    contested = _contested(staged, identifiers)
     claims = staged.selectExpr("file_seq", *IDENTIFIER_KEY, "id_pessoa AS id_pessoa_novo")
     return (
         join_many_to_one(claims, measured(contested), IDENTIFIER_KEY)
@@ -128,6 +123,16 @@ def identifier_conflicts(staged: DataFrame, identifiers: DataFrame) -> DataFrame
     )
 
 
+def contested_part(staged: DataFrame, identifiers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The few staged rows and stored identifiers that can conflict, whichever files are loaded."""
+    contested = materialize(_contested(staged, identifiers).select(*IDENTIFIER_KEY))
+    claims = staged.select("file_seq", "id_pessoa", *IDENTIFIER_KEY)
+    return (
+        materialize(join_many_to_one(claims, contested, IDENTIFIER_KEY, "left_semi")),
+        materialize(identifiers.join(contested, list(IDENTIFIER_KEY), "left_semi")),
+    )
+
+
 def conflict_sample(conflicts: DataFrame, per_file: int = 5) -> DataFrame:
     """The first few conflicts of each file, as examples for whoever has to repair it."""
     in_file = Window.partitionBy("file_seq").orderBy(*IDENTIFIER_KEY, "id_pessoa_novo")
@@ -163,6 +168,16 @@ def blocked_corrections(staged: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def _contested(staged: DataFrame, identifiers: DataFrame) -> DataFrame:
+    stored = identifiers.groupBy(*IDENTIFIER_KEY).agg(F.expr("min(individuo_id) AS stored_owner"))
+    return (
+        _first_claims(staged)
+        .join(stored, list(IDENTIFIER_KEY), "left")
+        .where("has_rivals OR stored_owner <> individuo_id")
+        .selectExpr(*IDENTIFIER_KEY, "coalesce(stored_owner, individuo_id) AS id_pessoa_existente")
+    )
+
+
 def _first_claims(staged: DataFrame) -> DataFrame:
     return (
         staged.groupBy(*IDENTIFIER_KEY)
