@@ -14,7 +14,7 @@ from carebeacon.vocabulary import METHODS, NO_METHOD, NOTIFICATION, SEMANTIC, VI
 
 
 class AlertIndex(NamedTuple):
-    """All that lookups are answered from: `searchable_identifiers`, and each person's best event."""
+    """What lookups are answered from: `searchable_identifiers`, and each person's best event."""
 
     owners: DataFrame
     alerts: DataFrame

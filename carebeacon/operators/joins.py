@@ -102,9 +102,8 @@ def with_neighbours(rows: DataFrame, block: str, order: Sequence[str], value: st
     The sorted rows are cut into even ranges. One window runs inside each range and another over the
     ranges' first and last values, so that neither has to hold all rows of a large block.
     """
-    ranged = materialize(
-        measured(rows).repartitionByRange(block, *order).withColumn("_range", F.spark_partition_id())
-    )
+    in_order = measured(rows).repartitionByRange(block, *order)
+    ranged = materialize(in_order.withColumn("_range", F.spark_partition_id()))
     placed = F.when(F.isnotnull(value), F.struct(*order, F.col(value).alias("_value")))
     ends = ranged.groupBy(block, "_range").agg(
         F.max(placed)["_value"].alias("_before"), F.min(placed)["_value"].alias("_after")

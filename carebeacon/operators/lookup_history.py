@@ -73,8 +73,9 @@ def answers_as_of_request(
 
 def changed_answers(lookups: DataFrame, old_index: AlertIndex, new_index: AlertIndex) -> DataFrame:
     """The `request_id` of each lookup whose response differs between two alert indexes."""
+    response = F.struct("outcome", *ANSWER)
     old, new = (
-        answer_lookups(lookups, index).select("request_id", F.struct("outcome", *ANSWER).alias(side))
+        answer_lookups(lookups, index).select("request_id", response.alias(side))
         for side, index in (("old", old_index), ("new", new_index))
     )
     return old.join(new, "request_id").where("old <> new").select("request_id")

@@ -129,5 +129,5 @@ def identifier_scans(
 
 
 def within(start: str, end: str, span: timedelta) -> Column:
-    """Whether `end` is at most `span` after `start`, in elapsed time: clock changes play no part."""
+    """Whether `end` is at most `span` after `start`. Daylight saving plays no part."""
     return F.expr(f"unix_micros({end}) - unix_micros({start}) <= {span // timedelta.resolution}")

@@ -26,7 +26,8 @@ def follow_up_times(
         .select("id_pessoa", "first.answer", day_of("first.request_ts").alias("start"))
         .join(cohort_people(linkage, rules), "id_pessoa")
     )
-    notifications = detection_days(linkage, rules).where(F.col("notified") & (F.col("day") <= last_day))
+    in_time = F.col("notified") & (F.col("day") <= last_day)
+    notifications = detection_days(linkage, rules).where(in_time)
     return (
         followed.join(notifications, "id_pessoa", "left")
         .groupBy("id_pessoa", "answer", "start")
@@ -46,7 +47,10 @@ def notified_share(times: DataFrame) -> DataFrame:
     from_here = Window.partitionBy("answer").orderBy(F.desc("days"))
     return (
         times.groupBy("answer", "days")
-        .agg(F.expr("count_if(is_notified) AS notified"), F.expr("count_if(NOT is_notified) AS censored"))
+        .agg(
+            F.expr("count_if(is_notified) AS notified"),
+            F.expr("count_if(NOT is_notified) AS censored"),
+        )
         .withColumn("at_risk", F.sum(F.expr("notified + censored")).over(from_here))
         .select("answer", "days", "at_risk", "notified", "censored")
         .withColumn("notified_share", 1 - F.product(F.expr("1 - notified / at_risk")).over(curve))

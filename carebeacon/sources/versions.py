@@ -307,7 +307,8 @@ def unused_parts(spark: SparkSession, folder: str, keep: int = 1) -> list[str]:
     ]
     written = []
     for path in tables:
-        written += [f"{path}/{name}" for name in files.matches(spark, path, f"{_LABEL}=*")] or [path]
+        partitions = files.matches(spark, path, f"{_LABEL}=*")
+        written += [f"{path}/{name}" for name in partitions] or [path]
     plain = [current.locate(f"{name}.parquet") for name in current.tables if keep <= current.number]
     return [path for path in plain + written if path not in in_use and files.exists(spark, path)]
 

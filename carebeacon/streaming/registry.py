@@ -61,8 +61,8 @@ def track_missed_alerts(
     """Keep the list of lookups that got no alert only because the event was not loaded yet.
 
     A late event can also take a lookup off the list, by showing that it did get an alert, which a
-    stream-stream join cannot express. Both sides are therefore stored in narrow form, lookups by day
-    and events by person. A batch judges its own lookups, and those that its events can bear on.
+    stream-stream join cannot express. Both sides are therefore stored in narrow form, lookups by
+    day and events by person. A batch judges its own lookups, and those that its events bear on.
     """
     lookups = watch(spark, lookup_inbox, LOOKUPS).selectExpr("struct(*) AS lookup")
     events = alertable_events(watch(spark, event_inbox, EVENTS), VIOLENCE)

@@ -112,9 +112,8 @@ def test_components_equal_brute_force(spark):
 
 def test_neighbours_are_found_across_the_ranges_of_a_large_block(spark):
     marked = {3, 700, 701, 2990, 3500}
-    rows = spark.range(4000).select(
-        F.expr("id DIV 3000 AS block"), "id", F.when(F.col("id").isin(marked), F.col("id")).alias("v")
-    )
+    value = F.when(F.col("id").isin(marked), F.col("id"))
+    rows = spark.range(4000).select(F.expr("id DIV 3000 AS block"), "id", value.alias("v"))
 
     def nearest(number: int) -> tuple:
         own = [mark for mark in marked if mark // 3000 == number // 3000]

@@ -60,7 +60,8 @@ def test_first_alert_delay(run):
         event(2, NOTIFICATION, created_at=at("2026-03-01")),
         event(3, gera_alerta=False),
     ]
-    assert run("first_alert_delay", individuo_evento=events) == [("2026-02", CLASSIFIER, 2, 30.5, 31, 50.0)]
+    rows = run("first_alert_delay", individuo_evento=events)
+    assert rows == [("2026-02", CLASSIFIER, 2, 30.5, 31, 50.0)]
 
 
 def test_a_lookup_sees_what_was_loaded_up_to_its_very_instant(run):
@@ -84,7 +85,8 @@ def test_a_lookup_sees_what_was_loaded_up_to_its_very_instant(run):
 
 def test_load_impact_on_lookups(run):
     asked = [lookup(1, "11"), lookup(2, "22"), lookup(3, "44"), lookup(4, "11", "44"), lookup(5)]
-    delivered = [result(1, "11", file_seq=0, data_identificacao="2026-02-02"), result(4, "44", file_seq=0)]
+    newer = result(1, "11", file_seq=0, data_identificacao="2026-02-02")
+    delivered = [newer, result(4, "44", file_seq=0)]
     tables = {"consulta": asked, "resultado": delivered, "individuo_evento": [event(1)]}
     assert run("load_impact_on_lookups", **tables) == [
         ("invalid", "invalid", 1, 0),
@@ -165,7 +167,8 @@ def test_replayed_requests(run):
 def test_client_clock_drift(run):
     captured = [request(skew, skew=skew) for skew in (150, 150, 151, 300, -301)]
     captured.append(request(9, skew=9999, x_signature="forged"))
-    assert run("client_clock_drift", requisicao=captured) == [(KEY, NOW.date(), 4, 75.0, 301.0, 3, 1)]
+    rows = run("client_clock_drift", requisicao=captured)
+    assert rows == [(KEY, NOW.date(), 4, 75.0, 301.0, 3, 1)]
 
 
 @pytest.mark.parametrize(

@@ -111,8 +111,9 @@ def test_daily_sketches_combine_over_any_period(spark):
 def test_a_late_lookup_is_merged_into_its_day_once(spark, tmp_path):
     columns = ("id AS individuo_id", "true AS relacionado", "timestamp_seconds(id) AS request_ts")
     for batch, people in (("early", (0, 1000)), ("late", (999, 1001)), ("late", (999, 1001))):
-        stored = store_people_sketches(spark.range(*people).selectExpr(*columns), str(tmp_path), batch)
-    [(count, people)] = values(sketches.trailing_people(stored.read(PEOPLE_SKETCHES)), "lookups", "people")
+        responses = spark.range(*people).selectExpr(*columns)
+        stored = store_people_sketches(responses, str(tmp_path), batch).read(PEOPLE_SKETCHES)
+    [(count, people)] = values(sketches.trailing_people(stored), "lookups", "people")
     assert count == 1002 and people == pytest.approx(1001, rel=0.02)
 
 

@@ -131,7 +131,8 @@ def test_no_file_stops_the_load_or_goes_unreported(spark, inbox, registry):
     nested = TEXT_RESULT_SCHEMA.replace("id_pessoa BIGINT", "id_pessoa ARRAY<BIGINT>")
     for number in (1, 2, 3, 4, 5, 6):
         land_result(inbox, number, result(10 + number, str(number)))
-    write_rows(folder / "file_seq=1/z.parquet", dated, [result(21, "", data_identificacao=NOW.date())])
+    today = result(21, "", data_identificacao=NOW.date())
+    write_rows(folder / "file_seq=1/z.parquet", dated, [today])
     write_rows(folder / "file_seq=2/z.parquet", nested, [result([1], "")])
     (folder / "file_seq=3/rows.parquet").write_text("This is not Parquet.")
     (folder / "file_seq=4/rows.parquet").write_text("")

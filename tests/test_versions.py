@@ -57,7 +57,8 @@ def test_upserts_replace_whole_keys_and_stay_few_parts(spark, tmp_path, monkeypa
 
 def test_partitions_are_replaced_or_cleared_one_by_one(spark, tmp_path):
     def write(version, numbers: range, cleared=()):
-        change = ReplacePartitions(spark.range(numbers.start, numbers.stop), F.expr("id % 3"), cleared)
+        rows = spark.range(numbers.start, numbers.stop)
+        change = ReplacePartitions(rows, F.expr("id % 3"), cleared)
         return version.draft().write({"t": change}).publish()
 
     first = write(open_version(spark, str(tmp_path)), range(6))
