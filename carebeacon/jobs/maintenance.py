@@ -68,7 +68,8 @@ def compact_events(spark: SparkSession, registry: str) -> DataFrame:
 def repack_registry(spark: SparkSession, registry: str) -> Version:
     """Rewrite the tables that loads have left in many small parts. No row changes."""
     version = open_version(spark, registry)
-    scattered = [name for name, table in version.tables.items() if len(table.parts) > 1]
+    appended = {name: table for name, table in version.tables.items() if not table.part_bytes}
+    scattered = [name for name, table in appended.items() if len(table.parts) > 1]
     changes = {name: Replace(version.read(name).hint("rebalance")) for name in scattered}
     return version.draft().write(changes).publish() if changes else version
 

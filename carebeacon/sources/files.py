@@ -65,6 +65,8 @@ def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 def list_files(spark: SparkSession, path: str, skip: re.Pattern | None = None) -> list[Entry]:
     """Every file at or under a path, except in the folders below it in which `skip` is found."""
     file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"There is nothing at {path}")
 
     def children(folder) -> list[tuple[Entry, object]]:
         listed = []

@@ -20,6 +20,7 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_HIDDEN_FOLDER = re.compile(r"/[_.][^/]*\Z")
 _HEADER_BYTES = 1 << 16
 _HEADER_END = re.compile(rb'(?:[^"\r\n]++|"[^"]*+")*+(\r\n?|\n)')
 
@@ -29,7 +30,8 @@ def read_roster(spark: SparkSession, path: str) -> DataFrame:
 
     Fields may hold line breaks, so Spark cannot split a file; large rosters should come as several.
     """
-    paths = [entry.path for entry in files.list_files(spark, path) if not entry.is_hidden]
+    found = files.list_files(spark, path, skip=_HIDDEN_FOLDER)
+    paths = [entry.path for entry in found if not entry.is_hidden]
     endings = map_concurrently(spark, lambda file: _row_ending(spark, file), paths)
     scans = (
         _read(spark, [file for file, own in zip(paths, endings) if own == ending], ending)
@@ -46,6 +48,8 @@ def _row_ending(spark: SparkSession, path: str) -> str:
 def _read(spark: SparkSession, paths: list[str], ending: str) -> DataFrame:
     """Given a row ending of two characters, the parser would also rewrite it inside quotes."""
     options = {"multiLine": True, "mode": "FAILFAST", "lineSep": ending[-1], **CSV_DIALECT}
+    if ending == "\r\n":
+        options["comment"] = "\r"  # That is all that is left of a blank line.
     rows = spark.read.csv(list(map(files.escape_glob, paths)), DECLARED[ROSTER], **options)
     if ending != "\r\n":
         return rows

@@ -128,5 +128,6 @@ def test_line_breaks_in_fields_survive_every_kind_of_row_end(spark, tmp_path, qu
         with (tmp_path / f"{number}.csv").open("w", newline="") as file:
             writer = csv.writer(file, lineterminator=ending, quoting=quoting)
             writer.writerows([schemas.ROSTER_COLUMNS, *(["1", *[name] * 18] for name in names)])
+            file.write(ending)
     rows = read_roster(spark, str(tmp_path)).fillna("")
     assert values(rows, "nome", "is_match_exato") == sorted([(name, name) for name in names] * 3)
