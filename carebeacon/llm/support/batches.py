@@ -26,8 +26,8 @@ _shipped: WeakSet[SparkContext] = WeakSet()
 
 
 def text_or_empty(name: str) -> Column:
-    """A column as text, with null read as the empty text."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """A column as text, with null read as the empty text and bytes that are no UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
 def computed(spark: SparkSession, compute: Callable[..., list], schema: str, *texts: str) -> Column:

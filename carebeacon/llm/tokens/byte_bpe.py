@@ -113,7 +113,7 @@ class ByteCodec:
         type_code = self._dtype.char
         for word in words:
             ids = []
-            for piece in self._split(word.decode(errors="replace")):
+            for piece in self._split(word.decode()):
                 ids += self._encode_piece(piece.encode().decode("latin-1"))
             yield array(type_code, ids).tobytes()
 

@@ -167,7 +167,7 @@ class _Encoder:
     def _packed_ids(self, texts: list[bytes]) -> Iterator[bytes]:
         type_code = self._dtype.char
         for part in slices(np.fromiter(map(len, texts), np.int64), _ENCODE_BYTES):
-            decoded = [text.decode(errors="replace") for text in texts[part]]
+            decoded = [text.decode() for text in texts[part]]
             for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
                 yield array(type_code, encoding.ids).tobytes()
 

@@ -61,6 +61,11 @@ def test_odd_rows(spark):
     assert 0.8 < next(row.near_old for row in rows if row.text == long) < 1
 
 
+def test_bytes_that_are_no_text_are_read_as_the_replacement_character(spark):
+    damaged = spark.range(1).selectExpr("string(X'61FF') AS text", "'a\ufffd' AS old")
+    assert tuples(fingerprint_documents(damaged, "old"), "near_old") == [(1.0,)]
+
+
 def test_an_empty_table_and_a_missing_fingerprint(spark):
     assert fingerprint_documents(documents(spark, [])).collect() == []
     stored = table(spark, "a string, b string", [(PrefixHashes("x").fingerprint(), None)])
