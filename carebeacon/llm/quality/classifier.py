@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from carebeacon.llm.quality.additive_model import AdditiveModel, fit_additive_model
 from carebeacon.llm.quality.features import FEATURE_NAMES, text_features
 from carebeacon.llm.support.batches import computed, with_computed
+from carebeacon.sources.scratch import materialize
 
 _SCORE_SCHEMA = "score double, predicted int"
 
@@ -23,15 +24,18 @@ def fit_quality_model(
     other and labels of no document are ignored. Repeated rows count once. Without any usable
     label, the model scores every text 0.5.
     """
-    usable = (
+    usable = materialize(
         labels.where(F.col("quality").cast("int").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg(F.col("quality").cast("int")).alias("label"))
         .where("label IN (0, 1)")
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     )
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    picked = F.broadcast(usable.orderBy(*order).limit(max_examples))
+    rank = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    order = [rank, "doc_id"]
+    # The cut leaves ample rows for the limit, and spares its one task all the other labels.
+    in_reach = usable.where(rank * usable.count() <= 2 * max_examples + 100)
+    picked = F.broadcast(in_reach.orderBy(*order).limit(max_examples))
     examples = (
         with_features(docs.select("doc_id", "text").join(picked, "doc_id"))
         .select("doc_id", "label", *FEATURE_NAMES)
