@@ -36,9 +36,12 @@ def find_personal_data(
 
 
 def mask_personal_data(
-    docs: DataFrame, extra_seeds: DataFrame | None = None, settings: Bootstrap = Bootstrap()
+    docs: DataFrame,
+    extra_seeds: DataFrame | None = None,
+    settings: Bootstrap = Bootstrap(),
+    length_column: str | None = None,
 ) -> DataFrame:
-    """Replace each span in `text` by its kind, as in `<EMAIL>`.
+    """Replace each span in `text` by its kind, as in `<EMAIL>`, and update `length_column`.
 
     Overlapping spans become one, of the kind that starts first. A text without spans is returned as
     it is, also a null one. Such texts are most of a corpus, and are kept out of the join.
@@ -72,8 +75,12 @@ def mask_personal_data(
         return F.concat(F.array_join(pieces, ""), kept(F.col(plan)["end"], F.size(characters)))
 
     # Unlike a string, an array of characters is cut at a position without being read up to there.
-    new_text = F.transform(F.array(F.split("text", "")), masked)[0]
-    return clean.union(joined.withColumn("text", new_text).drop(plan))
+    new_text = F.transform(F.array(F.split(text_or_empty("text"), "")), masked)[0]
+    changed = joined.withColumn("text", new_text).drop(plan)
+    if length_column:
+        length = F.length("text").cast(docs.schema[length_column].dataType)
+        changed = changed.withColumn(length_column, length)
+    return clean.union(changed)
 
 
 def _spans(docs: DataFrame, extra_seeds: DataFrame | None, settings: Bootstrap) -> DataFrame:
