@@ -7,7 +7,6 @@ text even if its id is null or repeated, and an empty table passes through every
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carebeacon.llm.privacy.personal_data import mask_personal_data
 from carebeacon.llm.quality.classifier import drop_low_quality
@@ -35,10 +34,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders. Every row stays, and `n_chars` follows its text."""
-    masked = mask_personal_data(docs)
-    if "n_chars" not in docs.columns:
-        return masked
-    return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    return mask_personal_data(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
