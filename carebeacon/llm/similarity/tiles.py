@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from carebeacon.llm.support.batches import list_views, map_batches
 from carebeacon.llm.support.keys import shuffle_partitions
 from carebeacon.operators.joins import join_many_to_one
-from carebeacon.sources.scratch import materialize
 
-# However short they are, about this many sets fill one side of a tile.
+# However short they are, about this many sets fill one side of a tile, or one overlapping slice.
 _SETS_PER_SIDE = 512
+_SETS_PER_SLICE = 24
 _OUTPUT_ROWS = 10_000
 
 
@@ -77,7 +77,7 @@ def overlapping_slices(members: DataFrame, tile_shingles: int) -> DataFrame:
     blocks = (
         members.groupBy("block")
         .agg(
-            _slices(F.lit(True), tile_shingles).alias("slices"),
+            _slices(F.lit(True), tile_shingles, _SETS_PER_SLICE).alias("slices"),
             (F.bool_or("stored") & (F.count("*") > 1)).alias("useful"),
         )
         .where("useful")
@@ -164,11 +164,10 @@ def _read_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Tile]:
             yield Tile(np.array(set_ids), sets, np.flatnonzero(stored), np.flatnonzero(probes))
 
 
-def _slices(counted: Column, tile_shingles: int) -> Column:
+def _slices(counted: Column, tile_shingles: int, most_sets: int = _SETS_PER_SIDE) -> Column:
     """Into how many parts the counted members of a block have to be cut."""
-    share = F.greatest(F.col("n_shingles") / tile_shingles, F.lit(1 / _SETS_PER_SIDE))
-    units = F.ceil(F.least(share, F.lit(1.0)) * _SETS_PER_SIDE)
-    return F.ceil(F.sum(F.when(counted, units)) / _SETS_PER_SIDE)
+    places_taken = F.ceil(F.least(F.col("n_shingles") / tile_shingles, F.lit(1.0)) * most_sets)
+    return F.ceil(F.sum(F.when(counted, places_taken)) / most_sets)
 
 
 def _slice_of(slices: str) -> Column:
