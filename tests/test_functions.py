@@ -103,7 +103,7 @@ def test_percentages_are_exact_with_halves_away_from_zero(check):
             },
         ),
         ("BIGINT", {1736860800: date(2025, 1, 14), -1: date(1969, 12, 31), -(2**62): None}),
-        ("BIGINT", {17 * 10**11: None, 17 * 10**14: None, 17 * 10**17: date(2023, 11, 14)}),
+        ("BIGINT", {17 * 10**11: None, 17 * 10**14: None, 10**17: None, 17 * 10**17: None}),
         ("DOUBLE", {86399.5: date(1970, 1, 1), -0.5: date(1969, 12, 31), float("inf"): None}),
         ("TIMESTAMP", {at("2025-03-04 23:30"): date(2025, 3, 4)}),
         ("TIMESTAMP_NTZ", {datetime(2025, 3, 4, 23, 30): date(2025, 3, 4)}),
