@@ -21,20 +21,25 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         links.where(f"{left} <> {right}")
         .selectExpr(f"greatest({left}, {right}) AS high", f"least({left}, {right}) AS low")
         .distinct()
-        .withColumn("moved", F.lit(True))
     )
-    while not edges.where("moved").isEmpty():
+    while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
     members = edges.selectExpr("high AS node", "low AS component")
     return members.union(edges.select("low", "low").distinct())
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node either has one lower neighbour and no other, or has only higher ones."""
+    ends = edges.selectExpr("stack(2, high, 1, 0, low, 0, 1) AS (node, as_high, as_low)")
+    roles = ends.groupBy("node").agg(F.expr("sum(as_high) + max(as_low) AS roles"))
+    return roles.where("roles > 1").isEmpty()
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of every edge to that node's own lowest neighbour."""
     lowest = edges.groupBy("high").agg(F.expr("min(low) AS lowest")).toDF("low", "lowest")
-    return join_many_to_one(edges, lowest, "low", "left").selectExpr(
-        "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
-    )
+    moved = join_many_to_one(edges, lowest, "low", "left")
+    return moved.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -42,11 +47,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
     lowest = edges.groupBy("high").agg(F.expr("min(low) AS lowest"))
     return (
         join_many_to_one(edges, lowest, "high")
-        .selectExpr(
-            "if(low = lowest, high, low) AS high",
-            "lowest AS low",
-            "moved OR low <> lowest AS moved",
-        )
-        .groupBy("high", "low")
-        .agg(F.expr("bool_or(moved) AS moved"))
+        .selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
+        .distinct()
     )
