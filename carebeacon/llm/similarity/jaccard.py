@@ -151,29 +151,21 @@ def _components(sets: DataFrame, rule: JaccardRule) -> DataFrame:
 
     def links(placed: DataFrame) -> DataFrame:
         compare = partial(_spanning_links, rule.threshold)
-        return tiles.map_tiles(placed, sets, compare, "set_id long, group long")
-
-    def connect(edges: DataFrame) -> DataFrame:
-        return connected_components(edges, "set_id", "group").toDF("set_id", "group")
+        return tiles.map_tiles(placed, sets, compare, "tile long, set_id long, group long")
 
     members = materialize(tiles.block_members(sets, rule.threshold))
-    placed = materialize(tiles.overlapping_slices(members, rule.tile_shingles))
-    groups = connect(links(placed))
-    split = placed.where("split").select(*members.columns).distinct()
-    if split.isEmpty():
-        return groups
-    rest = materialize(tiles.covering_tiles(_unsettled_blocks(split, groups), rule.tile_shingles))
-    if rest.isEmpty():
-        return groups
-    found = materialize(links(rest))
-    return groups if _already_connected(found, groups) else connect(groups.union(found))
-
-
-def _unsettled_blocks(members: DataFrame, groups: DataFrame) -> DataFrame:
+    placed = materialize(tiles.slices_with_hubs(members, rule.tile_shingles))
+    edges = materialize(links(placed))
+    if not (sliced := placed.where("sliced")).isEmpty():
+        rest = tiles.covering_tiles(_unsettled_blocks(sliced, edges), rule.tile_shingles)
+        edges = edges.union(links(rest))
+    return connected_components(edges, "set_id", "group").toDF("set_id", "group")
+
+
+def _unsettled_blocks(sliced: DataFrame, links: DataFrame) -> DataFrame:
     """Two blocks in place of each, which cover all pairs but those inside its largest group."""
-    labelled = materialize(
-        members.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
-    )
+    linked = sliced.join(links, ["tile", "set_id"], "left")
+    labelled = materialize(linked.withColumn("group", F.coalesce("group", "set_id")))
     largest = (
         labelled.groupBy("block", "group")
         .count()
@@ -191,13 +183,6 @@ def _unsettled_blocks(members: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def _already_connected(edges: DataFrame, groups: DataFrame) -> bool:
-    ends = edges.toDF("left", "right")
-    for side in ends.columns:
-        ends = join_many_to_one(ends, groups.toDF(side, f"{side}_group"), side, "left")
-    return ends.where("(left_group = right_group) IS NOT TRUE").isEmpty()
-
-
 def _all_links(threshold: Fraction, tile: tiles.Tile) -> Iterator[list]:
     sizes = np.array([len(members) for members in tile.sets])
     for index, others, overlap in similar_sets(tile.sets, tile.stored, tile.probes, threshold):
@@ -215,4 +200,4 @@ def _spanning_links(threshold: Fraction, tile: tiles.Tile) -> Iterator[list]:
             lowest[np.isin(lowest, joined)] = joined.min()
     moved = lowest != tile.set_ids
     if moved.any():
-        yield [tile.set_ids[moved], lowest[moved]]
+        yield [np.full(moved.sum(), tile.number), tile.set_ids[moved], lowest[moved]]

@@ -24,15 +24,17 @@ from carebeacon.llm.support.batches import list_views, map_batches
 from carebeacon.llm.support.keys import shuffle_partitions
 from carebeacon.operators.joins import join_many_to_one
 
-# However short they are, about this many sets fill one side of a tile, or one overlapping slice.
+# However short they are, about this many sets fill one side of a tile, or one slice of a block.
 _SETS_PER_SIDE = 512
-_SETS_PER_SLICE = 24
+_SETS_PER_SLICE = 64
+_HUBS = 12
 _OUTPUT_ROWS = 10_000
 
 
 class Tile(NamedTuple):
     """The sets that one comparison sees. `stored` and `probes` are positions among them."""
 
+    number: int
     set_ids: np.ndarray
     sets: tuple[np.ndarray, ...]
     stored: np.ndarray
@@ -68,28 +70,35 @@ def block_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def overlapping_slices(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """Give each member a `tile`: its whole block if that is small, or else two of its slices.
+def slices_with_hubs(members: DataFrame, tile_shingles: int) -> DataFrame:
+    """Give each member a `tile`: its whole block if that is small, or else one slice of it.
 
-    The work is linear. In a block that is `split` not all pairs meet, but as each slice overlaps
-    the next, sets that are all alike end up connected.
+    The work is linear, so in a block that is cut not all pairs meet. But its few lowest sets join
+    every slice as hubs, and sets that are all alike end up connected through them. `sliced` marks
+    each member of such a block in its own slice.
     """
     blocks = (
         members.groupBy("block")
         .agg(
             _slices(F.lit(True), tile_shingles, _SETS_PER_SLICE).alias("slices"),
-            (F.bool_or("stored") & (F.count("*") > 1)).alias("useful"),
+            F.count("*").alias("size"),
+            F.bool_or("stored").alias("any_stored"),
         )
-        .where("useful")
-        .drop("useful")
+        .where("any_stored AND size > 1")
     )
-    split = F.col("slices") > 2
-    own = _slice_of("slices")
-    slices = F.when(split, F.array(own, (own + 1) % F.col("slices"))).otherwise(F.array(F.lit(0)))
+    own, slices = _slice_of("slices"), F.col("slices")
+    # Set ids are hashes, so their place in the range of integers tells their rank.
+    rank = (F.col("set_id") / 2.0**64 + 0.5) * F.col("size")
+    is_hub = rank < F.least(F.lit(_HUBS), F.col("size") / slices)
+    joined = F.when(is_hub, F.sequence(F.lit(0).cast("long"), slices - 1)).otherwise(F.array(own))
     return (
         join_many_to_one(members, blocks, "block")
-        .select("*", split.alias("split"), F.explode(slices).alias("slice"))
-        .select(*members.columns, "split", F.xxhash64("block", "slice").alias("tile"))
+        .withColumn("slice", F.explode(joined))
+        .select(
+            *members.columns,
+            ((slices > 1) & (F.col("slice") == own)).alias("sliced"),
+            F.xxhash64("block", "slice").alias("tile"),
+        )
     )
 
 
@@ -158,10 +167,10 @@ def _read_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Tile]:
             *labels, shingles = batch.columns
             yield from zip(*(column.to_pylist() for column in labels), list_views(shingles))
 
-    for _, members in groupby(rows(), itemgetter(0)):
-        _, set_ids, stored, probes, sets = zip(*members)
+    for number, members in groupby(rows(), itemgetter(0)):
+        _, ids, stored, probes, sets = zip(*members)
         if len(sets) > 1:
-            yield Tile(np.array(set_ids), sets, np.flatnonzero(stored), np.flatnonzero(probes))
+            yield Tile(number, np.array(ids), sets, np.flatnonzero(stored), np.flatnonzero(probes))
 
 
 def _slices(counted: Column, tile_shingles: int, most_sets: int = _SETS_PER_SIDE) -> Column:

@@ -127,7 +127,7 @@ def test_a_large_family_is_connected_without_comparing_all_its_pairs(spark, monk
     monkeypatch.setattr(tiles, "map_tiles", measured)
     groups = near_duplicate_groups(documents(spark, texts), JaccardRule(tile_shingles=4000))
     assert tuples(groups.groupBy("component_id").count()) == [(0, 600)]
-    assert sum(tile_sizes) == 2 * 600 and max(tile_sizes) < 80
+    assert sum(tile_sizes) <= 2 * 600 and max(tile_sizes) < 80
 
 
 def test_the_threshold_itself_links_and_odd_ids_are_defined(spark):
