@@ -14,7 +14,8 @@ from carebeacon.llm.queries import BYTE_RANKS, quality_model, read_corpus_table,
 from carebeacon.llm.similarity.decontamination import drop_contaminated
 from carebeacon.llm.similarity.jaccard import JaccardRule, drop_near_duplicates
 from carebeacon.llm.tokens.byte_bpe import encode_documents
-from carebeacon.sources.scratch import materialize
+from carebeacon.sources.files import escape_glob
+from carebeacon.sources.scratch import scratch_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +57,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents.
 
     Each result is written as Parquet under `spark.checkpoint.dir` and read again, so the loss of an
-    executor never repeats an earlier stage.
+    executor never repeats an earlier stage. A stage's working tables are removed when it ends.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_folder(spark, name)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(escape_glob(path))
     return docs
