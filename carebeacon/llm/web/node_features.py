@@ -32,36 +32,25 @@ def node_features(forest: Forest) -> np.ndarray:
     element = np.where(is_text, parent, numbers)
     # Wrappers around a single child say nothing, so siblings are those of the outermost one.
     unit = _nearest(forest, blocks != blocks[parent])
+    holder = parent[unit]
+    family = [unit, holder, parent[unit[holder]]]
     controls = subtree_sums(forest, forest.controls)
     link_density = _ratio(subtree_sums(forest, forest.link_chars), chars)
     page_share = _ratio(chars, chars[root])
 
     # Names also sit on wrappers of the whole page, so what the marked ancestor holds matters.
-    prose = forest.chars - forest.link_chars
-    in_headline = prose * _has(forest.inherited, Mark.HEADLINE)
     suspect = _nearest(forest, _has(forest.marks, BOILERPLATE))
     content = _nearest(forest, _has(forest.marks, _CONTENT))
     article = _nearest(forest, _has(forest.marks, Mark.ARTICLE_TAG))
-    wraps_page = subtree_sums(forest, in_headline + _has(forest.marks, Mark.MAIN_TAG)) > 0
+    in_headline = _has(forest.inherited, Mark.HEADLINE) & (forest.link_chars < forest.chars)
+    wraps_page = subtree_sums(forest, in_headline | _has(forest.marks, Mark.MAIN_TAG)) > 0
     set_apart = (suspect != root) & ~wraps_page[suspect]
-
-    # Three landmarks: the element that most directly holds the most prose, the longest headline,
-    # and the smallest element around both.
-    weight = prose * np.where(set_apart, 0.02, 1.0) * np.where(content != root, 4.0, 1.0)
-    holder = parent[unit]
-    held = sum(
-        np.bincount(nodes, weight * share, len(parent))
-        for nodes, share in ((holder, 1.0), (parent[unit[holder]], 0.4))
-    )
-    core = _best_of_page(forest, held)
-    heading = in_headline + 0.3 * prose * _has(forest.inherited, Mark.HEADING)
-    outside = (suspect != root) & ~_contains(forest, suspect, core) & (content == root)
-    in_place = np.where(outside, 0.01, 1.0) * (numbers < forest.end[core] * (core >= 0))
-    headline = _best_of_page(forest, heading * in_place * np.where(content != root, 10.0, 1.0))
+    trust = np.where(set_apart, 0.02, 1.0) * np.where(content != root, 4.0, 1.0)
+    core = _core(forest, trust, family)
+    headline = _headline(forest, core, suspect, content)
     around_headline = _nearest(forest, _contains(forest, numbers, headline))
     region = np.where(np.minimum(core, headline) >= 0, around_headline[core], core)
 
-    family = [unit, holder, parent[unit[holder]]]
     features = [
         is_text,
         forest.depth,
@@ -95,6 +84,25 @@ def node_features(forest: Forest) -> np.ndarray:
     return np.array(features, np.float32)
 
 
+def _core(forest: Forest, trust: np.ndarray, family: list[np.ndarray]) -> np.ndarray:
+    """Per page, the element that most directly holds the most prose."""
+    weight = (forest.chars - forest.link_chars) * trust
+    direct, indirect = (np.bincount(nodes, weight, len(weight)) for nodes in family[1:])
+    return _best_of_page(forest, direct + 0.4 * indirect)
+
+
+def _headline(
+    forest: Forest, core: np.ndarray, suspect: np.ndarray, content: np.ndarray
+) -> np.ndarray:
+    """Per page, the heading before the end of the core that most looks like the article's title."""
+    level = _has(forest.inherited, Mark.HEADLINE) + 0.3 * _has(forest.inherited, Mark.HEADING)
+    in_chrome = (suspect != forest.root) & ~_contains(forest, suspect, core)
+    setting = np.select([content != forest.root, in_chrome], [10.0, 0.01], 1.0)
+    early_enough = (core >= 0) & (np.arange(len(core)) < forest.end[core])
+    prose = forest.chars - forest.link_chars
+    return _best_of_page(forest, prose * level * setting * early_enough)
+
+
 def _wording(forest: Forest, blocks: np.ndarray, holder: np.ndarray) -> list:
     """Whether a node lies after an appendix heading or in its section, and its share of notices."""
     starts = [text[:_NOTICE_CHARS].lower() for text in forest.texts]
