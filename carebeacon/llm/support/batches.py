@@ -43,7 +43,9 @@ def computed(spark: SparkSession, compute: Callable[..., list], schema: str, *te
     def run(*columns: pa.Array) -> pa.Array:
         sizes = sum(np.diff(utf8_bytes(column)[1]) for column in columns)
         parts = (compute(*(column[part] for column in columns)) for part in slices(sizes))
-        return pa.concat_arrays([_batch(part, arrow_schema).to_struct_array() for part in parts])
+        result = pa.concat_arrays([_batch(part, arrow_schema).to_struct_array() for part in parts])
+        _release_memory()
+        return result
 
     return F.arrow_udf(run, struct)(*map(text_or_empty, texts))
 
@@ -63,9 +65,12 @@ def map_batches(
     ship_package(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
-    return rows.mapInArrow(
-        lambda batches: (_batch(columns, arrow_schema) for columns in compute(batches)), struct
-    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_batch(columns, arrow_schema) for columns in compute(batches))
+        _release_memory()
+
+    return rows.mapInArrow(run, struct)
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
@@ -128,6 +133,12 @@ def ship_package(spark: SparkSession) -> None:
     _shipped.add(spark.sparkContext)
 
 
+def _release_memory() -> None:
+    """A worker outlives its task, and its allocators would keep their peak from later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _batch(columns: list, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)

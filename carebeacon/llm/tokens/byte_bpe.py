@@ -34,7 +34,7 @@ from carebeacon.llm.tokens.word_memo import WordMemo, id_type
 # The pieces that are encoded separately: contractions, letters, digits, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MAX_REMEMBERED_PAIRS = 600_000
+_MAX_REMEMBERED_PAIRS = 340_000
 
 
 def encode_documents(docs: DataFrame, ranks_path: str, with_ids: bool = True) -> DataFrame:
@@ -77,7 +77,7 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
 class ByteCodec:
     """One vocabulary. Bytes are held as Latin-1 characters, since the automaton matches text."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], remembered_words: int = 250_000):
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
@@ -95,7 +95,7 @@ class ByteCodec:
         self._decimals = pa.array([f" {rank}" for rank in range(self._nothing)])
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._dtype = id_type(self._nothing)
-        self._memo = WordMemo(self._encode_words, self._dtype)
+        self._memo = WordMemo(self._encode_words, self._dtype, remembered_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the n + 1 offsets that part them."""

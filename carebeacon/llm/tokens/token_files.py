@@ -41,6 +41,7 @@ from carebeacon.sources import files
 
 _MANIFEST = "manifest.json"
 _ENCODE_BYTES = 1 << 14
+_REMEMBERED_WORDS = 1_300_000
 
 # Every kind of place at which `WordMemo` cuts a text, between words that often go together.
 _CUT_PROBES = ["It's one of the  best,\nin the end.\n\nOf 12 34 \n(é)\t x ", " a", "\nb"]
@@ -154,7 +155,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._dtype = id_type(self._tokenizer.get_vocab_size())
-        by_word = WordMemo(self._packed_ids, self._dtype).encode
+        by_word = WordMemo(self._packed_ids, self._dtype, _REMEMBERED_WORDS).encode
         probes = pa.array(_CUT_PROBES)
         unchanged = np.array_equal(by_word(probes)[0], self._encode_whole(probes)[0])
         self.encode = by_word if unchanged else self._encode_whole

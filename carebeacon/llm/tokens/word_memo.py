@@ -7,8 +7,7 @@ import pyarrow as pa
 
 from carebeacon.llm.support.batches import binary_array, utf8_bytes
 
-# Together these hold a worker's memo to about 200 MB. They change no result.
-MAX_WORDS = 1_300_000
+# Longer words are not remembered, which holds an entry to about 150 bytes.
 MAX_WORD_BYTES = 40
 
 _SPACE, _NEWLINE = b" \n"
@@ -28,12 +27,16 @@ class WordMemo:
     """Encodes texts word by word, remembering the ids of the words that it has met.
 
     A word takes the space before it along, and a line break before a word stands alone.
-    `encode_words` gets UTF-8 words and returns the ids of each as packed values of `dtype`.
+    `encode_words` gets UTF-8 words and returns the ids of each as packed values of `dtype`. The
+    `capacity`, in words, trades memory for time and changes no result.
     """
 
-    def __init__(self, encode_words: Callable[[list[bytes]], Iterable[bytes]], dtype: np.dtype):
+    def __init__(
+        self, encode_words: Callable[[list[bytes]], Iterable[bytes]], dtype: np.dtype, capacity: int
+    ):
         self._encode_words = encode_words
         self._dtype = dtype
+        self._capacity = capacity
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -50,9 +53,8 @@ class WordMemo:
         known = self._known
         packed = list(map(known.get, words))
         missing = [index for index, ids in enumerate(packed) if ids is None]
-        if len(known) + len(missing) > MAX_WORDS:
-            for _ in range(len(known) // 4):
-                known.popitem()  # The newest go: common words are met early.
+        for _ in range(min(len(known) + len(missing) - self._capacity, len(known))):
+            known.popitem()  # The newest go: common words are met early.
         new_words = [words[index] for index in missing]
         for index, word, ids in zip(missing, new_words, self._encode_words(new_words), strict=True):
             packed[index] = ids

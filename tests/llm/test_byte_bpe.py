@@ -68,10 +68,10 @@ def test_ranks_in_any_order_with_tokens_that_no_merge_reaches(seed):
     assert_same_ids(pair_of({token: rank for rank, token in enumerate(tokens)}), texts)
 
 
-def test_forgetting_words_changes_no_ids(english, monkeypatch):
-    monkeypatch.setattr("carebeacon.llm.tokens.word_memo.MAX_WORDS", 5)
+def test_forgetting_words_changes_no_ids(english):
+    forgetful = ByteCodec(read_ranks(BYTE_RANKS), remembered_words=25), english[1]
     for start in range(0, 60, 7):
-        assert_same_ids(english, [" ".join(f"w{number}" for number in range(start, start + 20))])
+        assert_same_ids(forgetful, [" ".join(f"w{n}" for n in range(start, start + 20))])
 
 
 def test_odd_rows_are_encoded_and_decoded(spark, english):
