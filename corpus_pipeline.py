@@ -4,6 +4,10 @@ Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of tables,
 that the stage before it kept. All but the last return the columns that they were given, also extra
 ones under any name. Texts are read whole, a null text counts as empty, a row is judged by its own
 text even if its id is null or repeated, and an empty table passes through every stage.
+
+Spark's Arrow batches of whole documents are large enough to crowd an executor that runs all five
+stages. So unless the session sets their size, the stages that use Python lower it, and `run` puts
+that back when it ends. No result depends on it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,18 +17,23 @@ from carebeacon.llm.quality.classifier import drop_low_quality
 from carebeacon.llm.queries import BYTE_RANKS, quality_model, read_corpus_table, tokenizer_file
 from carebeacon.llm.similarity.decontamination import drop_contaminated
 from carebeacon.llm.similarity.jaccard import JaccardRule, drop_near_duplicates
+from carebeacon.llm.support.batches import SLICE_BYTES
 from carebeacon.llm.tokens.byte_bpe import encode_documents
 from carebeacon.sources.files import escape_glob
 from carebeacon.sources.scratch import scratch_folder, scratch_scope
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, learned from the folder's labels, rejects. No labels keep all."""
+    _use_small_batches(spark)
     return drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group of copies, near copies and repeated rows."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs, JaccardRule(width=5, similarity=0.8))
 
 
@@ -40,6 +49,7 @@ def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's byte-level BPE ids, with digests of them and of what they decode to."""
+    _use_small_batches(spark)
     encoded = encode_documents(docs, tokenizer_file(BYTE_RANKS))
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids")
 
@@ -60,9 +70,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     executor never repeats an earlier stage. A stage's working tables are removed when it ends.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        path = scratch_folder(spark, name)
-        with scratch_scope():
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(escape_glob(path))
+    was_unset = _use_small_batches(spark)
+    try:
+        for name, stage in STAGES:
+            path = scratch_folder(spark, name)
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(escape_glob(path))
+    finally:
+        if was_unset:
+            spark.conf.unset(_BATCH_SETTING)
     return docs
+
+
+def _use_small_batches(spark: SparkSession) -> bool:
+    """Set the size of Arrow batches if the session leaves it open, and say whether it did."""
+    is_unset = spark.conf.get(_BATCH_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES)
+    return is_unset
