@@ -42,7 +42,9 @@ def corpus_dir(spark, tmp_path_factory):
 
 def test_the_whole_run(spark, corpus_dir):
     survivors = [*enumerate(CLEAN), (203, f"{LETTER} <EMAIL>")]
+    settings = spark.conf.getAll
     result = corpus_pipeline.run(spark, corpus_dir)
+    assert spark.conf.getAll == settings
     assert tuples(result, "doc_id", "decoded_sha256") == [(n, sha256(t)) for n, t in survivors]
 
 
