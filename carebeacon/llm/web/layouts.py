@@ -93,6 +93,8 @@ class _Composer:
             title = self._box("title", title) if self._chance(0.25) else title
         sections = [self._section() for _ in range(self._random.choice([1, 1, 1, 2, 3, 6]))]
         form = self._random.choice(["{}"] * 3 + ["<section>{}</section>", "<div>{}</div>"])
+        if boxed and self._chance(0.15):
+            sections[-1] += f"<p>{self._content(1, 8, 'Copyright')}</p>"
         if self._chance(0.3):
             title, sections[0] = "", title + sections[0]
         body = self._some(0.3, partial(self._note, "advert")).join(map(form.format, sections))

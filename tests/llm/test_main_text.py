@@ -102,6 +102,12 @@ def test_a_page_without_an_article():
     assert main_texts([page], layout_model()) == [""]
 
 
+def test_a_legal_line_that_ends_the_article_itself_stays():
+    blocks = [*[FIRST] * 70, "All rights reserved."]
+    page = f"<nav>{LINKS}</nav><article><h1>{TITLE}</h1><p>{'<p>'.join(blocks)}</article>"
+    assert main_texts([f"{page}<footer>© Daily"], layout_model()) == ["\n\n".join([TITLE, *blocks])]
+
+
 def test_held_out_layouts():
     pages, texts = zip(*labelled_pages(400, seed=99))
     found = wanted = right = 0
