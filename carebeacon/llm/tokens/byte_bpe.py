@@ -29,11 +29,9 @@ from carebeacon.llm.support.batches import (
     utf8_bytes,
     with_computed,
 )
+from carebeacon.llm.tokens.pieces import SPLIT_PATTERN, pinned_split_pattern
 from carebeacon.llm.tokens.word_memo import WordMemo, id_type
 
-# The pieces that are encoded separately: contractions, letters, digits, symbols, white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _MAX_REMEMBERED_PAIRS = 340_000
 
 
@@ -46,10 +44,10 @@ def encode_documents(docs: DataFrame, ranks_path: str, with_ids: bool = True) ->
     Every row gives one row, whatever its other columns hold; those with an added name are replaced.
     A null text is empty and has no ids. Time is linear in a text's length, even in a single word.
     """
-    rank_file = Path(ranks_path).read_bytes()
+    definition = Path(ranks_path).read_bytes(), pinned_split_pattern()
 
     def encode(texts: pa.Array) -> list:
-        codec = load_codec(rank_file)
+        codec = load_codec(*definition)
         ids, offsets = codec.encode(texts)
         columns = [
             np.diff(offsets),
@@ -64,20 +62,23 @@ def encode_documents(docs: DataFrame, ranks_path: str, with_ids: bool = True) ->
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Add or replace `decoded`, the bytes of `ids`. A null list is empty; an unknown id fails."""
-    rank_file = Path(ranks_path).read_bytes()
+    definition = Path(ranks_path).read_bytes(), pinned_split_pattern()
     ship_package(encoded.sparkSession)
 
     def decode(ids: pa.Array) -> pa.Array:
         offsets = np.append(0, ids.value_lengths().fill_null(0).to_numpy().cumsum())
-        return load_codec(rank_file).decode(ids.flatten().to_numpy(), offsets).cast(pa.binary())
+        return load_codec(*definition).decode(ids.flatten().to_numpy(), offsets).cast(pa.binary())
 
     return encoded.withColumn("decoded", F.arrow_udf(decode, "binary")("ids"))
 
 
 class ByteCodec:
-    """One vocabulary. Bytes are held as Latin-1 characters, since the automaton matches text."""
+    """One vocabulary. Bytes are held as Latin-1 characters, since the automaton matches text.
+
+    `pattern` is the `pinned_split_pattern`, which is worked out once for all tasks.
+    """
 
-    def __init__(self, ranks: dict[bytes, int], remembered_words: int = 250_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str, remembered_words: int = 250_000):
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
@@ -93,7 +94,8 @@ class ByteCodec:
         self._compatible: dict[int, bool] = {}
         self._bytes = pa.array([token.encode("latin-1") for token in self._tokens[:-1]])
         self._decimals = pa.array([f" {rank}" for rank in range(self._nothing)])
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split = regex.compile(pattern).findall
+        self._split_ascii = regex.compile(SPLIT_PATTERN).findall  # Faster, and there the same.
         self._dtype = id_type(self._nothing)
         self._memo = WordMemo(self._encode_words, self._dtype, remembered_words)
 
@@ -112,8 +114,8 @@ class ByteCodec:
     def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
         type_code = self._dtype.char
         for word in words:
-            ids = []
-            for piece in self._split(word.decode()):
+            ids, split = [], self._split_ascii if word.isascii() else self._split
+            for piece in split(word.decode()):
                 ids += self._encode_piece(piece.encode().decode("latin-1"))
             yield array(type_code, ids).tobytes()
 
@@ -171,11 +173,11 @@ class ByteCodec:
 
 
 @lru_cache(maxsize=1)
-def load_codec(rank_file: bytes) -> ByteCodec:
+def load_codec(rank_file: bytes, pattern: str) -> ByteCodec:
     """The codec for the content of a rank file. A worker keeps it from task to task."""
     lines = (line.split() for line in rank_file.splitlines() if line.strip())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return ByteCodec({token: rank for token, rank in ranks.items() if token})
+    return ByteCodec({token: rank for token, rank in ranks.items() if token}, pattern)
 
 
 def _joined(table: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:

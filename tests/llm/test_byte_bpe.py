@@ -2,6 +2,7 @@
 
 import base64
 import random
+from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,18 +12,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from carebeacon.llm.queries import BYTE_RANKS, byte_bpe_digests, read_corpus_table, tokenizer_file
-from carebeacon.llm.tokens.byte_bpe import (
-    SPLIT_PATTERN,
-    ByteCodec,
-    decode_documents,
-    encode_documents,
-)
+from carebeacon.llm.tokens.byte_bpe import ByteCodec, decode_documents, encode_documents
+from carebeacon.llm.tokens.pieces import SPLIT_PATTERN, pinned_split_pattern
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, sha256, tuples, with_clutter
 
 
 def pair_of(ranks: dict[bytes, int]) -> tuple[ByteCodec, tiktoken.Encoding]:
     settings = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
-    return ByteCodec(ranks), tiktoken.Encoding("test", **settings)
+    return ByteCodec(ranks, pinned_split_pattern()), tiktoken.Encoding("test", **settings)
 
 
 def read_ranks(name: str) -> dict[bytes, int]:
@@ -54,6 +51,15 @@ def test_a_vocabulary_for_many_languages():
     assert_same_ids(pair_of(read_ranks("byte_bpe_multi_50k.tiktoken")), texts)
 
 
+def test_every_character_is_split_as_the_library_splits_it():
+    # These merges happen only inside a piece, so they show what the next character was taken for.
+    tokens = [bytes([value]) for value in range(256)]
+    tokens += [bytes([first, second]) for first in b"a1" for second in range(0xC2, 0xF5)]
+    characters = [chr(code) for code in range(0x80, 0x40000) if not 0xD800 <= code < 0xE000]
+    texts = ["".join(f"a{each}1{each}" for each in some) for some in batched(characters, 64)]
+    assert_same_ids(pair_of({token: rank for rank, token in enumerate(tokens)}), texts)
+
+
 def test_single_words_of_great_length(english):
     letters = "".join(random.Random(0).choices("abe", k=30_000))
     assert_same_ids(english, ["a" * 30_001, "=" * 20_003, "ab" * 9_000, letters, " " * 999 + "x"])
@@ -69,7 +75,8 @@ def test_ranks_in_any_order_with_tokens_that_no_merge_reaches(seed):
 
 
 def test_forgetting_words_changes_no_ids(english):
-    forgetful = ByteCodec(read_ranks(BYTE_RANKS), remembered_words=25), english[1]
+    codec = ByteCodec(read_ranks(BYTE_RANKS), pinned_split_pattern(), remembered_words=25)
+    forgetful = codec, english[1]
     for start in range(0, 60, 7):
         assert_same_ids(forgetful, [" ".join(f"w{n}" for n in range(start, start + 20))])
 
