@@ -34,18 +34,14 @@ from carebeacon.llm.support.batches import (
     slices,
     small_batches,
     text_or_empty,
-    utf8_bytes,
 )
-from carebeacon.llm.tokens.word_memo import WordMemo, id_type
+from carebeacon.llm.tokens.word_memo import Encode, id_type, memoised
 from carebeacon.sources import files
 
 _MANIFEST = "manifest.json"
 _ENCODE_BYTES = 1 << 14
 _REMEMBERED_WORDS = 1_300_000
 
-# Every kind of place at which `WordMemo` cuts a text, between words that often go together.
-_CUT_PROBES = ["It's one of the  best,\nin the end.\n\nOf 12 34 \n(é)\t x ", " a", "\nb"]
-
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
     """Encode every `text`, append `end_id`, and write the ids in ascending order of `doc_id`.
@@ -63,7 +59,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         first = next(batches, None)
         if first is None:
             return
-        encoder = _load_encoder(definition)
+        encode = _load_encoder(definition)
         number = TaskContext.get().partitionId()
         stem = _shard_stem(folder, number)
         n_docs = n_null_ids = n_tokens = 0
@@ -74,7 +70,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         ):
             offset_file.write(np.zeros(1, "<u8"))
             for batch in small_batches(chain([first], batches), "text"):
-                ids, offsets = encoder.encode(batch["text"])
+                ids, offsets = encode(batch["text"])
                 ends = n_tokens + np.cumsum(np.diff(offsets) + 1)
                 token_file.write(np.insert(ids.astype(dtype, copy=False), offsets[1:], end_id))
                 offset_file.write(ends.astype("<u8"))
@@ -147,33 +143,19 @@ def _shard_stem(folder: str, number: int) -> str:
     return f"{folder}/shard-{number:05d}"
 
 
-class _Encoder:
-    """A tokenizer that works word by word if a probe shows that this changes none of its ids."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._dtype = id_type(self._tokenizer.get_vocab_size())
-        by_word = WordMemo(self._packed_ids, self._dtype, _REMEMBERED_WORDS).encode
-        probes = pa.array(_CUT_PROBES)
-        unchanged = np.array_equal(by_word(probes)[0], self._encode_whole(probes)[0])
-        self.encode = by_word if unchanged else self._encode_whole
-
-    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        packed = list(self._packed_ids(texts.cast(pa.large_binary()).to_pylist()))
-        ids, offsets = utf8_bytes(pa.array(packed, pa.large_binary()))
-        return ids.view(self._dtype), offsets // self._dtype.itemsize
+@lru_cache(maxsize=1)
+def _load_encoder(definition: str) -> Encode:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    dtype = id_type(tokenizer.get_vocab_size())
 
-    def _packed_ids(self, texts: list[bytes]) -> Iterator[bytes]:
-        type_code = self._dtype.char
+    def packed_ids(texts: list[bytes]) -> Iterator[bytes]:
         for part in slices(np.fromiter(map(len, texts), np.int64), _ENCODE_BYTES):
             decoded = [text.decode() for text in texts[part]]
-            for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
-                yield array(type_code, encoding.ids).tobytes()
-
+            for encoding in tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
+                yield array(dtype.char, encoding.ids).tobytes()
 
-@lru_cache(maxsize=1)
-def _load_encoder(definition: str) -> _Encoder:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
-    return _Encoder(definition)
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    return memoised(packed_ids, dtype, _REMEMBERED_WORDS, added)

@@ -1,6 +1,6 @@
 """Encoding each distinct word once, for tokenizers whose tokens never reach across words."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,23 +17,56 @@ _SPACE, _NEWLINE = b" \n"
 _STARTS_WORD = np.arange(256) > _SPACE
 _STARTS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 
+# Every kind of place at which `WordMemo` cuts a text, between words that often go together.
+_CUT_PROBES = ["It's one of the  best,\nin the end.\n\nOf 12 34 \n(é)\t x ", " a", "\nb"]
+
+# From UTF-8 texts to the packed values of each.
+Pack = Callable[[list[bytes]], Iterable[bytes]]
+# From texts to all their values end to end, and the n + 1 offsets that part them.
+Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
 
 def id_type(vocabulary_size: int) -> np.dtype:
     """The narrowest little-endian unsigned type that holds every id."""
     return np.dtype("<u2" if vocabulary_size <= 1 << 16 else "<u4")
 
 
+def text_by_text(pack: Pack, dtype: np.dtype) -> Encode:
+    """An encoder that gives every text to `pack` whole."""
+
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        packed = list(pack(texts.cast(pa.large_binary()).to_pylist()))
+        values, offsets = utf8_bytes(pa.array(packed, pa.large_binary()))
+        return values.view(dtype), offsets // dtype.itemsize
+
+    return encode
+
+
+def memoised(pack: Pack, dtype: np.dtype, capacity: int, added_tokens: Sequence[str]) -> Encode:
+    """An encoder that works word by word if a probe shows that this changes none of its values."""
+    by_word, by_text = WordMemo(pack, dtype, capacity, added_tokens), text_by_text(pack, dtype)
+    around_added = (f"a \n\n{token}  {token} b\n{token}\nc" for token in added_tokens)
+    probes = pa.array([*_CUT_PROBES, *around_added])
+    unchanged = np.array_equal(by_word.encode(probes)[0], by_text(probes)[0])
+    return by_word.encode if unchanged else by_text
+
+
 class WordMemo:
     """Encodes texts word by word, remembering the ids of the words that it has met.
 
     A word takes the space before it along, and a line break before a word stands alone.
     `encode_words` gets UTF-8 words and returns the ids of each as packed values of `dtype`. The
     `capacity`, in words, trades memory for time and changes no result.
+
+    A tokenizer treats white space before one of its `added_tokens` like that at the end of a text,
+    so no cut is made where such a token could start.
     """
 
     def __init__(
-        self, encode_words: Callable[[list[bytes]], Iterable[bytes]], dtype: np.dtype, capacity: int
+        self, encode_words: Pack, dtype: np.dtype, capacity: int, added_tokens: Sequence[str] = ()
     ):
+        self._starts_word = _STARTS_WORD.copy()
+        self._starts_word[[token.encode()[0] for token in added_tokens]] = False
         self._encode_words = encode_words
         self._dtype = dtype
         self._capacity = capacity
@@ -42,7 +75,7 @@ class WordMemo:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the n + 1 offsets that part them."""
         data, text_offsets = utf8_bytes(texts)
-        word_offsets = _word_offsets(data, text_offsets)
+        word_offsets = _word_offsets(data, text_offsets, self._starts_word)
         words = binary_array(data, word_offsets).dictionary_encode()
         packed = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         ids, offsets = utf8_bytes(pa.array(packed, pa.large_binary()).take(words.indices))
@@ -63,11 +96,13 @@ class WordMemo:
         return packed
 
 
-def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+def _word_offsets(
+    data: np.ndarray, text_offsets: np.ndarray, starts_word: np.ndarray
+) -> np.ndarray:
     cut = np.zeros(len(data) + 1, bool)
     cut[text_offsets] = True
     blanks = np.flatnonzero((data[:-1] == _SPACE) | (data[:-1] == _NEWLINE))
-    blanks = blanks[_STARTS_WORD[data[blanks + 1]] & ~cut[blanks + 1]]
+    blanks = blanks[starts_word[data[blanks + 1]] & ~cut[blanks + 1]]
     cut[blanks] = True
     cut[blanks[data[blanks] == _NEWLINE] + 1] = True
     return np.flatnonzero(cut)

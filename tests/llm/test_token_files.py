@@ -7,7 +7,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from carebeacon.llm.queries import (
     BYTE_TOKENIZER,
@@ -57,6 +57,22 @@ def test_a_tokenizer_that_marks_the_start_of_a_text_gets_whole_texts(spark, tmp_
     assert stored == list(enumerate(expected_ids(str(path), ODD_TEXTS, 2)))
 
 
+@pytest.mark.parametrize(
+    "added",
+    [[], [AddedToken("<mask>", lstrip=True, rstrip=True)], [AddedToken("two words")]],
+    ids=["special", "swallows_spaces", "holds_a_space"],
+)
+def test_white_space_around_added_tokens(spark, tmp_path, added):
+    tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
+    tokenizer.add_tokens(added)
+    path, folder = str(tmp_path / "tokenizer.json"), str(tmp_path / "out")
+    tokenizer.save(path)
+    texts = ["a\n\n<|endoftext|>\n\nb", "a  <mask>  b", "just two words"]
+    write_token_files(documents(spark, texts), folder, path, 2)
+    stored = tuples(read_token_files(spark, folder), "doc_id", "ids")
+    assert stored == list(enumerate(expected_ids(path, texts, 2)))
+
+
 def test_an_empty_table_and_a_folder_in_use(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), WORDS, 2)
     assert read_token_files(spark, str(tmp_path)).collect() == []
