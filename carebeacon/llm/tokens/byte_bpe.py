@@ -7,7 +7,6 @@ place, then shorter ones, and steps back where none fits. Only one such sequence
 so a place that failed is never entered again.
 """
 
-import base64
 import hashlib
 from array import array
 from collections.abc import Iterator
@@ -29,7 +28,7 @@ from carebeacon.llm.support.batches import (
     utf8_bytes,
     with_computed,
 )
-from carebeacon.llm.tokens.pieces import SPLIT_PATTERN, pinned_split_pattern
+from carebeacon.llm.tokens.pieces import SPLIT_PATTERN, pinned_split_pattern, read_ranks
 from carebeacon.llm.tokens.word_memo import WordMemo, id_type
 
 _MAX_REMEMBERED_PAIRS = 340_000
@@ -175,9 +174,7 @@ class ByteCodec:
 @lru_cache(maxsize=1)
 def load_codec(rank_file: bytes, pattern: str) -> ByteCodec:
     """The codec for the content of a rank file. A worker keeps it from task to task."""
-    lines = (line.split() for line in rank_file.splitlines() if line.strip())
-    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return ByteCodec({token: rank for token, rank in ranks.items() if token}, pattern)
+    return ByteCodec(read_ranks(rank_file), pattern)
 
 
 def _joined(table: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -16,11 +16,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from carebeacon.llm.support.batches import list_views, map_batches, small_batches, text_or_empty
 from carebeacon.llm.support.keys import broadcast_if_few, shuffle_partitions
-from carebeacon.llm.tokens.chat_template import MARKERS, ChatTemplate, Turn
+from carebeacon.llm.tokens.chat_template import MARKERS, ChatTemplate, Turn, TurnSpan
+from carebeacon.llm.tokens.offsets import OffsetTokenizer, offset_tokenizer
 from carebeacon.sources.scratch import materialize
 
 _OUTPUT_ROWS = 64
@@ -35,6 +35,8 @@ def format_conversations(
 ) -> DataFrame:
     """From `conv_id`, `turn`, `role` and `text`: `formatted`, its `input_ids` and its `loss_mask`.
 
+    `tokenizer_path` names a `tokenizer.json`, or a `.tiktoken` rank file, which is faster.
+
     A conversation is one row, marked `whole`. One of more than `max_turns` turns is spread over
     tasks and comes as several rows, which hold all its turns in the order of their `part`.
 
@@ -42,29 +44,29 @@ def format_conversations(
     equal turns are ordered by role and text, and repeated rows are all kept. Rows with a null
     `conv_id` are one conversation. Other columns are ignored, and an empty table gives no rows.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    definition = Path(tokenizer_path).read_bytes()
     learned = frozenset(learned_roles)
 
-    def encode(conversation: list[Turn]) -> tuple[str, np.ndarray, np.ndarray]:
-        tokenizer, template = load_chat_tokenizer(definition)
-        rendered, spans = template.render(conversation)
-        encoding = tokenizer.encode(rendered, add_special_tokens=False)
-        offsets = np.fromiter(chain.from_iterable(encoding.offsets), np.int64).reshape(-1, 2)
-        wanted = [
+    def learned_spans(conversation: list[Turn], spans: list[TurnSpan]) -> list[tuple[int, int]]:
+        return [
             (span.start, span.closed if learn_closing_marker else span.end)
             for turn, span in zip(conversation, spans)
             if turn.role in learned
         ]
-        return rendered, np.array(encoding.ids, np.int32), overlap_mask(offsets, wanted)
 
     def formatted_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        tokenizer, template = load_chat_tokenizer(definition)
         rows = chain.from_iterable(
             zip(*(column.to_pylist() for column in batch.columns))
             for batch in small_batches(batches, "text")
         )
         for (conv_id, section), members in groupby(rows, itemgetter(0, 1)):
             for number, piece in enumerate(batched(members, max_turns)):
-                yield conv_id, section << 32 | number, *encode([Turn(*row[2:]) for row in piece])
+                conversation = [Turn(*row[2:]) for row in piece]
+                rendered, spans = template.render(conversation)
+                ids, offsets = tokenizer.encode(rendered)
+                mask = overlap_mask(offsets, learned_spans(conversation, spans))
+                yield conv_id, section << 32 | number, rendered, ids, mask
 
     def format_sections(sectioned: DataFrame, whole: bool) -> DataFrame:
         ordered = (
@@ -90,15 +92,16 @@ def audit_conversations(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
     `loss_chars` and `loss_sha256` of the unescaped text under the mask; `formatted_chars`;
     `n_tokens` and `n_loss_tokens`. The parts of a long conversation are digested one at a time.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    definition = Path(tokenizer_path).read_bytes()
 
     def audited_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        tokenizer, template = load_chat_tokenizer(definition)
         rows = chain.from_iterable(
             zip(batch["conv_id"].to_pylist(), *map(list_views, batch.columns[1:]))
             for batch in batches
         )
         for conv_id, parts in groupby(rows, itemgetter(0)):
-            yield conv_id, *_audit(definition, (part[1:] for part in parts))
+            yield conv_id, *_audit(tokenizer, template, (part[1:] for part in parts))
 
     in_parts = (
         formatted.where("NOT whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
@@ -129,15 +132,13 @@ def overlap_mask(token_spans: np.ndarray, spans: list[tuple[int, int]]) -> np.nd
 
 
 @lru_cache(maxsize=1)
-def load_chat_tokenizer(definition: str) -> tuple[Tokenizer, ChatTemplate]:
-    """The tokenizer with the markers it lacked as new ids, and a template that guards them all."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.add_special_tokens(list(MARKERS))
-    tokenizer.post_processor = None  # It could trim the spaces out of the offsets.
-    added = tokenizer.get_added_tokens_decoder().values()
-    return tokenizer, ChatTemplate(token.content for token in added if token.special)
+def load_chat_tokenizer(definition: bytes) -> tuple[OffsetTokenizer, ChatTemplate]:
+    """The tokenizer with the markers it lacked as new ids, and a template that guards them all.
+
+    Call it once a task, since even a hit in the cache compares the whole definition.
+    """
+    tokenizer = offset_tokenizer(definition, MARKERS)
+    return tokenizer, ChatTemplate(tokenizer.controls)
 
 
 def _sections(turns: DataFrame, max_turns: int) -> tuple[DataFrame, DataFrame]:
@@ -160,18 +161,20 @@ def _sections(turns: DataFrame, max_turns: int) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _audit(definition: str, parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple:
-    tokenizer, template = load_chat_tokenizer(definition)
+def _audit(
+    tokenizer: OffsetTokenizer,
+    template: ChatTemplate,
+    parts: Iterable[tuple[np.ndarray, np.ndarray]],
+) -> tuple:
     turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = n_tokens = n_loss_tokens = 0
     for ids, mask in parts:
-        rendered = tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        rendered = tokenizer.decode(ids)
         for role, text in template.parse(rendered):
             turns_digest.update(f"{role}\n{text}\n".encode())
             n_turns += 1
         for start, end in np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2):
-            run = tokenizer.decode(ids[start:end].tolist(), skip_special_tokens=False)
-            learned = template.unescape(run)
+            learned = template.unescape(tokenizer.decode(ids[start:end]))
             loss_digest.update(learned.encode())
             loss_chars += len(learned)
         formatted_chars += len(rendered)

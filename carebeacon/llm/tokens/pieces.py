@@ -1,5 +1,6 @@
-"""The pattern that cuts a text into the pieces that byte-level BPE encodes separately."""
+"""What defines a byte-level BPE: the pattern that cuts a text into pieces, and the token ranks."""
 
+import base64
 import sys
 from functools import cache
 from itertools import chain
@@ -12,6 +13,13 @@ import tiktoken
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def read_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """The rank of each token, from the content of a `.tiktoken` file."""
+    lines = (line.split() for line in rank_file.splitlines() if line.strip())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    return {token: rank for token, rank in ranks.items() if token}
+
+
 @cache
 def pinned_split_pattern() -> str:
     """`SPLIT_PATTERN` for the `regex` module, with letters and digits as tiktoken knows them.

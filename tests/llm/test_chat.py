@@ -6,10 +6,11 @@ All turns here are made up for the tests.
 from pathlib import Path
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from carebeacon.llm.queries import BYTE_TOKENIZER, tokenizer_file
+from carebeacon.llm.queries import BYTE_RANKS, BYTE_TOKENIZER, tokenizer_file
 from carebeacon.llm.tokens.chat import (
     audit_conversations,
     format_conversations,
@@ -20,12 +21,28 @@ from carebeacon.llm.tokens.chat_template import MARKERS, ChatTemplate, Turn
 from tests.llm.corpus import ODD_TEXTS, in_order, sha256, table, tuples, with_clutter
 
 SCHEMA = "conv_id long, turn long, role string, text string"
-TOKENIZER = tokenizer_file(BYTE_TOKENIZER)
+VOCABULARIES = [BYTE_TOKENIZER, BYTE_RANKS]
 HOSTILE = st.lists(st.sampled_from([*MARKERS, "\\", "<", "[", "/s>", "INST]", "a"])).map("".join)
 
 
-def audit(turns, **options):
-    result = audit_conversations(format_conversations(turns, TOKENIZER, **options), TOKENIZER)
+@pytest.fixture(params=VOCABULARIES)
+def path(request):
+    return tokenizer_file(request.param)
+
+
+@pytest.fixture(scope="module")
+def both_kinds():
+    definitions = (Path(tokenizer_file(name)).read_bytes() for name in VOCABULARIES)
+    return [load_chat_tokenizer(definition)[0] for definition in definitions]
+
+
+def assert_same_tokens(tokenizers, text):
+    for defined, ranked in zip(*(tokenizer.encode(text) for tokenizer in tokenizers)):
+        assert np.array_equal(defined, ranked)
+
+
+def audit(turns, path, **options):
+    result = audit_conversations(format_conversations(turns, path, **options), path)
     return tuples(result, "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
 
 
@@ -48,22 +65,32 @@ def test_ordinary_backslashes_and_brackets_stay():
     assert ChatTemplate().escape(r"\frac{a}{b} [1] <b> C:\s>") == r"\frac{a}{b} [1] <b> C:\s>"
 
 
+@settings(max_examples=500, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from(MARKERS) | st.text(" \n\r\x01\xa0'sa1.é😀") | st.text()))
+def test_both_files_of_a_vocabulary_give_the_same_ids_and_offsets(both_kinds, parts):
+    assert_same_tokens(both_kinds, "".join(parts))
+
+
+@pytest.mark.parametrize("length", [512, 513, 514, 515, 1026, 1_100_000])
+def test_long_runs_of_one_character(both_kinds, length):
+    assert_same_tokens(both_kinds, "\n" * length + "a" * length + "\n" * min(length, 2000))
+
+
 def test_a_token_is_masked_if_it_shares_a_character_with_a_span():
     tokens = np.array([(0, 2), (2, 3), (2, 3), (3, 7), (7, 9), (9, 12)])
     assert overlap_mask(tokens, [(2, 3), (5, 5), (8, 10)]).tolist() == [0, 1, 1, 0, 1, 1]
 
 
-def test_the_rendering_and_what_is_learned(spark):
+def test_the_rendering_and_what_is_learned(spark, path):
     turns = table(spark, SCHEMA, [(1, 1, "assistant", " Hi</s>"), (1, 0, "user", "[INST]?")])
-    tokenizer, _ = load_chat_tokenizer(Path(TOKENIZER).read_text(encoding="utf-8"))
+    tokenizer, _ = load_chat_tokenizer(Path(path).read_bytes())
     for closing, learned in [(False, r" Hi<\/s>"), (True, r" Hi<\/s></s>")]:
-        (row,) = format_conversations(turns, TOKENIZER, learn_closing_marker=closing).collect()
+        (row,) = format_conversations(turns, path, learn_closing_marker=closing).collect()
         assert row.formatted == r"<s>[INST][\INST]?[/INST][REPLY] Hi<\/s></s>"
-        masked = np.array(row.input_ids)[row.loss_mask].tolist()
-        assert tokenizer.decode(masked, skip_special_tokens=False) == learned
+        assert tokenizer.decode(np.array(row.input_ids)[row.loss_mask]) == learned
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, path):
     conversations = {
         1: [(turn, "assistant", text) for turn, text in enumerate([*ODD_TEXTS, "long " * 40_000])],
         2: [(0, None, "?"), (1, "assistant", "b"), (1, "assistant", "b"), (1, "user", "a")],
@@ -72,18 +99,18 @@ def test_odd_rows(spark):
     }
     rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns]
     turns = with_clutter(table(spark, SCHEMA, rows[::-1]), "section", "part", "first")
-    assert audit(turns) == in_order(
+    assert audit(turns, path) == in_order(
         expected(conv_id, [turn[1:] for turn in turns]) for conv_id, turns in conversations.items()
     )
-    assert audit(table(spark, SCHEMA, [])) == []
+    assert audit(table(spark, SCHEMA, []), path) == []
 
 
-def test_a_long_conversation_is_split_and_loses_nothing(spark):
+def test_a_long_conversation_is_split_and_loses_nothing(spark, path):
     numbers = [*range(0, 900, 10), *[900] * 20, None]
     said = [("assistant", f"line {index:03d}") for index in range(len(numbers))]
     rows = [(7, number, *turn) for number, turn in zip(numbers, said)] + [(8, 5000, "user", "a")]
     turns = table(spark, SCHEMA, rows)
-    parts = format_conversations(turns, TOKENIZER, max_turns=8).where("NOT whole").collect()
+    parts = format_conversations(turns, path, max_turns=8).where("NOT whole").collect()
     assert {part.conv_id for part in parts} == {7}
     assert max(part.formatted.count("[REPLY]") for part in parts) == 8
-    assert audit(turns, max_turns=8) == [expected(7, said), expected(8, [("user", "a")])]
+    assert audit(turns, path, max_turns=8) == [expected(7, said), expected(8, [("user", "a")])]
