@@ -4,6 +4,8 @@ A record is *notified* if it is an official notification, *semantic* if it is a
 whose text matched a pattern, and *classifier* if the classifier labelled it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,7 @@ RECORD = "id_registro_linkage"
 
 # The flag column for each method, strongest evidence first.
 METHOD_FLAGS = {"notified": NOTIFICATION, "semantic": SEMANTIC, "classifier": CLASSIFIER}
+ANY_FINDING = " OR ".join(METHOD_FLAGS)
 
 
 def violence_labels(linkage: Linkage) -> DataFrame:
@@ -52,20 +55,20 @@ def provenance_source() -> Column:
     )
 
 
-def record_findings(linkage: Linkage) -> DataFrame:
-    """One row per record with a sign of violence: a flag per method, and its highest source ids.
+def record_summaries(
+    linkage: Linkage, other_systems: Sequence[str] = (), other_measures: Sequence[Column] = ()
+) -> DataFrame:
+    """One row per record: a flag per method, its highest source ids, and any `other_measures`.
 
     Source rows and labels meet in one aggregation rather than in a join, so a record with many of
-    both costs their sum and not their product.
+    both costs their sum and not their product. `other_measures` are aggregates that share this
+    pass. They also see the rows of `other_systems`, and labels as rows without a `fonte`.
     """
+    is_notification = f"""CASE fonte WHEN '{NOTIFICATION_SYSTEM}' THEN true
+                                     WHEN '{PRIMARY_CARE_SYSTEM}' THEN false END"""
     from_sources = linkage.source_rows.where(
-        f"fonte IN ('{NOTIFICATION_SYSTEM}', '{PRIMARY_CARE_SYSTEM}')"
-    ).select(
-        RECORD,
-        F.expr(f"fonte = '{NOTIFICATION_SYSTEM}' AS is_notification"),
-        whole_number("nu_not").alias("nu_not"),
-        "cd_tba_co_seq_atend",
-    )
+        F.col("fonte").isin(NOTIFICATION_SYSTEM, PRIMARY_CARE_SYSTEM, *other_systems)
+    ).withColumns({"is_notification": F.expr(is_notification), "nu_not": whole_number("nu_not")})
     from_labels = violence_labels(linkage).selectExpr(
         RECORD, f"tipo_metodo = '{SEMANTIC_LABEL}' AS is_pattern"
     )
@@ -77,23 +80,36 @@ def record_findings(linkage: Linkage) -> DataFrame:
             F.expr("(bool_or(NOT is_notification) AND bool_or(is_pattern)) IS TRUE AS semantic"),
             F.expr("bool_or(NOT is_pattern) IS TRUE AS classifier"),
             F.expr("max(if(is_notification, nu_not, NULL)) AS notification_id"),
-            F.expr("max(if(is_notification, NULL, cd_tba_co_seq_atend)) AS visit_id"),
+            F.expr("max(if(NOT is_notification, cd_tba_co_seq_atend, NULL)) AS visit_id"),
+            *other_measures,
         )
-        .where("notified OR semantic OR classifier")
     )
 
 
-def assessed_records(linkage: Linkage, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
-    """Every eligible record with its findings; `detected` says whether it has any."""
+def record_findings(linkage: Linkage) -> DataFrame:
+    """The `record_summaries` of the records with a sign of violence."""
+    return record_summaries(linkage).where(ANY_FINDING)
+
+
+def assessed_records(
+    linkage: Linkage, rules: CohortRules = DEFAULT_RULES, summaries: DataFrame | None = None
+) -> DataFrame:
+    """Every eligible record with its findings; `detected` says whether it has any.
+
+    A caller that has the `record_summaries` already can pass them.
+    """
+    findings = record_findings(linkage) if summaries is None else summaries.where(ANY_FINDING)
     flags = {flag: F.expr(f"{flag} IS TRUE") for flag in METHOD_FLAGS}
     return (
         eligible_records(linkage, rules)
-        .join(record_findings(linkage), RECORD, "left")
+        .join(findings, RECORD, "left")
         .withColumns({**flags, "detected": F.expr("notified IS NOT NULL")})
     )
 
 
-def person_findings(linkage: Linkage, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
+def person_findings(
+    linkage: Linkage, rules: CohortRules = DEFAULT_RULES, summaries: DataFrame | None = None
+) -> DataFrame:
     """One row per cohort person: whether a visitor, a flag per method, and `latest_events`.
 
     `latest_events` holds at most one event per method: the newest, and among those the one with
@@ -107,7 +123,7 @@ def person_findings(linkage: Linkage, rules: CohortRules = DEFAULT_RULES) -> Dat
         for flag, method in METHOD_FLAGS.items()
     ]
     return (
-        assessed_records(linkage, rules)
+        assessed_records(linkage, rules, summaries)
         .groupBy("id_pessoa")
         .agg(
             F.expr("bool_or(visit) AS visitor"),

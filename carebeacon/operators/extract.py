@@ -9,12 +9,24 @@ from pyspark.sql import functions as F
 
 from carebeacon.operators.alerts import alertable_events
 from carebeacon.operators.cohort import DEFAULT_RULES, CohortRules
-from carebeacon.operators.detection import person_findings, provenance_source
+from carebeacon.operators.detection import (
+    ANY_FINDING,
+    person_findings,
+    provenance_source,
+    record_summaries,
+)
 from carebeacon.operators.joins import join_many_to_one, measured, narrowed
-from carebeacon.operators.linked_identifiers import identified_people, taken_identifiers
+from carebeacon.operators.linked_identifiers import (
+    HIDES_CARD,
+    hidden_systems,
+    identified_people,
+    taken_identifiers,
+)
 from carebeacon.schemas import DECLARED, EXTRACT, IDENTIFIER_KEY
+from carebeacon.sources.scratch import materialize
+from carebeacon.sources.sizes import fits_broadcast
 from carebeacon.sources.tables import Linkage, local_table
-from carebeacon.vocabulary import CPF, VIOLENCE
+from carebeacon.vocabulary import CPF, LINKED_SYSTEMS, VIOLENCE
 
 EXTRACT_KEY = ("id_pessoa", "metodo_identificacao", *IDENTIFIER_KEY)
 
@@ -50,13 +62,14 @@ def build_extract(
     With `keep_unflagged`, other cohort people are included without the flag, so that the registry
     can tell "evaluated, no alert" from "never seen".
     """
-    people = person_findings(linkage, rules).where(
+    summaries = _shared_summaries(linkage)
+    people = person_findings(linkage, rules, summaries).where(
         "detected" if keep_unflagged else "detected AND visitor"
     )
     events = measured(people.select("id_pessoa", "visitor", "latest_events"))
     theirs = linkage._replace(records=narrowed(linkage.records, events.select("id_pessoa")))
     return (
-        join_many_to_one(taken_identifiers(theirs, rules), events, "id_pessoa")
+        join_many_to_one(taken_identifiers(theirs, rules, summaries), events, "id_pessoa")
         .selectExpr("id_pessoa", *IDENTIFIER_KEY, "visitor", "inline(latest_events)")
         .select(
             "id_pessoa",
@@ -160,3 +173,11 @@ def compare_with_registry(
                     ELSE 'current' END"""
     both = extracted.join(stored, ["id_pessoa", "metodo_identificacao"], "full")
     return both.withColumn("state", F.expr(state))
+
+
+def _shared_summaries(linkage: Linkage) -> DataFrame | None:
+    """Findings and hidden cards from one stored pass, unless two over small tables cost less."""
+    summaries = record_summaries(linkage, LINKED_SYSTEMS, [hidden_systems()])
+    if fits_broadcast(summaries):
+        return None
+    return materialize(summaries.where(f"{ANY_FINDING} OR {HIDES_CARD}"))

@@ -1,6 +1,6 @@
 """The CPF and CNS numbers by which a cohort person can later be looked up."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carebeacon.operators.cohort import DEFAULT_RULES, CohortRules, eligible_records, keep_cohort
@@ -10,13 +10,43 @@ from carebeacon.schemas import IDENTIFIER_KEY
 from carebeacon.sources.tables import Linkage
 from carebeacon.vocabulary import CNS, CPF, LINKED_SYSTEMS, PRIMARY_CARE_SYSTEM
 
+HIDES_CARD = "hidden_systems <> 0"
 
-def recorded_identifiers(linkage: Linkage, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
-    """Every non-blank CPF and CNS on an eligible record, and whether the extract `takes` it."""
-    numbers = _numbers_by_system(linkage)
-    hiding = _card_rule(numbers).where("(systems_with_card & ~visible_systems) <> 0")
+# A source row's system as one bit, lower for a more trusted system.
+_BITS = " ".join(f"WHEN '{name}' THEN {1 << rank}" for rank, name in enumerate(LINKED_SYSTEMS))
+_SYSTEM = f"CASE fonte {_BITS} END"
+_CPF = f"if(fonte = '{PRIMARY_CARE_SYSTEM}', trim(nu_doc), NULL)"
+_HAS_CARD = "trim(nu_cns) <> ''"
+
+
+def hidden_systems() -> Column:
+    """An aggregate of a record's source rows: the systems whose card is left out, as bits.
+
+    A system hides all less trusted ones if every row that it has for the record fills the field
+    in, even with a blank. One aggregation finds that out, in place of joining the five systems.
+    """
+    hiding = _systems_where("true").bitwiseAND(F.bitwise_not(_systems_where("nu_cns IS NULL")))
+    # This keeps the bits up to the lowest one that is set, or all bits if none is.
+    visible = hiding.bitwiseXOR(hiding - 1)
+    return _systems_where(_HAS_CARD).bitwiseAND(F.bitwise_not(visible)).alias("hidden_systems")
+
+
+def recorded_identifiers(
+    linkage: Linkage, rules: CohortRules = DEFAULT_RULES, summaries: DataFrame | None = None
+) -> DataFrame:
+    """Every non-blank CPF and CNS on an eligible record, and whether the extract `takes` it.
+
+    A caller that has the records' `hidden_systems` already can pass them as `summaries`.
+    """
+    rows = _linked_rows(linkage)
+    if summaries is None:
+        summaries = rows.groupBy(RECORD).agg(hidden_systems())
+    hiding = summaries.where(HIDES_CARD).select(RECORD, "hidden_systems")
     records = eligible_records(linkage, rules).join(hiding, RECORD, "left")
-    visible = "visible_systems IS NULL OR (visible_systems & system) <> 0"
+    numbers = rows.selectExpr(
+        RECORD, f"{_SYSTEM} AS system", f"{_CPF} AS cpf", "trim(nu_cns) AS cns"
+    )
+    visible = "hidden_systems IS NULL OR (hidden_systems & system) = 0"
     return (
         join_many_to_one(numbers.where("cpf <> '' OR cns <> ''"), records, RECORD)
         .selectExpr(
@@ -29,16 +59,23 @@ def recorded_identifiers(linkage: Linkage, rules: CohortRules = DEFAULT_RULES) -
     )
 
 
-def taken_identifiers(linkage: Linkage, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
+def taken_identifiers(
+    linkage: Linkage, rules: CohortRules = DEFAULT_RULES, summaries: DataFrame | None = None
+) -> DataFrame:
     """The distinct identifiers that eligible records give each person, in the cohort or not."""
-    taken = recorded_identifiers(linkage, rules).where("takes")
+    taken = recorded_identifiers(linkage, rules, summaries).where("takes")
     return taken.select("id_pessoa", *IDENTIFIER_KEY).distinct()
 
 
 def identified_people(linkage: Linkage, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
     """The people who have any `taken_identifiers`, found without shuffling the numbers."""
-    identifying = _card_rule(_numbers_by_system(linkage)).where(
-        "has_cpf OR (visible_systems & systems_with_card) <> 0"
+    has_cpf = F.expr(f"bool_or({_CPF} <> '')")
+    has_visible_card = _systems_where(_HAS_CARD) != hidden_systems()
+    identifying = (
+        _linked_rows(linkage)
+        .groupBy(RECORD)
+        .agg((has_cpf | has_visible_card).alias("identifies"))
+        .where("identifies")
     )
     records = eligible_records(linkage, rules).join(identifying, RECORD, "left_semi")
     return records.select("id_pessoa").distinct()
@@ -49,30 +86,9 @@ def person_identifiers(linkage: Linkage, rules: CohortRules = DEFAULT_RULES) ->
     return keep_cohort(taken_identifiers(linkage, rules), linkage, rules)
 
 
-def _numbers_by_system(linkage: Linkage) -> DataFrame:
-    """Source rows with trimmed numbers. `system` is one bit, lower for a more trusted system."""
-    bits = " ".join(f"WHEN '{name}' THEN {1 << rank}" for rank, name in enumerate(LINKED_SYSTEMS))
-    return linkage.source_rows.where(f"fonte IN {LINKED_SYSTEMS}").selectExpr(
-        RECORD,
-        f"CASE fonte {bits} END AS system",
-        f"if(fonte = '{PRIMARY_CARE_SYSTEM}', trim(nu_doc), NULL) AS cpf",
-        "trim(nu_cns) AS cns",
-    )
-
+def _linked_rows(linkage: Linkage) -> DataFrame:
+    return linkage.source_rows.where(f"fonte IN {LINKED_SYSTEMS}")
 
-def _card_rule(numbers: DataFrame) -> DataFrame:
-    """Per record, the systems whose health card counts, as a set of bits.
 
-    A system hides all less trusted ones if every row that it has for the record fills the field
-    in, even with a blank. One aggregation finds that out, in place of joining the five systems.
-    """
-    return (
-        numbers.groupBy(RECORD)
-        .agg(
-            F.expr("bit_or(system) & ~bit_or(if(cns IS NULL, system, 0)) AS hiding"),
-            F.expr("bit_or(if(cns <> '', system, 0)) AS systems_with_card"),
-            F.expr("bool_or(cpf <> '') AS has_cpf"),
-        )
-        # This keeps the bits up to the lowest one that is set, or all bits if none is.
-        .withColumn("visible_systems", F.expr("hiding ^ (hiding - 1)"))
-    )
+def _systems_where(condition: str) -> Column:
+    return F.expr(f"bit_or(if({condition}, {_SYSTEM}, 0))")

@@ -1,5 +1,6 @@
 """The extract and the refresh, on made-up records small enough to work out by hand."""
 
+from collections import Counter
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -75,6 +76,18 @@ def test_a_blank_card_in_a_more_trusted_system_hides_a_good_one(spark, linkage):
     assert values(lost_health_cards(read_linkage(spark, linkage), RULES)) == [(1, "702", 1, False)]
 
 
+def test_awkward_tables_give_the_same_extract_by_the_plan_for_large_ones(
+    spark, awkward_dir, request
+):
+    def extract():
+        rows = build_extract(read_linkage(spark, awkward_dir), keep_unflagged=True)
+        return Counter(rows.collect())
+
+    as_small_tables = extract()
+    request.getfixturevalue("without_broadcast")
+    assert as_small_tables and extract() == as_small_tables
+
+
 def test_a_rerun_replaces_the_extract_that_the_load_sees(spark, linkage, tmp_path):
     output, today = str(tmp_path / "extract"), date(2026, 5, 5)
     run_extract(spark, linkage, output, today, RULES)
