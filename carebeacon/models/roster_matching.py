@@ -8,6 +8,10 @@ makes rows pair up. A logistic model, learned from rows that were matched before
 candidates on the whole text of the fields.
 """
 
+from functools import reduce
+from itertools import starmap
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +19,8 @@ from carebeacon.functions.dates import typed_date
 from carebeacon.functions.numbers import whole_number
 from carebeacon.functions.text import fold_name
 from carebeacon.models import glm
-from carebeacon.operators.joins import join_many_to_one, with_neighbours
+from carebeacon.operators.joins import join_many_to_one
+from carebeacon.operators.neighbours import sorted_neighbours
 from carebeacon.sources.scratch import materialize, scratch_scope
 from carebeacon.sources.versions import Replace, Version, open_version
 
@@ -30,31 +35,16 @@ _TYPED = ("nome", "mae", "nascimento")
 _PARTICLES = "d|da|das|de|do|dos|e"
 _UNKNOWN_NAME = "ignorad[ao]|desconhecid[ao]|nao (informad|identificad)[ao]"
 
-# Each key lists parts of a profile; `whole` stands for all three fields, known or not.
-_MATCH_KEYS = (
-    ("whole",),
-    ("name", "mother"),
-    ("name", "born"),
-    ("name", "year(born)"),
-    ("name", "month(born)", "day(born)"),
-    ("name", "mother_given"),
-    ("name", "mother_last"),
-    ("name",),
-    ("mother", "born"),
-    ("mother", "given"),
-    ("mother", "last"),
-    ("mother",),
-    ("given", "second", "born"),
-    ("given", "last", "born"),
-    ("second", "last", "born"),
-    ("given", "last", "mother_given"),
-    ("given", "second", "third"),
-    ("given", "mother_given", "born"),
-    ("last", "mother_last", "born"),
-    ("given", "born"),
-    ("last", "born"),
-    ("given", "last"),
-)
+# Each family is a key, made of parts of a profile, and the narrower keys that add one more part to
+# it. Rows are moved only once per family. `whole` stands for all three fields, known or not.
+_KEY_FAMILIES = {
+    ("name",): ("whole", "mother", "born", "year", "birthday", "mother_given", "mother_last"),
+    ("mother",): ("whole", "born", "given", "last"),
+    ("given", "born"): ("second", "last", "mother_given"),
+    ("last", "born"): ("second", "mother_last"),
+    ("given", "last"): ("mother_given",),
+    ("given", "second", "third"): (),
+}
 
 # Orders for people who share a key. Each field leads once from either end, so that a slip in one
 # place still leaves a typed row beside its person in another order.
@@ -92,14 +82,11 @@ def match_roster(
     """
     typed = materialize(_typed_identities(roster, people))
     known = materialize(
-        _with_profile(people, "nome", "nome_mae", F.col("dt_nascimento")).select(
-            "id_pessoa", "profile"
-        )
+        people.select("id_pessoa", _profile("nome", "nome_mae", F.col("dt_nascimento")))
     )
     pairs = materialize(_candidates(typed, known))
-    training = pairs.where("label IS NOT NULL AND NOT held_out").selectExpr(
-        "inputs", "id_pessoa = label AS target"
-    )
+    taught = pairs.where("target IS NOT NULL")
+    training = taught.where("NOT may_repeat").union(taught.where("may_repeat").distinct())
     obvious = [([level] * len(_AGREEMENTS), float(level > 0)) for level in (-1.0, 0.0, 1.0)]
     best = (
         glm.predict(glm.fit(training, "binomial", obvious), pairs, "score")
@@ -135,95 +122,117 @@ def _typed_identities(roster: DataFrame, people: DataFrame) -> DataFrame:
             f"unhex(md5(to_json(array({', '.join(_TYPED)})))) AS identity",
         )
     )
-    return _with_profile(identities, "nome", "mae", typed_date("nascimento"))
+    return identities.select("*", _profile("nome", "mae", typed_date("nascimento")))
 
 
-def _with_profile(rows: DataFrame, name: str, mother: str, born: Column) -> DataFrame:
-    """Add `profile`, the parts of an identity that do not depend on case, accents or spacing."""
+def _profile(name: str, mother: str, born: Column) -> Column:
+    """The three fields of an identity, in a form free of case, accents and extra spaces."""
 
     def words(column: str) -> Column:
         meaningful = F.regexp_replace(
             fold_name(column), rf"^({_UNKNOWN_NAME})$| ({_PARTICLES})(?= )", ""
         )
-        return F.split(F.nullif(meaningful, F.lit("")), " ")
-
-    split = rows.withColumns({"_own": words(name), "_mother": words(mother), "_born": born})
-    return split.selectExpr(
-        *rows.columns,
-        """struct(array_join(_own, '') AS name, get(_own, 0) AS given, get(_own, 1) AS second,
-                  get(_own, 2) AS third, try_element_at(_own, -1) AS last,
-                  array_join(_mother, '') AS mother, get(_mother, 0) AS mother_given,
-                  try_element_at(_mother, -1) AS mother_last, _born AS born,
-                  xxhash64(_own, '/', _mother, '/', _born) AS whole) AS profile""",
-    )
+        return F.nullif(meaningful, F.lit(""))
 
+    fields = words(name).alias("name"), words(mother).alias("mother"), born.alias("born")
+    return F.struct(*fields).alias("profile")
 
-def _with_keys(rows: DataFrame, owner: str) -> DataFrame:
-    """One row per `owner` and match key whose parts are all known."""
-    keys = []
-    for number, parts in enumerate(_MATCH_KEYS):
-        complete = " AND ".join(f"{part} IS NOT NULL" for part in parts)
-        keys.append(f"if({complete}, xxhash64({number}, {', '.join(parts)}), NULL)")
-    return (
-        rows.select(owner, "profile.*")
-        .where("name IS NOT NULL OR mother IS NOT NULL")
-        .selectExpr(owner, "whole", *_SORT_ORDERS[0], f"explode(array({', '.join(keys)})) AS key")
-        .where("key IS NOT NULL")
-    )
+
+def _parts(profile: Column) -> dict[str, Column]:
+    """What keys and orders are made of. A part that is not known is null."""
+    name, mother, born = profile["name"], profile["mother"], profile["born"]
+
+    def word(text: Column, position: int) -> Column:
+        return F.nullif(F.split_part(text, F.lit(" "), F.lit(position)), F.lit(""))
+
+    return {
+        "name": F.replace(name, F.lit(" ")),
+        "given": F.substring_index(name, " ", 1),
+        "second": word(name, 2),
+        "third": word(name, 3),
+        "last": F.substring_index(name, " ", -1),
+        "mother": F.replace(mother, F.lit(" ")),
+        "mother_given": F.substring_index(mother, " ", 1),
+        "mother_last": F.substring_index(mother, " ", -1),
+        "born": born,
+        "year": F.year(born),
+        "birthday": 100 * F.month(born) + F.day(born),
+        "whole": F.xxhash64(name, F.lit("/"), mother, F.lit("/"), born),
+    }
+
+
+def _blocks(parts: dict[str, Column]) -> Column:
+    """The widest key of each family. A key is null unless all its parts are known."""
+
+    def key(family: int, names: tuple[str, ...]) -> Column:
+        chosen = [parts[name] for name in names]
+        return F.when(reduce(and_, map(F.isnotnull, chosen)), F.xxhash64(F.lit(family), *chosen))
+
+    return F.array(*starmap(key, enumerate(_KEY_FAMILIES)))
+
+
+def _keys(parts: dict[str, Column]) -> Column:
+    """A row's `block` and the narrower keys of its `family`, with nulls for those that it lacks."""
+    keys = [F.col("block")]
+    for number, (name, part) in enumerate(parts.items()):
+        if families := [n for n, added in enumerate(_KEY_FAMILIES.values()) if name in added]:
+            applies = F.col("family").isin(families) & part.isNotNull()
+            keys.append(F.when(applies, F.xxhash64("block", F.lit(number), part)))
+    return F.array(*keys)
 
 
 def _candidates(typed: DataFrame, known: DataFrame) -> DataFrame:
-    """Each identity with the people that its keys propose, and how well the fields agree."""
-    # People who are alike in all three fields cannot be told apart; the lowest id stands for them.
-    typed_keys, known_keys = _with_keys(typed, "identity"), _with_keys(known, "id_pessoa")
-    blocks = materialize(
-        known_keys.groupBy("key").agg(
-            F.expr("min(id_pessoa) AS id_pessoa"), F.expr("min(whole) <> max(whole) AS shared")
-        )
+    """Each identity with the people that its keys propose, and how well the fields agree.
+
+    A pair comes once from each family of keys that proposes it, so it `may_repeat` only if its two
+    sides meet in several. `target` is null where there is no label to learn from.
+    """
+    agreements = ", ".join(f"coalesce(double({agreement}), 0D)" for agreement in _AGREEMENTS)
+    meetings = " + ".join(
+        f"if({' AND '.join(f'typed.{part} = known.{part}' for part in key)}, 1, 0)"
+        for key in _KEY_FAMILIES
     )
-    reached = materialize(join_many_to_one(typed_keys, blocks, "key"))
-    proposed = (
-        reached.where("NOT shared")
-        .select("identity", "id_pessoa")
-        .union(_neighbours(reached.where("shared").drop("id_pessoa"), known_keys))
-        .distinct()
-        .join(typed.select("identity", "label", "held_out", _comparable("typed")), "identity")
+    return (
+        _neighbours(typed, known)
+        .select("probe.identity", "probe.label", _comparable("probe", "typed"), "neighbours")
+        .select("identity", "label", "typed", F.explode("neighbours").alias("person"))
+        .select("identity", "label", "typed", "person.id_pessoa", _comparable("person", "known"))
+        .selectExpr(
+            "identity",
+            "id_pessoa",
+            "id_pessoa = label AS target",
+            f"{meetings} > 1 AS may_repeat",
+            f"array({agreements}) AS inputs",
+        )
     )
-    agreements = ", ".join(f"coalesce(double({agreement}), 0D)" for agreement in _AGREEMENTS)
-    return join_many_to_one(
-        proposed, known.select("id_pessoa", _comparable("known")), "id_pessoa"
-    ).selectExpr("identity", "label", "held_out", "id_pessoa", f"array({agreements}) AS inputs")
 
 
-def _neighbours(typed_keys: DataFrame, known_keys: DataFrame) -> DataFrame:
-    """For each `identity`, the people on either side of it in every order of each of its keys."""
-    people = (
-        join_many_to_one(known_keys, typed_keys.select("key").distinct(), "key", "left_semi")
-        .groupBy("key", *_SORT_ORDERS[0])
-        .agg(F.expr("min(id_pessoa) AS id_pessoa"))
+def _neighbours(typed: DataFrame, known: DataFrame) -> DataFrame:
+    """Per identity and family of keys, the people on either side in every order of every key."""
+    rows = (
+        typed.selectExpr("identity", "if(held_out, NULL, label) AS label", "profile")
+        .unionByName(known, allowMissingColumns=True)
+        .select("*", F.posexplode(_blocks(_parts(F.col("profile")))).alias("family", "block"))
+        .where("block IS NOT NULL")
+        .select("block", "family", "identity", "label", "id_pessoa", "profile.*")
     )
+    parts = _parts(F.struct("name", "mother", "born"))
+    texts = {field: F.coalesce(parts[field].cast("string"), F.lit("")) for field in _SORT_ORDERS[0]}
     places = [
-        F.concat_ws(" ", *(read(F.expr(f"coalesce(string({field}), '')")) for field in fields))
+        F.concat_ws(" ", *(read(texts[field]) for field in fields))
         for fields in _SORT_ORDERS
         for read in (lambda text: text, F.reverse)
     ]
-    lined_up = (
-        people.unionByName(typed_keys, allowMissingColumns=True)
-        .select("key", "identity", "id_pessoa", F.posexplode(F.array(*places)).alias("n", "place"))
-        .select(F.xxhash64("key", "n").alias("line"), "place", "identity", "id_pessoa")
-    )
-    return (
-        with_neighbours(lined_up, "line", ["place", "id_pessoa"], "id_pessoa")
-        .select("identity", F.explode(F.array("before", "after")).alias("id_pessoa"))
-        .dropna()
-    )
+    # People who are alike in all three fields cannot be told apart; the lowest id stands for them.
+    return sorted_neighbours(rows, "identity", "id_pessoa", _keys(parts), places)
 
 
-def _comparable(side: str) -> Column:
-    def trigrams(text: str) -> str:
-        return f"array_distinct(regexp_extract_all(coalesce({text}, ''), '(?=(...))'))"
+def _comparable(profile: str, side: str) -> Column:
+    parts = _parts(F.col(profile))
 
-    return F.expr(
-        f"""struct(profile.given, profile.born, {trigrams("profile.name")} AS name_grams,
-                   {trigrams("profile.mother")} AS mother_grams) AS {side}"""
-    )
+    def trigrams(field: str) -> Column:
+        found = F.regexp_extract_all(F.coalesce(parts[field], F.lit("")), F.lit("(?=(...))"))
+        return F.array_distinct(found).alias(f"{field}_grams")
+
+    keyed = [parts[name].alias(name) for name in sorted(set().union(*_KEY_FAMILIES))]
+    return F.struct(*keyed, trigrams("name"), trigrams("mother")).alias(side)

@@ -130,6 +130,32 @@ def test_a_person_whose_keys_are_all_shared_with_namesakes_is_found(spark, tmp_p
     assert values(matches, "predicted") == [0]
 
 
+def shuffled_bytes(spark) -> int:
+    """All that the session has shuffled so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_namesakes_do_not_multiply_the_data_that_is_shuffled(spark, tmp_path):
+    given, family = ("Ana", "Bia", "Clara", "Dora"), ("Lima", "Melo", "Nunes", "Prado", "Rocha")
+    people = [
+        {"id_pessoa": number, "nome": " ".join(words[:3]), "nome_mae": " ".join(words[3:])}
+        | {"dt_nascimento": date(1980, 1, 1 + number % 3)}
+        for number, words in enumerate(product(given, family, family, given, family))
+    ]
+    typed = [
+        {"nome": person["nome"], "mae": person["nome_mae"]}
+        | {"nascimento": str(person["dt_nascimento"]), "id_pessoa": str(person["id_pessoa"])}
+        for person in people
+    ]
+    tables = table(spark, schemas.ROSTER, typed), table(spark, schemas.PEOPLE, people)
+    earlier = shuffled_bytes(spark)
+    matches = match_roster(*tables, str(tmp_path), threshold=0).read(ROSTER_MATCHES)
+    assert 0 < shuffled_bytes(spark) - earlier < 1500 * (len(people) + len(typed))
+    assert matches.where("predicted = label").count() == len(typed)
+
+
 def test_every_typed_identity_gets_one_row(spark, awkward_dir):
     matches = link_roster_people(spark, awkward_dir)
     sql = duckdb_sql("roster_labels")
