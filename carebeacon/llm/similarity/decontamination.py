Decontamination (op10): split texts into words more cheaply

Symptom: Finding benchmark passages took 322 CPU seconds a GB, although it shuffles only 14 MB of a 0.51 GB corpus.
Evidence: The two corpus scans took 157 of 162 JVM CPU seconds. Most went to translate, which makes a string of every character, and to a regex that tests each character against a chain of negated ranges.
Fix: Lower whole ASCII texts, or long ASCII runs of other texts, with the built-in lower, and split on a listed set of separators. The words, the join on the rarest shingle and the exact comparison are unchanged.
Effect: at 0.6 GB of input CPU 610 -> 444 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 32 -> 18 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 5227 -> 2137 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 12.33 -> 12.33 GB, longest task 71 -> 47 s, peak JVM execution memory of a task 148 -> 148 MB; with hot keys, at 0.6 GB of input CPU 370 -> 245 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -12,7 +12,7 @@ without words match nothing. An item with a null id marks words but is not liste
 share an id count as one. An empty benchmark leaves every document clean; no documents give no rows.
 """
 
-import string
+import re
 from collections.abc import Iterable
 from functools import reduce
 
@@ -27,6 +27,9 @@ from carebeacon.sources.scratch import materialize
 # In lower-cased text, a word is a run of ASCII letters and digits and of anything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# Java tests listed characters with one table lookup, but ranges with a chain of calls.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not re.match(WORD, chr(code)))
+
 _SHINGLE_WORDS = 3
 
 
@@ -128,8 +131,22 @@ def _find_windows(
 
 
 def _words(text: str) -> Column:
-    lowered = F.translate(text_or_empty(text), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    return F.array_remove(F.split(_ascii_lower(text_or_empty(text)), f"[{_SEPARATORS}]+"), "")
+
+
+def _ascii_lower(text: Column) -> Column:
+    """The text with A to Z in lower case, and every other letter as it is.
+
+    `translate` would make a string of each character, and `lower` changes other alphabets too. So
+    a text that goes beyond ASCII is cut into long runs that are all ASCII or free of A to Z.
+    """
+
+    def lower_if_ascii(part: Column) -> Column:
+        return F.when(F.octet_length(part) == F.length(part), F.lower(part))
+
+    runs = F.regexp_extract_all(text, F.lit(r"[A-Z]\p{ASCII}*|[^A-Z]+"), 0)
+    lowered = F.transform(runs, lambda run: lower_if_ascii(run).otherwise(run))
+    return lower_if_ascii(text).otherwise(F.concat_ws("", lowered))
 
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:

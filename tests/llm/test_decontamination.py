@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from carebeacon.llm.similarity import decontamination
 from carebeacon.llm.similarity.decontamination import WORD, contamination_report, drop_contaminated
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, table, tuples, with_clutter
 
@@ -62,6 +63,24 @@ def test_nine_words_are_clean_and_ten_at_the_end_of_a_long_text_are_not(spark):
     assert kept.columns == docs.columns and tuples(kept, "doc_id") == [(1,), (2,), (3,)]
 
 
+def test_words_end_at_ascii_separators_and_only_a_to_z_lose_their_case(spark):
+    # Made up for the test: random characters, among them capitals that Unicode lowers to ASCII.
+    source = random.Random(0)
+    alphabet = [*map(chr, range(130)), *"ÉéΣς\u0130\u212a\u0300\u00a0東😀" * 4]
+    mixed = ("".join(source.choices(alphabet, k=source.randrange(60))) for _ in range(500))
+    texts = [*ODD_TEXTS, *(f"A{character}Z" for character in alphabet), *mixed]
+    found = tuples(documents(spark, texts).select("doc_id", decontamination._words("text")))
+    assert found == [(number, list(words_of(text))) for number, text in enumerate(texts)]
+
+
+def test_documents_are_not_lowered_character_by_character(spark):
+    docs = spark.range(3).selectExpr("id AS doc_id", "string(id) AS text")
+    shingles = decontamination._document_shingles(docs, [3]).select("shingle")
+    plan = shingles._jdf.queryExecution().executedPlan().toString()
+    assert "translate(" not in plan
+    assert re.search(r"\*\(\d+\) Generate posexplode", plan), "words would be copied for each word"
+
+
 def test_empty_tables(spark):
     nothing = table(spark, ITEMS, [])
     assert tuples(contamination_report(documents(spark, ["a b"]), nothing)) == [(0, 2, 0, [])]
